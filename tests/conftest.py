@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import configured
+from tests.builders import DataFolder
+from tests.hostile_shop import build_hostile_shop
 from tillwake import settings
-from tillwake.session import build_session
+from tillwake.session import build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +46,19 @@ def at_both_sizes(request: pytest.FixtureRequest) -> None:
     """Runs a test once on each set of paths."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def folder(tmp_path: Path) -> DataFolder:
+    """A data folder with empty tables."""
+    return DataFolder(tmp_path / "data")
+
+
+@pytest.fixture
+def out_dir(tmp_path: Path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def hostile_shop(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return build_hostile_shop(tmp_path_factory.mktemp("hostile"), seed=1).path

@@ -2,37 +2,23 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillwake.check_sql import check_statements
+from tillwake.check_sql import check_statements, with_terms
 
 CHECKS = check_statements()
 
 
-@contextmanager
-def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    previous = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def duck(data_dir: Path, sql: str) -> pa.Table:
+    """Run SQL in DuckDB over the tables in a folder and the terms that the checks share."""
+    return _run(data_dir, with_terms(sql))
 
 
-def duck(data_dir: Path, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the Parquet tables in a folder."""
+def _run(data_dir: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in data_dir.glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
@@ -58,7 +44,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_check(name: str, result: DataFrame, data_dir: Path) -> None:
     """A job's result has the columns, types and rows of its SQL statement, and any final order."""
-    actual, expected = result.toArrow(), duck(data_dir, CHECKS[name])
+    actual, expected = result.toArrow(), _run(data_dir, CHECKS[name])
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_same_rows(actual, expected)

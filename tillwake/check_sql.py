@@ -7,6 +7,7 @@ that many statements use are defined once, as common table expressions beside th
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -15,25 +16,27 @@ _TERM = re.compile(r"^(\w+) AS (?:MATERIALIZED )?\(\n.*?^\)", re.MULTILINE | re.
 
 def check_statements() -> dict[str, str]:
     """A self-contained statement for each job that has one, by job name."""
-    terms = {
-        match[1]: match[0]
-        for path in sorted((_PACKAGE / "operators").glob("*.sql"))
-        for match in _TERM.finditer(path.read_text())
-    }
     paths = [path for part in ("plans", "streaming") for path in (_PACKAGE / part).rglob("*.sql")]
-    return {path.stem: _with_terms(path.read_text(), terms) for path in sorted(paths)}
+    return {path.stem: with_terms(path.read_text()) for path in sorted(paths)}
 
 
-def _with_terms(statement: str, terms: dict[str, str]) -> str:
-    definitions = [terms[name] for name in dict.fromkeys(_needed(statement, terms))]
+def with_terms(statement: str) -> str:
+    """``statement``, preceded by the definitions of the shared terms that it reads from."""
+    definitions = [_terms()[name] for name in dict.fromkeys(_needed(statement))]
     if not definitions:
         return statement
     return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"
 
 
-def _needed(sql: str, terms: dict[str, str]) -> Iterator[str]:
+@cache
+def _terms() -> dict[str, str]:
+    paths = (_PACKAGE / "operators").glob("*.sql")
+    return {match[1]: match[0] for path in paths for match in _TERM.finditer(path.read_text())}
+
+
+def _needed(sql: str) -> Iterator[str]:
     """The terms that ``sql`` reads from, each after those it depends on."""
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        if name in terms:
-            yield from _needed(terms[name], terms)
+        if name in _terms():
+            yield from _needed(_terms()[name])
             yield name

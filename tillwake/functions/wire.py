@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 from tillwake.functions.times import EPOCH, moment
 from tillwake.model import Kind
 
+# The SQL literal that stands in for a missing or unreadable value of each kind.
+DEFAULTS = {
+    Kind.BIGINT: "0L",
+    Kind.INT: "0",
+    Kind.MONEY: "0.00",
+    Kind.TEXT: "''",
+    Kind.TIME: "TIMESTAMP_NTZ '1970-01-01 00:00:00'",
+}
+
 _INTEGER = r"^-?\d+\z"
 
 # The group leaves out decimals past the second, which are cut off rather than rounded.
@@ -34,10 +43,3 @@ def read_value(text: Column, kind: Kind) -> Column:
             return moment(EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis
         case Kind.TEXT:
             return text
-
-
-def or_default(value: Column, kind: Kind) -> Column:
-    """``value``, with null replaced by 0, the empty text or the start of 1970."""
-    if kind is Kind.TIME:
-        return F.coalesce(value, moment(EPOCH))
-    return F.coalesce(value, F.lit("" if kind is Kind.TEXT else 0).cast(kind))

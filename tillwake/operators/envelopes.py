@@ -10,14 +10,14 @@ operation is of no interest, and otherwise *usable*. Delivery is at least once,
 copies of a change only the first in log order is *accepted*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.functions.logic import any_of
 from tillwake.functions.times import from_epoch_millis
-from tillwake.functions.wire import or_default, read_value
+from tillwake.functions.wire import DEFAULTS, read_value
 from tillwake.model import Kind, Source
 from tillwake.operators.frames import first_per_group
 from tillwake.sources.change_log import LOG_ORDER, POSITION
@@ -44,26 +44,24 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
-# The end of a member name, then a bare number with a fraction or exponent. Such a number gets
-# quoted before parsing, or it would pass through a double and could lose digits.
-_BARE_FRACTION = (
-    r'("(?<=\w")\s*+:\s*+)(-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][-+]?\d++)?|[eE][-+]?\d++))'
-)
+# A JSON number with a fraction or an exponent.
+_FRACTION = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][-+]?\d+)?|[eE][-+]?\d+)"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, decimal_fields: Sequence[str] = ()) -> DataFrame:
     """Add the typed header and the row image of each message. Works on streams too.
 
     The added columns are ``is_json`` (the message is one whole JSON object), ``op``, ``id``,
     ``has_before``, ``has_after``, ``ts_ms``, ``lsn``, ``tx_id``, ``_version``, ``is_deleted``
     and ``image``, which maps field names to text: the old row of a delete, else the new row.
+    The text of the ``decimal_fields`` is exact even where they are written as bare numbers.
 
     The version is the source's log position, or the capture time where that is missing. The two
     are not on one scale, so a change without a position can outrank later changes.
     """
     framed = F.concat(
         F.lit('{"items":['),
-        F.regexp_replace("message", _BARE_FRACTION, '$1"$2"'),
+        _quote_numbers(F.col("message"), decimal_fields),
         F.lit(f',{{"op":"{_END_MARK}"}}]}}'),
     )
     parsed = messages.withColumn("_frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
@@ -112,12 +110,8 @@ def decode_messages(messages: DataFrame, sources: Sequence[Source]) -> DataFrame
     All topics are decoded in one pass; ``source_rows`` then picks out a table's columns. The
     verdict of a dead message is its reason. Works on streams too.
     """
-    fields = {(name, kind) for source in sources for name, kind in source.columns.items()}
-    fields |= {(name, Kind.TEXT) for source in sources for name in source.later_columns}
-    image = F.col("image")
-    typed = parse_messages(messages).withColumns(
-        {field_column(name, kind): read_value(image[name], kind) for name, kind in sorted(fields)}
-    )
+    fields = _fields_by_kind(sources)
+    typed = _with_fields(parse_messages(messages, fields.get(Kind.MONEY, ())), fields)
 
     topic = F.col("topic")
     wanted_op = any_of(
@@ -125,10 +119,9 @@ def decode_messages(messages: DataFrame, sources: Sequence[Source]) -> DataFrame
         for ops in sorted({source.ops for source in sources})
     )
     lacks_time = any_of(
-        topic.isin([s.topic for s in sources if s.columns.get(name) is kind])
-        & F.col(field_column(name, kind)).isNull()
-        for name, kind in sorted(fields)
-        if kind is Kind.TIME
+        topic.isin([s.topic for s in sources if s.columns.get(name) is Kind.TIME])
+        & F.isnull(field_column(name, Kind.TIME))
+        for name in fields.get(Kind.TIME, ())
     )
     verdict = (
         F.when(~F.col("is_json"), "bad_json")
@@ -190,21 +183,61 @@ def source_rows(decoded: DataFrame, source: Source, keep: Sequence[str] = ()) ->
     A missing or unreadable field takes its type's default, but the columns that a source adds
     later stay null, so that "not sent" can be told from "empty".
     """
-    return decoded.where(is_usable() & (F.col("topic") == source.topic)).select(
-        F.col("id").alias(source.key),
+    own = decoded.where(is_usable() & (F.col("topic") == source.topic))
+    return own.withColumn("event_time", from_epoch_millis(F.col("ts_ms"))).selectExpr(
+        f"id AS {source.key}",
         *[
-            or_default(F.col(field_column(name, kind)), kind).alias(name)
+            f"coalesce({field_column(name, kind)}, {DEFAULTS[kind]}) AS {name}"
             for name, kind in source.columns.items()
         ],
         "_version",
         "is_deleted",
         "op",
-        or_default(from_epoch_millis(F.col("ts_ms")), Kind.TIME).alias("event_time"),
+        f"coalesce(event_time, {DEFAULTS[Kind.TIME]}) AS event_time",
         *keep,
-        *[F.col(field_column(name, Kind.TEXT)).alias(name) for name in source.later_columns],
+        *[f"{field_column(name, Kind.TEXT)} AS {name}" for name in source.later_columns],
     )
 
 
+def _quote_numbers(message: Column, names: Sequence[str]) -> Column:
+    """Quote the bare fractions of the named members, which would otherwise become doubles."""
+    if not names:
+        return message
+    # A pattern that starts with plain text is searched many times faster than the replacement.
+    has_bare_number = any_of(message.rlike(rf'"{name}"\s*:\s*-?\d') for name in names)
+    quoted = F.regexp_replace(message, rf'("(?:{"|".join(names)})"\s*:\s*)({_FRACTION})', '$1"$2"')
+    return F.when(has_bare_number, quoted).otherwise(message)
+
+
+def _fields_by_kind(sources: Sequence[Source]) -> dict[Kind, list[str]]:
+    fields = {(kind, name) for source in sources for name, kind in source.columns.items()}
+    fields |= {(Kind.TEXT, name) for source in sources for name in source.later_columns}
+    by_kind: dict[Kind, list[str]] = {}
+    for kind, name in sorted(fields):
+        by_kind.setdefault(kind, []).append(name)
+    return by_kind
+
+
+def _with_fields(parsed: DataFrame, fields: Mapping[Kind, list[str]]) -> DataFrame:
+    """Add a typed column for each field of the image.
+
+    The fields of one kind are read in a loop. Spelled out one by one, they make a generated
+    method too long for the JVM to compile, which halves the speed of the whole decode.
+    """
+
+    def read_all(kind: Kind) -> Column:
+        texts = F.array(*[f"image.{name}" for name in fields[kind]])
+        return F.transform(texts, lambda text: read_value(text, kind))
+
+    picks = [
+        f"_{kind.name}[{index}] AS {field_column(name, kind)}"
+        for kind, names in fields.items()
+        for index, name in enumerate(names)
+    ]
+    read = parsed.withColumns({f"_{kind.name}": read_all(kind) for kind in fields})
+    return read.selectExpr(*parsed.columns, *picks)
+
+
 def _once(value: Column) -> Column:
     """``value`` behind a generator, so that later filters reuse it instead of recomputing it."""
     return F.explode(F.array(value))

@@ -1,30 +1,40 @@
-"""Fetching the rows of some keys from a large table without shuffling that table."""
+"""Getting at a small part of a large table without shuffling the rest. All of it is exact."""
+
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.functions.logic import all_of
+from tillwake.functions.logic import all_of, any_of
+from tillwake.functions.times import start_of
 from tillwake.operators.skew import is_small, lookup_join
+from tillwake.session import cut_lineage
 from tillwake.settings import MAX_BROADCAST_KEYS
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns, which are ids or dates.
+    """The rows that match a row of ``keys`` in all of its columns: ids, dates or a ``topic``.
 
     Ids grow over time, so the range of the keys lets Parquet statistics skip most files. The
     keys are counted and broadcast if they are few; otherwise the remaining rows are shuffled.
     """
     if is_small(rows):
         return rows.join(keys.distinct(), keys.columns, "left_semi")
-    are_few, in_range = _extent(keys)
+    count, in_range = _extent(keys)
     rows, keys = rows.where(in_range), keys.distinct()
-    if are_few:
+    if _are_few(keys, count):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
     return lookup_join(rows, keys, keys.columns, spread_by=rows.columns, how="left_semi")
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """``keys``, of which there are at most ``count``, marked for broadcast if that is safe."""
+    return F.broadcast(keys) if _are_few(keys, count) else keys
+
+
 def narrowed(versions: DataFrame, key: str, condition: Column) -> DataFrame:
-    """At least every row of the keys that have some row meeting ``condition``.
+    """All rows of the keys that have some row meeting ``condition``, and maybe of other keys.
 
     A filter cannot go before the choice of a key's winning row, for it might remove the winner
     and promote a loser. Whole keys can be left out, though. That is what lets a report on the
@@ -33,17 +43,48 @@ def narrowed(versions: DataFrame, key: str, condition: Column) -> DataFrame:
     if is_small(versions):
         return versions
     keys = versions.where(condition).select(key)
-    are_few, in_range = _extent(keys)
+    count, in_range = _extent(keys)
     candidates = versions.where(in_range)
-    return candidates.join(F.broadcast(keys), key, "left_semi") if are_few else candidates
+    if _are_few(keys, count):
+        return candidates.join(F.broadcast(keys), key, "left_semi")
+    return candidates
+
+
+def newest_lines(
+    report: Callable[[datetime | None], DataFrame],
+    n: int,
+    rows: DataFrame,
+    time: str,
+    hours: Sequence[int] = (2, 48),
+) -> DataFrame:
+    """``report(None)``, a report of the ``n`` newest lines, without working through all history.
+
+    ``report(start)`` must give those of the lines that date from the full hour ``start`` on. If
+    there are ``n`` of them, nothing older can matter. The starts tried go back over the given
+    numbers of ``hours`` that occur in the column ``time`` of ``rows``; then everything is read.
+    """
+    if not is_small(rows):
+        occurring = rows.select(start_of("hour", time).alias("hour")).dropna().distinct()
+        newest = occurring.orderBy(F.desc("hour")).head(max(hours))
+        for start in [newest[back - 1].hour for back in hours if 0 < back <= len(newest)]:
+            lines = cut_lineage(report(start))
+            if lines.count() == n:
+                return lines
+    return report(None)
+
+
+def _are_few(keys: DataFrame, count: int) -> bool:
+    return count <= MAX_BROADCAST_KEYS.get(keys.sparkSession)
 
 
-def _extent(keys: DataFrame) -> tuple[bool, Column]:
-    """Whether ``keys`` are few enough to broadcast, and a filter for the range they span."""
-    spans = [F.array(F.min(name), F.max(name)) for name in keys.columns]
-    count, *bounds = keys.agg(F.count("*"), *spans).first()
-    in_range = all_of(
-        F.col(name).between(F.lit(low), F.lit(high))
-        for name, (low, high) in zip(keys.columns, bounds, strict=True)
+def _extent(keys: DataFrame) -> tuple[int, Column]:
+    """The number of ``keys`` and a filter for their range; per topic, as each counts on its own."""
+    topic = [name for name in keys.columns if name == "topic"]
+    spans = [F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]
+    groups = keys.groupBy(*topic).agg(F.count("*").alias("size"), F.struct(*spans).alias("spans"))
+    extents = groups.collect()
+    in_range = any_of(
+        all_of(F.col(name).between(*map(F.lit, extent.spans[name])) for name in keys.columns)
+        for extent in extents
     )
-    return count <= MAX_BROADCAST_KEYS.get(keys.sparkSession), in_range
+    return sum(extent.size for extent in extents), in_range

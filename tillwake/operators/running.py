@@ -138,6 +138,10 @@ class Timeline:
         passed = _count_up_to(cuts, len(points), F.struct(*keys, *order))
         return cls(keys, order, is_cut, F.when(is_cut, passed).otherwise(0))
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """If no key is hot, shuffle now, so that a deduplication shares the scans' shuffle."""
+        return rows.repartition(*self.keys) if self.is_cut is None else rows
+
     def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
         """Add the named running values. Successive scans of one timeline share one shuffle."""
         if self.is_cut is None:

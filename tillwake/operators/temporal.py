@@ -25,7 +25,8 @@ def state_periods(versions: DataFrame, key: str, column: str) -> DataFrame:
     """
     timeline = Timeline.over(versions, [key], ["event_time"])
     state, held = F.col("state"), F.col("held")
-    arrivals = timeline.scan(_best_per_instant(versions, key, column), held=max_before(state))
+    instants = _best_per_instant(timeline.colocate(versions), key, column)
+    arrivals = timeline.scan(instants, held=max_before(state))
     shown, was_shown = _shown(state, column), _shown(held, column)
     turns = arrivals.where(_outranks(state, held) & ~shown.eqNullSafe(was_shown))
     bounded = timeline.scan(
@@ -68,7 +69,8 @@ def as_of_join(
 def label_transitions(versions: DataFrame, key: str, label: Column, start: str) -> DataFrame:
     """One row per change: the key, the label it had ``before`` and has ``after``, by version."""
     timeline = Timeline.over(versions, [key], ["_version"])
-    labelled = distinct_changes(versions, key).select(key, "_version", label.alias("after"))
+    changes = distinct_changes(timeline.colocate(versions), key)
+    labelled = changes.select(key, "_version", label.alias("after"))
     steps = timeline.scan(labelled, previous=last_before(F.struct("after")))
     before = F.when(F.col("previous").isNull(), start).otherwise(F.col("previous.after"))
     return steps.select(key, before.alias("before"), "after")

@@ -37,32 +37,32 @@ def feature_dashboard_refresh(
 
 
 def feature_panels(shop: Shop, now: datetime) -> list[Panel]:
-    """The ten panels. Eight of them are cut from three results that are computed once."""
+    """The ten panels. Seven of them are cut from three results that are computed once."""
     hour_ago, versions = now - revenue.HOUR, shop.versions(ORDERS)
     shared = [
-        shop.buckets(REVENUE_PER_MINUTE),
+        shop.buckets(REVENUE_PER_MINUTE, hour_ago),
         shop.current(ORDERS, since("created_at", hour_ago)),
         state.status_counts_then_and_now(versions, now, state.LOOK_BACK),
     ]
-    minutes, recent_orders, statuses = in_parallel(versions.sparkSession, cut_lineage, shared)
-    recent_minutes = minutes.where(since("minute", hour_ago))
+    minutes, recent, statuses = in_parallel(versions.sparkSession, cut_lineage, shared)
+    windows = revenue.trailing_totals(recent, now, revenue.TRAILING_WINDOWS)
     funnel = orders.in_funnel_order(statuses.where(F.col("snapshot") == "current"))
-    payment_hours = payments.newest_status_buckets(shop.buckets(PAYMENT_STATUS_HOURLY), 20)
-    history = state.newest_changes(shop.changes(ORDERS), 30)
+    payment_hours = shop.newest_buckets(PAYMENT_STATUS_HOURLY, payments.newest_statuses, 20)
+    newest_minutes = shop.newest_buckets(REVENUE_PER_MINUTE, revenue.newest_minutes, 20)
+
     by_status = F.asc_nulls_last("status")
     by_length = F.array_position(F.lit(list(revenue.TRAILING_WINDOWS)), F.col("window"))
-    windows = revenue.trailing_totals(recent_orders, now, revenue.TRAILING_WINDOWS)
     return [
-        Panel("revenue_timeseries", revenue.minute_series(recent_minutes), ["time"]),
+        Panel("revenue_timeseries", revenue.minute_series(minutes), ["time"]),
         Panel("multi_window_metrics", windows, [by_length]),
         Panel("order_funnel", funnel, ["stage", by_status]),
         Panel("payment_status_recent", payment_hours, [F.desc("hour"), by_status]),
-        Panel("unique_customers_per_minute", customers.customers_per_minute(recent_orders), ["time"]),
-        Panel("distinct_estimates", customers.customer_counts(recent_orders)),
-        Panel("rollup_vs_fact", revenue.rollup_beside_facts(recent_minutes, recent_orders)),
-        Panel("recent_revenue_buckets", revenue.newest_minutes(minutes, 20), [F.desc("minute")]),
+        Panel("unique_customers_per_minute", customers.customers_per_minute(recent), ["time"]),
+        Panel("distinct_estimates", customers.customer_counts(recent)),
+        Panel("rollup_vs_fact", revenue.rollup_beside_facts(minutes, recent), [F.desc("source")]),
+        Panel("recent_revenue_buckets", newest_minutes, [F.desc("minute")]),
         Panel("state_now_vs_past", statuses, ["snapshot", by_status]),
-        Panel("recent_order_history", history, state.newest_change_first()),
+        Panel("recent_order_history", state.newest_changes(shop, 30), state.newest_change_first()),
     ]
 
 

@@ -13,9 +13,10 @@ from tillwake.plans.reports.payments import overall_success_rate
 from tillwake.plans.reports.products import best_seller_order, best_sellers
 from tillwake.plans.reports.revenue import minute_series
 from tillwake.shop import tables
-from tillwake.shop.data import IngestedShop, Shop
-from tillwake.shop.defaults import LOG_ENDS_AT
+from tillwake.shop.data import IngestedShop, Shop, open_shop
+from tillwake.shop.defaults import LOG_ENDS_AT, TABLES_LOADED_AT
 from tillwake.shop.schema import ORDERS
+from tillwake.sources.warehouse import Warehouse
 from tillwake.streaming.ingest import Ingest, rollup_sink
 
 OVERVIEW_INGEST = Ingest(
@@ -39,12 +40,22 @@ def overview_dashboard_refresh(
 ) -> DataFrame:
     """Ingest what is new in the log, replace the overview panels and return the plotted values."""
     warehouse = OVERVIEW_INGEST.catch_up(spark, data_dir, out_dir)
-    published = publish_panels(warehouse, overview_panels(IngestedShop(warehouse), now))
-    return stack(
-        published[name].select(F.lit(name), "position", money(F.col(column)))
-        .toDF("panel", "position", "value")
-        for name, column in PLOTTED.items()
-    )
+    return _refresh(IngestedShop(warehouse), now, warehouse)
+
+
+def overview_from_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = TABLES_LOADED_AT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Replace the overview panels from stored tables, and return the plotted values.
+
+    Use this beside an ingest that keeps running, with that job's output as the data folder.
+    """
+    warehouse = Warehouse.for_output(spark, out_dir, "overview_from_tables")
+    return _refresh(open_shop(spark, data_dir), now, warehouse)
 
 
 def overview_panels(shop: Shop, now: datetime) -> list[Panel]:
@@ -62,3 +73,13 @@ def overview_panels(shop: Shop, now: datetime) -> list[Panel]:
         Panel("top_products", best_sellers(shop, now, 10), best_seller_order()),
         Panel("live_orders", orders.orderBy(*newest_first).limit(25), newest_first),
     ]
+
+
+def _refresh(shop: Shop, now: datetime, warehouse: Warehouse) -> DataFrame:
+    published = publish_panels(warehouse, overview_panels(shop, now))
+    return stack(
+        published[name].select(
+            F.lit(name).alias("panel"), "position", money(F.col(column)).alias("value")
+        )
+        for name, column in PLOTTED.items()
+    )

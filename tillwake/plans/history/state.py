@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwake.functions.times import moment, month_number
+from tillwake.functions.times import moment, month_number, since
+from tillwake.operators.lookup import newest_lines
 from tillwake.operators.versions import latest_rows, rows_as_of, winner
-from tillwake.shop.data import open_shop
+from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
 from tillwake.shop.schema import ORDERS, PAYMENTS
 from tillwake.sources.warehouse import Table, Warehouse, replace
@@ -57,7 +58,7 @@ def state_now_vs_past(
 
 def recent_order_history(spark: SparkSession, data_dir: str, *, n: int = 30) -> DataFrame:
     """The ``n`` newest order changes, deletes included. A redelivery is not a new change."""
-    return newest_changes(open_shop(spark, data_dir).changes(ORDERS), n).drop("_version")
+    return newest_changes(open_shop(spark, data_dir), n).drop("_version")
 
 
 def read_history_since(
@@ -97,9 +98,15 @@ def status_counts_then_and_now(
     )
 
 
-def newest_changes(changes: DataFrame, n: int) -> DataFrame:
-    newest = changes.orderBy(*newest_change_first()).limit(n)
-    return newest.select("order_id", "event_time", *_CHANGE_COLUMNS, "_version")
+def newest_changes(shop: Shop, n: int) -> DataFrame:
+    """The ``n`` order changes that were first captured most recently."""
+
+    def captured_from(start: datetime | None) -> DataFrame:
+        changes = shop.changes(ORDERS, None if start is None else since("event_time", start))
+        newest = changes.orderBy(*newest_change_first()).limit(n)
+        return newest.select("order_id", "event_time", *_CHANGE_COLUMNS, "_version")
+
+    return newest_lines(captured_from, n, shop.versions(ORDERS), "event_time")
 
 
 def newest_change_first() -> list[Column]:

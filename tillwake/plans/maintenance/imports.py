@@ -88,11 +88,10 @@ def import_lines(
     deleted rows are never used again.
     """
     table, rules = imported_table(source), RULES[source]
-    stored = warehouse.read(table)
-    starting_rows = [] if warehouse.parts(table) else [shop.current(source)]
+    stored, current = warehouse.read(table), shop.current(source)
+    starting_rows = [] if warehouse.parts(table) else [current]
     is_invalid = rules.is_broken(name for name in source.columns if name in lines.columns)
-    existing = stack([stored, *starting_rows])
-    judged = cut_lineage(judge_lines(lines, existing, rules.unique, is_invalid))
+    judged = cut_lineage(judge_lines(lines, stack([stored, current]), rules.unique, is_invalid))
 
     ever_used = stack([stored, shop.versions(source)])
     last_id, last_version = ever_used.agg(F.max(source.key), F.max("_version")).first()

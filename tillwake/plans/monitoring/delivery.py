@@ -1,11 +1,14 @@
 """Whether messages arrive whole, once, in order and on time, and whether they are being read."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import total
-from tillwake.functions.times import day_of, millis_between, to_epoch_millis
+from tillwake.functions.times import day_of, millis_between, since, to_epoch_millis
 from tillwake.operators import envelopes
+from tillwake.operators.lookup import newest_lines
 from tillwake.operators.running import Timeline, max_before
 from tillwake.operators.skew import reusable
 from tillwake.shop.schema import SOURCES
@@ -50,10 +53,29 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_errors(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The ``n`` newest messages that cannot be ingested, with the reason and their whole text."""
-    decoded = envelopes.decode_messages(read_messages(spark, data_dir, SOURCES), SOURCES)
-    dead = envelopes.dead_letters(decoded).dropDuplicates(list(POSITION))
+    messages = read_messages(spark, data_dir, SOURCES)
     newest_first = [F.desc("appended_at"), F.desc("log_offset"), "topic", "partition_no"]
-    return dead.orderBy(*newest_first).limit(n)
+
+    def errors_from(start: datetime | None) -> DataFrame:
+        recent = messages if start is None else messages.where(since("appended_at", start))
+        dead = envelopes.dead_letters(envelopes.decode_messages(recent, SOURCES))
+        return dead.distinct().orderBy(*newest_first).limit(n)
+
+    return newest_lines(errors_from, n, messages, "appended_at")
+
+
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead messages per topic, day and reason, with the first and last arrival.
+
+    Unlike a list of the newest errors, this shows when a fault began and whether it has ended.
+    """
+    decoded = envelopes.decode_messages(read_messages(spark, data_dir, SOURCES), SOURCES)
+    dead = envelopes.dead_letters(decoded).drop("message").distinct()
+    return dead.groupBy("topic", day_of("appended_at").alias("day"), "reason").agg(
+        F.count("*").alias("messages"),
+        F.min("appended_at").alias("first_seen"),
+        F.max("appended_at").alias("last_seen"),
+    )
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

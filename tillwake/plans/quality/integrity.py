@@ -1,4 +1,4 @@
-"""The source's constraints, checked on the copy. Lost and faulty changes show up as breaches."""
+"""Signs of lost and faulty changes: broken constraints, orphans and rows that are stuck."""
 
 from collections.abc import Callable
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwake.model import Source
 from tillwake.operators.constraints import count_violations
+from tillwake.operators.envelopes import accepted_changes
 from tillwake.operators.frames import stack
 from tillwake.operators.skew import lookup_join
 from tillwake.operators.versions import latest_rows
 from tillwake.shop.data import open_shop
 from tillwake.shop.schema import RULES, SOURCES, VERSION_TABLES
+from tillwake.sources.change_log import read_messages
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,34 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropna(subset="problem")
 
 
+def shadowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that are stuck on a change that had no log position.
+
+    Such a change is versioned by its capture time, which can exceed every real position. Changes
+    captured after it then never take effect. This lists each row whose winning change is of that
+    kind, with the newest change that it hides, so that the row can be repaired.
+    """
+    sources = [source for source in SOURCES if not source.insert_only]
+    changes = accepted_changes(read_messages(spark, data_dir, sources), sources)
+    change, has_position = F.struct("_version", "ts_ms", "op"), F.expr("lsn <=> _version")
+    return (
+        changes.groupBy("topic", "id")
+        .agg(
+            F.max(F.when(~has_position, change)).alias("stuck"),
+            F.max(F.when(has_position, change)).alias("hidden"),
+        )
+        .where("stuck._version > hidden._version AND stuck.ts_ms < hidden.ts_ms")
+        .selectExpr(
+            "topic",
+            "id",
+            "stuck._version AS stuck_version",
+            "hidden._version AS hidden_version",
+            "hidden.op AS hidden_op",
+            "hidden.ts_ms - stuck.ts_ms AS behind_ms",
+        )
+    )
+
+
 def _links(rows_of: Callable[[Source], DataFrame]) -> DataFrame:
     """One row per child row and filled foreign key, so that one join checks all of them."""
     tables = []

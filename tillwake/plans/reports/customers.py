@@ -14,8 +14,9 @@ from tillwake.shop.schema import CUSTOMERS, ORDERS, is_settled
 
 HOUR = timedelta(hours=1)
 
-# HyperLogLog sizes, as powers of two. Their standard errors are about 1.6% and 0.3%.
+# HyperLogLog sizes, as powers of two. Their standard errors are about 1.6%, 0.8% and 0.3%.
 COARSE_SKETCH = 12
+MEDIUM_SKETCH = 14
 FINE_SKETCH = 17
 
 
@@ -75,7 +76,7 @@ def settled_per_customer(shop: Shop) -> DataFrame:
 
 def customers_per_minute(orders: DataFrame) -> DataFrame:
     minutes = orders.groupBy(start_of("minute", "created_at").alias("time")).agg(
-        _estimate(COARSE_SKETCH).alias("approx_unique_customers"),
+        _estimate(MEDIUM_SKETCH).alias("approx_unique_customers"),
         F.count("*").alias("order_events"),
     )
     return minutes.orderBy("time")

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import percent, total
-from tillwake.functions.times import day_of, millis_between, moment
-from tillwake.operators.frames import stack, top_per_group
+from tillwake.functions.times import day_of, millis_between, moment, since
+from tillwake.operators.frames import top_per_group
+from tillwake.operators.lookup import newest_lines
 from tillwake.operators.quantiles import exact_quantiles
 from tillwake.operators.versions import is_live, winner
-from tillwake.shop.data import open_shop
+from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
 from tillwake.shop.schema import ORDER_STATUSES, ORDERS, PAYMENTS, SETTLED_STATUSES, has_status
 
@@ -46,12 +47,12 @@ def order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_orders(spark: SparkSession, data_dir: str, *, n: int = 25) -> DataFrame:
     """The ``n`` newest orders that are not deleted, with their latest status and amount."""
-    return newest_orders(open_shop(spark, data_dir).versions(ORDERS), n, include_deleted=False)
+    return _newest_orders(open_shop(spark, data_dir), n, include_deleted=False)
 
 
 def newest_orders_with_deleted(spark: SparkSession, data_dir: str, *, n: int = 50) -> DataFrame:
     """The ``n`` newest orders, deleted ones included, with their last known status and amount."""
-    return newest_orders(open_shop(spark, data_dir).versions(ORDERS), n, include_deleted=True)
+    return _newest_orders(open_shop(spark, data_dir), n, include_deleted=True)
 
 
 def cancel_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,18 +164,24 @@ def in_funnel_order(status_counts: DataFrame) -> DataFrame:
     return staged.orderBy("stage", F.asc_nulls_last("status"))
 
 
-def newest_orders(versions: DataFrame, n: int, *, include_deleted: bool) -> DataFrame:
+def _newest_orders(shop: Shop, n: int, *, include_deleted: bool) -> DataFrame:
     """The ``n`` orders created last. Delete markers may be blank, so no value comes from one."""
-    orders = versions.groupBy("order_id").agg(
-        winner("status", "total_amount", among=is_live() if include_deleted else None).alias("row"),
-        F.max(F.when(is_live(), F.col("created_at"))).alias("created_at"),
-    )
-    return (
-        orders.where(F.col("row.is_deleted") == 0)
-        .select("order_id", "row.status", F.col("row.total_amount").alias("amount"), "created_at")
-        .orderBy(F.desc("created_at"), F.desc("order_id"))
-        .limit(n)
-    )
+    row = winner("status", "total_amount", among=is_live() if include_deleted else None)
+    created_at = F.max(F.when(is_live(), F.col("created_at")))
+
+    def created_from(start: datetime | None) -> DataFrame:
+        is_recent = None if start is None else since("created_at", start)
+        orders = (
+            shop.candidates(ORDERS, is_recent)
+            .groupBy("order_id")
+            .agg(row.alias("row"), created_at.alias("created_at"))
+            .where(F.col("row.is_deleted") == 0)
+            .selectExpr("order_id", "row.status", "row.total_amount AS amount", "created_at")
+        )
+        recent = orders if start is None else orders.where(is_recent)
+        return recent.orderBy(F.desc("created_at"), F.desc("order_id")).limit(n)
+
+    return newest_lines(created_from, n, shop.versions(ORDERS), "created_at")
 
 
 def _per_order_with_day(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:

@@ -19,11 +19,7 @@ DAY = timedelta(hours=24)
 
 def payment_success_hourly(spark: SparkSession, data_dir: str, *, n: int = 24) -> DataFrame:
     """The payment success rate in each of the ``n`` newest hours; null if none was decided."""
-    buckets = open_shop(spark, data_dir).buckets(PAYMENT_STATUS_HOURLY)
-    hours = buckets.groupBy("hour").agg(
-        _payments("success").alias("success"), _payments("failed").alias("failed"), _success_rate()
-    )
-    return hours.orderBy(F.desc("hour")).limit(n)
+    return open_shop(spark, data_dir).newest_buckets(PAYMENT_STATUS_HOURLY, _newest_hours, n)
 
 
 def payment_success_rate(
@@ -36,7 +32,7 @@ def payment_success_rate(
 
 def payment_status_recent(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The ``n`` newest rows of payment counts and amounts by hour and status."""
-    return newest_status_buckets(open_shop(spark, data_dir).buckets(PAYMENT_STATUS_HOURLY), n)
+    return open_shop(spark, data_dir).newest_buckets(PAYMENT_STATUS_HOURLY, newest_statuses, n)
 
 
 def failed_payment_signal(
@@ -96,11 +92,19 @@ def overall_success_rate(buckets: DataFrame) -> DataFrame:
     return buckets.agg(_success_rate())
 
 
-def newest_status_buckets(buckets: DataFrame, n: int) -> DataFrame:
+def newest_statuses(buckets: DataFrame, n: int) -> DataFrame:
+    """The ``n`` newest payment buckets."""
     report = PAYMENT_STATUS_HOURLY.report(buckets)
     return report.orderBy(F.desc("hour"), F.asc_nulls_last("status")).limit(n)
 
 
+def _newest_hours(buckets: DataFrame, n: int) -> DataFrame:
+    hours = buckets.groupBy("hour").agg(
+        _payments("success").alias("success"), _payments("failed").alias("failed"), _success_rate()
+    )
+    return hours.orderBy(F.desc("hour")).limit(n)
+
+
 def _payments(*statuses: str) -> Column:
     return total(F.when(has_status(*statuses), F.col("payment_count")))
 

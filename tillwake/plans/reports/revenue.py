@@ -28,7 +28,7 @@ TRAILING_WINDOWS = {
 
 def recent_revenue_buckets(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
     """Paid orders and revenue in the ``n`` newest minutes that have any."""
-    return newest_minutes(open_shop(spark, data_dir).buckets(REVENUE_PER_MINUTE), n)
+    return open_shop(spark, data_dir).newest_buckets(REVENUE_PER_MINUTE, newest_minutes, n)
 
 
 def revenue_today(

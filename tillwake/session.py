@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # A stream that runs for weeks must not pile up the checkpoints of its past batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds its plans anew. Noting the Python line of each expression makes
+    # that much slower, and the default cache is too small for one batch's generated code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -20,8 +32,23 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     builder = SparkSession.builder.appName("tillwake")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    return builder.config(map=defaults | (conf or {})).getOrCreate()
+    return builder.config(map=_SESSION_DEFAULTS | (conf or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,13 +1,14 @@
 """Read access to the shop's data, whether it was ingested by this library or loaded elsewhere."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwake.functions.times import since
 from tillwake.model import Kind, Source
-from tillwake.operators.lookup import narrowed
+from tillwake.operators.lookup import narrowed, newest_lines
 from tillwake.operators.versions import current_rows, distinct_changes, last_known_rows
 from tillwake.shop.schema import VERSION_TABLES
 from tillwake.shop.tables import HOME_TABLES, TimeRollup
@@ -38,13 +39,20 @@ class Shop(ABC):
         """The rows that the source has now. All events of a ledger are current."""
         if source.insert_only:
             return self.changes(source, where)
-        return _filtered(current_rows(self._candidates(source, where), source.key), where)
+        return _filtered(current_rows(self.candidates(source, where), source.key), where)
 
     def last_known(self, source: Source, where: Column | None = None) -> DataFrame:
         """What each key last looked like, even if it was deleted since."""
-        return _filtered(last_known_rows(self._candidates(source, where), source.key), where)
+        return _filtered(last_known_rows(self.candidates(source, where), source.key), where)
 
-    def _candidates(self, source: Source, where: Column | None) -> DataFrame:
+    def newest_buckets(
+        self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
+    ) -> DataFrame:
+        """``report(buckets, n)`` for a report of ``n`` lines that favours newer buckets."""
+        return report(self.buckets(rollup), n)
+
+    def candidates(self, source: Source, where: Column | None) -> DataFrame:
+        """All stored rows of at least those keys that have a row meeting ``where``."""
         versions = self.versions(source)
         return versions if where is None else narrowed(versions, source.key, where)
 
@@ -67,7 +75,7 @@ class LoadedShop(Shop):
         if source.insert_only:
             # The repeats of a ledger event are identical, so any filter can go first.
             return _filtered(self.versions(source), where).distinct()
-        return _filtered(distinct_changes(self._candidates(source, where), source.key), where)
+        return _filtered(distinct_changes(self.candidates(source, where), source.key), where)
 
     def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
         if start is None:
@@ -75,6 +83,14 @@ class LoadedShop(Shop):
         recent = rollup.partial(self.changes(rollup.source, since(rollup.time, start)))
         return recent.where(since(rollup.period, start))
 
+    def newest_buckets(
+        self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
+    ) -> DataFrame:
+        def lines(start: datetime | None) -> DataFrame:
+            return report(self.buckets(rollup, start), n)
+
+        return newest_lines(lines, n, self.versions(rollup.source), rollup.time, hours=[2 * n])
+
 
 class IngestedShop(Shop):
     """A warehouse that the ingest filled. Changes are unique already and rollups are stored."""

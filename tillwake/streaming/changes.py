@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tillwake.model import VERSION_COLUMNS, Kind, Source
 from tillwake.operators.frames import stack
-from tillwake.operators.lookup import rows_with_keys
+from tillwake.operators.lookup import broadcast_if_few, rows_with_keys
 from tillwake.operators.rollups import weighted
+from tillwake.session import cut_lineage
 from tillwake.sources.change_log import LOG_COLUMNS, LOG_ORDER, POSITION
 from tillwake.sources.warehouse import Table, Warehouse
 from tillwake.streaming.runner import Batch
@@ -46,24 +47,23 @@ def read_accepted(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def admit(
-    offered: DataFrame, stored: DataFrame, identity: Sequence[str], batch: Batch
+    offered: DataFrame, stored: DataFrame, identity: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
     """Settle a batch's changes against the stored ones. Each side holds a change only once.
 
     Returns the offered rows that are accepted, and the stored rows they displace, if any.
     """
-    identity = list(identity)
-    known = batch.keep(rows_with_keys(stored, offered.select(*identity)))
-    if not known.count():
-        return offered, None
-    position, stored_position = F.struct(*LOG_ORDER), F.col("_stored_position")
-    accepted = batch.keep(
-        offered.join(known.select(*identity, position.alias("_stored_position")), identity, "left")
-        .where(stored_position.isNull() | (position < stored_position))
-        .select(*offered.columns)
+    identity, position = list(identity), F.struct(*LOG_ORDER)
+    rivals = cut_lineage(
+        rows_with_keys(stored, offered.select(*identity)).join(
+            offered.select(*identity, position.alias("_offered_at")), identity
+        )
     )
-    withdrawn = batch.keep(known.join(accepted, identity, "left_semi"))
-    return accepted, withdrawn if withdrawn.count() else None
+    is_displaced = F.col("_offered_at") < position
+    count, displaced = rivals.agg(F.count("*"), F.count_if(is_displaced)).first()
+    redelivered = broadcast_if_few(rivals.where(~is_displaced).select(*identity), count)
+    accepted = offered.join(redelivered, identity, "left_anti").select(*offered.columns)
+    return accepted, rivals.where(is_displaced).select(*stored.columns) if displaced else None
 
 
 @dataclass(frozen=True, eq=False)

@@ -136,4 +136,4 @@ class Ingest(StreamJob):
         identity = [source.key] if source.insert_only else [source.key, "_version"]
         stored = home.read(batch.stored)
         candidates = stored if source.insert_only else stored.where(may_repeat)
-        return Changes(home, batch, True, *admit(offered, candidates, identity, batch))
+        return Changes(home, batch, True, *admit(offered, candidates, identity))

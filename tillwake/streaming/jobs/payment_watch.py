@@ -17,6 +17,7 @@ from tillwake.operators.bursts import runs
 from tillwake.operators.frames import first_per_group, stack
 from tillwake.operators.skew import lookup_join
 from tillwake.operators.versions import last_known_rows
+from tillwake.session import cut_lineage
 from tillwake.shop.schema import ORDERS, PAYMENTS, SUSPICIOUS_FAILURES, SUSPICIOUS_SPAN, has_status
 from tillwake.shop.tables import FACT_ORDERS, FACT_PAYMENTS
 from tillwake.sources.change_log import LOG_ORDER
@@ -71,9 +72,9 @@ def _first_inserts(changes: DataFrame, key: str) -> DataFrame:
 def _match_payments(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
     payments, orders = changes[PAYMENTS], changes[ORDERS]
     waiting = payments.earlier(_inserts(orders.signed).select("order_id"))
-    affected = batch.keep(_inserts(stack([payments.signed, waiting])).select("payment_id"))
+    affected = batch.for_lookups(_inserts(stack([payments.signed, waiting])).select("payment_id"))
 
-    created = batch.keep(_first_inserts(payments.with_history(affected), "payment_id"))
+    created = cut_lineage(_first_inserts(payments.with_history(affected), "payment_id"))
     placed = _first_inserts(orders.with_history(created.select("order_id")), "order_id")
     placed = placed.selectExpr("order_id", "customer_id", "appended_at AS order_appended_at")
     lag = to_epoch_millis("appended_at") - to_epoch_millis("order_appended_at")
@@ -87,13 +88,13 @@ def _match_payments(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator
 def _revise_failures(batch: Batch, payments: Changes, orders: Changes) -> DataFrame:
     """How the batch changes which payments count as failures of which customer."""
     reassigned = payments.earlier(orders.accepted.select("order_id")).where(has_status("failed"))
-    affected = batch.keep(stack([payments.accepted, reassigned]).select("payment_id"))
+    affected = batch.for_lookups(stack([payments.accepted, reassigned]).select("payment_id"))
     latest = last_known_rows(payments.with_history(affected), "payment_id")
-    failed = batch.keep(latest.where(has_status("failed")))
+    failed = cut_lineage(latest.where(has_status("failed")))
     owners = last_known_rows(orders.with_history(failed.select("order_id")), "order_id")
     owners = owners.select("order_id", "customer_id").where(F.col("customer_id") != 0)
     failures = lookup_join(failed, owners, ["order_id"], spread_by=["payment_id"], how="inner")
-    return batch.keep(FAILURES.revision(FAILURES.lookup(batch, affected), failures))
+    return cut_lineage(FAILURES.revision(FAILURES.lookup(batch, affected), failures))
 
 
 def _raise_alerts(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:

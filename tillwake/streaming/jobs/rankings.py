@@ -44,7 +44,7 @@ def _rank_products(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[
     totals = sales.report(sales.merge(stack([added, batch.lookup(sales.table, days)])))
     ranked = top_per_group(totals, ["day"], [F.desc("units_sold"), "product_id"], RANKING_LENGTH)
     other_days = batch.stored.read(DAILY_RANKING).join(days, "day", "left_anti")
-    ranking = batch.keep(stack([ranked, other_days]).drop("product"))
+    ranking = batch.for_lookups(stack([ranked, other_days]).drop("product"))
 
     ranked_ids = ranking.select(F.col("product_id").alias("id"))
     names = PRODUCT_NAMES.rows.lookup(batch, ranked_ids, pending=renamed)

@@ -73,7 +73,7 @@ class ResumedReader(StreamJob):
         accepted, withdrawn = batch.keep(first.select(*SEEN_CHANGES.columns)), None
         if batch.stored.parts(SEEN_CHANGES):
             seen = read_accepted(batch.stored, SEEN_CHANGES)
-            accepted, withdrawn = admit(accepted, seen, _IDENTITY, batch)
+            accepted, withdrawn = admit(accepted, seen, _IDENTITY)
         if withdrawn is not None:
             yield append(WITHDRAWN, withdrawn.select(*WITHDRAWN.columns))
         yield append(SEEN_CHANGES, accepted)

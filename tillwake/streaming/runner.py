@@ -8,18 +8,27 @@ have already stored by its content, so a batch that is replayed after a crash ad
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwake.model import Source
 from tillwake.operators.lookup import rows_with_keys
-from tillwake.session import output_folder
+from tillwake.session import configured, cut_lineage, output_folder
 from tillwake.sources.change_log import stream_messages
 from tillwake.sources.files import Files
 from tillwake.sources.merging import merge_small_parts
 from tillwake.sources.warehouse import Table, Warehouse, Write
 
+# A stream copies the session as it starts, and these settings hold for that copy alone.
+_STREAM_SETTINGS = {
+    # Give a cached batch as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The jobs ship no code, so a class loader of their own would only force recompilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 class Batch(ExitStack):
     """The tables as they were before a micro-batch, and what is cached while it runs."""
@@ -33,6 +42,13 @@ class Batch(ExitStack):
         self.callback(rows.unpersist)
         return rows.persist()
 
+    def for_lookups(self, rows: DataFrame) -> DataFrame:
+        """Compute a link in a chain of lookups once, or the plan would double with each link.
+
+        The first batch has nothing to look up and is spared the cost.
+        """
+        return cut_lineage(rows) if self.stored.commit_number else rows
+
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows of ``table`` that match a row of ``keys``."""
         rows = self.stored.read(table)
@@ -64,28 +80,26 @@ class StreamJob(ABC):
         self._checkpoint(messages.sparkSession, root)
         return self._apply(self.decode(messages), root)
 
-    def start(self, messages: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, root: str, every: timedelta | None = None
+    ) -> StreamingQuery:
         """Start on a stream of messages, or resume where the job last stopped.
 
-        With an interval such as ``"5 seconds"`` the job keeps running. Without one it stops when
-        it has worked through what the log holds now.
+        Given an interval between batches, the job keeps running. Without one it stops when it has
+        worked through what the log holds now.
         """
-
-        def apply(decoded: DataFrame, _batch_id: int) -> None:
-            # This is the stream's private session. The setting sizes cached batches adaptively.
-            decoded.sparkSession.conf.set(
-                "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"
-            )
-            self._apply(decoded, root)
-
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        if every is None:
+            trigger = {"availableNow": True}
+        else:
+            trigger = {"processingTime": f"{every.total_seconds()} seconds"}
+        writer = (
             self.decode(messages)
-            .writeStream.foreachBatch(apply)
+            .writeStream.foreachBatch(lambda decoded, _: self._apply(decoded, root))
             .option("checkpointLocation", self._checkpoint(messages.sparkSession, root))
             .trigger(**trigger)
-            .start()
         )
+        with configured(messages.sparkSession, _STREAM_SETTINGS):
+            return writer.start()
 
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
         """Stream the log in ``data_dir`` to its present end and return the tables."""

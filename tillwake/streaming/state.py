@@ -75,9 +75,8 @@ class LatestState:
     def advance(self, changes: Changes) -> DataFrame:
         """The revision that moves the keys in a batch from their old state to their new one."""
         key, batch = self.source.key, changes.batch
-        before = contenders = self.rows.lookup(batch, changes.accepted.select(key))
-        if batch.stored.parts(self.rows.table):
-            before = contenders = batch.keep(before)
+        touched = changes.accepted.select(key)
+        before = contenders = batch.for_lookups(self.rows.lookup(batch, touched))
         if changes.withdrawn is not None:
             # The stored state may rest on a withdrawn copy, so these keys start afresh.
             doubtful = changes.withdrawn.select(key).distinct()
