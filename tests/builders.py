@@ -103,4 +103,5 @@ def order(order_id: int, status: str = "paid", amount: str = "10.00", **fields)
 
 def payment(payment_id: int, order_id: int, status: str, created_at: datetime, **fields) -> dict:
     values = {"order_id": order_id, "method": "card", "status": status, "amount": Decimal("10.00")}
-    return {"id": payment_id, **values, "created_at": created_at, "updated_at": created_at, **fields}
+    times = {"created_at": created_at, "updated_at": created_at}
+    return {"id": payment_id, **values, **times, **fields}

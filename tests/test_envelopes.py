@@ -1,7 +1,7 @@
 """Decoding of single messages. The corrupted messages here are made up for the tests."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -14,6 +14,7 @@ from tillwake.operators.envelopes import accepted_changes, decode_messages, sour
 from tillwake.shop.schema import INVENTORY, ORDERS, PRODUCTS, SOURCES
 from tillwake.sources.change_log import LOG_COLUMNS, from_kafka_records, read_log
 
+MILLISECOND = timedelta(milliseconds=1)
 TIME = '"2024-02-01T10:00:00Z"'
 
 
@@ -98,7 +99,7 @@ VALUES = [
     ),
     (insert(created_at='"2024-02-01T10:00:00.999999Z"'), "created_at", at("10:00:00.999")),
     (insert(created_at='"2024-02-01T06:30:00.5-03:30"'), "created_at", at("10:00:00.500")),
-    (insert(created_at='"1969-12-31T23:59:59.9999Z"'), "created_at", at("23:59:59.999", "1969-12-31")),
+    (insert(created_at='"1969-12-31T23:59:59.9999Z"'), "created_at", EPOCH - MILLISECOND),
     (insert(created_at='"2024-03-10T02:30:00Z"'), "created_at", at("02:30", "2024-03-10")),
     ('{"op":"d","ts_ms":5,"before":{"id":1,"created_at":"soon"}}', "created_at", EPOCH),
     (insert('"op":"c","ts_ms":5,"source":{"lsn":3}'), "_version", 3),

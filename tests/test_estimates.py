@@ -34,7 +34,8 @@ def test_customers_per_minute(spark, test_data):
 
 def test_customers_of_the_last_hour(spark, test_data):
     data_dir = test_data / "sf0.1"
-    ((exact, rows),) = tuples(duck(data_dir, f"SELECT count(DISTINCT customer_id), count(*) {LAST_HOUR}"))
+    counts = f"SELECT count(DISTINCT customer_id), count(*) {LAST_HOUR}"
+    ((exact, rows),) = tuples(duck(data_dir, counts))
     found = tuples(customers.distinct_estimates(spark, str(data_dir)))
     assert found == [(exact, coarsely(exact), finely(exact), rows)]
 

@@ -32,7 +32,8 @@ def data_dir(folder) -> str:
 
 
 def test_the_signal_counts_whole_minutes_over_all_time(spark, data_dir):
-    assert tuples(failed_payment_signal(spark, data_dir)) == [(1, 5, at("00:00:01"), at("00:30:59"))]
+    flagged = failed_payment_signal(spark, data_dir)
+    assert tuples(flagged) == [(1, 5, at("00:00:01"), at("00:30:59"))]
 
 
 def test_a_burst_is_exact_and_not_hidden_by_an_old_failure(spark, data_dir):

@@ -38,8 +38,9 @@ def frame(spark, rows, *names):
 
 
 def busiest_task_share(rows) -> float:
-    digest = F.max(F.hash(*rows.columns))
-    sizes = [n for _, n, _ in tuples(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), digest))]
+    # Hashing every column keeps Spark from optimising the work under test away.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in tuples(tasks)]
     return max(sizes) / sum(sizes)
 
 
@@ -71,7 +72,8 @@ def test_running_values_equal_a_loop(spark):
         own = [(m, value) for other, m, value in rows if other == key]
         earlier = [value for m, value in own if m < n and value is not None]
         extremes = max(earlier, default=None), min(earlier, default=None)
-        neighbours = earlier[-1] if earlier else None, min((m for m, _ in own if m > n), default=None)
+        following = min((m for m, _ in own if m > n), default=None)
+        neighbours = earlier[-1] if earlier else None, following
         expected.append((n, sum(earlier), *extremes, *neighbours, sum(m for m, _ in own)))
 
     table, value = frame(spark, rows, "key", "n", "value"), F.col("value")
@@ -159,7 +161,8 @@ def test_only_a_longer_pause_ends_a_run(spark, events):
         for key, key_runs in found.items()
         for run in key_runs
     ]
-    assert_same_rows(runs(frame(spark, events, "n", "key", "t"), "key", "t", "n", HALF_HOUR), expected)
+    table = frame(spark, events, "n", "key", "t")
+    assert_same_rows(runs(table, "key", "t", "n", HALF_HOUR), expected)
 
 
 @pytest.mark.usefixtures("at_both_sizes")

@@ -25,7 +25,8 @@ def test_a_snapshot_loads_once_and_the_log_carries_on_from_it(spark, folder, out
     folder.add("source_orders", [order(1, created_at=at("02:30:00.123999", "2024-03-10"))])
     for _ in range(2):
         loaded = initial_snapshot_load(spark, str(folder), lsn=50, out_dir=out_dir)
-        assert tuples(loaded.select("created_at", "op")) == [(at("02:30:00.123", "2024-03-10"), "r")]
+        (row,) = loaded.collect()
+        assert (row.op, row.created_at) == ("r", at("02:30:00.123", "2024-03-10"))
     folder.log(ORDERS, [envelope("r", order(1), 50), envelope("u", order(1, "shipped"), 51)])
     versions = ingest_orders(spark, str(folder), out_dir=out_dir)
     assert_same_rows(versions.select("_version", "status"), [(50, "paid"), (51, "shipped")])
@@ -93,8 +94,8 @@ def test_customers_are_imported_once_with_unused_ids(spark, test_data, out_dir):
     assert imports.import_new_customers(spark, str(data_dir), out_dir=out_dir).isEmpty()
     warehouse = Warehouse.open(spark, out_dir)
     stored = warehouse.read(imports.imported_table(CUSTOMERS))
-    assert_same_rows(stored.where(stored.id <= highest), duck(data_dir, "SELECT * FROM customers_now"))
-    new_rows = stored.where(stored.id > highest)
+    old_rows, new_rows = stored.where(stored.id <= highest), stored.where(stored.id > highest)
+    assert_same_rows(old_rows, duck(data_dir, "SELECT * FROM customers_now"))
     assert_same_rows(new_rows.select("id", "email"), inserted.select("id", "email"))
     incomplete = "SELECT * FROM customer_imports WHERE email || full_name || country IS NULL"
     assert_same_rows(warehouse.read(imports.rejected_table(CUSTOMERS)), duck(data_dir, incomplete))
@@ -141,7 +142,8 @@ def test_storage_stats_match_the_disk(spark, hostile_shop, out_dir):
     assert stats == sorted(stats, key=lambda line: -line.row_count)
     for line in stats:
         files = list(Path(out_dir, line.table_name).rglob("part-*.parquet"))
-        assert (line.files, line.bytes_on_disk) == (len(files), sum(f.stat().st_size for f in files))
+        assert line.files == len(files)
+        assert line.bytes_on_disk == sum(file.stat().st_size for file in files)
         is_monthly = line.table_name in ("order_versions", "payment_versions", "inventory_ledger")
         months = "count(DISTINCT [strftime(created_at, '%Y%m')])" if is_monthly else "1"
         counted = duck(hostile_shop, f"SELECT count(*), {months} FROM {line.table_name}")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import DataFolder, at, order, payment
-from tests.support import assert_same_rows, duck, tuples
+from tests.support import duck, tuples
 from tillwake.plans.models.demand import product_demand_forecast
 from tillwake.plans.models.payment_risk import payment_failure_model
 from tillwake.plans.models.value_tiers import customer_value_tiers
@@ -25,7 +25,8 @@ def logistic_fit(features, outcomes):
     weights = np.zeros(features.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-features @ weights))
-        weights += np.linalg.solve((features.T * p * (1 - p)) @ features, features.T @ (outcomes - p))
+        curvature = (features.T * p * (1 - p)) @ features
+        weights += np.linalg.solve(curvature, features.T @ (outcomes - p))
     return weights
 
 
@@ -92,11 +93,14 @@ def test_payment_risk_with_scant_history_ignores_later_outcomes(spark, folder, h
 def test_forecast_is_about_as_good_as_the_weekly_mean_on_the_held_out_week(spark, test_data):
     data_dir = test_data / "sf0.1"
     daily = """
-        SELECT product_id, created_at::DATE - DATE '2024-01-22' AS day, -sum(change_qty)::INT AS units
+        SELECT product_id, created_at::DATE - DATE '2024-01-22' AS day,
+               -sum(change_qty)::INT AS units
         FROM ledger_events
-        WHERE reason = 'sale' AND change_qty < 0 AND product_id IS NOT NULL AND day BETWEEN -63 AND 6
+        WHERE reason = 'sale' AND change_qty < 0 AND product_id IS NOT NULL
+            AND day BETWEEN -63 AND 6
         GROUP BY ALL"""
-    sales = duck(data_dir, daily).to_pandas().pivot(index="product_id", columns="day", values="units")
+    sales = duck(data_dir, daily).to_pandas()
+    sales = sales.pivot(index="product_id", columns="day", values="units")
     sales = sales.reindex(columns=range(-63, 7)).fillna(0)
     sales = sales[sales.loc[:, :-1].sum(axis=1) > 0]
     past, actual = np.split(sales.to_numpy(), [63], axis=1)
@@ -120,5 +124,5 @@ def test_steady_sales_are_forecast_whatever_happens_later(spark, folder: DataFol
     ignored = [(30, 1, 7, "sale", TRAINING_DAY), (31, None, -7, "sale", TRAINING_DAY)]
     folder.add("inventory_ledger", steady * 2 + later + ignored)
     week = product_demand_forecast(spark, str(folder))
-    expected = [(1, 0, 4.0), (1, 99, 0.0), *[(1, 0, 0.0)] * 5]
-    assert_same_rows(week.selectExpr("product_id", "actual_units", "round(forecast_units, 9)"), expected)
+    from_monday = [(1, 0, 0), (1, 0, pytest.approx(4)), (1, 99, 0), *[(1, 0, 0)] * 4]
+    assert tuples(week.orderBy("day").drop("day")) == from_monday

@@ -36,12 +36,16 @@ def plan(capsys):
 
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_no_python_and_no_pairing_of_all_rows(spark, hostile_shop, plan, name):
+def test_no_python_no_pairing_of_all_rows_and_no_ranking_of_whole_groups(
+    spark, hostile_shop, plan, name
+):
     text = plan(READ_ONLY_JOBS[name](spark, str(hostile_shop)))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", text)
+    limits_before_a_shuffle = re.findall("WindowGroupLimit .* Partial", text)
+    assert len(limits_before_a_shuffle) == text.count("Window [row_number()")
 
 
-def test_current_state_is_reduced_before_the_shuffle_and_reads_few_columns(spark, hostile_shop, plan):
+def test_current_state_shrinks_before_the_shuffle_and_reads_few_columns(spark, hostile_shop, plan):
     funnel = order_funnel(spark, str(hostile_shop))
     below_the_shuffle = plan(funnel).split("Exchange hashpartitioning(order_id")[1]
     assert re.search("WindowGroupLimit .* Partial", below_the_shuffle)

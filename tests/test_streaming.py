@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order, restarts and crashes change nothing."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -121,6 +122,14 @@ def test_a_running_stream_picks_up_new_files(spark, folder, out_dir):
         query.stop()
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_ingested(spark, folder, out_dir):
+    folder.log(ORDERS, [envelope("c", order(1), 1)])
+    loading.ingest_orders(spark, str(folder), out_dir=out_dir)
+    folder.log(ORDERS, [envelope("c", order(2), 2)])
+    os.utime(max(folder.path.glob("change_log.parquet/*")), (10**9, 10**9))
+    assert loading.ingest_orders(spark, str(folder), out_dir=out_dir).count() == 2
+
+
 def test_a_stream_leaves_the_session_as_it_was_and_keeps_its_folder(spark, folder, out_dir):
     before = spark.conf.getAll
     loading.ingest_orders(spark, str(folder), out_dir=out_dir)
@@ -144,7 +153,8 @@ def test_a_blank_delete_takes_revenue_back_and_stays_deleted(spark, folder, out_
 def test_late_changes_unite_move_and_split_a_run_of_failures(spark, folder, out_dir):
     def alerts_after(source, op, row, lsn):
         folder.log(source, [envelope(op, row, lsn)])
-        return tuples(payment_watch.stream_failed_payment_alerts(spark, str(folder), out_dir=out_dir))
+        alerts = payment_watch.stream_failed_payment_alerts(spark, str(folder), out_dir=out_dir)
+        return tuples(alerts)
 
     clocks = enumerate(["01:00", "01:10", "02:10", "02:20"])
     folder.log(PAYMENTS, [envelope("u", payment(n, 1, "failed", at(c)), 1) for n, c in clocks])
@@ -161,7 +171,8 @@ def test_the_order_table_gains_a_column_without_a_rewrite(spark, folder, out_dir
     def ingest(row, lsn):
         folder.log(ORDERS, [envelope("u", row, lsn)])
         orders = evolution.evolve_order_schema(spark, str(folder), out_dir=out_dir)
-        return dict(tuples(orders.select("order_id", "coupon_code"))), Warehouse.open(spark, out_dir)
+        codes = dict(tuples(orders.select("order_id", "coupon_code")))
+        return codes, Warehouse.open(spark, out_dir)
 
     coupons, narrow = ingest(order(1), 1)
     assert coupons == {1: None}

@@ -9,9 +9,10 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from tillwake import catalog
+from tillwake.plans.monitoring.storage import storage_stats
 from tillwake.session import build_session
 from tillwake.sources.change_log import stream_kafka, stream_messages
-from tillwake.sources.warehouse import Warehouse
+from tillwake.sources.warehouse import Table, Warehouse
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -56,9 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", type=duration, default="5s", help="the time between batches")
     follow.set_defaults(action=_follow)
 
-    unused = commands.add_parser("unused_folders", help=_print_unused.__doc__)
-    unused.add_argument("out_dir", help="the output folder of a job")
-    unused.set_defaults(action=_print_unused)
+    for name, action in {"tables": _print_tables, "unused_folders": _print_unused}.items():
+        inspection = commands.add_parser(name, help=action.__doc__)
+        inspection.add_argument("out_dir", help="the output folder of a job")
+        inspection.set_defaults(action=action)
 
     for name, job in sorted(catalog.jobs().items()):
         summary = inspect.getdoc(job).splitlines()[0]
@@ -116,6 +118,15 @@ def _follow(
     stream.start(messages, out_dir, every).awaitTermination()
 
 
+def _print_tables(spark: SparkSession, out_dir: str) -> None:
+    """Show the rows, partitions, files and size of each table in an output folder."""
+    warehouse = Warehouse.open(spark, out_dir)
+    if not warehouse.contents:
+        raise SystemExit(f"No tables have been committed in {out_dir}.")
+    tables = [Table(name) for name in warehouse.contents]
+    storage_stats(warehouse, tables).show(len(tables), truncate=False)
+
+
 def _print_unused(spark: SparkSession, out_dir: str) -> None:
     """List the data folders that no table uses any more, for a retention job to remove."""
     for folder in Warehouse.open(spark, out_dir).unlisted_folders():

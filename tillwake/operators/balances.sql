@@ -17,7 +17,8 @@ stock_steps AS (
         WHERE step = 1
         UNION ALL
         SELECT m.product_id, m.step, r.balance, greatest(r.balance + m.change_qty, 0)
-        FROM replay AS r JOIN stock_moves AS m ON m.product_id = r.product_id AND m.step = r.step + 1
+        FROM replay AS r
+        JOIN stock_moves AS m ON m.product_id = r.product_id AND m.step = r.step + 1
     )
     SELECT * FROM stock_moves JOIN replay USING (product_id, step)
 )

@@ -62,14 +62,14 @@ accepted_messages AS (
                AS stock_qty,
            coalesce(try_cast(regexp_extract(image ->> 'change_qty', '^-?[0-9]+$') AS INT), 0)
                AS change_qty,
-           coalesce(try_cast(regexp_extract(image ->> 'price', money, 1) AS DECIMAL(12, 2)), 0)
-               AS price,
-           coalesce(try_cast(regexp_extract(image ->> 'unit_price', money, 1) AS DECIMAL(12, 2)), 0)
-               AS unit_price,
-           coalesce(try_cast(regexp_extract(image ->> 'total_amount', money, 1) AS DECIMAL(12, 2)), 0)
-               AS total_amount,
-           coalesce(try_cast(regexp_extract(image ->> 'amount', money, 1) AS DECIMAL(12, 2)), 0)
-               AS amount,
+           coalesce(try_cast(regexp_extract(image ->> 'price', money, 1)
+               AS DECIMAL(12, 2)), 0) AS price,
+           coalesce(try_cast(regexp_extract(image ->> 'unit_price', money, 1)
+               AS DECIMAL(12, 2)), 0) AS unit_price,
+           coalesce(try_cast(regexp_extract(image ->> 'total_amount', money, 1)
+               AS DECIMAL(12, 2)), 0) AS total_amount,
+           coalesce(try_cast(regexp_extract(image ->> 'amount', money, 1)
+               AS DECIMAL(12, 2)), 0) AS amount,
            coalesce(image ->> 'email', '') AS email,
            coalesce(image ->> 'full_name', '') AS full_name,
            coalesce(image ->> 'country', '') AS country,

@@ -122,10 +122,10 @@ class Timeline:
     def over(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Choose cut points from ``like``: the rows to scan, or a cheaper table much like them.
 
-        Without keys all rows form one sequence, which is cut however short it is.
+        Without keys all rows form one sequence, which is cut like a hot key.
         """
         positions = like.select(*keys, *order)
-        sample = Sample.if_large(positions) if keys else Sample.draw(positions, 1)
+        sample = Sample.if_large(positions)
         if sample is None:
             return cls(keys, order)
         points = _cut_points(sample, keys, order).collect()

@@ -7,6 +7,7 @@ finds such keys. It only steers how rows are spread over tasks; results never de
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,18 @@ class Sample:
     per_slice: int
 
     @classmethod
-    def draw(cls, rows: DataFrame, min_slice_rows: int) -> "Sample | None":
-        """At most about 640,000 of ``rows``; nothing if they all fit one slice."""
+    def if_large(cls, rows: DataFrame) -> Self | None:
+        """At most about 640,000 of ``rows``; nothing if they are too few for a key to be hot."""
+        if is_small(rows):
+            return None
         count = rows.count()
         slices = min(_SLICES_PER_TASK * shuffle_width(rows), _MAX_SLICES)
-        slice_rows = max(min_slice_rows, math.ceil(count / slices))
+        slice_rows = max(MIN_SLICE_ROWS.get(rows.sparkSession), math.ceil(count / slices))
         if count <= slice_rows:
             return None
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         return cls(rows.sample(per_slice / slice_rows, seed=0), per_slice)
 
-    @classmethod
-    def if_large(cls, rows: DataFrame) -> "Sample | None":
-        """A sample of ``rows``, unless they are too few for any key to be a burden."""
-        return None if is_small(rows) else cls.draw(rows, MIN_SLICE_ROWS.get(rows.sparkSession))
-
 
 def attach_bounded(rows: DataFrame, bounded: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the columns of ``bounded`` by a broadcast left join in which nulls match each other.

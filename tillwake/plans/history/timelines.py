@@ -44,7 +44,9 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.when(is_live(), F.col("status")).otherwise("(deleted)")
     steps = label_transitions(versions, "order_id", label, start="(new)")
     pairs = steps.groupBy(F.col("before").alias("from_status"), F.col("after").alias("to_status"))
-    return pairs.agg(F.count("*").alias("transitions"), F.count_distinct("order_id").alias("orders"))
+    return pairs.agg(
+        F.count("*").alias("transitions"), F.count_distinct("order_id").alias("orders")
+    )
 
 
 def daily_status_snapshots(

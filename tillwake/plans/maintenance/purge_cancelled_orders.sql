@@ -9,4 +9,5 @@ SELECT *, 1 + greatest((SELECT max(_version) FROM order_versions),
        TIMESTAMP '2024-02-01 12:00:00' AS event_time
 FROM live
 WHERE order_id IN (
-    SELECT order_id FROM orders_now WHERE status = 'cancelled' AND updated_at < '2024-02-01 11:59:50')
+    SELECT order_id FROM orders_now
+    WHERE status = 'cancelled' AND updated_at < '2024-02-01 11:59:50')

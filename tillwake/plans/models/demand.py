@@ -28,12 +28,13 @@ def product_demand_forecast(
     the week by the pattern of the whole shop. Products without earlier sales get no forecast.
     """
     day = F.datediff(day_of("created_at"), F.lit(start))
+    units = -F.col("change_qty").cast("bigint")
     is_sale = (F.col("reason") == "sale") & (F.col("change_qty") < 0)
     first_day, last_day = start - timedelta(weeks=weeks), start + timedelta(days=6)
     sales = (
         open_shop(spark, data_dir)
         .changes(INVENTORY, is_sale & day_of("created_at").between(first_day, last_day))
-        .select("product_id", day.alias("day"), (-F.col("change_qty").cast("bigint")).alias("units"))
+        .select("product_id", day.alias("day"), units.alias("units"))
         .dropna()
     )
     products = cut_lineage(_per_product(sales, weeks))

@@ -25,12 +25,15 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     decoded = envelopes.decode_messages(read_messages(spark, data_dir, SOURCES), SOURCES)
     # Values can be long and only their presence matters, so they stay out of the shuffle.
-    is_null = F.transform_values("image", lambda _, value: value.isNull())
-    outlines = decoded.where(envelopes.is_usable()).withColumn("fields", is_null)
+    members = F.transform(
+        F.array_distinct(F.map_keys("image")),
+        lambda name: F.struct(name.alias("field"), F.col("image")[name].isNull().alias("is_null")),
+    )
+    outlines = decoded.where(envelopes.is_usable()).withColumn("members", members)
     fields = (
         envelopes.first_copies(outlines, SOURCES)
         .where(is_live())
-        .select("topic", "appended_at", F.explode("fields").alias("field", "is_null"))
+        .select("topic", "appended_at", F.inline("members"))
     )
     is_declared = any_of(
         (F.col("topic") == source.topic) & F.col("field").isin("id", *source.columns)

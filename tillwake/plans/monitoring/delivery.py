@@ -14,7 +14,6 @@ from tillwake.operators.skew import reusable
 from tillwake.shop.schema import SOURCES
 from tillwake.sources.change_log import (
     LOG_ORDER,
-    POSITION,
     read_log,
     read_messages,
     read_saved_offsets,

@@ -57,7 +57,7 @@ def readable_size(size: Column) -> Column:
 
 def _measure(warehouse: Warehouse, table: Table) -> DataFrame:
     parts = warehouse.parts(table)
-    partitions = len({part.month for part in parts}) if table.month_of else 1
+    partitions = len({part.month for part in parts})
     rows = warehouse.read(table).agg(F.count("*").alias("rows"))
     # The listing skips markers and checksums, and file contents are not read.
     lister = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -28,7 +28,8 @@ def source_replica_diff(
     The replica is the stored table plus the log, both cut at the moment of the export. Where
     both hold the same version, the stored row is what readers see, so it is the one compared.
     """
-    logged = source_rows(accepted_changes(read_messages(spark, data_dir, [ORDERS]), [ORDERS]), ORDERS)
+    messages = read_messages(spark, data_dir, [ORDERS])
+    logged = source_rows(accepted_changes(messages, [ORDERS]), ORDERS)
     stored = open_shop(spark, data_dir).versions(ORDERS).withColumn("is_stored", F.lit(True))
     known = stack([stored, logged]).where(F.col("event_time") <= moment(exported_at))
     precedence = [F.desc(name) for name in ("_version", "is_stored", "is_deleted", "event_time")]
@@ -54,7 +55,7 @@ def order_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's reported stock against its replayed ledger, with stock-outs and overselling."""
+    """Each product's reported stock against its ledger, with stock-outs and oversold units."""
     shop = open_shop(spark, data_dir)
     ran_out = (F.col("previous_balance") > 0) & (F.col("balance") == 0)
     ledger = replayed_stock(shop).groupBy("product_id")

@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT date_trunc('minute', created_at) AS minute, count(*) AS settled, sum(total_amount) AS amount
+    SELECT date_trunc('minute', created_at) AS minute, count(*) AS settled,
+           sum(total_amount) AS amount
     FROM orders_now
     WHERE status IN ('paid', 'shipped', 'delivered') AND created_at IS NOT NULL
     GROUP BY ALL

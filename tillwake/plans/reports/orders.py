@@ -133,7 +133,8 @@ def oldest_in_status(
     """The head of each work queue: payments to settle, orders to ship and orders to purge."""
     shop = open_shop(spark, data_dir)
     payment_queue = F.when(has_status("pending"), "pending_payments")
-    order_queue = F.when(has_status("paid"), "paid_orders").when(is_purgeable(now), "cancelled_orders")
+    to_ship = F.when(has_status("paid"), "paid_orders")
+    order_queue = to_ship.when(is_purgeable(now), "cancelled_orders")
     waiting = (
         shop.current(PAYMENTS)
         .select(payment_queue, "payment_id", "created_at")

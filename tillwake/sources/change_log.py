@@ -60,8 +60,13 @@ def stream_messages(spark: SparkSession, data_dir: str, sources: Iterable[Source
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(ddl(LOG_COLUMNS))
-    log = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES.get(spark)).parquet(pattern)
+    log = (
+        spark.readStream.schema(ddl(LOG_COLUMNS))
+        .option("maxBytesPerTrigger", MAX_BATCH_BYTES.get(spark))
+        # By default Spark ignores a file that turns up with a date more than a week old.
+        .option("maxFileAge", "36500d")
+        .parquet(pattern)
+    )
     return _spread(subscribed(log, sources), path)
 
 

@@ -86,10 +86,12 @@ class ChangeTable:
         return Table(self.name, columns, self.month_of, self.sort_by)
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
-        missing = {name: build() for name, build in self.derived.items() if name not in rows.columns}
+        """``rows`` with any derived columns that they lack."""
+        missing = {n: build() for n, build in self.derived.items() if n not in rows.columns}
         return rows.withColumns(missing) if missing else rows
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """The accepted changes, each with the position and header of its message."""
         return self.with_derived(read_accepted(warehouse, self.table))
 
 

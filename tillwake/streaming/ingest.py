@@ -131,7 +131,9 @@ class Ingest(StreamJob):
         # A version is one of these two columns. Each rises with time, which _version as a mix of
         # them does not, so Parquet statistics rule out all files older than the batch.
         may_repeat = any_of(
-            F.col(name).between(line.low, line.high) for line in outline for name in ("lsn", "ts_ms")
+            F.col(name).between(line.low, line.high)
+            for line in outline
+            for name in ("lsn", "ts_ms")
         )
         identity = [source.key] if source.insert_only else [source.key, "_version"]
         stored = home.read(batch.stored)

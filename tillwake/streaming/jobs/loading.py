@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import money_total
@@ -128,17 +128,20 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         tables.PRODUCT_SALES_DAILY: "revenue",
         tables.PAYMENT_STATUS_HOURLY: "total_amount",
     }
-    lines = [_control(t.name, t.read(warehouse), value) for t, value in change_tables.items()]
+    values = {t.name: t.read(warehouse).select(value) for t, value in change_tables.items()}
     for rollup, value in rollups.items():
-        lines.append(_control(rollup.name, rollup.merge(warehouse.read(rollup.table)), value))
-    return stack([*lines, _control(DEAD_LETTERS.name, warehouse.read(DEAD_LETTERS), F.lit(0))])
-
-
-def _control(name: str, rows: DataFrame, value: Column | str) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        money_total(value).alias("control_total"),
+        values[rollup.name] = rollup.merge(warehouse.read(rollup.table)).select(value)
+    values[DEAD_LETTERS.name] = warehouse.read(DEAD_LETTERS).select(F.lit(0))
+
+    labelled = [
+        rows.toDF("value").selectExpr(f"'{name}' AS table_name", "true AS is_row", "value")
+        for name, rows in values.items()
+    ]
+    # A placeholder per output gives the empty ones their line.
+    names = warehouse.spark.range(1).select(F.explode(F.lit(list(values))).alias("table_name"))
+    outputs = stack([*labelled, names]).groupBy("table_name")
+    return outputs.agg(
+        F.count("is_row").alias("row_count"), money_total("value").alias("control_total")
     )
 
 

@@ -16,6 +16,7 @@ from tillwake.sources.change_log import (
     read_messages,
     read_saved_offsets,
     stream_messages,
+    subscribed,
 )
 from tillwake.sources.warehouse import Table, Warehouse, Write, append, replace
 from tillwake.streaming.changes import POSITION_COLUMNS, WITHDRAWN, admit, read_accepted
@@ -64,7 +65,7 @@ class ResumedReader(StreamJob):
 
     def decode(self, messages: DataFrame) -> DataFrame:
         change_version = envelopes.change_version(self.sources).alias("change_version")
-        decoded = envelopes.decode_messages(messages, self.sources)
+        decoded = envelopes.decode_messages(subscribed(messages, self.sources), self.sources)
         return decoded.select(*_HEADER, change_version, "verdict", "appended_at")
 
     def writes(self, decoded: DataFrame, batch: Batch) -> Iterator[Write]:
@@ -102,5 +103,6 @@ def resume_from_commits(
 
     # Files may come in any order, so an offset is safe to save only once all are stored.
     warehouse = Warehouse.open(spark, warehouse.root)
-    warehouse.commit([replace(SAVED_OFFSETS, _furthest(stack([saved, warehouse.read(BATCH_ENDS)])))])
+    reached = _furthest(stack([saved, warehouse.read(BATCH_ENDS)]))
+    warehouse.commit([replace(SAVED_OFFSETS, reached)])
     return read_accepted(warehouse, DELIVERED_CHANGES)

@@ -6,7 +6,9 @@ WITH sales AS (
     GROUP BY ALL
 )
 SELECT day,
-       (row_number() OVER (PARTITION BY day ORDER BY units_sold DESC, s.product_id))::INT AS position,
+       (row_number() OVER (PARTITION BY day ORDER BY units_sold DESC, s.product_id))::INT
+           AS position,
        s.product_id, p.name AS product, units_sold, revenue
-FROM sales AS s LEFT JOIN logged_last_known AS p ON p.source_table = 'products' AND p.id = s.product_id
+FROM sales AS s
+LEFT JOIN logged_last_known AS p ON p.source_table = 'products' AND p.id = s.product_id
 QUALIFY position <= 10

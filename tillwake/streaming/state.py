@@ -37,7 +37,10 @@ class RevisedTable:
         return self._net(warehouse.read(self.table)).drop(WEIGHT)
 
     def lookup(self, batch: Batch, keys: DataFrame, pending: DataFrame | None = None) -> DataFrame:
-        """The rows that match ``keys``, as they will be once a ``pending`` revision is stored."""
+        """The rows that match ``keys``.
+
+        A ``pending`` revision counts as stored, and all rows that it adds are returned as well.
+        """
         revisions = batch.lookup(self.table, keys)
         if pending is not None:
             revisions = revisions.unionByName(pending)
