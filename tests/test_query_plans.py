@@ -37,8 +37,11 @@ def plan(capsys):
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_no_pairing_of_all_rows_and_no_ranking_of_whole_groups(
-    spark, hostile_shop, plan, name
+    spark, hostile_shop, plan, name, request
 ):
+    if name == "order_status_transitions":
+        # It saves a shuffle unless it finds a hot key, and small tables are not searched for any.
+        request.getfixturevalue("as_if_large")
     text = plan(READ_ONLY_JOBS[name](spark, str(hostile_shop)))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", text)
     limits_before_a_shuffle = re.findall("WindowGroupLimit .* Partial", text)
@@ -64,8 +67,16 @@ def test_a_message_is_parsed_once_in_code_that_the_jvm_compiles(spark, hostile_s
 def test_keys_are_broadcast_only_up_to_the_limit(spark, plan):
     rows = spark.range(1000)
     with configured(spark, {MAX_BROADCAST_KEYS.key: 10}):
-        assert "BroadcastHashJoin" in plan(narrowed(rows, "id", F.col("id") >= 990))
-        assert "Join" not in plan(narrowed(rows, "id", F.col("id") >= 989))
+        assert "BroadcastHashJoin" in plan(narrowed(rows, spark.range(10)))
+        assert "Join" not in plan(narrowed(rows, spark.range(11)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("key", "gathers_whole_keys"), [("id", True), ("id % 3", False)])
+def test_raw_rows_are_gathered_by_key_only_if_no_key_is_hot(spark, plan, key, gathers_whole_keys):
+    rows = spark.range(1000).selectExpr(f"{key} AS key", "0 AS time")
+    colocated = Timeline.over(rows, ["key"], ["time"]).colocate(rows)
+    assert ("Exchange" in plan(colocated)) == gathers_whole_keys
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -12,14 +12,16 @@ from tests.builders import at, envelope, order, payment
 from tests.hostile_shop import build_hostile_shop
 from tests.support import assert_matches_check, assert_same_rows, tuples
 from tillwake import catalog, settings
+from tillwake.model import Kind, Source
+from tillwake.operators.versions import current_rows
 from tillwake.session import configured
 from tillwake.shop import tables
 from tillwake.shop.schema import ORDERS, PAYMENTS
 from tillwake.sources.change_log import stream_messages
+from tillwake.sources.change_tables import WITHDRAWN, ChangeTable
 from tillwake.sources.files import Files
 from tillwake.sources.warehouse import Warehouse
-from tillwake.streaming.changes import WITHDRAWN
-from tillwake.streaming.ingest import DEAD_LETTERS
+from tillwake.streaming.ingest import DEAD_LETTERS, Ingest
 from tillwake.streaming.jobs import evolution, loading, order_state, payment_watch, resume, totals
 from tillwake.streaming.jobs.quarantine import USABLE_MESSAGES, quarantine_dead_letters
 from tillwake.streaming.runner import StreamJob
@@ -108,6 +110,28 @@ def test_a_crash_loses_and_doubles_nothing(spark, folder, out_dir, monkeypatch,
     assert Warehouse.open(spark, out_dir).read(DEAD_LETTERS).count() == 1
 
 
+def test_cached_blocks_that_are_lost_within_a_batch_are_rebuilt(spark, hostile_shop, monkeypatch):
+    commit = Warehouse.commit
+
+    def commit_without_the_cache(warehouse, writes):
+        spark.catalog.clearCache()
+        return commit(warehouse, writes)
+
+    monkeypatch.setattr(Warehouse, "commit", commit_without_the_cache)
+    funnel = order_state.stream_order_funnel(spark, str(hostile_shop))
+    assert_matches_check("stream_order_funnel", funnel, hostile_shop)
+
+
+def test_a_further_source_needs_only_a_description(spark, folder):
+    shipments = Source("shipments", "shop.public.shipments", "shipment_id", {"status": Kind.TEXT})
+    table = ChangeTable("fact_shipments", shipments, sort_by=("shipment_id", "_version"))
+    steps = enumerate(["packed", "sent"], 1)
+    folder.log(shipments, [envelope("u", {"id": 1, "status": status}, n) for n, status in steps])
+    warehouse = Ingest("shipments", [table]).catch_up(spark, str(folder), None)
+    current = current_rows(table.read(warehouse), "shipment_id")
+    assert tuples(current.select("shipment_id", "status")) == [(1, "sent")]
+
+
 def test_a_running_stream_picks_up_new_files(spark, folder, out_dir):
     job = totals.REVENUE_STREAM
     messages = stream_messages(spark, str(folder), job.sources)

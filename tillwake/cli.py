@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillwake import catalog
@@ -37,7 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     action = arguments.pop("action")
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
-    action(spark, **arguments)
+    try:
+        action(spark, **arguments)
+    except (AnalysisException, OSError, ValueError) as mistake:
+        raise SystemExit(f"tillwake: {mistake}") from mistake
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -80,12 +84,23 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             reading = {"action": argparse.BooleanOptionalAction}
         else:
             reading = {"type": _READERS.get(parameter.annotation, str)}
-        hint = None if isinstance(parameter.default, str | None) else "default: %(default)s"
-        flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help=hint, **reading)
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        command.add_argument(flag, default=default, help=_hint(default), **reading)
     command.set_defaults(action=_run, job=job)
 
 
+def _hint(default: object) -> str | None:
+    match default:
+        case None | str():
+            return None
+        case timedelta():
+            return f"a number of s, m, h or d (default: {default // timedelta(minutes=1)}m)"
+        case datetime():
+            return f"a UTC time, or 'now' (default: {default.isoformat()})"
+        case _:
+            return f"(default: {default})"
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value

@@ -62,9 +62,9 @@ def cut_to_millis(time: str) -> Column:
     return from_epoch_millis(to_epoch_millis(time))
 
 
-def since(time: str, start: datetime) -> Column:
-    """Whether the column ``time`` is at or after ``start``. Trailing ranges have no end."""
-    return F.col(time) >= moment(start)
+def since(time: str, start: datetime | None) -> Column:
+    """Whether the column ``time`` is at or after ``start``. Without a start, every row passes."""
+    return F.lit(True) if start is None else F.col(time) >= moment(start)
 
 
 def midnight(value: datetime) -> datetime:

@@ -1,7 +1,9 @@
 """Getting at a small part of a large table without shuffling the rest. All of it is exact."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from heapq import nlargest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,15 @@ from tillwake.operators.skew import is_small, lookup_join
 from tillwake.session import cut_lineage
 from tillwake.settings import MAX_BROADCAST_KEYS
 
+# Ids are summarised in bands about 0.5% wide, of which 64 bits allow some 8,000.
+_BANDS_PER_DOUBLING = 128
+_MAX_RANGES = 8
+
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of ``keys`` in all of its columns: ids, dates or a ``topic``.
 
-    Ids grow over time, so the range of the keys lets Parquet statistics skip most files. The
+    Ids grow over time, so the ranges of the keys let Parquet statistics skip most files. The
     keys are counted and broadcast if they are few; otherwise the remaining rows are shuffled.
     """
     if is_small(rows):
@@ -33,20 +39,14 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if _are_few(keys, count) else keys
 
 
-def narrowed(versions: DataFrame, key: str, condition: Column) -> DataFrame:
-    """All rows of the keys that have some row meeting ``condition``, and maybe of other keys.
-
-    A filter cannot go before the choice of a key's winning row, for it might remove the winner
-    and promote a loser. Whole keys can be left out, though. That is what lets a report on the
-    last hour shuffle an hour of data rather than all history.
-    """
-    if is_small(versions):
-        return versions
-    keys = versions.where(condition).select(key)
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows of the given keys, and maybe all rows of some others. This never shuffles."""
+    if is_small(rows):
+        return rows
     count, in_range = _extent(keys)
-    candidates = versions.where(in_range)
+    candidates = rows.where(in_range)
     if _are_few(keys, count):
-        return candidates.join(F.broadcast(keys), key, "left_semi")
+        return candidates.join(F.broadcast(keys), keys.columns, "left_semi")
     return candidates
 
 
@@ -78,13 +78,36 @@ def _are_few(keys: DataFrame, count: int) -> bool:
 
 
 def _extent(keys: DataFrame) -> tuple[int, Column]:
-    """The number of ``keys`` and a filter for their range; per topic, as each counts on its own."""
+    """The number of ``keys``, and a filter of a few ranges that lets all of them through.
+
+    Each topic has its own ids and offsets, so it gets its own ranges.
+    """
     topic = [name for name in keys.columns if name == "topic"]
-    spans = [F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns]
-    groups = keys.groupBy(*topic).agg(F.count("*").alias("size"), F.struct(*spans).alias("spans"))
-    extents = groups.collect()
+    ids = [name for name, kind in keys.dtypes if kind == "bigint"]
+    band = [F.floor(F.log2(name) * _BANDS_PER_DOUBLING) for name in ids[:1]]
+    spans = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
+    groups = keys.dropna().groupBy(*topic, *band).agg(F.count("*"), spans)
+
+    count, spans_by_topic = 0, defaultdict(list)
+    for *group, size, group_spans in groups.collect():
+        count += size
+        spans_by_topic[tuple(group[: len(topic)])].append(group_spans)
     in_range = any_of(
-        all_of(F.col(name).between(*map(F.lit, extent.spans[name])) for name in keys.columns)
-        for extent in extents
+        all_of(_within(name, [group[name] for group in bands]) for name in keys.columns)
+        for bands in spans_by_topic.values()
     )
-    return sum(extent.size for extent in extents), in_range
+    return count, in_range
+
+
+def _within(name: str, spans: list[list]) -> Column:
+    """Cover the spans with ranges that leave out the widest gaps between them.
+
+    With a single range, one stray id such as 0 would make a lookup read all of history.
+    """
+    lows = sorted(low for low, _ in spans)
+    highs = sorted(high for _, high in spans)
+    gaps = [(end, start) for end, start in zip(highs, lows[1:], strict=False) if end < start]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    starts = [lows[0], *[start for _, start in widest]]
+    ends = [*[end for end, _ in widest], highs[-1]]
+    return any_of(F.col(name).between(*bounds) for bounds in zip(starts, ends, strict=True))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillwake.functions.numbers import money
-from tillwake.functions.times import since
 from tillwake.operators.frames import stack
 from tillwake.plans.dashboards.panels import Panel, publish_panels
 from tillwake.plans.history import state
@@ -41,7 +40,7 @@ def feature_panels(shop: Shop, now: datetime) -> list[Panel]:
     hour_ago, versions = now - revenue.HOUR, shop.versions(ORDERS)
     shared = [
         shop.buckets(REVENUE_PER_MINUTE, hour_ago),
-        shop.current(ORDERS, since("created_at", hour_ago)),
+        shop.current(ORDERS, hour_ago),
         state.status_counts_then_and_now(versions, now, state.LOOK_BACK),
     ]
     minutes, recent, statuses = in_parallel(versions.sparkSession, cut_lineage, shared)

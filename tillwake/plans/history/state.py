@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwake.functions.times import moment, month_number, since
+from tillwake.functions.times import moment, month_number
 from tillwake.operators.lookup import newest_lines
 from tillwake.operators.versions import latest_rows, rows_as_of, winner
 from tillwake.shop.data import Shop, open_shop
@@ -102,7 +102,7 @@ def newest_changes(shop: Shop, n: int) -> DataFrame:
     """The ``n`` order changes that were first captured most recently."""
 
     def captured_from(start: datetime | None) -> DataFrame:
-        changes = shop.changes(ORDERS, None if start is None else since("event_time", start))
+        changes = shop.changes(ORDERS, start, by="event_time")
         newest = changes.orderBy(*newest_change_first()).limit(n)
         return newest.select("order_id", "event_time", *_CHANGE_COLUMNS, "_version")
 

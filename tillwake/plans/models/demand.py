@@ -1,6 +1,6 @@
 """A forecast of each product's sales for the coming week."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +30,10 @@ def product_demand_forecast(
     day = F.datediff(day_of("created_at"), F.lit(start))
     units = -F.col("change_qty").cast("bigint")
     is_sale = (F.col("reason") == "sale") & (F.col("change_qty") < 0)
-    first_day, last_day = start - timedelta(weeks=weeks), start + timedelta(days=6)
     sales = (
         open_shop(spark, data_dir)
-        .changes(INVENTORY, is_sale & day_of("created_at").between(first_day, last_day))
+        .changes(INVENTORY, datetime.combine(start, time()) - timedelta(weeks=weeks))
+        .where(is_sale & (day < len(_WEEK)))
         .select("product_id", day.alias("day"), units.alias("units"))
         .dropna()
     )

@@ -56,7 +56,7 @@ def recent_errors(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFra
     newest_first = [F.desc("appended_at"), F.desc("log_offset"), "topic", "partition_no"]
 
     def errors_from(start: datetime | None) -> DataFrame:
-        recent = messages if start is None else messages.where(since("appended_at", start))
+        recent = messages.where(since("appended_at", start))
         dead = envelopes.dead_letters(envelopes.decode_messages(recent, SOURCES))
         return dead.distinct().orderBy(*newest_first).limit(n)
 

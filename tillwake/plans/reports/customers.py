@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import money_total, total
-from tillwake.functions.times import since, start_of
+from tillwake.functions.times import start_of
 from tillwake.operators.versions import is_live
 from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
@@ -101,5 +101,6 @@ def _recent_orders(
     spark: SparkSession, data_dir: str, start: datetime, all_versions: bool
 ) -> DataFrame:
     shop = open_shop(spark, data_dir)
-    read = shop.changes if all_versions else shop.current
-    return read(ORDERS, since("created_at", start) & is_live())
+    if all_versions:
+        return shop.changes(ORDERS, start).where(is_live())
+    return shop.current(ORDERS, start)

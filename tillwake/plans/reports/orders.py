@@ -171,16 +171,16 @@ def _newest_orders(shop: Shop, n: int, *, include_deleted: bool) -> DataFrame:
     created_at = F.max(F.when(is_live(), F.col("created_at")))
 
     def created_from(start: datetime | None) -> DataFrame:
-        is_recent = None if start is None else since("created_at", start)
-        orders = (
-            shop.candidates(ORDERS, is_recent)
+        return (
+            shop.histories(ORDERS, start)
             .groupBy("order_id")
             .agg(row.alias("row"), created_at.alias("created_at"))
             .where(F.col("row.is_deleted") == 0)
             .selectExpr("order_id", "row.status", "row.total_amount AS amount", "created_at")
+            .where(since("created_at", start))
+            .orderBy(F.desc("created_at"), F.desc("order_id"))
+            .limit(n)
         )
-        recent = orders if start is None else orders.where(is_recent)
-        return recent.orderBy(F.desc("created_at"), F.desc("order_id")).limit(n)
 
     return newest_lines(created_from, n, shop.versions(ORDERS), "created_at")
 

@@ -42,7 +42,8 @@ def inventory_movement(
     shop = open_shop(spark, data_dir)
     sums = {"sold": units("sale"), "restocked": units("restock"), "net_change": total("change_qty")}
     return (
-        shop.changes(INVENTORY, on_day("created_at", now))
+        shop.changes(INVENTORY, midnight(now))
+        .where(on_day("created_at", now))
         .groupBy("product_id")
         .agg(*[value.alias(name) for name, value in sums.items()])
         .join(_labels(shop), "product_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwake.functions.numbers import money, money_total, total
 from tillwake.functions.times import midnight, on_day, since
 from tillwake.operators.frames import stack
+from tillwake.operators.versions import is_live
 from tillwake.shop.data import open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
 from tillwake.shop.schema import ORDERS, is_settled
@@ -57,10 +58,10 @@ def multi_window_metrics(
     which shows how far a reader who forgets to merge versions would overstate the figures.
     """
     shop = open_shop(spark, data_dir)
-    is_recent = since("created_at", now - max(TRAILING_WINDOWS.values()))
+    start = now - max(TRAILING_WINDOWS.values())
     bases = {
-        "current": shop.current(ORDERS, is_recent),
-        "versions": shop.changes(ORDERS, is_recent).where(F.col("is_deleted") == 0),
+        "current": shop.current(ORDERS, start),
+        "versions": shop.changes(ORDERS, start).where(is_live()),
     }
     return stack(
         trailing_totals(orders, now, TRAILING_WINDOWS).select(F.lit(basis).alias("basis"), "*")
@@ -77,8 +78,7 @@ def rollup_vs_fact(
     """
     shop = open_shop(spark, data_dir)
     return rollup_beside_facts(
-        shop.buckets(REVENUE_PER_MINUTE, now - span),
-        shop.current(ORDERS, since("created_at", now - span)),
+        shop.buckets(REVENUE_PER_MINUTE, now - span), shop.current(ORDERS, now - span)
     )
 
 

@@ -4,58 +4,72 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwake.functions.times import since
 from tillwake.model import Kind, Source
 from tillwake.operators.lookup import narrowed, newest_lines
 from tillwake.operators.versions import current_rows, distinct_changes, last_known_rows
 from tillwake.shop.schema import VERSION_TABLES
-from tillwake.shop.tables import HOME_TABLES, TimeRollup
+from tillwake.shop.tables import CHANGE_TABLES, HOME_TABLES, TimeRollup
 from tillwake.sources.parquet import read_table
 from tillwake.sources.warehouse import Warehouse
 
+CREATION = "created_at"
+
 
 class Shop(ABC):
     """One fixed state of the shop's tables.
 
-    Where a method takes ``where``, the condition filters its result. Pass selective conditions,
-    such as a recent period, this way: keys that cannot meet them are left out of the shuffle.
+    Given a ``start``, a method returns only the rows whose time column ``by`` is at or after it.
+    That is much cheaper than filtering its result.
     """
 
     @abstractmethod
-    def versions(self, source: Source) -> DataFrame:
-        """All stored rows: old versions, delete markers and any repeats."""
+    def versions(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
+        """The stored rows: old versions, delete markers and any repeats included."""
 
     @abstractmethod
-    def changes(self, source: Source, where: Column | None = None) -> DataFrame:
+    def changes(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
         """Every change, or every ledger event, once."""
 
-    @abstractmethod
-    def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
-        """A rollup with one row per bucket, optionally only those from ``start`` on."""
-
-    def current(self, source: Source, where: Column | None = None) -> DataFrame:
+    def current(self, source: Source, start: datetime | None = None) -> DataFrame:
         """The rows that the source has now. All events of a ledger are current."""
         if source.insert_only:
-            return self.changes(source, where)
-        return _filtered(current_rows(self.candidates(source, where), source.key), where)
+            return self.changes(source, start)
+        rows = current_rows(self.histories(source, start), source.key)
+        return rows.where(since(CREATION, start))
 
-    def last_known(self, source: Source, where: Column | None = None) -> DataFrame:
+    def last_known(self, source: Source) -> DataFrame:
         """What each key last looked like, even if it was deleted since."""
-        return _filtered(last_known_rows(self.candidates(source, where), source.key), where)
+        return last_known_rows(self.versions(source), source.key)
+
+    def histories(self, source: Source, start: datetime | None, by: str = CREATION) -> DataFrame:
+        """All stored rows of at least those keys that have any row from ``start`` on.
+
+        A filter cannot go before the choice of a key's winning row, for it might remove the
+        winner and promote a loser. Whole keys can be left out, though. That is what lets a report
+        on the last hour shuffle an hour of data rather than all history.
+        """
+        if start is None:
+            return self.versions(source)
+        return narrowed(self.versions(source), self.versions(source, start, by).select(source.key))
+
+    def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
+        """A rollup with one row per bucket. A bucket that begins before ``start`` is left out."""
+        changes = self.changes(rollup.source, start, rollup.time).dropna(subset=rollup.time)
+        return rollup.partial(changes).where(since(rollup.period, start))
 
     def newest_buckets(
         self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
     ) -> DataFrame:
-        """``report(buckets, n)`` for a report of ``n`` lines that favours newer buckets."""
+        """``report(buckets, n)``, for a report of ``n`` lines that takes newer buckets first."""
         return report(self.buckets(rollup), n)
 
-    def candidates(self, source: Source, where: Column | None) -> DataFrame:
-        """All stored rows of at least those keys that have a row meeting ``where``."""
-        versions = self.versions(source)
-        return versions if where is None else narrowed(versions, source.key, where)
-
 
 class LoadedShop(Shop):
     """Parquet tables of delivered changes, redeliveries included. Rollups are computed."""
@@ -64,24 +78,23 @@ class LoadedShop(Shop):
         self._spark, self._data_dir = spark, data_dir
         self._opened: dict[Source, DataFrame] = {}
 
-    def versions(self, source: Source) -> DataFrame:
+    def versions(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
         # A table's files are listed once, so every use of it sees the same rows.
         if source not in self._opened:
             name, columns = VERSION_TABLES[source], source.stored_columns
-            self._opened.setdefault(source, read_table(self._spark, self._data_dir, name, columns))
-        return self._opened[source]
+            self._opened[source] = read_table(self._spark, self._data_dir, name, columns)
+        return self._opened[source].where(since(by, start))
 
-    def changes(self, source: Source, where: Column | None = None) -> DataFrame:
+    def changes(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
         if source.insert_only:
-            # The repeats of a ledger event are identical, so any filter can go first.
-            return _filtered(self.versions(source), where).distinct()
-        return _filtered(distinct_changes(self.candidates(source, where), source.key), where)
-
-    def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
-        if start is None:
-            return rollup.partial(self.changes(rollup.source).dropna(subset=rollup.time))
-        recent = rollup.partial(self.changes(rollup.source, since(rollup.time, start)))
-        return recent.where(since(rollup.period, start))
+            # The repeats of a ledger event are identical, so the filter can go first.
+            return self.versions(source, start, by).distinct()
+        changes = distinct_changes(self.histories(source, start, by), source.key)
+        return changes.where(since(by, start))
 
     def newest_buckets(
         self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
@@ -98,18 +111,24 @@ class IngestedShop(Shop):
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def versions(self, source: Source) -> DataFrame:
-        return HOME_TABLES[source].read(self._warehouse).select(*source.stored_columns)
-
-    def changes(self, source: Source, where: Column | None = None) -> DataFrame:
-        return _filtered(self.versions(source), where)
+    def versions(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
+        filled = [t for t in CHANGE_TABLES if t.source is source and self._warehouse.parts(t.table)]
+        by_month = [table for table in filled if table.month_of == by]
+        table = (by_month or filled or [HOME_TABLES[source]])[0]
+        rows = table.read(self._warehouse, start if by_month else None)
+        return rows.where(since(by, start)).select(*source.stored_columns)
+
+    def changes(
+        self, source: Source, start: datetime | None = None, by: str = CREATION
+    ) -> DataFrame:
+        return self.versions(source, start, by)
 
     def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
-        if self._warehouse.parts(rollup.table):
-            merged = rollup.merge(self._warehouse.read(rollup.table))
-        else:
-            merged = rollup.partial(self.changes(rollup.source))
-        return merged if start is None else merged.where(since(rollup.period, start))
+        if not self._warehouse.parts(rollup.table):
+            return super().buckets(rollup, start)
+        return rollup.merge(self._warehouse.read(rollup.table)).where(since(rollup.period, start))
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
@@ -122,7 +141,3 @@ def read_export(spark: SparkSession, data_dir: str, source: Source) -> DataFrame
     """A full export of a source table, called ``source_<name>`` in the data folder."""
     columns = {"id": Kind.BIGINT, **source.columns}
     return read_table(spark, data_dir, f"source_{source.name}", columns)
-
-
-def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
-    return rows if condition is None else rows.where(condition)

@@ -25,7 +25,7 @@ from tillwake.shop.schema import (
     has_status,
     line_amount,
 )
-from tillwake.streaming.changes import ChangeTable
+from tillwake.sources.change_tables import ChangeTable
 
 DIM_CUSTOMERS = ChangeTable("dim_customers", CUSTOMERS, sort_by=("id", "_version"))
 DIM_PRODUCTS = ChangeTable("dim_products", PRODUCTS, sort_by=("id", "_version"))
@@ -54,7 +54,7 @@ FACT_INVENTORY = ChangeTable(
     month_of="created_at",
 )
 
-# The table from which each source is read.
+# The main table of each source.
 HOME_TABLES = {
     CUSTOMERS: DIM_CUSTOMERS,
     PRODUCTS: DIM_PRODUCTS,
@@ -63,6 +63,7 @@ HOME_TABLES = {
     PAYMENTS: FACT_PAYMENTS,
     INVENTORY: FACT_INVENTORY,
 }
+CHANGE_TABLES = (*HOME_TABLES.values(), ORDER_HISTORY)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

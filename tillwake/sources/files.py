@@ -17,6 +17,9 @@ class Files:
         return self._fs.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether ``path`` is a file rather than a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist.")
         return self._fs.getFileStatus(self._path(path)).isFile()
 
     def size(self, path: str) -> int:
@@ -46,4 +49,4 @@ class Files:
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+            raise FileExistsError(f"Another writer has created {path}.")

@@ -1,50 +1,24 @@
-"""Tables of accepted changes, and the check that accepts each change exactly once.
+"""Accepting each change exactly once, however the log is cut into batches.
 
 The accepted copy of a change is the first in log order. Batches need not arrive in that order:
 files are picked up by age, and partitions advance independently. When a batch brings an earlier
-copy than the stored one, the stored one is *withdrawn*. Its position is noted in a small table
-that readers subtract, and whatever was derived from it is taken back.
+copy than the stored one, the stored one is withdrawn and whatever came of it is taken back.
 """
 
-from __future__ import annotations
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.model import VERSION_COLUMNS, Kind, Source
 from tillwake.operators.frames import stack
 from tillwake.operators.lookup import broadcast_if_few, rows_with_keys
 from tillwake.operators.rollups import weighted
 from tillwake.session import cut_lineage
-from tillwake.sources.change_log import LOG_COLUMNS, LOG_ORDER, POSITION
-from tillwake.sources.warehouse import Table, Warehouse
+from tillwake.sources.change_log import LOG_ORDER
+from tillwake.sources.change_tables import WITHDRAWN, ChangeTable
 from tillwake.streaming.runner import Batch
 
-POSITION_COLUMNS = {name: LOG_COLUMNS[name] for name in POSITION}
-
-# Stored with every change, to trace it back to its message.
-ORIGIN_COLUMNS = {
-    **POSITION_COLUMNS,
-    "appended_at": Kind.TIME,
-    "lsn": Kind.BIGINT,
-    "ts_ms": Kind.BIGINT,
-}
-
-WITHDRAWN = Table("withdrawn_copies", {**POSITION_COLUMNS, "_version": Kind.BIGINT})
-
-
-def read_accepted(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows of a table of changes, without the copies that were withdrawn."""
-    rows = warehouse.read(table)
-    if not warehouse.parts(WITHDRAWN):
-        return rows
-    standing = rows.join(warehouse.read(WITHDRAWN), list(WITHDRAWN.columns), "left_anti")
-    return standing.select(*rows.columns)
-
 
 def admit(
     offered: DataFrame, stored: DataFrame, identity: Sequence[str]
@@ -66,35 +40,6 @@ def admit(
     return accepted, rivals.where(is_displaced).select(*stored.columns) if displaced else None
 
 
-@dataclass(frozen=True, eq=False)
-class ChangeTable:
-    """An append-only table with one row per accepted change of a source.
-
-    Attributes:
-        derived: Further columns to store, each with a function that builds its expression.
-    """
-
-    name: str
-    source: Source
-    sort_by: tuple[str, ...]
-    month_of: str | None = None
-    derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
-
-    @cached_property
-    def table(self) -> Table:
-        columns = {**self.source.stored_columns, **VERSION_COLUMNS, **ORIGIN_COLUMNS}
-        return Table(self.name, columns, self.month_of, self.sort_by)
-
-    def with_derived(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with any derived columns that they lack."""
-        missing = {n: build() for n, build in self.derived.items() if n not in rows.columns}
-        return rows.withColumns(missing) if missing else rows
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The accepted changes, each with the position and header of its message."""
-        return self.with_derived(read_accepted(warehouse, self.table))
-
-
 @dataclass(frozen=True, eq=False)
 class Changes:
     """What one batch does to one source.

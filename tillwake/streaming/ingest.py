@@ -13,15 +13,9 @@ from tillwake.operators.frames import stack
 from tillwake.operators.rollups import Rollup
 from tillwake.session import in_parallel
 from tillwake.sources.change_log import POSITION, subscribed
+from tillwake.sources.change_tables import ORIGIN_COLUMNS, POSITION_COLUMNS, WITHDRAWN, ChangeTable
 from tillwake.sources.warehouse import Table, Write, append
-from tillwake.streaming.changes import (
-    ORIGIN_COLUMNS,
-    POSITION_COLUMNS,
-    WITHDRAWN,
-    Changes,
-    ChangeTable,
-    admit,
-)
+from tillwake.streaming.changes import Changes, admit
 from tillwake.streaming.runner import Batch, StreamJob
 
 DEAD_LETTERS = Table(

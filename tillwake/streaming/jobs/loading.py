@@ -13,13 +13,13 @@ from tillwake.shop import tables
 from tillwake.shop.data import read_export
 from tillwake.shop.defaults import EXPORT_LSN, EXPORTED_AT
 from tillwake.shop.schema import ORDERS, line_amount
+from tillwake.sources.change_tables import ChangeTable
 from tillwake.sources.warehouse import Warehouse
-from tillwake.streaming.changes import ChangeTable
 from tillwake.streaming.ingest import DEAD_LETTERS, Ingest, rollup_sink
 
 FULL_INGEST = Ingest(
     "ingest_all_topics",
-    tables=(*tables.HOME_TABLES.values(), tables.ORDER_HISTORY),
+    tables=tables.CHANGE_TABLES,
     sinks=[rollup_sink(rollup.source, rollup) for rollup in tables.ROLLUPS],
 )
 CUSTOMER_INGEST = Ingest("ingest_customers", [tables.DIM_CUSTOMERS])

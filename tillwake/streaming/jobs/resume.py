@@ -18,8 +18,9 @@ from tillwake.sources.change_log import (
     stream_messages,
     subscribed,
 )
+from tillwake.sources.change_tables import POSITION_COLUMNS, WITHDRAWN, read_accepted
 from tillwake.sources.warehouse import Table, Warehouse, Write, append, replace
-from tillwake.streaming.changes import POSITION_COLUMNS, WITHDRAWN, admit, read_accepted
+from tillwake.streaming.changes import admit
 from tillwake.streaming.runner import Batch, StreamJob
 
 _IDENTITY = ("id", "change_version", "topic")
