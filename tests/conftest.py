@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.builders import DataFolder
 from tests.hostile_shop import build_hostile_shop
-from tillwake import settings
+from tests.support import AS_IF_LARGE
 from tillwake.session import build_session, configured
 
 # The tests run thousands of tiny queries, for which start-up costs matter and peak speed does not.
@@ -47,7 +48,7 @@ def test_data() -> Path:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes a few rows take the paths meant for large tables: sampling, slicing and salting."""
-    with configured(spark, {settings.SMALL_INPUT_BYTES.key: 0, settings.MIN_SLICE_ROWS.key: 3}):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
@@ -72,3 +73,33 @@ def out_dir(tmp_path: Path) -> str:
 @pytest.fixture(scope="session")
 def hostile_shop(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return build_hostile_shop(tmp_path_factory.mktemp("hostile"), seed=1).path
+
+
+@pytest.fixture(scope="session")
+def outcomes_by_test() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, spark: SparkSession, outcomes_by_test: dict):
+    """Evaluates ``case(session, name)`` for a test that is parametrized by ``name``.
+
+    A tiny job keeps one core busy, so the first call runs all selected names at once, each in a
+    session of its own with the given settings. Every test still gets its own result or error.
+    """
+
+    def evaluate(case: Callable, conf: dict | None = None):
+        def in_own_session(name: str):
+            session = spark.newSession()
+            with configured(session, conf or {}):
+                return case(session, name)
+
+        if request.function not in outcomes_by_test:
+            tests = [item for item in request.session.items if item.function is request.function]
+            names = [test.callspec.params["name"] for test in tests]
+            with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+                started = {name: pool.submit(in_own_session, name) for name in names}
+            outcomes_by_test[request.function] = started
+        return outcomes_by_test[request.function][request.getfixturevalue("name")].result()
+
+    return evaluate

@@ -8,9 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillwake import catalog, settings
 from tillwake.check_sql import check_statements, with_terms
 
 CHECKS = check_statements()
+JOBS = catalog.jobs()
+
+AS_IF_LARGE = {settings.SMALL_INPUT_BYTES.key: 0, settings.MIN_SLICE_ROWS.key: 3}
 
 
 def duck(data_dir: Path, sql: str) -> pa.Table:

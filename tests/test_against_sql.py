@@ -2,11 +2,8 @@
 
 import pytest
 
-from tests.support import CHECKS, assert_matches_check
+from tests.support import AS_IF_LARGE, CHECKS, JOBS, assert_matches_check
 from tillwake import catalog, settings
-from tillwake.session import configured
-
-JOBS = catalog.jobs()
 
 # The streams get the same data in several batches, in the streaming tests.
 BATCH_JOBS = sorted(set(CHECKS) - set(catalog.streams()))
@@ -26,31 +23,33 @@ ALWAYS_ANSWER = (
 )
 
 
+def agrees_on(data_dir):
+    def case(spark, name):
+        assert_matches_check(name, JOBS[name](spark, str(data_dir)), data_dir)
+
+    return case
+
+
 @pytest.mark.parametrize("name", sorted(CHECKS))
-def test_on_the_shop_tables(spark, test_data, name):
-    data_dir = test_data / "sf0.01"
-    assert_matches_check(name, JOBS[name](spark, str(data_dir)), data_dir)
+def test_on_the_shop_tables(side_by_side, test_data, name):
+    side_by_side(agrees_on(test_data / "sf0.01"))
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_hostile_rows_treated_as_large(spark, hostile_shop, name):
-    assert_matches_check(name, JOBS[name](spark, str(hostile_shop)), hostile_shop)
+def test_on_hostile_rows_treated_as_large(side_by_side, hostile_shop, name):
+    side_by_side(agrees_on(hostile_shop), AS_IF_LARGE)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["live_orders", "multi_window_metrics", "upsert_log_into_orders"])
-def test_with_too_many_keys_to_broadcast(spark, hostile_shop, name):
-    with configured(spark, {settings.MAX_BROADCAST_KEYS.key: 0}):
-        assert_matches_check(name, JOBS[name](spark, str(hostile_shop)), hostile_shop)
+def test_with_too_many_keys_to_broadcast(side_by_side, hostile_shop, name):
+    side_by_side(agrees_on(hostile_shop), AS_IF_LARGE | {settings.MAX_BROADCAST_KEYS.key: 0})
 
 
 @pytest.mark.parametrize("name", ["delivery_audit", "import_new_products", "ingest_orders"])
-def test_without_ansi_mode(spark, hostile_shop, name):
-    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_matches_check(name, JOBS[name](spark, str(hostile_shop)), hostile_shop)
+def test_without_ansi_mode(side_by_side, hostile_shop, name):
+    side_by_side(agrees_on(hostile_shop), {"spark.sql.ansi.enabled": "false"})
 
 
 @pytest.mark.parametrize("name", ALWAYS_ANSWER)
-def test_on_empty_tables(spark, folder, name):
-    assert_matches_check(name, JOBS[name](spark, str(folder)), folder.path)
+def test_on_empty_tables(side_by_side, folder, name):
+    side_by_side(agrees_on(folder.path))

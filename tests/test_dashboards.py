@@ -3,8 +3,7 @@ from datetime import timedelta
 import pytest
 
 from tests.builders import at, envelope, order
-from tests.support import assert_same_rows, tuples
-from tillwake import catalog
+from tests.support import JOBS, assert_same_rows, tuples
 from tillwake.plans.dashboards.features import feature_dashboard_refresh
 from tillwake.plans.dashboards.overview import overview_dashboard_refresh, overview_from_tables
 from tillwake.shop.schema import ORDERS
@@ -35,7 +34,7 @@ def refreshed(spark, hostile_shop, tmp_path_factory):
 @pytest.mark.parametrize("name", PANELS)
 def test_a_panel_shows_the_rows_of_its_job_in_order(spark, hostile_shop, refreshed, name):
     options = {"n": 20} if name == "recent_revenue_buckets" else {}
-    expected = catalog.jobs()[name](spark, str(hostile_shop), **options)
+    expected = JOBS[name](spark, str(hostile_shop), **options)
     if name == "multi_window_metrics":
         expected = expected.where("basis = 'current'").drop("basis")
     _, warehouse = refreshed

@@ -10,8 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import DataFolder, at, envelope, order, payment
-from tests.support import assert_same_rows
-from tillwake import catalog
+from tests.support import JOBS, assert_same_rows
 from tillwake.shop.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillwake.streaming.jobs.loading import FULL_INGEST
 
@@ -124,4 +123,4 @@ def data_dir(request, spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize(("name", "options", "answer"), ANSWERS)
 def test_answer(spark, data_dir, name, options, answer):
-    assert_same_rows(catalog.jobs()[name](spark, data_dir, **options), answer)
+    assert_same_rows(JOBS[name](spark, data_dir, **options), answer)

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, envelope, order, payment
 from tests.hostile_shop import build_hostile_shop
-from tests.support import assert_matches_check, assert_same_rows, tuples
-from tillwake import catalog, settings
+from tests.support import JOBS, assert_matches_check, assert_same_rows, tuples
+from tillwake import settings
 from tillwake.model import Kind, Source
 from tillwake.operators.versions import current_rows
 from tillwake.session import configured
@@ -26,8 +26,6 @@ from tillwake.streaming.jobs import evolution, loading, order_state, payment_wat
 from tillwake.streaming.jobs.quarantine import USABLE_MESSAGES, quarantine_dead_letters
 from tillwake.streaming.runner import StreamJob
 
-JOBS = catalog.jobs()
-
 ONE_FILE_PER_BATCH = {settings.MAX_BATCH_BYTES.key: 1, settings.MERGE_FAN_IN.key: 3}
 
 # The jobs that return one output of the full ingest.
@@ -71,12 +69,15 @@ def test_full_ingest_in_batches_out_of_log_order(
 
 
 @pytest.mark.parametrize("name", OTHER_STREAMS)
-def test_stream_in_batches_out_of_log_order(spark, scattered_log, out_dir, name):
-    with configured(spark, ONE_FILE_PER_BATCH):
-        result = JOBS[name](spark, str(scattered_log), out_dir=out_dir)
-    assert Warehouse.open(spark, out_dir).parts(WITHDRAWN)
-    assert not result.isEmpty()
-    assert_matches_check(name, result, scattered_log)
+def test_stream_in_batches_out_of_log_order(side_by_side, scattered_log, tmp_path, name):
+    def case(spark, job):
+        out_dir = str(tmp_path / job)
+        result = JOBS[job](spark, str(scattered_log), out_dir=out_dir)
+        assert Warehouse.open(spark, out_dir).parts(WITHDRAWN)
+        assert not result.isEmpty()
+        assert_matches_check(job, result, scattered_log)
+
+    side_by_side(case, ONE_FILE_PER_BATCH)
 
 
 @pytest.mark.parametrize("table", [tables.FACT_ORDERS, tables.ORDER_HISTORY, tables.FACT_INVENTORY])

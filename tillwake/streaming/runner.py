@@ -5,6 +5,7 @@ than in executors. All that a batch writes becomes visible in one commit. Jobs r
 have already stored by its content, so a batch that is replayed after a crash adds nothing.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
@@ -28,6 +29,7 @@ _STREAM_SETTINGS = {
     # The jobs ship no code, so a class loader of their own would only force recompilation.
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 class Batch(ExitStack):
@@ -98,7 +100,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint(messages.sparkSession, root))
             .trigger(**trigger)
         )
-        with configured(messages.sparkSession, _STREAM_SETTINGS):
+        with _STARTING, configured(messages.sparkSession, _STREAM_SETTINGS):
             return writer.start()
 
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
