@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, tuples
 from tillwake.operators import running
 from tillwake.operators.balances import floored_balances
 from tillwake.operators.bursts import runs, trailing_counts
-from tillwake.operators.quantiles import exact_quantiles
+from tillwake.operators.quantiles import group_quantiles, overall_quantiles
 from tillwake.operators.running import Timeline
 from tillwake.operators.skew import lookup_join
 from tillwake.session import configured
@@ -169,6 +169,9 @@ def test_only_a_longer_pause_ends_a_run(spark, events):
 def test_exact_quantiles_equal_a_sort(spark):
     values = sorted(Random(7).choices(range(300), k=700))
     shares = {"low": Fraction(7, 100), "median": Fraction(1, 2), "top": Fraction(1)}
-    histogram = frame(spark, [(value,) for value in values], "value").groupBy("value").count()
-    expected = tuple(values[ceil(share * len(values)) - 1] for share in shares.values())
-    assert tuples(exact_quantiles(histogram, [], "value", shares)) == [expected]
+    expected = [values[ceil(share * len(values)) - 1] for share in shares.values()]
+    rows = frame(spark, [("all", value) for value in values], "group", "value")
+    histogram = rows.groupBy("group", "value").count()
+    assert tuples(group_quantiles(histogram, ["group"], "value", shares)) == [("all", *expected)]
+    for band_width in (1, 70):
+        assert overall_quantiles(rows, rows.value, list(shares.values()), band_width) == expected

@@ -1,7 +1,10 @@
 """Exact quantiles of groups of any size."""
 
+import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from tillwake.operators.running import Timeline, sum_before, sum_overall
 from tillwake.operators.skew import reusable
 
 
-def exact_quantiles(
+def group_quantiles(
     histogram: DataFrame,
     group: Sequence[str],
     value: str,
@@ -35,3 +38,29 @@ def exact_quantiles(
 
     quantiles = [quantile(share).alias(name) for name, share in shares.items()]
     return ranked.groupBy(*group).agg(*aggregates, *quantiles)
+
+
+def overall_quantiles(
+    rows: DataFrame, value: Column, shares: Sequence[Fraction], band_width: float
+) -> list:
+    """The same quantiles over all of ``rows``, which are read twice; none if there are no rows.
+
+    A count per band of values tells in which band each quantile lies, and only those bands are
+    ranked. The counts are collected, so the range of ``value`` must span few enough bands.
+    """
+    banded = rows.select(F.floor(value / band_width).alias("band"), value.alias("value"))
+    sizes = sorted(banded.groupBy("band").count().collect())
+    if not sizes:
+        return []
+    below = list(accumulate((size for _, size in sizes), initial=0))
+    places = []
+    for share in shares:
+        rank = math.ceil(share * below[-1])
+        index = bisect_left(below, rank) - 1
+        places.append((sizes[index].band, rank - below[index]))
+
+    band, count = F.col("band"), F.col("count")
+    histogram = banded.where(band.isin([b for b, _ in places])).groupBy("band", "value").count()
+    ranked = Timeline.over(banded, ["band"], ["value"]).scan(histogram, below=sum_before(count))
+    reached = [(band == b) & (F.col("below") + count >= rank) for b, rank in places]
+    return list(ranked.agg(*[F.min(F.when(test, F.col("value"))) for test in reached]).first())

@@ -120,10 +120,7 @@ class Timeline:
 
     @classmethod
     def over(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Choose cut points from ``like``: the rows to scan, or a cheaper table much like them.
-
-        Without keys all rows form one sequence, which is cut like a hot key.
-        """
+        """Choose cut points from ``like``: the rows to scan, or a cheaper table like them."""
         positions = like.select(*keys, *order)
         sample = Sample.if_large(positions)
         if sample is None:

@@ -10,6 +10,7 @@ from tillwake.model import Kind
 from tillwake.operators import envelopes
 from tillwake.operators.frames import stack
 from tillwake.operators.versions import is_live, latest_rows
+from tillwake.session import cut_lineage
 from tillwake.shop.data import open_shop
 from tillwake.shop.schema import ORDERS
 from tillwake.sources.change_log import read_messages
@@ -43,7 +44,7 @@ class OrderUpsert(StreamJob):
         yield append_dead_letters(messages, batch)
 
         incoming = latest_rows(envelopes.source_rows(messages, ORDERS), "order_id")
-        winners = batch.keep(_winners(incoming, batch))
+        winners = cut_lineage(_winners(incoming, batch))
         # An order moves between months when its creation time changes or a delete blanks it.
         touched = winners.select(F.explode("months")).distinct()
         months = {month for (month,) in touched.collect()}

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import money
 from tillwake.operators.clustering import k_means, nearest_centre
-from tillwake.operators.quantiles import exact_quantiles
+from tillwake.operators.quantiles import overall_quantiles
 from tillwake.plans.reports.customers import settled_per_customer
 from tillwake.session import cut_lineage
 from tillwake.shop.data import open_shop
 
+# The logarithms of all amounts that a report can hold fall into some 4,000 bands of this width.
+_BAND_WIDTH = 0.01
+
 
 def customer_value_tiers(
     spark: SparkSession, data_dir: str, *, tiers: int = 4, max_iterations: int = 20
@@ -27,10 +30,9 @@ def customer_value_tiers(
     customers = cut_lineage(values.where(F.col("lifetime_value") > 0))
     level = F.log("lifetime_value")
 
-    middles = {f"tier_{n + 1}": Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)}
-    histogram = customers.groupBy(level.alias("level")).count()
-    starts = exact_quantiles(histogram, [], "level", middles).fillna(0).first()
-    clusters = k_means(customers, level, list(starts), max_iterations)
+    middles = [Fraction(2 * n + 1, 2 * tiers) for n in range(tiers)]
+    starts = overall_quantiles(customers, level, middles, _BAND_WIDTH) or [0.0]
+    clusters = k_means(customers, level, starts, max_iterations)
 
     typical_values = F.lit([math.exp(mean) for mean in clusters.means])
     tiered = customers.withColumn("tier", nearest_centre(level, clusters.assigned_by))

@@ -10,7 +10,7 @@ from tillwake.functions.numbers import percent, total
 from tillwake.functions.times import day_of, millis_between, moment, since
 from tillwake.operators.frames import top_per_group
 from tillwake.operators.lookup import newest_lines
-from tillwake.operators.quantiles import exact_quantiles
+from tillwake.operators.quantiles import group_quantiles
 from tillwake.operators.versions import is_live, winner
 from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
@@ -116,7 +116,7 @@ def late_orders(
         .groupBy(day_of("paid_at").alias("day"), wait_s.alias("wait_s"))
         .agg(F.count("*").alias("count"), F.count_if(F.isnull("dispatched_at")).alias("open"))
     )
-    return exact_quantiles(
+    return group_quantiles(
         waits,
         ["day"],
         "wait_s",

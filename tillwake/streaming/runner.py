@@ -22,14 +22,15 @@ from tillwake.sources.files import Files
 from tillwake.sources.merging import merge_small_parts
 from tillwake.sources.warehouse import Table, Warehouse, Write
 
-# A stream copies the session as it starts, and these settings hold for that copy alone.
-_STREAM_SETTINGS = {
-    # Give a cached batch as many partitions as its size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The jobs ship no code, so a class loader of their own would only force recompilation.
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-_STARTING = threading.Lock()
+# Gives cached rows as many partitions as their size calls for. Read when they are cached.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+# The jobs ship no code, so a class loader per stream would only force recompilation. Read when a
+# stream starts and copies the session.
+_SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false"}
+
+# Held while one of these settings is briefly in place on the caller's session.
+_SETTING_LOCK = threading.Lock()
 
 
 class Batch(ExitStack):
@@ -42,7 +43,8 @@ class Batch(ExitStack):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends. Lost blocks are recomputed from the log."""
         self.callback(rows.unpersist)
-        return rows.persist()
+        with _SETTING_LOCK, configured(rows.sparkSession, _ADAPTIVE_CACHE):
+            return rows.persist()
 
     def for_lookups(self, rows: DataFrame) -> DataFrame:
         """Compute a link in a chain of lookups once, or the plan would double with each link.
@@ -100,7 +102,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self._checkpoint(messages.sparkSession, root))
             .trigger(**trigger)
         )
-        with _STARTING, configured(messages.sparkSession, _STREAM_SETTINGS):
+        with _SETTING_LOCK, configured(messages.sparkSession, _SHARED_CLASSES):
             return writer.start()
 
     def catch_up(self, spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
