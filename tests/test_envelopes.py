@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -47,6 +48,7 @@ VERDICTS = {
     insert(total_amount="01.5"): "bad_json",
     insert(extra='{"deep": tru}'): "bad_json",
     insert(status='"raw\ttab"'): "bad_json",
+    insert(extra="[" * 1500): "bad_json",
     "{}": "missing_op",
     insert('"op":null'): "missing_op",
     insert('"op":""'): "missing_op",
@@ -126,7 +128,7 @@ def rows(spark):
     return {row.message: row for row in source_rows(messages, ORDERS, ["message"]).collect()}
 
 
-@pytest.mark.parametrize(("message", "verdict"), VERDICTS.items())
+@pytest.mark.parametrize(("message", "verdict"), VERDICTS.items(), ids=range(len(VERDICTS)))
 def test_verdict(verdicts, message, verdict):
     assert verdicts[message] == verdict
 
@@ -136,6 +138,38 @@ def test_value(rows, message, column, value):
     assert rows[message][column] == value
 
 
+def test_randomly_damaged_messages_parse_as_in_python(spark):
+    random = Random(13)
+    originals = [envelope("u", order(1, audit={"tags": [1.5, None]}), 7), insert(amount="12.50")]
+    noise = [*'{}[]",:\\ .-0e', "", "null", "[" * 40, '"op":"x",', '"payload":[],', '"after":3,']
+    messages = []
+    for _ in range(20_000):
+        text = random.choice(originals)
+        for _ in range(random.randint(1, 2)):
+            start = random.randrange(len(text) + 1)
+            text = text[:start] + random.choice(noise) + text[start + random.choice((0, 0, 1, 9)) :]
+        messages.append(text)
+
+    def header(text):
+        try:
+            whole = json.loads(text)
+        except ValueError:
+            whole = None
+        if not isinstance(whole, dict):
+            return False, False, False
+        inner = whole["payload"] if isinstance(whole.get("payload"), dict) else whole
+        return True, inner.get("op") is not None, isinstance(inner.get("after"), dict)
+
+    def repeats_a_member(text):
+        return text.count('"payload"') > 1 or text.count('"after"') > 1
+
+    # JSON leaves open what a repeated member means.
+    parsed = decoded(spark, [text for text in messages if not repeats_a_member(text)])
+    found = tuples(parsed.selectExpr("message", "is_json", "op IS NOT NULL", "has_after"))
+    assert [line for line in found if line[1:] != header(line[0])] == []
+    assert 0.2 < sum(line[1] for line in found) / len(found) < 0.8
+
+
 def test_first_copy_in_log_order_is_accepted(spark, folder):
     places = {"dead": (0, 1), "first": (1, 5), "same offset": (2, 5), "later": (0, 6)}
     rows = []

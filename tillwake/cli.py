@@ -31,6 +31,13 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[parts[2]]: int(parts[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A ``KEY=VALUE`` pair."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
+_SETTINGS = {"action": "append", "default": [], "type": setting, "metavar": "KEY=VALUE"}
 _READERS = {int: int, date: date.fromisoformat, datetime: instant, timedelta: duration}
 
 
@@ -47,9 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillwake", description="Change-data analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE"
-    )
+    parser.add_argument("--conf", help="a Spark setting", **_SETTINGS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     follow = commands.add_parser("follow", help=_follow.__doc__)
@@ -57,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     source = follow.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="the folder whose change log to follow")
     source.add_argument("--kafka", help="the bootstrap servers to read from instead")
+    follow.add_argument("--kafka-option", help="an option of Spark's Kafka source", **_SETTINGS)
     follow.add_argument("--out-dir", required=True, help="where the job keeps its tables")
     follow.add_argument("--every", type=duration, default="5s", help="the time between batches")
     follow.set_defaults(action=_follow)
@@ -101,11 +107,6 @@ def _hint(default: object) -> str | None:
             return f"(default: {default})"
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, value = text.split("=", 1)
-    return key, value
-
-
 def _run(
     spark: SparkSession, job: Callable, data_dir: str, save: str | None, show: int, **options
 ) -> None:
@@ -121,13 +122,14 @@ def _follow(
     job: str,
     data_dir: str | None,
     kafka: str | None,
+    kafka_option: list[tuple[str, str]],
     out_dir: str,
     every: timedelta,
 ) -> None:
     """Keep a streaming job running until it is interrupted."""
     stream = catalog.streams()[job]
     if kafka:
-        messages = stream_kafka(spark, kafka, stream.sources)
+        messages = stream_kafka(spark, kafka, stream.sources, **dict(kafka_option))
     else:
         messages = stream_messages(spark, data_dir, stream.sources)
     stream.start(messages, out_dir, every).awaitTermination()

@@ -10,7 +10,7 @@ operation is of no interest, and otherwise *usable*. Delivery is at least once,
 copies of a change only the first in log order is *accepted*.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +18,18 @@ from pyspark.sql import functions as F
 from tillwake.functions.logic import any_of
 from tillwake.functions.times import from_epoch_millis
 from tillwake.functions.wire import DEFAULTS, read_value
-from tillwake.model import Kind, Source
+from tillwake.model import Kind, Source, ddl
 from tillwake.operators.frames import first_per_group
 from tillwake.sources.change_log import LOG_ORDER, POSITION
 
 USABLE = "usable"
 SKIPPED = "skipped"
 
-_MEMBERS = {
-    "op": "string",
-    "ts_ms": "string",
-    "source": "struct<lsn:string, txId:string>",
-    "before": "map<string,string>",
-    "after": "map<string,string>",
-}
-_ENVELOPE = ", ".join(f"{name}:{kind}" for name, kind in _MEMBERS.items())
+_MEMBERS = ("op", "ts_ms", "source", "before", "after")
 
 # Spark's JSON parser ignores whatever follows the first value. A message is therefore parsed as
 # the first of two array items: it is whole only if the parser finds the end mark right after it.
 _END_MARK = "end of message"
-_FRAME = f"items array<struct<payload:struct<{_ENVELOPE}>, {_ENVELOPE}>>, flaw string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -48,23 +40,28 @@ _STRICT_JSON = {
 _FRACTION = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][-+]?\d+)?|[eE][-+]?\d+)"
 
 
-def parse_messages(messages: DataFrame, decimal_fields: Sequence[str] = ()) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, sources: Sequence[Source] = (), *, all_fields: bool = False
+) -> DataFrame:
     """Add the typed header and the row image of each message. Works on streams too.
 
     The added columns are ``is_json`` (the message is one whole JSON object), ``op``, ``id``,
     ``has_before``, ``has_after``, ``ts_ms``, ``lsn``, ``tx_id``, ``_version``, ``is_deleted``
-    and ``image``, which maps field names to text: the old row of a delete, else the new row.
-    The text of the ``decimal_fields`` is exact even where they are written as bare numbers.
+    and ``image``: the old row of a delete, else the new row. The image holds the text of the
+    fields that ``sources`` declare or, with ``all_fields``, a map of whatever fields occur.
 
     The version is the source's log position, or the capture time where that is missing. The two
     are not on one scale, so a change without a position can outrank later changes.
     """
+    fields = _fields(sources)
+    decimal_fields = [name for name, kind in fields if kind is Kind.MONEY]
+    schema = _frame_schema(None if all_fields else {"id", *[name for name, _ in fields]})
     framed = F.concat(
         F.lit('{"items":['),
         _quote_numbers(F.col("message"), decimal_fields),
         F.lit(f',{{"op":"{_END_MARK}"}}]}}'),
     )
-    parsed = messages.withColumn("_frame", _once(F.from_json(framed, _FRAME, _STRICT_JSON)))
+    parsed = messages.withColumn("_frame", _once(F.from_json(framed, schema, _STRICT_JSON)))
 
     items = F.col("_frame.items")
     outer = F.get(items, 0)
@@ -104,14 +101,18 @@ def has_op() -> Column:
     return F.coalesce(F.col("op") != "", F.lit(False))
 
 
-def decode_messages(messages: DataFrame, sources: Sequence[Source]) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, sources: Sequence[Source], *, all_fields: bool = False
+) -> DataFrame:
     """Parse the messages of ``sources``, type their fields and give each a ``verdict``.
 
     All topics are decoded in one pass; ``source_rows`` then picks out a table's columns. The
     verdict of a dead message is its reason. Works on streams too.
     """
-    fields = _fields_by_kind(sources)
-    typed = _with_fields(parse_messages(messages, fields.get(Kind.MONEY, ())), fields)
+    fields, image = _fields(sources), F.col("image")
+    typed = parse_messages(messages, sources, all_fields=all_fields).withColumns(
+        {field_column(name, kind): read_value(image[name], kind) for name, kind in fields}
+    )
 
     topic = F.col("topic")
     wanted_op = any_of(
@@ -121,7 +122,8 @@ def decode_messages(messages: DataFrame, sources: Sequence[Source]) -> DataFrame
     lacks_time = any_of(
         topic.isin([s.topic for s in sources if s.columns.get(name) is Kind.TIME])
         & F.isnull(field_column(name, Kind.TIME))
-        for name in fields.get(Kind.TIME, ())
+        for name, kind in fields
+        if kind is Kind.TIME
     )
     verdict = (
         F.when(~F.col("is_json"), "bad_json")
@@ -203,39 +205,29 @@ def _quote_numbers(message: Column, names: Sequence[str]) -> Column:
     """Quote the bare fractions of the named members, which would otherwise become doubles."""
     if not names:
         return message
-    # A pattern that starts with plain text is searched many times faster than the replacement.
-    has_bare_number = any_of(message.rlike(rf'"{name}"\s*:\s*-?\d') for name in names)
-    quoted = F.regexp_replace(message, rf'("(?:{"|".join(names)})"\s*:\s*)({_FRACTION})', '$1"$2"')
+    # Few messages need the replacement, and these searches are many times faster than it.
+    has_bare_number = any_of(
+        message.contains(f'"{name}"') & message.rlike(rf'"{name}"\s*:\s*-?\d') for name in names
+    )
+    any_name = "|".join(names)
+    quoted = F.regexp_replace(message, rf'("(?:{any_name})"\s*:\s*)({_FRACTION})', '$1"$2"')
     return F.when(has_bare_number, quoted).otherwise(message)
 
 
-def _fields_by_kind(sources: Sequence[Source]) -> dict[Kind, list[str]]:
-    fields = {(kind, name) for source in sources for name, kind in source.columns.items()}
-    fields |= {(Kind.TEXT, name) for source in sources for name in source.later_columns}
-    by_kind: dict[Kind, list[str]] = {}
-    for kind, name in sorted(fields):
-        by_kind.setdefault(kind, []).append(name)
-    return by_kind
-
+def _fields(sources: Sequence[Source]) -> list[tuple[str, Kind]]:
+    declared = {field for source in sources for field in source.columns.items()}
+    return sorted(declared | {(name, Kind.TEXT) for s in sources for name in s.later_columns})
 
-def _with_fields(parsed: DataFrame, fields: Mapping[Kind, list[str]]) -> DataFrame:
-    """Add a typed column for each field of the image.
 
-    The fields of one kind are read in a loop. Spelled out one by one, they make a generated
-    method too long for the JVM to compile, which halves the speed of the whole decode.
-    """
-
-    def read_all(kind: Kind) -> Column:
-        texts = F.array(*[f"image.{name}" for name in fields[kind]])
-        return F.transform(texts, lambda text: read_value(text, kind))
-
-    picks = [
-        f"_{kind.name}[{index}] AS {field_column(name, kind)}"
-        for kind, names in fields.items()
-        for index, name in enumerate(names)
-    ]
-    read = parsed.withColumns({f"_{kind.name}": read_all(kind) for kind in fields})
-    return read.selectExpr(*parsed.columns, *picks)
+def _frame_schema(fields: Collection[str] | None) -> str:
+    """Every value is read as text, so that one mistyped field does not spoil the others."""
+    if fields is None:
+        row = "map<string,string>"
+    else:
+        row = f"struct<{ddl(dict.fromkeys(sorted(fields), Kind.TEXT))}>"
+    types = ("string", "string", "struct<lsn string, txId string>", row, row)
+    envelope = ddl(dict(zip(_MEMBERS, types, strict=True)))
+    return f"items array<struct<payload struct<{envelope}>, {envelope}>>, flaw string"
 
 
 def _once(value: Column) -> Column:

@@ -23,7 +23,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field that is not ``declared`` is being dropped by the ingest.
     """
-    decoded = envelopes.decode_messages(read_messages(spark, data_dir, SOURCES), SOURCES)
+    messages = read_messages(spark, data_dir, SOURCES)
+    decoded = envelopes.decode_messages(messages, SOURCES, all_fields=True)
     # Values can be long and only their presence matters, so they stay out of the shuffle.
     members = F.transform(
         F.array_distinct(F.map_keys("image")),

@@ -22,6 +22,8 @@ _SESSION_DEFAULTS = {
     # that much slower, and the default cache is too small for one batch's generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods, which decoding sources with many columns would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 T = TypeVar("T")

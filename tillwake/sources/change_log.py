@@ -78,6 +78,8 @@ def stream_kafka(
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(source.topic for source in sources),
         "startingOffsets": "earliest",
+        # Parsing is the costly step, so a few busy partitions must not limit it to a few cores.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     return from_kafka_records(
         spark.readStream.format("kafka").options(**subscription | options).load()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.operators.frames import stack
-from tillwake.operators.lookup import broadcast_if_few, rows_with_keys
+from tillwake.operators.lookup import broadcast_if_few, narrowed, rows_with_keys
 from tillwake.operators.rollups import weighted
 from tillwake.session import cut_lineage
 from tillwake.sources.change_log import LOG_ORDER
@@ -25,19 +25,23 @@ def admit(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Settle a batch's changes against the stored ones. Each side holds a change only once.
 
-    Returns the offered rows that are accepted, and the stored rows they displace, if any.
+    Returns the offered rows that are accepted, and the stored rows they displace, if any. Unless
+    there are such rows, only the identity and position of the stored changes are read.
     """
     identity, position = list(identity), F.struct(*LOG_ORDER)
+    nearby = narrowed(stored, offered.select(*identity))
     rivals = cut_lineage(
-        rows_with_keys(stored, offered.select(*identity)).join(
-            offered.select(*identity, position.alias("_offered_at")), identity
-        )
+        nearby.select(*identity, position.alias("stored_at"))
+        .join(offered.select(*identity, position.alias("offered_at")), identity)
+        .selectExpr(*identity, "offered_at < stored_at AS is_displaced")
     )
-    is_displaced = F.col("_offered_at") < position
-    count, displaced = rivals.agg(F.count("*"), F.count_if(is_displaced)).first()
-    redelivered = broadcast_if_few(rivals.where(~is_displaced).select(*identity), count)
+    count, displaced = rivals.agg(F.count("*"), F.count_if("is_displaced")).first()
+    redelivered = broadcast_if_few(rivals.where("NOT is_displaced").select(*identity), count)
     accepted = offered.join(redelivered, identity, "left_anti").select(*offered.columns)
-    return accepted, rivals.where(is_displaced).select(*stored.columns) if displaced else None
+    if not displaced:
+        return accepted, None
+    withdrawn = rows_with_keys(stored, rivals.where("is_displaced").select(*identity))
+    return accepted, cut_lineage(withdrawn)
 
 
 @dataclass(frozen=True, eq=False)
