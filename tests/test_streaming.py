@@ -16,7 +16,7 @@ from tillwake.model import Kind, Source
 from tillwake.operators.versions import current_rows
 from tillwake.session import configured
 from tillwake.shop import tables
-from tillwake.shop.schema import ORDERS, PAYMENTS
+from tillwake.shop.schema import ORDER_ITEMS, ORDERS, PAYMENTS
 from tillwake.sources.change_log import stream_messages
 from tillwake.sources.change_tables import WITHDRAWN, ChangeTable
 from tillwake.sources.files import Files
@@ -38,6 +38,7 @@ PARTS_OF_THE_FULL_INGEST = [
 ]
 OTHER_STREAMS = [
     "evolve_order_schema",
+    "overview_dashboard_refresh",
     "resume_from_commits",
     "stream_failed_payment_alerts",
     "stream_net_revenue",
@@ -163,6 +164,19 @@ def test_a_stream_leaves_the_session_as_it_was_and_keeps_its_folder(spark, folde
         totals.stream_revenue_per_minute(spark, str(folder), out_dir=out_dir)
 
 
+def test_an_amount_too_large_to_store_still_counts_exactly_in_a_rollup(spark, folder, out_dir):
+    def revenue_after(item_id, quantity):
+        item = {"id": item_id, "quantity": quantity, "unit_price": "9000000000.00"}
+        folder.log(ORDER_ITEMS, [envelope("c", item, 1)])
+        sales = totals.stream_product_sales_daily(spark, str(folder), out_dir=out_dir)
+        return sales.first().revenue
+
+    assert revenue_after(1, 2**31 - 1) is None
+    assert revenue_after(2, -(2**31)) == -9_000_000_000
+    items = tables.FACT_ORDER_ITEMS.read(Warehouse.open(spark, out_dir))
+    assert tuples(items.select("revenue")) == [(None,), (None,)]
+
+
 def test_a_blank_delete_takes_revenue_back_and_stays_deleted(spark, folder, out_dir):
     def net_revenue_after(message):
         folder.log(ORDERS, [message])

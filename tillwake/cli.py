@@ -42,6 +42,7 @@ _READERS = {int: int, date: date.fromisoformat, datetime: instant, timedelta: du
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, by default the one this process was started with."""
     arguments = vars(_parser().parse_args(argv))
     action = arguments.pop("action")
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))

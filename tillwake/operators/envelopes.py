@@ -143,10 +143,12 @@ def field_column(name: str, kind: Kind) -> str:
 
 
 def is_usable() -> Column:
+    """Whether a decoded message holds a change; it may still be a redelivery."""
     return F.col("verdict") == USABLE
 
 
 def is_dead() -> Column:
+    """Whether a decoded message should have held a change but cannot be read."""
     return ~F.col("verdict").isin(USABLE, SKIPPED)
 
 

@@ -16,6 +16,7 @@ WEIGHT = "weight"
 
 
 def weighted(rows: DataFrame, weight: int) -> DataFrame:
+    """``rows``, marked to be added (1) or taken back (-1)."""
     return rows.withColumn(WEIGHT, F.lit(weight).cast("bigint"))
 
 

@@ -110,4 +110,5 @@ def newest_changes(shop: Shop, n: int) -> DataFrame:
 
 
 def newest_change_first() -> list[Column]:
+    """The order of a list of recent changes."""
     return [F.desc("event_time"), F.desc("_version"), F.desc("order_id")]

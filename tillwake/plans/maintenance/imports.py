@@ -72,10 +72,12 @@ def import_new_products(
 
 
 def imported_table(source: Source) -> Table:
+    """The table into which rows of ``source`` are imported."""
     return Table(source.name, source.stored_columns, sort_by=(source.key,))
 
 
 def rejected_table(source: Source) -> Table:
+    """The table of the lines that the last import of ``source`` rejected."""
     return Table(f"rejected_{source.name}")
 
 

@@ -54,6 +54,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> RiskModel:
+        """The model that was last saved in ``warehouse``."""
         intercept, weights = warehouse.read(COEFFICIENTS).first()
         return cls(intercept, weights, warehouse.read(CUSTOMER_EFFECTS))
 

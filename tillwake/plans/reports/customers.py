@@ -75,6 +75,7 @@ def settled_per_customer(shop: Shop) -> DataFrame:
 
 
 def customers_per_minute(orders: DataFrame) -> DataFrame:
+    """The rows of ``orders`` and an estimate of their customers, by minute of creation."""
     minutes = orders.groupBy(start_of("minute", "created_at").alias("time")).agg(
         _estimate(MEDIUM_SKETCH).alias("approx_unique_customers"),
         F.count("*").alias("order_events"),
@@ -83,6 +84,7 @@ def customers_per_minute(orders: DataFrame) -> DataFrame:
 
 
 def customer_counts(orders: DataFrame) -> DataFrame:
+    """The customers of ``orders``, counted exactly and by two sketches, and its rows."""
     # Beside a distinct count, Spark would build a pair of sketches for every single customer.
     per_customer = orders.groupBy("customer_id").count()
     return per_customer.agg(

@@ -154,6 +154,7 @@ def is_purgeable(now: datetime) -> Column:
 
 
 def order_count(orders: DataFrame) -> DataFrame:
+    """The number of rows in ``orders``, as a single figure."""
     return orders.agg(F.count("*").alias("latest_orders"))
 
 

@@ -80,6 +80,7 @@ def stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_sellers(shop: Shop, now: datetime, n: int) -> DataFrame:
+    """The ``n`` product names and categories with the most units sold on the day of ``now``."""
     sales = shop.buckets(PRODUCT_SALES_DAILY, midnight(now)).where(on_day("day", now))
     return (
         sales.join(_labels(shop), "product_id")
@@ -91,6 +92,7 @@ def best_sellers(shop: Shop, now: datetime, n: int) -> DataFrame:
 
 
 def best_seller_order() -> list[Column]:
+    """Most units first, with ties settled by the labels."""
     return [F.desc("units_sold"), F.asc_nulls_last("product"), F.asc_nulls_last("category")]
 
 

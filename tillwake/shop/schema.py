@@ -125,6 +125,7 @@ def has_status(*statuses: str) -> Column:
 
 
 def is_settled() -> Column:
+    """Whether an order's money has been collected."""
     return has_status(*SETTLED_STATUSES)
 
 

@@ -75,6 +75,7 @@ class TimeRollup(Rollup):
 
     @property
     def period(self) -> str:
+        """The key that holds the start of a bucket."""
         return next(iter(self.keys))
 
 

@@ -8,6 +8,7 @@ from tillwake.model import ddl
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -117,6 +117,7 @@ class Warehouse:
         return cls.open(spark, output_folder(spark, out_dir, job))
 
     def parts(self, table: Table) -> list[Part]:
+        """The folders that make up the table; none if it was never written."""
         return self.contents.get(table.name, [])
 
     def columns(self, table: Table) -> dict[str, str]:
