@@ -34,6 +34,14 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys, keys.columns, spread_by=rows.columns, how="left_semi")
 
 
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys``. They are shuffled only if the keys are many."""
+    if not is_small(rows):
+        keys = cut_lineage(keys)
+        keys = broadcast_if_few(keys, keys.count())
+    return rows.join(keys, keys.columns, "left_anti")
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """``keys``, of which there are at most ``count``, marked for broadcast if that is safe."""
     return F.broadcast(keys) if _are_few(keys, count) else keys

@@ -9,6 +9,7 @@ from tillwake.functions.times import month_number
 from tillwake.model import Kind
 from tillwake.operators import envelopes
 from tillwake.operators.frames import stack
+from tillwake.operators.lookup import rows_without_keys
 from tillwake.operators.versions import is_live, latest_rows
 from tillwake.session import cut_lineage
 from tillwake.shop.data import open_shop
@@ -50,7 +51,8 @@ class OrderUpsert(StreamJob):
         months = {month for (month,) in touched.collect()}
         if months:
             parts = [part for part in batch.stored.parts(MERGED_ORDERS) if part.month in months]
-            others = batch.stored.read(MERGED_ORDERS, parts).join(winners, "order_id", "left_anti")
+            stored = batch.stored.read(MERGED_ORDERS, parts)
+            others = rows_without_keys(stored, winners.select("order_id"))
             yield replace_months(MERGED_ORDERS, stack([others, winners.drop("months")]), months)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwake.model import Source
-from tillwake.operators.lookup import rows_with_keys
+from tillwake.operators.lookup import rows_with_keys, rows_without_keys
 from tillwake.session import configured, cut_lineage, output_folder
 from tillwake.sources.change_log import stream_messages
 from tillwake.sources.files import Files
@@ -62,7 +62,7 @@ class Batch(ExitStack):
         """The ``rows`` whose ``key`` the table does not hold yet."""
         if not self.stored.parts(table):
             return rows
-        return rows.join(self.lookup(table, rows.select(*key)), list(key), "left_anti")
+        return rows_without_keys(rows, self.lookup(table, rows.select(*key)).select(*key))
 
 
 class StreamJob(ABC):
