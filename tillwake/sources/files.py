@@ -33,6 +33,17 @@ class Files:
         entries = self._fs.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def qualified(self, path: str) -> str:
+        """``path`` with the scheme and authority of its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def make_temporary_folder(self, path: str) -> None:
+        """Create the new folder ``path``, to be removed when the application ends."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already.")
+        self._fs.mkdirs(self._path(path))
+        self._fs.deleteOnExit(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
