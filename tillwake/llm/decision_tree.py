@@ -19,7 +19,10 @@ Tree = Split | bool
 
 
 def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Split greedily by Gini impurity. Ties go to the first feature, and to a true leaf."""
+    """Split greedily by Gini impurity, and prune branches that correct under ``min_leaf`` rows.
+
+    Ties go to the first feature, and to a true leaf.
+    """
     majority = bool(2 * labels.sum() >= len(labels))
     if not max_depth or len(labels) < 2 * min_leaf or labels.all() or not labels.any():
         return majority
@@ -39,7 +42,9 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: in
         grow_tree(rows[side], labels[side], max_depth - 1, min_leaf)
         for side in (goes_low, ~goes_low)
     )
-    return low if low == high else Split(feature, threshold, low, high)
+    branch = Split(feature, threshold, low, high)
+    corrected = (classify(branch, rows) == labels).sum() - (labels == majority).sum()
+    return branch if corrected >= min_leaf else majority
 
 
 def classify(tree: Tree, rows: np.ndarray) -> np.ndarray:

@@ -3,24 +3,22 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
 
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+_RAW_TEXT = "iframe|noscript|script|style|textarea|title"
+_UNREAD = set("audio button canvas object select svg template video".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _WRAPPERS = set("blockquote dl figure li ol p table tbody tfoot thead tr ul".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTENT = {"article", "main"}
-_BLOCKS = (_HEADINGS | _WRAPPERS | _FURNITURE | _CONTENT) | set(
-    "address body caption center dd details div dt fieldset figcaption hgroup hr html legend pre "
-    "section summary td th".split()
+_LANDMARKS = set("aside dialog footer header menu nav".split())
+_BLOCKS = (_HEADINGS | _WRAPPERS | _LANDMARKS) | set(
+    "address article body caption center dd details div dt fieldset figcaption form hgroup hr html "
+    "legend main pre section summary td th".split()
 )
 
 # The open elements that a start tag closes, since their end tags are optional.
@@ -29,14 +27,26 @@ _CLOSES |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
 # Words in a class, id or role that hint at an element's part.
 _FURNITURE_HINTS = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion "
-    "foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo recommended related replies reply responses search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline "
+    "comment comments complementary consent contentinfo cookie cookies copyright disclaimer "
+    "discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo recommended related replies reply responses search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
+    "widget".split()
 )
-_CONTENT_HINTS = set("article content entry main post story".split())
+_ARTICLE_HINTS = {"article", "entry", "post", "story"}
+_CONTENT_HINTS = {"content", "main"}
 _STATE_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
+
+# A comment, an element of raw text, a tag or a declaration. The end of the page closes each.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+"""
+_MARKUP = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({_RAW_TEXT})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\b[^>]*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?|<[!?/][^>]*>?",
+    re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,24 +58,29 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "heading",
-    "in_furniture",
     "content_mark",
-    "below_best_mark",
+    "in_best_marked",
     "in_wordiest_container",
     "in_title_container",
+    "in_story",
 )
 
 
 class _Scope(NamedTuple):
-    """An open element and what its text inherits. ``mark`` ranks claims to be the content."""
+    """An open element and what its text inherits.
+
+    ``mark`` ranks the markup's claim that this is the content. ``marked_at`` and ``furniture_at``
+    number the innermost elements that make such a claim, or the opposite one.
+    """
 
     tag: str = ""
     block_tag: str = ""
     first_block: int = 0
     unread: bool = False
     link: bool = False
-    furniture: bool = False
     mark: int = 0
+    marked_at: int = 0
+    furniture_at: int = 0
 
 
 @dataclass
@@ -86,120 +101,145 @@ def flatten(html: str | None) -> tuple[list[str], np.ndarray]:
     white space is collapsed. Scripts, styles, controls and hidden elements give no text. Unclosed
     and stray tags are tolerated.
     """
-    blocks = _Flattener().read(html or "")
-    if not blocks:
+    page = _Page(html or "")
+    if not page.blocks:
         return [], np.zeros((0, len(FEATURES)))
-    return [block.text for block in blocks], _describe(blocks)
+    return [block.text for block in page.blocks], _describe(page)
 
 
-def _describe(blocks: list[_Block]) -> np.ndarray:
-    shallow = np.array([(block.words, block.link_density) for block in blocks])
-    around = np.pad(shallow, ((1, 1), (0, 0)))
-    plain = [block for block in blocks if not block.scope.furniture and block.link_density < 1]
+def _describe(page: "_Page") -> np.ndarray:
+    """The *story* is the least element that holds both the title and the wordiest container.
+
+    Menus, adverts and other *furniture* are no part of it, and have a ``content_mark`` of -1.
+    """
+    blocks = page.blocks
+    is_furniture = [block.scope.furniture_at not in page.frames for block in blocks]
+    plain = [b for b, other in zip(blocks, is_furniture) if not other and b.link_density < 1]
     best_mark = max((block.scope.mark for block in plain), default=0)
+    plain = [block for block in plain if block.scope.mark == best_mark]
     words_in: Counter[range] = Counter()
     for block in plain:
         words_in[block.container] += block.words * (1 - block.link_density)
-    wordiest = max(words_in, key=words_in.get, default=range(0))
-    titled = next((block.container for block in plain if block.scope.block_tag == "h1"), wordiest)
+    wordiest = max(words_in, key=words_in.get, default=range(len(blocks)))
+    titles = [
+        block.container
+        for block, other in zip(blocks[: wordiest.stop], is_furniture)
+        if block.scope.block_tag == "h1" and not other
+    ]
+    titled = titles[-1] if titles else wordiest
+    both = min(titled.start, wordiest.start), max(titled.stop, wordiest.stop) - 1
+    story = next(held for held in page.containers if both[0] in held and both[1] in held)
     context = [
         (
             block.scope.block_tag in _HEADINGS,
-            block.scope.furniture,
-            block.scope.mark,
-            block.scope.mark < best_mark,
+            -1 if other else block.scope.mark,
+            0 < block.scope.mark == best_mark and not other,
             number in wordiest,
             number in titled,
+            number in story and not other,
         )
-        for number, block in enumerate(blocks)
+        for number, (block, other) in enumerate(zip(blocks, is_furniture))
     ]
-    return np.column_stack([shallow, around[:-2], around[2:], context])
+    shallow = np.array([(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)])
+    return np.column_stack([shallow[1:-1], shallow[:-2], shallow[2:], context])
 
 
-class _Flattener(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
+class _Page:
+    """``frames`` numbers the elements that look like furniture but enclose the content."""
+
+    def __init__(self, html: str):
+        self.blocks: list[_Block] = []
+        self.containers: list[range] = []
+        self.frames = {0}
         self._scopes = [_Scope()]
         self._open_tags: Counter[str] = Counter()
-        self._blocks: list[_Block] = []
         self._uncontained: list[int] = []
         self._parts: list[tuple[str, _Scope]] = []
         self._after_break = False
 
-    def read(self, html: str) -> list[_Block]:
-        self.feed(html)
-        self.close()
+        done = 0
+        for number, markup in enumerate(_MARKUP.finditer(html), 1):
+            self._text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"], number)
+        self._text(html[done:])
         while self._scopes:
             self._close_innermost()
-        return self._blocks
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _text(self, text: str) -> None:
+        if text and not self._scopes[-1].unread:
+            decoded = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._parts.append((decoded, self._scopes[-1]))
+            self._after_break &= text.isspace()
+
+    def _start_tag(self, tag: str, attributes: str, number: int) -> None:
         if tag == "br":
-            self._line_break()
+            if self._after_break:
+                self._end_block()
+            self._text(" ")
+            self._after_break = True
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end_tag("a")
         elif tag in _BLOCKS:
             while self._scopes[-1].block_tag in {"p", *_CLOSES.get(tag, ())}:
                 self._close_innermost()
             self._end_block()
-        if tag not in _VOID:
-            self._scopes.append(self._scope_of(tag, dict(attrs)))
-            self._open_tags[tag] += 1
+        if tag in _VOID or attributes[-2:] in ("/", " /", '"/', "'/"):
+            return
+        scope = self._scope_of(tag, attributes, number)
+        if tag == "main" or (tag == "h1" and scope.marked_at > scope.furniture_at):
+            self._note_frames(scope)
+        self._scopes.append(scope)
+        self._open_tags[tag] += 1
+
+    def _note_frames(self, content: _Scope) -> None:
+        """A class name or a form around the content misleads, but a landmark element does not."""
+        if content.furniture_at not in self.frames:
+            around = takewhile(lambda scope: scope.tag not in _LANDMARKS, self._scopes)
+            self.frames |= {scope.furniture_at for scope in around}
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
             self._close_innermost()
 
-    def handle_data(self, data: str) -> None:
-        if not self._scopes[-1].unread:
-            self._parts.append((data, self._scopes[-1]))
-            self._after_break &= data.isspace()
-
-    def _scope_of(self, tag: str, attrs: dict[str, str | None]) -> _Scope:
+    def _scope_of(self, tag: str, attributes: str, number: int) -> _Scope:
         outer = self._scopes[-1]
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
-        hints = {
-            word.lower()
-            for name in names
-            if tag not in ("html", "body", "main") and not name.startswith(_STATE_PREFIXES)
-            for word in _HINT_WORD.findall(name)
-        }
-        furniture = (hints & _FURNITURE_HINTS) | ({tag} & _FURNITURE)
-        hinted = tag in _BLOCKS and bool(hints & _CONTENT_HINTS)
-        mark = max(outer.mark, 2 if tag == "article" else int(tag == "main" or hinted))
-        if outer.mark == 2 or hints & {"article", "entry", "post"}:
+        attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        hints = _hints(attrs) if attrs and tag not in ("html", "body", "main") else set()
+        furniture = (hints & _FURNITURE_HINTS) | ({tag} & {"form", *_LANDMARKS})
+        if outer.mark > 1 or hints & _ARTICLE_HINTS:
             furniture.discard("header")
-        hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style") or ""))
+        mark = 0 if furniture or tag not in _BLOCKS else _content_mark(tag, hints)
+        hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
         return _Scope(
             tag=tag,
             block_tag=tag if tag in _BLOCKS or tag in _UNREAD else outer.block_tag,
-            first_block=len(self._blocks),
+            first_block=len(self.blocks),
             unread=outer.unread or tag in _UNREAD or hidden,
             link=outer.link or (tag == "a" and "href" in attrs),
-            furniture=(outer.furniture and tag != "main") or bool(furniture),
-            mark=mark,
+            mark=max(outer.mark, mark),
+            marked_at=number if mark else outer.marked_at,
+            furniture_at=number if furniture else outer.furniture_at,
         )
 
-    def _line_break(self) -> None:
-        if self._after_break:
-            self._end_block()
-        self.handle_data(" ")
-        self._after_break = True
-
     def _close_innermost(self) -> None:
         scope = self._scopes[-1]
         is_block = scope.tag in _BLOCKS or len(self._scopes) == 1
         if is_block:
             self._end_block()
         self._open_tags[self._scopes.pop().tag] -= 1
-        held = range(scope.first_block, len(self._blocks))
+        held = range(scope.first_block, len(self.blocks))
         if not self._scopes or (is_block and scope.tag not in _WRAPPERS and len(held) > 1):
+            self.containers.append(held)
             while self._uncontained and self._uncontained[-1] in held:
-                self._blocks[self._uncontained.pop()].container = held
+                self.blocks[self._uncontained.pop()].container = held
 
     def _end_block(self) -> None:
-        if self._scopes[-1].unread:
+        if not self._parts or self._scopes[-1].unread:
             return
         parts, self._parts = self._parts, []
         if words := "".join(text for text, _ in parts).split():
@@ -207,5 +247,17 @@ class _Flattener(HTMLParser):
             linked = sum(size for size, scope in sized if scope.link)
             density = linked / sum(size for size, _ in sized)
             _, scope = max(sized, key=lambda part: part[0])
-            self._uncontained.append(len(self._blocks))
-            self._blocks.append(_Block(" ".join(words), len(words), density, scope))
+            self._uncontained.append(len(self.blocks))
+            self.blocks.append(_Block(" ".join(words), len(words), density, scope))
+
+
+def _hints(attrs: dict[str, str]) -> set[str]:
+    names = " ".join(attrs.get(name, "") for name in ("class", "id", "role")).split()
+    telling = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
+    return {word.lower() for word in _HINT_WORD.findall(telling)}
+
+
+def _content_mark(tag: str, hints: set[str]) -> int:
+    if tag == "article":
+        return 3
+    return 2 if hints & _ARTICLE_HINTS else int(tag == "main" or bool(hints & _CONTENT_HINTS))

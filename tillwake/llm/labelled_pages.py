@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 _STYLES = ("elements", "classes", "bare")
 
 
-def labelled_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html`` and its main ``text``, one block per line."""
     pages = [_Page(random.Random(f"{seed}/{n}"), _STYLES[n % len(_STYLES)]) for n in range(count)]
     texts = ["\n".join(page.main_blocks) for page in pages]
@@ -41,6 +41,10 @@ class _Page:
         first = self._draws.getrandbits(32)
         return " ".join([f"w{first:x}"] + ["word"] * (self._draws.randint(least, most) - 1))
 
+    def _aside(self) -> str:
+        """Text around the article is usually brief, but not always."""
+        return self._words(3, self._draws.choice((10, 20, 20, 30, 40, 60, 90, 500)))
+
     def _link(self, most: int) -> str:
         return f'<a href="/">{self._words(1, most)}</a>'
 
@@ -59,48 +63,59 @@ class _Page:
         return f'<{tag}>{text} <a href="/">{linked}</a></{tag}>'
 
     def _article(self) -> str:
-        longest = self._draws.choice((12, 40, 150))
+        """The title stands before the text, or in a heading of its own. The text may be in parts."""
+        draws, longest = self._draws, self._draws.choice((12, 40, 150, 400))
+        title = self._main("h1", 1, 14) if draws.random() < 0.9 else ""
+        if draws.random() < 0.25:
+            title = f"<div>{title}{self._main('p', 5, 30)}</div>"
+        sections = [self._section(longest) for _ in range(draws.choice((1, 1, 1, 2, 4)))]
+        if draws.random() < 0.3:
+            sections = [f"<div>{section}</div>" for section in sections]
+        element, name = draws.choice([("article", "post")] * 2 + [("main", "content")])
+        return self._part(element, name, title + "".join(sections), unnamed=0.1)
+
+    def _section(self, longest: int) -> str:
         kinds = {
-            lambda: self._main("p", longest // 4, longest): 10,
+            lambda: self._main("p", longest // 8, longest): 10,
             lambda: self._main("p", 1, 6): 3,
-            lambda: self._main("p", 4, longest, link_words=5): 3,
+            lambda: self._main("p", 2, longest, link_words=6): 3,
             lambda: self._main("h2", 1, 8): 1.5,
             lambda: f"<ul>{self._repeated(lambda: self._main('li', 1, 12), 2, 4)}</ul>": 1,
             lambda: self._main("blockquote", 5, 40): 0.5,
             lambda: self._part("div", "share", self._repeated(lambda: self._link(2), 1, 4)): 1,
-            lambda: f'<div class="ad">{self._words(3, 40)}</div>': 1,
+            lambda: f'<div class="ad">{self._aside()}</div>': 1,
         }
-        title = self._main("h1", 1, 14) if self._draws.random() < 0.9 else ""
-        body = self._draws.choices(list(kinds), list(kinds.values()), k=self._draws.randint(0, 12))
-        inner = title + self._main("p", 1, longest) + "".join(kind() for kind in body)
-        return self._part(self._draws.choice(("article", "main")), "content", inner, unnamed=0.1)
+        more = self._draws.choices(list(kinds), list(kinds.values()), k=self._draws.randint(0, 8))
+        return self._main("p", 1, longest) + "".join(kind() for kind in more)
 
     def _masthead(self) -> str:
-        return self._part("header", "header", f"<h2>{self._link(3)}</h2><p>{self._words(2, 9)}</p>")
+        tag = self._draws.choice(("h1", "h2", "div"))
+        name = self._link(3) if self._draws.random() < 0.6 else self._words(1, 3)
+        return self._part("header", "header", f"<{tag}>{name}</{tag}><p>{self._words(2, 9)}</p>")
 
     def _menu(self) -> str:
         entries = self._repeated(lambda: f"<li>{self._link(2)}</li>", 1, 6)
         return self._part("nav", "menu", f"<ul>{entries}</ul>")
 
     def _notice(self) -> str:
-        return self._part("div", "cookie-notice", f"<p>{self._words(8, 40)} {self._link(2)}</p>")
+        return self._part("div", "cookie-notice", f"<p>{self._aside()} {self._link(2)}</p>")
 
     def _advert(self) -> str:
-        return self._part("div", "ad", self._words(2, 25))
+        return self._part("div", "ad", self._aside())
 
     def _comments(self) -> str:
         def comment() -> str:
-            return f"<div><p>{self._link(2)} {self._words(1, 4)}</p><p>{self._words(3, 60)}</div>"
+            return f"<div><p>{self._link(2)} {self._words(1, 4)}</p><p>{self._aside()}</div>"
 
         heading = f"<h3>{self._words(1, 2)}</h3>"
         return self._part("div", "comments", heading + self._repeated(comment, 1, 3))
 
     def _sidebar(self) -> str:
-        teasers = self._repeated(lambda: f"<p>{self._link(9)}</p><p>{self._words(3, 20)}</p>", 1, 3)
+        teasers = self._repeated(lambda: f"<p>{self._link(9)}</p><p>{self._aside()}</p>", 1, 3)
         return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{teasers}")
 
     def _form(self) -> str:
-        return f"<form><p>{self._words(3, 20)}</p><label>{self._words(1, 2)}</label><input></form>"
+        return f"<form><p>{self._aside()}</p><label>{self._words(1, 2)}</label><input></form>"
 
     def _footer(self) -> str:
-        return self._part("footer", "footer", f"<p>{self._words(3, 30)}</p><p>{self._link(4)}</p>")
+        return self._part("footer", "footer", f"<p>{self._aside()}</p><p>{self._link(4)}</p>")

@@ -15,7 +15,7 @@ from tillwake.llm.words import slices
 
 
 def fit_block_tree(
-    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 8, min_leaf: int = 5
+    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 9, min_leaf: int = 8
 ) -> Tree:
     """Learn from pages (``html``) whose main ``text`` is known, with one block on each line.
 
