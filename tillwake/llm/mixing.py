@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.llm.tables import broadcast_if_few, stored, with_total_before
+from tillwake.llm.tables import are_few, salted_join, stored, with_total_before
 from tillwake.llm.words import slices, split_words
 
 
@@ -20,8 +20,9 @@ from tillwake.llm.words import slices, split_words
 class Mix:
     """How often each source is repeated.
 
-    ``sources`` has a row per source: ``source_size``, ``target``, the ``whole`` repetitions of
-    every document, and the ``cutoff`` up to which a document's seeded draw earns one more.
+    ``sources`` has a row per source: its ``count`` of rows, ``source_size``, ``target``, the
+    ``whole`` repetitions of every document, and the ``cutoff`` up to which a document's seeded draw
+    earns one more.
     """
 
     sources: DataFrame
@@ -45,13 +46,9 @@ class Mix:
         return self._decided(docs).select("row", once_per_copy).select("row.*")
 
     def _decided(self, rows: DataFrame) -> DataFrame:
-        sources = broadcast_if_few(self.sources)
-        extra = F.when(_draw(F.col("row.doc_id"), self.seed) <= F.col("cutoff"), 1).otherwise(0)
-        return (
-            rows.select(F.struct("*").alias("row"))
-            .join(sources, F.col("row.source").eqNullSafe(F.col("source")))
-            .withColumn("copies", (F.col("whole") + extra).cast("int"))
-        )
+        drawn = rows.select(F.struct("*").alias("row"), "source", _draw(self.seed))
+        copies = F.col("whole") + F.when(F.col("draw") <= F.col("cutoff"), 1).otherwise(0)
+        return _with_sources(drawn, self.sources).withColumn("copies", copies.cast("int"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -79,12 +76,12 @@ def plan_mix(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1.")
-    weight = F.greatest(F.sum("weight").cast("double"), F.lit(0.0))
+    weight = F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight")
     sources = stored(
         sizes.select("source", "size")
         .unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
-        .agg(F.sum("size").alias("source_size"), weight.alias("weight"))
+        .agg(F.count("size").alias("count"), F.sum("size").alias("source_size"), weight)
         .where(F.col("source_size").isNotNull()),
         "sources",
     )
@@ -93,7 +90,7 @@ def plan_mix(
     level = _water_level(sources, capacity, share)
     target = F.when(F.col("weight") > 0, F.least(capacity, F.col("weight") * level)).otherwise(0.0)
     whole = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
-    targets = sources.select("source", size, target.alias("target"), whole.alias("whole"))
+    targets = sources.withColumns({"target": target, "whole": whole})
     return Mix(stored(_with_cutoffs(targets, sizes, seed), "mix"), seed)
 
 
@@ -116,20 +113,27 @@ def _water_level(sources: DataFrame, capacity: Column, share: float) -> float:
 
 def _with_cutoffs(targets: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     """Take each source's documents in the order of their draws until the fraction is met."""
-    draws = sizes.groupBy("source", _draw(F.col("doc_id"), seed).alias("draw")).agg(
-        F.sum("size").alias("size")
-    )
+    draws = sizes.groupBy("source", _draw(seed)).agg(F.sum("size").alias("size"))
     draws = with_total_before(draws, ["source", "draw"], F.col("size"), "before")
     starts = with_total_before(targets, ["source"], F.col("source_size"), "source_start")
     midpoint = F.col("before") - F.col("source_start") + F.col("size") / 2
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
     return (
-        draws.withColumnRenamed("source", "own_source")
-        .join(broadcast_if_few(starts), F.col("own_source").eqNullSafe(F.col("source")))
+        _with_sources(draws, starts)
         .groupBy(*targets.columns)
         .agg(F.max(F.when(midpoint < wanted, F.col("draw"))).alias("cutoff"))
     )
 
 
-def _draw(doc_id: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), doc_id)
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+
+
+def _with_sources(drawn: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add each row's source: by broadcast if sources are few, and else with hot ones salted."""
+    null_safe = F.struct("source")
+    drawn = drawn.withColumn("source_key", null_safe).drop("source")
+    sources = sources.withColumn("source_key", null_safe)
+    if are_few(sources):
+        return drawn.join(F.broadcast(sources), "source_key")
+    return salted_join(drawn, sources, "source_key", spread_by="draw", sizes=sources)

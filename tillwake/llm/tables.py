@@ -39,16 +39,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Count a narrow stored table, and mark it for broadcast only if it is within the bound."""
-    few = table.count() <= MAX_BROADCAST_KEYS.get(table.sparkSession)
-    return F.broadcast(table) if few else table
+def are_few(rows: DataFrame) -> bool:
+    """Count narrow stored rows, and say whether they are within the bound for a broadcast."""
+    return rows.count() <= MAX_BROADCAST_KEYS.get(rows.sparkSession)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``; with ``left_anti``, the others."""
-    wanted = broadcast_if_few(ids.select(F.col("doc_id").alias("doc_id")))
-    return docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), how)
+    wanted = ids.select(F.col("doc_id").alias("doc_id"))
+    same_id = docs["doc_id"].eqNullSafe(wanted["doc_id"])
+    return docs.join(F.broadcast(wanted) if are_few(wanted) else wanted, same_id, how)
 
 
 def salted_join(
