@@ -42,6 +42,9 @@ _INDEX = (
 # Spark's default limit on the buckets of a table.
 _MAX_BUCKETS = 100_000
 
+# Otherwise a shuffle's files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class TokenShards:
@@ -109,15 +112,19 @@ def write_token_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 8192,
     key: int = 0,
+    waves: int = 2,
 ) -> TokenShards:
     """Tokenize ``docs`` once, shuffle the ids once and write shards, index and manifest.
 
     ``out_dir`` must be on a store that executors can write through PyArrow. A retried task writes
     the same bytes again. The manifest comes last and marks the folder as complete; a folder that
     has one is refused, and one that lacks it can be written again.
+
+    The shards are written in ``waves``. Each rereads the stored ids but shuffles only its own share
+    and then frees it, so more waves need less disk on the executors.
     """
-    if sequence_length < 1 or sequences_per_shard < 1:
-        raise ValueError("sequence_length and sequences_per_shard must be positive.")
+    if min(sequence_length, sequences_per_shard, waves) < 1:
+        raise ValueError("sequence_length, sequences_per_shard and waves must be positive.")
     spark = docs.sparkSession
     folder = output_folder(spark, out_dir, "token-shards")
     files = Files(spark, folder)
@@ -139,8 +146,10 @@ def write_token_shards(
             sequences_per_shard=sequences_per_shard,
         )
         placed = tokens.join(_stream_starts(tokens, key).hint("shuffle_hash"), ["task", "row"])
-        index = _write_ranges(_pieces(placed, shards), shards)
-        index.write.parquet(f"{folder}/{shards.index_name}")
+        for wave in _even_ranges(max(shards.n_shards, 1), waves):
+            index = _write_ranges(_pieces(placed, shards, wave), shards, wave)
+            with configured(spark, _FREE_SHUFFLES):
+                index.write.mode("append").parquet(f"{folder}/{shards.index_name}")
     manifest = {name: value for name, value in asdict(shards).items() if name != "folder"}
     files.publish_text(f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2))
     return shards
@@ -196,8 +205,13 @@ def _stream_starts(tokens: DataFrame, key: int) -> DataFrame:
     return with_total_before(drawn, ["draw"], F.col("n_tokens"), "start").drop("n_tokens", "draw")
 
 
-def _pieces(placed: DataFrame, shards: TokenShards) -> DataFrame:
-    """Cut each document at the sequence bounds and address the pieces by slot and place."""
+def _even_ranges(count: int, most: int) -> list[range]:
+    size = -(-count // most)
+    return [range(first, min(first + size, count)) for first in range(0, count, size)]
+
+
+def _pieces(placed: DataFrame, shards: TokenShards, wave: range) -> DataFrame:
+    """Cut documents at the sequence bounds, and address the wave's pieces by slot and place."""
     length = shards.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,30 +223,32 @@ def _pieces(placed: DataFrame, shards: TokenShards) -> DataFrame:
             sequence = ranges(start // length, counts)
             place = np.maximum(start[owner] - sequence * length, 0)
             sizes = np.minimum(end[owner] - sequence * length, length) - place
+            slot = shards.order.forward(sequence)
+            shard = slot // shards.sequences_per_shard
             yield pa.record_batch(
                 {
-                    "slot": shards.order.forward(sequence),
+                    "shard": shard,
+                    "slot": slot,
                     "place": place,
                     "doc_id": batch["doc_id"].take(owner),
                     "tokens": as_blobs(from_blobs(batch["tokens"], shards.dtype), bounds_of(sizes)),
                 }
-            )
+            ).filter((shard >= wave.start) & (shard < wave.stop))
 
     return placed.select("doc_id", "start", "n_tokens", "tokens").mapInArrow(
-        cut, "slot long, place long, doc_id long, tokens binary"
+        cut, "shard long, slot long, place long, doc_id long, tokens binary"
     )
 
 
-def _write_ranges(pieces: DataFrame, shards: TokenShards) -> DataFrame:
+def _write_ranges(pieces: DataFrame, shards: TokenShards, wave: range) -> DataFrame:
     """Slots are dense, so even ranges of whole shards are known without sampling."""
-    tasks = max(1, min(shards.n_shards, shuffle_partitions(pieces.sparkSession)))
+    tasks = min(len(wave), shuffle_partitions(pieces.sparkSession))
 
     def write(own: pa.Table) -> pa.Table:
         return _write_shard(own.sort_by([("slot", "ascending"), ("place", "ascending")]), shards)
 
     return (
-        pieces.withColumn("shard", F.expr(f"slot div {shards.sequences_per_shard}"))
-        .withColumn("range", F.expr(f"int(shard * {tasks} div {max(1, shards.n_shards)})"))
+        pieces.withColumn("range", F.expr(f"int((shard - {wave.start}) * {tasks} div {len(wave)})"))
         .repartitionById(tasks, "range")
         .groupBy("range", "shard")
         .applyInArrow(write, _INDEX)
