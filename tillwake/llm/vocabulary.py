@@ -12,8 +12,9 @@ import tokenizers
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How byte-level BPE splits a text before merging. Rank files do not carry it.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging; rank files do not carry it. The atomic group
+# changes no match, but lets all common cases be tried in one step.
+_SPLIT_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _END_OF_TEXT = "<|endoftext|>"
 
 # Merging is slow on one huge word or gap, so those are encoded in parts of this many characters.
