@@ -61,12 +61,23 @@ def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
-def find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The index of each value in the sorted array ``known``, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    places = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[places] == values, places, -1)
+class HashLookup:
+    """Finds hashes among sorted ``known`` ones, starting from a table of their leading bits."""
+
+    def __init__(self, known: np.ndarray):
+        self._size = len(known)
+        self._known = np.append(known, np.uint64(2**64 - 1))
+        self._buckets = 4 * len(known) + 4096
+        self._firsts = np.searchsorted(scaled(known, self._buckets), np.arange(self._buckets))
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        """The index of each hash among the known ones, or -1."""
+        places = self._firsts[scaled(hashes, self._buckets)]
+        behind = np.flatnonzero(self._known[places] < hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._known[places[behind]] < hashes[behind]]
+        return np.where((self._known[places] == hashes) & (places < self._size), places, -1)
 
 
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -1,210 +1,195 @@
 """An n-gram model held in a log-frequency Bloom filter (Talbot and Osborne, 2007).
 
-An n-gram seen ``c`` times has the level ``1 + floor(log2(c))`` and is inserted once for each level
-up to its own. Probing level after level until one is absent reads it back, never too low and
-rarely too high. Tokens are those of ``word_counts``; a text starts in the context of an end token.
+An n-gram is inserted once for each level of its quantised count. Probing level after level until
+one is absent reads the count back, never too low and rarely too high.
+
+The filter is broadcast, so its size is worked out first. If all n-grams would exceed the bound, it
+takes those from some level up. The rarer ones are not dropped: whatever the filter does not know
+is looked up by a join, so the work stays linear in the corpus.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.llm.arrays import (
-    GOLDEN,
-    as_blobs,
-    bounds_of,
-    from_blobs,
-    run_starts,
-    scaled,
-    scramble,
-)
-from tillwake.llm.bloom import empty_filter, insert, matches
-from tillwake.llm.tables import stored
-from tillwake.llm.word_counts import (
-    WordCounts,
-    count_words,
-    keyed_texts,
-    partial_counts,
-    token_stream,
-)
+from tillwake.llm.arrays import as_blobs, as_lists, bounds_of, from_blobs, scaled, scramble
+from tillwake.llm.bloom import BITS_PER_KEY, empty_filter, insert, matches
+from tillwake.llm.ngram_counts import MAX_LEVEL, Ngrams, count_ngrams, unpacked
+from tillwake.llm.tables import salted_join, stored
+from tillwake.llm.word_counts import WordCounts, count_words, keyed_texts
 from tillwake.llm.words import small_batches
 
-_MAX_LEVEL = 63
-
 # The count that each level stands for: the middle of its range.
-_LEVEL_COUNTS = np.append(0.0, 1.5 * 2.0 ** np.arange(_MAX_LEVEL) - 0.5)
+_COUNTS = np.append(0.0, 1.5 * 2.0 ** np.arange(MAX_LEVEL) - 0.5)
 
 # Witten-Bell smoothing needs the number of different words after a context. It is estimated from
 # the context's count by Heaps' law, which spares the filter a second statistic.
-_HEAPS_FACTOR, _HEAPS_POWER = 4.0, 0.8
+_SUCCESSORS = 4 * np.maximum(_COUNTS, 1) ** 0.8
 
-# The high half of a key picks a segment, and the low half tells it apart from the others there.
-_LOW_HALF = np.uint64(0xFFFFFFFF)
+_ROWS_PER_BATCH = 1 << 16
 
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
-    """``segments`` holds the filter: the ``cells`` of each ``segment`` of the key range."""
+    """``filter`` holds those of the ``segments``' n-grams that reach ``first_level``."""
 
     words: WordCounts
+    ngrams: Ngrams
     segments: DataFrame
-    n_segments: int
-    order: int
+    filter: Broadcast
+    first_level: int
 
-    def score(self, docs: DataFrame, max_broadcast_bytes: int = 128 << 20) -> DataFrame:
-        """The log10 probability, ``score``, of each distinct (``doc_id``, ``text_hash``).
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``text_hash`` and the whole text's log10 probability, ``score``.
 
-        The filter is broadcast in parts of at most ``max_broadcast_bytes`` (one segment at least).
-        Each part takes a pass over the texts, and the scores do not depend on the number of parts.
+        A null or empty text is scored as just its end token.
         """
-        largest = self.segments.agg(F.max("n_bytes")).first()[0] or 1
-        step = max(1, max_broadcast_bytes // largest)
-        passes = [
-            self._levels(keyed_texts(docs), range(first, min(first + step, self.n_segments)))
-            for first in range(0, self.n_segments, step)
-        ]
-        order, events = self.order, self.words.n_tokens + self.words.n_distinct + 1
-
-        @F.arrow_udf("double")
-        def log_probability(parts: pa.Array) -> pa.Array:
-            levels = (
-                from_blobs(own.values, np.uint8).reshape(len(own), -1, order).max(axis=0)
-                for own in parts
-            )
-            return pa.array([_log_probability(own.T, events) for own in levels], pa.float64())
-
-        return (
-            reduce(DataFrame.union, passes)
-            .groupBy("doc_id", "text_hash")
-            .agg(F.collect_set("levels").alias("parts"))
-            .select("doc_id", "text_hash", log_probability("parts").alias("score"))
+        order, events = self.ngrams.order, self.words.n_tokens + self.words.n_distinct + 1
+
+        def smooth(batch: pa.RecordBatch) -> pa.RecordBatch:
+            levels = from_blobs(batch["levels"], np.uint8).copy()
+            bounds = bounds_of(np.asarray(batch["n_grams"]))
+            if "rare" in batch.schema.names:
+                rare, owners = batch["rare"].flatten(), batch["rare"].value_parent_indices()
+                levels[bounds[owners] + rare.field("place")] = rare.field("level")
+            scores = _log_probabilities(levels.reshape(-1, order).T, bounds // order, events)
+            return batch.select(["doc_id", "text_hash"]).append_column("score", pa.array(scores))
+
+        probe, texts = _Prober(self.ngrams, self.filter, self.first_level), keyed_texts(docs)
+        scored = "doc_id long, text_hash long, score double"
+        if self.first_level == 1:
+            return texts.mapInArrow(lambda batches: map(smooth, probe(batches)), scored)
+        probed = self._with_rare_levels(texts.mapInArrow(lambda rows: probe(rows), probe.SCHEMA))
+        return probed.mapInArrow(lambda batches: map(smooth, batches), scored)
+
+    def _with_rare_levels(self, probed: DataFrame) -> DataFrame:
+        first_level = self.first_level
+
+        def rare_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, keys, levels in unpacked(batches):
+                rows = pa.table({"key": keys.view(np.int64), "level": levels.view(np.int8)})
+                yield from rows.filter(levels < first_level).to_batches(_ROWS_PER_BATCH)
+
+        probed = stored(probed.withColumn("row", F.monotonically_increasing_id()), "probed")
+        unknown = probed.select("row", F.inline(F.arrays_zip("place", "key")))
+        rare = self.segments.mapInArrow(rare_ngrams, "key long, level byte")
+        found = (
+            salted_join(unknown, rare, "key", spread_by="row")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("place", "level")).alias("rare"))
         )
+        return probed.drop("place", "key").join(found, "row", "left")
 
-    def _levels(self, texts: DataFrame, part: range) -> DataFrame:
-        """A byte for each token and order: the level of its n-gram if ``part`` holds it, or 0."""
-        own = self.segments.where(F.col("segment").between(part[0], part[-1]))
-        own = own.select("segment", "cells").toArrow()
-        lengths = pc.binary_length(own["cells"]).to_numpy() // 8
-        starts, sizes = np.zeros((2, len(part)), np.int64)
-        present = own["segment"].to_numpy() - part.start
-        starts[present], sizes[present] = bounds_of(lengths)[:-1], lengths
-        cells = texts.sparkSession.sparkContext.broadcast(from_blobs(own["cells"], np.uint64))
-        order, n_segments = self.order, self.n_segments
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                grams, bounds = _ngram_keys(batch["text"], order)
-                segments = scaled(grams, n_segments)
-                held = np.flatnonzero((segments >= part.start) & (segments < part.stop))
-                keys, back = np.unique(grams[held], return_inverse=True)
-                segment = scaled(keys, n_segments) - part.start
-                levels = np.zeros(len(grams), np.uint8)
-                levels[held] = _climb(keys, cells.value, starts[segment], sizes[segment])[back]
-                yield batch.drop_columns("text").append_column(
-                    "levels", as_blobs(levels, bounds * order)
-                )
-
-        return texts.mapInArrow(probe, "doc_id long, text_hash long, levels binary")
 
+@dataclass(frozen=True)
+class _Prober:
+    """Gives each text the ``levels`` of its n-grams, and ``place`` and ``key`` of unknown ones."""
 
-def train_language_model(
-    docs: DataFrame, order: int = 2, min_count: int = 1, segment_keys: int = 1 << 21
-) -> BloomLanguageModel:
-    """Count all n-grams up to ``order`` words in every row, and build a filter sized for them.
+    ngrams: Ngrams
+    filter: Broadcast
+    first_level: int
 
-    Each segment is built by one task from about ``segment_keys`` n-grams, pre-counted where they
-    were read. A ``min_count`` above 1 leaves out rarer n-grams, for a much smaller filter. With no
-    rows the only event is the unknown token, so every text has probability 1.
-    """
-    if order < 1:
-        raise ValueError("order must be at least 1.")
-    words = count_words(docs)
-    n_segments = words.n_tokens * order // segment_keys + 1
+    SCHEMA = (
+        "doc_id long, text_hash long, n_grams long, levels binary, "
+        "place array<int>, key array<long>"
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = (_ngram_keys(batch["text"], order)[0] for batch in small_batches(batches))
-        for keys, counts in partial_counts(streams):
-            segments = scaled(keys, n_segments)
-            bounds = np.append(run_starts(segments), len(keys))
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            keys, bounds = self.ngrams.keys(batch["text"])
+            distinct = pa.array(keys).dictionary_encode()
+            levels = self._levels(np.asarray(distinct.dictionary))[np.asarray(distinct.indices)]
+            unknown = np.flatnonzero(levels == 0)
+            unknown_bounds = np.searchsorted(unknown, bounds)
+            places = unknown - np.repeat(bounds[:-1], np.diff(unknown_bounds))
             yield pa.record_batch(
                 {
-                    "segment": segments[bounds[:-1]],
-                    "keys": as_blobs(keys.astype(np.uint32), bounds),
-                    "counts": as_blobs(counts.astype(np.uint32), bounds),
+                    "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
+                    "n_grams": np.diff(bounds),
+                    "levels": as_blobs(levels, bounds),
+                    "place": as_lists(places.astype(np.int32), unknown_bounds),
+                    "key": as_lists(keys[unknown], unknown_bounds),
                 }
             )
 
-    def build(parts: pa.Table) -> pa.Table:
-        keys, counts = (from_blobs(parts[name], np.uint32) for name in ("keys", "counts"))
-        cells = _segment_cells(keys, counts, min_count).tobytes()
-        return pa.table({"segment": parts["segment"][:1], "cells": [cells]})
-
-    segments = (
-        docs.select("text")
-        .mapInArrow(count, "segment long, keys binary, counts binary")
-        .groupBy("segment")
-        .applyInArrow(build, "segment long, cells binary")
-        .withColumn("n_bytes", F.length("cells"))
-    )
-    return BloomLanguageModel(words, stored(segments, "ngram-filter"), n_segments, order)
+    def _levels(self, keys: np.ndarray) -> np.ndarray:
+        cells, cell_bounds = self.filter.value
+        segments = (keys >> 32).view(np.int64)
+        starts, sizes = cell_bounds[segments], cell_bounds[segments + 1] - cell_bounds[segments]
+        levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
+        for level in range(self.first_level, MAX_LEVEL + 1):
+            entries = scramble(keys[rising], level)
+            own_cells = cells[starts[rising] + scaled(entries, sizes[rising])]
+            if not len(rising := rising[matches(own_cells, entries)]):
+                break
+            levels[rising] = level
+        return levels
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token in turn, the keys of the 1- to ``order``-grams that end in it.
+def train_language_model(
+    docs: DataFrame, order: int = 2, max_filter_bytes: int = 128 << 20, segment_keys: int = 1 << 21
+) -> BloomLanguageModel:
+    """Count all n-grams of up to ``order`` tokens in every row, and broadcast their filter.
 
-    Before its first token, a text is taken to have only end tokens.
+    The broadcast takes at most ``max_filter_bytes`` and 16 bytes per segment. One task builds a
+    segment, from about ``segment_keys`` n-grams. With no rows the only event is the unknown token,
+    so every text has probability 1.
     """
-    tokens, bounds = token_stream(texts)
-    grams = [tokens]
-    for length in range(2, order + 1):
-        contexts = np.roll(grams[-1], 1)
-        contexts[bounds[:-1]] = 0
-        grams.append(scramble(contexts * GOLDEN + tokens, length))
-    return scramble(np.column_stack(grams).ravel()), bounds
-
-
-def _segment_cells(keys: np.ndarray, counts: np.ndarray, min_count: int) -> np.ndarray:
-    pairs = np.sort(keys.astype(np.uint64) << 32 | counts)
-    firsts = run_starts(pairs >> 32)
-    totals = np.add.reduceat(pairs & _LOW_HALF, firsts)
-    keys, levels = pairs[firsts] >> 32, np.frexp(totals)[1] * (totals >= min_count)
-    cells = empty_filter(int(levels.sum()))
-    for level in range(1, levels.max() + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        insert(cells, scramble(keys, level))
-    return cells
-
-
-def _climb(
-    keys: np.ndarray, cells: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-) -> np.ndarray:
-    """How many levels in a row the filter holds for each key, given its segment's cells."""
-    levels = np.zeros(len(keys), np.uint8)
-    rising = np.flatnonzero(sizes)
-    for level in range(1, _MAX_LEVEL + 1):
-        entries = scramble(keys[rising] & _LOW_HALF, level)
-        rising = rising[matches(cells[starts[rising] + scaled(entries, sizes[rising])], entries)]
-        if not len(rising):
-            break
-        levels[rising] = level
-    return levels
-
-
-def _log_probability(levels: np.ndarray, events: int) -> float:
-    """Interpolate from add-one unigrams upwards. ``levels`` has a row per order for one text."""
+    if order < 1:
+        raise ValueError("order must be at least 1.")
+    words = count_words(docs)
+    ngrams = Ngrams(order, words.n_tokens * order // segment_keys + 1)
+    segments = count_ngrams(docs, ngrams)
+    at_level = segments.select(F.posexplode("at_level")).groupBy("pos").sum("col").collect()
+
+    def fits(first: int) -> bool:
+        entries = sum(count * max(level - first + 1, 0) for level, count in at_level)
+        return entries * BITS_PER_KEY <= 8 * max_filter_bytes
+
+    first_level = next(filter(fits, range(1, MAX_LEVEL + 2)))
+    cells = _filter_cells(segments, ngrams.n_segments, first_level)
+    shipped = docs.sparkSession.sparkContext.broadcast(cells)
+    return BloomLanguageModel(words, ngrams, segments, shipped, first_level)
+
+
+def _filter_cells(segments: DataFrame, n_segments: int, first_level: int) -> tuple[np.ndarray, ...]:
+    """The cells of all segments, each sized for its own entries, and the bounds between them."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment, keys, levels in unpacked(batches):
+            cells = empty_filter(int((levels[levels >= first_level] - (first_level - 1)).sum()))
+            for level in range(first_level, levels.max() + 1):
+                keys, levels = keys[levels >= level], levels[levels >= level]
+                insert(cells, scramble(keys, level))
+            built = {"segment": [segment], "size": [len(cells)], "cells": [cells.tobytes()]}
+            yield pa.record_batch(built)
+
+    parts = stored(segments.mapInArrow(build, "segment long, size long, cells binary"), "filter")
+    sizes, listed = np.zeros(n_segments, np.int64), parts.select("segment", "size").toArrow()
+    sizes[listed["segment"].to_numpy()] = listed["size"].to_numpy()
+    bounds = bounds_of(sizes)
+    cells = np.empty(bounds[-1], np.uint64)
+    for segment, own in parts.select("segment", "cells").toLocalIterator():
+        cells[bounds[segment] : bounds[segment + 1]] = np.frombuffer(own, np.uint64)
+    return cells, bounds
+
+
+def _log_probabilities(levels: np.ndarray, bounds: np.ndarray, events: int) -> np.ndarray:
+    """Interpolate from add-one unigrams upwards, and sum over each text. A row per order."""
     shorter = levels[0]
-    probabilities = (_LEVEL_COUNTS[shorter] + 1) / events
+    probabilities = (_COUNTS[shorter] + 1) / events
     for own in levels[1:]:
-        contexts = np.append(levels[0, -1], shorter[:-1])
+        # As many texts start as end, so the end token's count serves as that of the start.
+        contexts = np.roll(shorter, 1)
+        contexts[bounds[:-1]] = levels[0, bounds[1:] - 1]
         # An n-gram is never more frequent than its parts, which cancels many false positives.
         shorter = np.minimum(own, np.minimum(shorter, contexts))
-        seen = _LEVEL_COUNTS[contexts]
-        unseen = (_HEAPS_FACTOR * np.maximum(_LEVEL_COUNTS, 1) ** _HEAPS_POWER)[contexts]
-        probabilities = (_LEVEL_COUNTS[shorter] + unseen * probabilities) / (seen + unseen)
-    return np.log10(np.minimum(probabilities, 1)).sum()
+        seen, unseen = _COUNTS[contexts], _SUCCESSORS[contexts]
+        probabilities = (_COUNTS[shorter] + unseen * probabilities) / (seen + unseen)
+    return np.add.reduceat(np.log10(np.minimum(probabilities, 1)), bounds[:-1])

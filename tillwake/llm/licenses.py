@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.llm.arrays import find, ranges, run_starts
+from tillwake.llm.arrays import HashLookup, ranges, run_starts
 from tillwake.llm.license_templates import TEMPLATES, Template
 from tillwake.llm.words import NOT_ALPHANUMERIC, Words, small_batches, split_words
 
@@ -86,9 +86,8 @@ class _Index:
         )
         words = np.array([posting[0] for posting in postings], np.uint64)
         self.templates, self.places = np.array([posting[1:] for posting in postings]).T
-        self.anchors, self.firsts, self.counts = np.unique(
-            words, return_index=True, return_counts=True
-        )
+        anchors, self.firsts, self.counts = np.unique(words, return_index=True, return_counts=True)
+        self.find_anchors = HashLookup(anchors)
         self.needed = np.array([min(_VOTES, len(wording.words)) for wording in wordings])
 
     def matches(self, words: Words, min_score: float) -> list[list[dict]]:
@@ -108,7 +107,7 @@ class _Index:
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
         """Each (text, template, start) on which enough postings agree."""
-        anchors = find(self.anchors, hashes)
+        anchors = self.find_anchors(hashes)
         hits = np.flatnonzero(anchors >= 0)
         counts = self.counts[anchors[hits]]
         postings, hits = ranges(self.firsts[anchors[hits]], counts), np.repeat(hits, counts)
@@ -152,14 +151,14 @@ def scan_licenses(
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> dict[int, float]:
     """Over all documents. A task sends one count per word, and last its number of documents."""
-    size = len(vocabulary)
+    size, find = len(vocabulary), HashLookup(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
         for batch in small_batches(batches):
             words = split_words(batch["text"], NOT_ALPHANUMERIC)
             holds = np.zeros((len(batch), size + 1), bool)
-            holds[words.owners, find(vocabulary, words.hashes())] = True
+            holds[words.owners, find(words.hashes())] = True
             holds[:, size] = True
             counts += holds.sum(axis=0)
         yield pa.record_batch({"word": np.arange(size + 1), "count": counts})

@@ -86,7 +86,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
     model = train_language_model(docs.where(~held_out))
     row = F.struct("doc_id", "text_hash").alias("row")
-    scores = model.score(docs).select(row, "score")
+    scores = model.score(docs).groupBy(row).agg(F.first("score").alias("score"))
     return (
         model.words.score(docs)
         .select(row, "*")

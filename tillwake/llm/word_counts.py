@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.llm.arrays import as_hashes, as_lists, find, run_starts, run_sums
+from tillwake.llm.arrays import HashLookup, as_hashes, as_lists, run_starts, run_sums
 from tillwake.llm.tables import salted_join, stored
 from tillwake.llm.words import small_batches, split_words
 
@@ -66,10 +66,11 @@ class WordCounts:
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, log_counts = head.value
+            find = HashLookup(known)
             for batch in small_batches(batches):
                 tokens, bounds = token_stream(batch["text"])
                 owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
-                places = find(known, tokens)
+                places = find(tokens)
                 rare = np.flatnonzero(places < 0)
                 rare = rare[np.lexsort((tokens[rare], owners[rare]))]
                 firsts = run_starts(tokens[rare], owners[rare])
