@@ -98,7 +98,7 @@ def find_overlaps(
 
 
 def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Per row of ``docs``: whether it is contaminated, by how many items, and its longest overlap."""
+    """Per row: whether it is contaminated, by how many items, and its longest overlap."""
     length = F.col("last_word") - F.col("first_word") + 1
     longest = F.min(F.struct(-length, "item_id", "first_word", "last_word", "verbatim"))
     found = overlaps.groupBy(F.col("doc_id").alias("found_id")).agg(

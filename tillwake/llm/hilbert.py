@@ -46,7 +46,7 @@ class Curves:
 
     @classmethod
     def fit(cls, sample: np.ndarray, radius: float, count: int, seed: int) -> "Curves":
-        """Draw orthogonal axes for each curve, mostly along directions in which the sample varies."""
+        """Draw orthogonal axes for each curve, favouring directions in which the sample varies."""
         random = np.random.default_rng(seed)
         points = _lifted(sample, radius)
         centre = points.mean(axis=0)

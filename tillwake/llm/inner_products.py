@@ -67,7 +67,7 @@ def best_matches(queries: Vectors, items: Vectors, k: int) -> Iterator[pa.Record
 
 
 def merge_matches(scored: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best distinct matches per query, with their ``rank``. Tasks trim before shuffling."""
+    """The ``k`` best distinct matches per query, ranked. Tasks trim before they shuffle."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.dense_rank().over(nearest_first).alias("rank")
     return scored.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()

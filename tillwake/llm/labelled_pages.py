@@ -63,7 +63,7 @@ class _Page:
         return f'<{tag}>{text} <a href="/">{linked}</a></{tag}>'
 
     def _article(self) -> str:
-        """The title stands before the text, or in a heading of its own. The text may be in parts."""
+        """The title may have an element of its own, and so may each part of the text."""
         draws, longest = self._draws, self._draws.choice((12, 40, 150, 400))
         title = self._main("h1", 1, 14) if draws.random() < 0.9 else ""
         if draws.random() < 0.25:

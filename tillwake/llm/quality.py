@@ -95,7 +95,7 @@ def fit_quality_model(
 def isotonic_fit(
     scores: np.ndarray, outcomes: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among rising ``scores``; return each pool's mean score and outcome."""
+    """Pool adjacent violators among rising ``scores``, into mean scores and mean outcomes."""
     pools: list[np.ndarray] = []
     for pool in np.column_stack([scores * counts, outcomes * counts, counts]):
         while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:

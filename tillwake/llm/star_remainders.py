@@ -28,7 +28,7 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 
 def is_similar(common: Counts, both_sizes: Counts, threshold: Fraction) -> Counts:
     """Whether intersection over union reaches ``threshold``, in whole numbers."""
-    return common * (threshold.denominator + threshold.numerator) >= both_sizes * threshold.numerator
+    return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
 
 
 def links_among_members(
