@@ -39,6 +39,13 @@ _STRICT_JSON = {
 # A JSON number with a fraction or an exponent.
 _FRACTION = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][-+]?\d+)?|[eE][-+]?\d+)"
 
+# All from the previous match up to the next member whose value is such a number, and that number.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_FRACTION = rf'\G((?:[^":]++|{_JSON_STRING}|:(?!\s*{_FRACTION}))*+:\s*)({_FRACTION})'
+
+# A Unicode escape of a character that can be part of a column's name.
+_ESCAPED_NAME = r"\\u00[3-7]"
+
 
 def parse_messages(
     messages: DataFrame, sources: Sequence[Source] = (), *, all_fields: bool = False
@@ -67,7 +74,8 @@ def parse_messages(
     outer = F.get(items, 0)
     is_whole = outer.isNotNull() & (F.size(items) == 2) & F.get(items, 1).op.eqNullSafe(_END_MARK)
     # A flaw is broken syntax or merely a member of an unexpected type; a second parse tells which.
-    is_valid = F.col("_frame.flaw").isNull() | F.try_parse_json("_frame.flaw").isNotNull()
+    is_well_formed = F.from_json("_frame.flaw", "flaw string", _STRICT_JSON).flaw.isNull()
+    is_valid = F.col("_frame.flaw").isNull() | is_well_formed
     bare = F.struct(*[outer[name].alias(name) for name in _MEMBERS])
     opened = parsed.withColumn(
         "_envelope", F.when(is_whole & is_valid, F.coalesce(outer.payload, bare))
@@ -204,16 +212,16 @@ def source_rows(decoded: DataFrame, source: Source, keep: Sequence[str] = ()) ->
 
 
 def _quote_numbers(message: Column, names: Sequence[str]) -> Column:
-    """Quote the bare fractions of the named members, which would otherwise become doubles."""
+    """Quote the bare fractions if a named member may have one, or it would become a double."""
     if not names:
         return message
     # Few messages need the replacement, and these searches are many times faster than it.
     has_bare_number = any_of(
         message.contains(f'"{name}"') & message.rlike(rf'"{name}"\s*:\s*-?\d') for name in names
     )
-    any_name = "|".join(names)
-    quoted = F.regexp_replace(message, rf'("(?:{any_name})"\s*:\s*)({_FRACTION})', '$1"$2"')
-    return F.when(has_bare_number, quoted).otherwise(message)
+    may_hide_a_name = message.contains(r"\u00") & message.rlike(_ESCAPED_NAME)
+    quoted = F.regexp_replace(message, _NEXT_FRACTION, '$1"$2"')
+    return F.when(has_bare_number | may_hide_a_name, quoted).otherwise(message)
 
 
 def _fields(sources: Sequence[Source]) -> list[tuple[str, Kind]]:

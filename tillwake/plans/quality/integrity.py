@@ -57,7 +57,7 @@ def shadowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such a change is versioned by its capture time, which can exceed every real position. Changes
     captured after it then never take effect. This lists each row whose winning change is of that
-    kind, with the newest change that it hides, so that the row can be repaired.
+    kind, with the highest change that it hides and the time to the last one captured.
     """
     sources = [source for source in SOURCES if not source.insert_only]
     changes = accepted_changes(read_messages(spark, data_dir, sources), sources)
@@ -67,15 +67,16 @@ def shadowed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.max(F.when(~has_position, change)).alias("stuck"),
             F.max(F.when(has_position, change)).alias("hidden"),
+            F.max(F.when(has_position, F.col("ts_ms"))).alias("last_captured"),
         )
-        .where("stuck._version > hidden._version AND stuck.ts_ms < hidden.ts_ms")
+        .where("stuck._version > hidden._version AND stuck.ts_ms < last_captured")
         .selectExpr(
             "topic",
             "id",
             "stuck._version AS stuck_version",
             "hidden._version AS hidden_version",
             "hidden.op AS hidden_op",
-            "hidden.ts_ms - stuck.ts_ms AS behind_ms",
+            "last_captured - stuck.ts_ms AS behind_ms",
         )
     )
 

@@ -2,11 +2,12 @@ WITH winners AS (
     SELECT * FROM accepted_messages
     QUALIFY _version = max(_version) OVER (PARTITION BY topic, id)
 ),
-newest_with_position AS (
-    SELECT * FROM accepted_messages WHERE lsn > 0
+highest_with_position AS (
+    SELECT *, max(ts_ms) OVER (PARTITION BY topic, id) AS last_captured
+    FROM accepted_messages WHERE lsn > 0
     QUALIFY lsn = max(lsn) OVER (PARTITION BY topic, id)
 )
-SELECT topic, id, w._version AS stuck_version, n._version AS hidden_version, n.op AS hidden_op,
-       n.ts_ms - w.ts_ms AS behind_ms
-FROM winners AS w JOIN newest_with_position AS n USING (topic, id)
-WHERE n.ts_ms > w.ts_ms
+SELECT topic, id, w._version AS stuck_version, h._version AS hidden_version, h.op AS hidden_op,
+       last_captured - w.ts_ms AS behind_ms
+FROM winners AS w JOIN highest_with_position AS h USING (topic, id)
+WHERE w._version > h._version AND last_captured > w.ts_ms
