@@ -47,8 +47,8 @@ def millis_between(start: Column, end: Column) -> Column:
 
 
 def to_epoch_millis(time: str) -> Column:
-    """The column ``time`` in whole milliseconds since 1970, rounded down."""
-    return millis_between(moment(EPOCH), F.col(time))
+    """The time or date column ``time`` in whole milliseconds since 1970, rounded down."""
+    return millis_between(moment(EPOCH), F.col(time).cast("timestamp_ntz"))
 
 
 def from_epoch_millis(millis: Column) -> Column:

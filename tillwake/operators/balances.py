@@ -1,6 +1,6 @@
 """Running balances that cannot go below zero."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwake.operators.running import Timeline, min_before, sum_before
@@ -10,11 +10,20 @@ def floored_balances(movements: DataFrame, timeline: Timeline, change: str) -> D
     """Add ``previous_balance``, ``balance`` and the ``shortfall`` that the floor absorbed.
 
     The floor looks sequential, but all it has absorbed so far is the depth of the lowest point
-    of the plain running sum. Two running aggregates thus replace a loop over each key.
+    of the plain running sum. A slice of a hot key hands on just its sum and its lowest point.
     """
-    summed = timeline.scan(movements, _sum=sum_before(F.col(change)))
-    lowest = timeline.scan(summed, _low=min_before(F.col("_sum") + F.col(change)))
-    previous = F.col("_sum") - F.least("_low", F.lit(0))
+
+    def within(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return _with_sum_and_low(rows, window, change, change, "_own")
+
+    def across(slices: DataFrame, window: WindowSpec) -> DataFrame:
+        return _with_sum_and_low(slices, window, "_net", "_dip", "_carried")
+
+    summary = {"_net": F.sum(change), "_dip": F.min(F.col("_own_sum") + F.col(change))}
+    lowest = timeline.in_slices(movements, within, summary, across)
+    carried = F.coalesce("_carried_sum", F.lit(0))
+    depth = F.least("_carried_low", carried + F.col("_own_low"), F.lit(0))
+    previous = carried + F.col("_own_sum") - depth
     unfloored = previous + F.col(change)
     return lowest.select(
         *movements.columns,
@@ -22,3 +31,12 @@ def floored_balances(movements: DataFrame, timeline: Timeline, change: str) -> D
         F.greatest(unfloored, F.lit(0)).alias("balance"),
         F.greatest(-unfloored, F.lit(0)).alias("shortfall"),
     )
+
+
+def _with_sum_and_low(
+    steps: DataFrame, window: WindowSpec, net: str, dip: str, name: str
+) -> DataFrame:
+    """The sum and the lowest point before each step, which falls to ``dip`` and ends at ``net``."""
+    total, low = sum_before(F.col(net)), min_before(F.col(f"{name}_sum") + F.col(dip))
+    summed = steps.withColumn(f"{name}_sum", total.along(total.value, window))
+    return summed.withColumn(f"{name}_low", low.along(low.value, window))

@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwake.functions.times import millis_between, moment
 from tillwake.operators.running import Timeline, sum_before
-from tillwake.operators.skew import reusable
+from tillwake.session import cut_lineage
 
 
 def trailing_counts(
@@ -22,38 +22,52 @@ def trailing_counts(
     enter, look, leave = -1, 0, 1
     steps = events.withColumn("_step", F.explode(F.lit([enter, look, leave])))
     at = F.when(step == leave, F.col(time) + span).otherwise(F.col(time))
-    steps = reusable(steps.withColumn("_at", at))
+    steps = cut_lineage(steps.withColumn("_at", at))
     timeline = Timeline.over(steps, [key], ["_at", "_step", event_id])
     counted = timeline.scan(steps, in_window=sum_before(-step))
     return counted.where(step == look).select(*events.columns, "in_window")
 
 
-def runs(events: DataFrame, key: str, time: str, amount: str, gap: timedelta) -> DataFrame:
-    """Group each key's events into runs, which a pause of more than ``gap`` ends.
+def stretch_of(time: str, gap: timedelta) -> Column:
+    """The number of the ``gap``-long stretch of the clock in which ``time`` falls.
 
-    Returns the key, the ``first`` and ``last`` time, the number of ``events`` and their
-    ``amount``. Events within one ``gap``-long stretch of the clock always share a run, so they
-    are added up first. A key's window then holds one row per stretch, however busy the key is.
+    A pause of more than ``gap`` ends a run of events. Those of one stretch thus always share a run,
+    and a run covers consecutive stretches.
     """
     elapsed = millis_between(moment(datetime.min), F.col(time))
-    stretch = F.floor(elapsed / (gap // timedelta(milliseconds=1)))
-    stretches = events.groupBy(key, stretch).agg(
+    return F.floor(elapsed / (gap // timedelta(milliseconds=1)))
+
+
+def stretch_totals(events: DataFrame, key: str, time: str, amount: str) -> DataFrame:
+    """Per key and ``stretch``: the ``first`` and ``last`` time, ``events`` and ``amount``."""
+    return events.groupBy("stretch", key).agg(
         F.min(time).alias("first"),
         F.max(time).alias("last"),
         F.count("*").alias("events"),
         F.sum(amount).alias("amount"),
     )
-    in_time = Window.partitionBy(key).orderBy("first")
-    follows_pause = F.col("first") > F.lag("last").over(in_time) + gap
+
+
+def with_runs(stretches: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """Add the stretches at which each one's run starts and ends.
+
+    A key's window holds one row per stretch, however busy the key is.
+    """
+    in_time = Window.partitionBy(key).orderBy("stretch")
+    continues = F.col("first") <= F.lag("last").over(in_time) + gap
     return (
-        stretches.withColumn("follows_pause", follows_pause)
-        .withColumn("run", F.count_if("follows_pause").over(in_time))
-        .groupBy(key, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("events").alias("events"),
-            F.sum("amount").alias("amount"),
-        )
-        .drop("run")
+        stretches.withColumn("run_start", F.when(continues, None).otherwise(F.col("stretch")))
+        .withColumn("run_start", F.max("run_start").over(in_time))
+        .withColumn("run_end", F.max("stretch").over(Window.partitionBy(key, "run_start")))
+    )
+
+
+def run_totals(stretches: DataFrame, key: str) -> DataFrame:
+    """The key and the columns of ``stretch_totals`` for each whole run."""
+    runs = stretches.groupBy(key, "run_start").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("events").alias("events"),
+        F.sum("amount").alias("amount"),
     )
+    return runs.drop("run_start")

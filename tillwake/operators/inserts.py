@@ -35,13 +35,13 @@ def judge_lines(
     return judged.select(*lines.columns, outcome.alias("outcome"))
 
 
-def with_new_ids(lines: DataFrame, key: str, above: int) -> DataFrame:
-    """Give each line a unique id greater than ``above``.
+def with_new_ids(lines: DataFrame, key: str, natural_key: str, above: int) -> DataFrame:
+    """Give each line, all of which differ in ``natural_key``, an id greater than ``above``.
 
     The lines are dealt into lanes that number themselves and interleave. The ids are nearly
     consecutive and survive task retries, and no task numbers all the lines.
     """
     lanes = shuffle_width(lines)
-    lane = F.pmod(F.xxhash64("line_id"), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("line_id")).cast("bigint") - 1
+    lane = F.pmod(F.xxhash64(natural_key), F.lit(lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
     return lines.withColumn(key, turn * lanes + lane + (above + 1))

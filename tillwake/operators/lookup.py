@@ -1,17 +1,16 @@
 """Getting at a small part of a large table without shuffling the rest. All of it is exact."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Mapping
+from dataclasses import dataclass
 from heapq import nlargest
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.functions.logic import all_of, any_of
-from tillwake.functions.times import start_of
-from tillwake.operators.skew import is_small, lookup_join
-from tillwake.session import cut_lineage
+from tillwake.operators.skew import lookup_join
 from tillwake.settings import MAX_BROADCAST_KEYS
 
 # Ids are summarised in bands about 0.5% wide, of which 64 bits allow some 8,000.
@@ -19,95 +18,74 @@ _BANDS_PER_DOUBLING = 128
 _MAX_RANGES = 8
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns: ids, dates or a ``topic``.
+@dataclass(frozen=True)
+class KeySet:
+    """Rows of ids, dates or a ``topic`` to look for, counted and covered by a few ranges.
 
-    Ids grow over time, so the ranges of the keys let Parquet statistics skip most files. The
-    keys are counted and broadcast if they are few; otherwise the remaining rows are shuffled.
-    """
-    if is_small(rows):
-        return rows.join(keys.distinct(), keys.columns, "left_semi")
-    count, in_range = _extent(keys)
-    rows, keys = rows.where(in_range), keys.distinct()
-    if _are_few(keys, count):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(rows, keys, keys.columns, spread_by=rows.columns, how="left_semi")
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys``. They are shuffled only if the keys are many."""
-    if not is_small(rows):
-        keys = cut_lineage(keys)
-        keys = broadcast_if_few(keys, keys.count())
-    return rows.join(keys, keys.columns, "left_anti")
-
-
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """``keys``, of which there are at most ``count``, marked for broadcast if that is safe."""
-    return F.broadcast(keys) if _are_few(keys, count) else keys
-
-
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All rows of the given keys, and maybe all rows of some others. This never shuffles."""
-    if is_small(rows):
-        return rows
-    count, in_range = _extent(keys)
-    candidates = rows.where(in_range)
-    if _are_few(keys, count):
-        return candidates.join(F.broadcast(keys), keys.columns, "left_semi")
-    return candidates
-
-
-def newest_lines(
-    report: Callable[[datetime | None], DataFrame],
-    n: int,
-    rows: DataFrame,
-    time: str,
-    hours: Sequence[int] = (2, 48),
-) -> DataFrame:
-    """``report(None)``, a report of the ``n`` newest lines, without working through all history.
-
-    ``report(start)`` must give those of the lines that date from the full hour ``start`` on. If
-    there are ``n`` of them, nothing older can matter. The starts tried go back over the given
-    numbers of ``hours`` that occur in the column ``time`` of ``rows``; then everything is read.
+    Ids grow over time, so the ranges rule out most of a table's parts and row groups.
+
+    Attributes:
+        spans: For each column, ranges that hold all of its values.
+        in_range: A filter of such ranges that lets all the keys through.
     """
-    if not is_small(rows):
-        occurring = rows.select(start_of("hour", time).alias("hour")).dropna().distinct()
-        newest = occurring.orderBy(F.desc("hour")).head(max(hours))
-        for start in [newest[back - 1].hour for back in hours if 0 < back <= len(newest)]:
-            lines = cut_lineage(report(start))
-            if lines.count() == n:
-                return lines
-    return report(None)
+
+    keys: DataFrame
+    count: int
+    spans: Mapping[str, list[tuple]]
+    in_range: Column
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Self:
+        """Summarise ``keys``. Each topic has its own ids and offsets, so it gets its own ranges."""
+        topic = [name for name in keys.columns if name == "topic"]
+        ids = [name for name, kind in keys.dtypes if kind == "bigint"]
+        band = [F.floor(F.log2(name) * _BANDS_PER_DOUBLING) for name in ids[:1]]
+        ends = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
+        groups = keys.dropna().groupBy(*topic, *band).agg(F.count("*"), ends)
+
+        count, bands_by_topic = 0, defaultdict(list)
+        for *group, size, group_ends in groups.collect():
+            count += size
+            bands_by_topic[tuple(group[: len(topic)])].append(group_ends)
+        covers = [
+            {name: _cover([group[name] for group in bands]) for name in keys.columns}
+            for bands in bands_by_topic.values()
+        ]
+        spans = {name: [span for cover in covers for span in cover[name]] for name in keys.columns}
+        in_range = any_of(
+            all_of(any_of(F.col(name).between(*span) for span in cover[name]) for name in cover)
+            for cover in covers
+        )
+        return cls(keys, count, spans, in_range)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that match a key in all its columns. Few keys are broadcast, many shuffled."""
+        candidates, on = self.narrow(rows), self.keys.columns
+        if _are_few(self.keys, self.count):
+            return candidates
+        return lookup_join(
+            candidates, self.keys.distinct(), on, spread_by=rows.columns, how="left_semi"
+        )
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """All rows of these keys, and maybe all rows of some others. This never shuffles."""
+        candidates = rows.where(self.in_range)
+        if _are_few(self.keys, self.count):
+            return candidates.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
+        return candidates
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows that match none of at most ``count`` keys. They are shuffled only for many keys."""
+    side = F.broadcast(keys) if _are_few(keys, count) else keys
+    return rows.join(side, keys.columns, "left_anti").select(*rows.columns)
 
 
 def _are_few(keys: DataFrame, count: int) -> bool:
     return count <= MAX_BROADCAST_KEYS.get(keys.sparkSession)
 
 
-def _extent(keys: DataFrame) -> tuple[int, Column]:
-    """The number of ``keys``, and a filter of a few ranges that lets all of them through.
-
-    Each topic has its own ids and offsets, so it gets its own ranges.
-    """
-    topic = [name for name in keys.columns if name == "topic"]
-    ids = [name for name, kind in keys.dtypes if kind == "bigint"]
-    band = [F.floor(F.log2(name) * _BANDS_PER_DOUBLING) for name in ids[:1]]
-    spans = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
-    groups = keys.dropna().groupBy(*topic, *band).agg(F.count("*"), spans)
-
-    count, spans_by_topic = 0, defaultdict(list)
-    for *group, size, group_spans in groups.collect():
-        count += size
-        spans_by_topic[tuple(group[: len(topic)])].append(group_spans)
-    in_range = any_of(
-        all_of(_within(name, [group[name] for group in bands]) for name in keys.columns)
-        for bands in spans_by_topic.values()
-    )
-    return count, in_range
-
-
-def _within(name: str, spans: list[list]) -> Column:
+def _cover(spans: list[list]) -> list[tuple]:
     """Cover the spans with ranges that leave out the widest gaps between them.
 
     With a single range, one stray id such as 0 would make a lookup read all of history.
@@ -118,4 +96,4 @@ def _within(name: str, spans: list[list]) -> Column:
     widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     starts = [lows[0], *[start for _, start in widest]]
     ends = [*[end for end, _ in widest], highs[-1]]
-    return any_of(F.col(name).between(*bounds) for bounds in zip(starts, ends, strict=True))
+    return list(zip(starts, ends, strict=True))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.operators.running import Timeline, sum_before, sum_overall
-from tillwake.operators.skew import reusable
+from tillwake.session import cut_lineage
 
 
 def group_quantiles(
@@ -26,7 +26,7 @@ def group_quantiles(
     holds a group's values in the memory of one task; this accumulates counts along a timeline.
     Any further ``aggregates`` of the histogram are computed in the same pass.
     """
-    histogram = reusable(histogram)
+    histogram = cut_lineage(histogram)
     count = F.col("count")
     ranked = Timeline.over(histogram, group, [value]).scan(
         histogram, _below=sum_before(count), _all=sum_overall(count)

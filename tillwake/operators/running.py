@@ -8,7 +8,7 @@ from the others. Any cut points give the same result, and keys that are not hot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +20,9 @@ from tillwake.operators.skew import Sample, attach_bounded
 
 _SLICE = "_slice"
 
+# Adds columns that it computes over the given window.
+Windowed = Callable[[DataFrame, WindowSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -122,10 +125,7 @@ class Timeline:
     def over(cls, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Choose cut points from ``like``: the rows to scan, or a cheaper table like them."""
         positions = like.select(*keys, *order)
-        sample = Sample.if_large(positions)
-        if sample is None:
-            return cls(keys, order)
-        points = _cut_points(sample, keys, order).collect()
+        points = _cut_points(Sample.of(positions), keys, order).collect()
         if not points:
             return cls(keys, order)
 
@@ -145,27 +145,41 @@ class Timeline:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({n: r.along(r.value, window) for n, r in outputs.items()})
 
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self.slice_number)
-        slices = [*self.keys, _SLICE]
         inherited = {name: f"_inherited_{name}" for name in outputs}
         position = F.struct(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        from_other_slices = (
-            rows.where(self.is_cut)
-            .groupBy(*slices)
-            .agg(*[r.summary(r.value, position).alias(n) for n, r in outputs.items()])
-            .select(
-                *slices,
-                *[r.along(F.col(n), across).alias(inherited[n]) for n, r in outputs.items()],
-            )
+        joined = self.in_slices(
+            rows,
+            within=lambda own, window: own.withColumns(
+                {n: r.along(r.value, window) for n, r in outputs.items()}
+            ),
+            summary={inherited[n]: r.summary(r.value, position) for n, r in outputs.items()},
+            across=lambda slices, window: slices.withColumns(
+                {inherited[n]: r.along(F.col(inherited[n]), window) for n, r in outputs.items()}
+            ),
         )
-        within = Window.partitionBy(*slices).orderBy(*self.order)
-        own = rows.withColumns({n: r.along(r.value, within) for n, r in outputs.items()})
         results = {n: r.combine(F.col(n), F.col(inherited[n])) for n, r in outputs.items()}
-        joined = attach_bounded(own, from_other_slices, slices)
         return joined.withColumns(results).drop(*inherited.values())
 
+    def in_slices(
+        self, rows: DataFrame, within: Windowed, summary: Mapping[str, Column], across: Windowed
+    ) -> DataFrame:
+        """Window ``within`` each slice, summarise it, and window ``across`` a key's summaries.
+
+        Each row gets the columns of its slice's summary, which are null if its key is not cut.
+        """
+        slices = list(self.keys)
+        if self.is_cut is not None:
+            slices.append(_SLICE)
+            rows = rows if _SLICE in rows.columns else rows.withColumn(_SLICE, self.slice_number)
+        own = within(rows, Window.partitionBy(*slices).orderBy(*self.order))
+        summaries = (
+            own.where(F.lit(False) if self.is_cut is None else self.is_cut)
+            .groupBy(*slices)
+            .agg(*[value.alias(name) for name, value in summary.items()])
+        )
+        carried = across(summaries, Window.partitionBy(*self.keys).orderBy(slices[-1]))
+        return attach_bounded(own, carried, slices)
+
 
 def _cut_points(sample: Sample, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The sampled positions at which a key has filled another slice; at most one per slice."""

@@ -13,26 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.functions.logic import all_of
-from tillwake.session import cut_lineage
-from tillwake.settings import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from tillwake.settings import MIN_SLICE_ROWS
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is computed from would fit one task. Runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-    return size < SMALL_INPUT_BYTES.get(rows.sparkSession)
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read several times."""
-    return rows if is_small(rows) else cut_lineage(rows)
-
-
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks that should share a shuffle of ``rows``."""
     spark = rows.sparkSession
@@ -48,15 +35,10 @@ class Sample:
     per_slice: int
 
     @classmethod
-    def if_large(cls, rows: DataFrame) -> Self | None:
-        """At most about 640,000 of ``rows``; nothing if they are too few for a key to be hot."""
-        if is_small(rows):
-            return None
-        count = rows.count()
+    def of(cls, rows: DataFrame) -> Self:
+        """At most about 640,000 of ``rows``."""
         slices = min(_SLICES_PER_TASK * shuffle_width(rows), _MAX_SLICES)
-        slice_rows = max(MIN_SLICE_ROWS.get(rows.sparkSession), math.ceil(count / slices))
-        if count <= slice_rows:
-            return None
+        slice_rows = max(MIN_SLICE_ROWS.get(rows.sparkSession), math.ceil(rows.count() / slices))
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         return cls(rows.sample(per_slice / slice_rows, seed=0), per_slice)
 
@@ -91,15 +73,14 @@ def lookup_join(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         like: A table with about the same keys as ``facts`` that is cheaper to sample.
     """
-    sample = Sample.if_large((facts if like is None else like).select(*on))
-    if sample is None:
-        return facts.join(dimension, list(on), how)
+    sample = Sample.of((facts if like is None else like).select(*on))
     slices = F.ceil(F.count("*") / sample.per_slice).alias("_salts")
-    # Both sides must see the same hot keys, also when a task is retried.
-    hot = cut_lineage(sample.rows.groupBy(*on).agg(slices).where(F.col("_salts") > 1))
-    if hot.isEmpty():
+    # At most one key per slice is hot. They are fetched so that both sides see the same ones.
+    hot_keys = sample.rows.groupBy(*on).agg(slices).where(F.col("_salts") > 1).toArrow()
+    if not hot_keys.num_rows:
         return facts.join(dimension, list(on), how)
 
+    hot = facts.sparkSession.createDataFrame(hot_keys)
     salts = F.coalesce("_salts", F.lit(1))
     salted = attach_bounded(facts, hot, on).select(
         *facts.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt")

@@ -13,8 +13,8 @@ from tillwake.functions.numbers import total
 from tillwake.functions.times import day_of
 from tillwake.operators.frames import stack
 from tillwake.operators.running import Timeline, last_before, max_before, next_value
-from tillwake.operators.skew import reusable
 from tillwake.operators.versions import distinct_changes, winner
+from tillwake.session import cut_lineage
 
 
 def state_periods(versions: DataFrame, key: str, column: str) -> DataFrame:
@@ -58,7 +58,7 @@ def as_of_join(
     """
     arrivals = _best_per_instant(versions, key, column).toDF("_key", "_time", "_state")
     probes = facts.withColumns({"_key": F.col(foreign_key), "_time": F.col(at)})
-    merged = reusable(stack([probes, arrivals]))
+    merged = cut_lineage(stack([probes, arrivals]))
     # Versions have no fact key, so they sort before the facts of the same instant.
     timeline = Timeline.over(merged, ["_key"], ["_time", fact_key])
     matched = timeline.scan(merged, _held=max_before(F.col("_state")))

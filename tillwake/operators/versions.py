@@ -76,6 +76,17 @@ def compacted(versions: DataFrame, key: str) -> DataFrame:
     return merged.select(key, *[f"row.{name}" for name in others], "rows_removed")
 
 
+def expired(versions: DataFrame, key: str, horizon: datetime) -> DataFrame:
+    """Each key's winner at ``horizon`` and, once, every row captured later.
+
+    ``rows_expired`` is the number of rows that a winner stands in for, and 0 on the later rows.
+    """
+    is_old = F.col("event_time") <= moment(horizon)
+    states = compacted(versions.where(is_old), key)
+    later = versions.where(~is_old).distinct().withColumn("rows_expired", F.lit(0))
+    return states.withColumnRenamed("rows_removed", "rows_expired").unionByName(later)
+
+
 def as_changes(rows: DataFrame, op: str, version: int, at: datetime) -> DataFrame:
     """``rows`` as new changes with the given operation, ready to be appended to their table."""
     return rows.withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillwake.functions.numbers import money
+from tillwake.functions.times import since
 from tillwake.operators.frames import stack
 from tillwake.plans.dashboards.panels import Panel, publish_panels
 from tillwake.plans.history import state
@@ -36,18 +37,19 @@ def feature_dashboard_refresh(
 
 
 def feature_panels(shop: Shop, now: datetime) -> list[Panel]:
-    """The ten panels. Seven of them are cut from three results that are computed once."""
-    hour_ago, versions = now - revenue.HOUR, shop.versions(ORDERS)
+    """The ten panels. Eight of them are cut from three results that are computed once."""
+    hour_ago, spark = now - revenue.HOUR, shop.versions(ORDERS).sparkSession
     shared = [
-        shop.buckets(REVENUE_PER_MINUTE, hour_ago),
-        shop.current(ORDERS, hour_ago),
-        state.status_counts_then_and_now(versions, now, state.LOOK_BACK),
+        lambda: shop.buckets(REVENUE_PER_MINUTE),
+        lambda: shop.current(ORDERS, hour_ago),
+        lambda: state.status_counts_then_and_now(shop, now, state.LOOK_BACK),
     ]
-    minutes, recent, statuses = in_parallel(versions.sparkSession, cut_lineage, shared)
+    buckets, recent, statuses = in_parallel(spark, lambda build: cut_lineage(build()), shared)
+    minutes = buckets.where(since("minute", hour_ago))
     windows = revenue.trailing_totals(recent, now, revenue.TRAILING_WINDOWS)
     funnel = orders.in_funnel_order(statuses.where(F.col("snapshot") == "current"))
-    payment_hours = shop.newest_buckets(PAYMENT_STATUS_HOURLY, payments.newest_statuses, 20)
-    newest_minutes = shop.newest_buckets(REVENUE_PER_MINUTE, revenue.newest_minutes, 20)
+    payment_hours = payments.newest_statuses(shop.buckets(PAYMENT_STATUS_HOURLY), 20)
+    newest_minutes = revenue.newest_minutes(buckets, 20)
 
     by_status = F.asc_nulls_last("status")
     by_length = F.array_position(F.lit(list(revenue.TRAILING_WINDOWS)), F.col("window"))

@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from tillwake.functions.numbers import money
 from tillwake.operators.frames import stack
 from tillwake.plans.dashboards.panels import Panel, publish_panels
-from tillwake.plans.reports.orders import order_count
+from tillwake.plans.reports.orders import newest_order_first, order_count
 from tillwake.plans.reports.payments import overall_success_rate
 from tillwake.plans.reports.products import best_seller_order, best_sellers
 from tillwake.plans.reports.revenue import minute_series
+from tillwake.session import cut_lineage
 from tillwake.shop import tables
-from tillwake.shop.data import IngestedShop, Shop, open_shop
+from tillwake.shop.data import IngestedShop, Shop, count_by_status, open_shop
 from tillwake.shop.defaults import LOG_ENDS_AT, TABLES_LOADED_AT
-from tillwake.shop.schema import ORDERS
+from tillwake.shop.order_state import LIVE_ORDERS_SINK
 from tillwake.sources.warehouse import Warehouse
 from tillwake.streaming.ingest import Ingest, rollup_sink
 
 OVERVIEW_INGEST = Ingest(
     "overview_dashboard_refresh",
     tables=[tables.DIM_PRODUCTS, tables.FACT_ORDERS, tables.FACT_ORDER_ITEMS, tables.FACT_PAYMENTS],
-    sinks=[rollup_sink(rollup.source, rollup) for rollup in tables.ROLLUPS],
+    sinks=[*(rollup_sink(rollup.source, rollup) for rollup in tables.ROLLUPS), LIVE_ORDERS_SINK],
 )
 
+LISTED_ORDERS = 25
+
 # The column that each panel plots; its other columns are labels.
 PLOTTED = {
     "revenue_per_minute": "revenue",
@@ -62,16 +65,22 @@ def overview_panels(shop: Shop, now: datetime) -> list[Panel]:
     """Revenue per minute, payment success, active orders, top products and the newest orders."""
     revenue = shop.buckets(tables.REVENUE_PER_MINUTE, now - timedelta(hours=1))
     payments = shop.buckets(tables.PAYMENT_STATUS_HOURLY, now - timedelta(hours=24))
-    orders = shop.current(ORDERS).selectExpr(
+    orders = shop.newest_orders(LISTED_ORDERS).selectExpr(
         "order_id", "status", "total_amount AS amount", "created_at"
     )
-    newest_first = [F.desc("created_at"), F.desc("order_id")]
+    if shop.maintains_orders:
+        counts = shop.status_counts()
+    else:
+        # These are all live orders then. They are reconstructed once, for both panels.
+        orders = cut_lineage(orders)
+        counts = count_by_status(orders)
+    newest = orders.orderBy(*newest_order_first()).limit(LISTED_ORDERS)
     return [
         Panel("revenue_per_minute", minute_series(revenue), ["time"]),
         Panel("payment_success_rate", overall_success_rate(payments)),
-        Panel("active_orders", order_count(orders)),
+        Panel("active_orders", order_count(counts)),
         Panel("top_products", best_sellers(shop, now, 10), best_seller_order()),
-        Panel("live_orders", orders.orderBy(*newest_first).limit(25), newest_first),
+        Panel("live_orders", newest, newest_order_first()),
     ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.times import moment, month_number
-from tillwake.operators.lookup import newest_lines
+from tillwake.operators.frames import stack
 from tillwake.operators.versions import latest_rows, rows_as_of, winner
 from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
@@ -52,7 +52,7 @@ def state_now_vs_past(
     look_back: timedelta = LOOK_BACK,
 ) -> DataFrame:
     """Order counts by status now, beside those of five minutes ago."""
-    counts = status_counts_then_and_now(open_shop(spark, data_dir).versions(ORDERS), now, look_back)
+    counts = status_counts_then_and_now(open_shop(spark, data_dir), now, look_back)
     return counts.orderBy("snapshot", F.asc_nulls_last("status"))
 
 
@@ -77,38 +77,42 @@ def read_history_since(
     return recent.select("order_id", "_version", "event_time", month, *_CHANGE_COLUMNS)
 
 
-def status_counts_then_and_now(
-    versions: DataFrame, now: datetime, look_back: timedelta
-) -> DataFrame:
-    """Orders per ``snapshot`` and ``status``. Both states come out of the same shuffle."""
-    was_known = F.col("event_time") <= moment(now - look_back)
-    states = F.create_map(
-        F.lit("current"),
-        winner("status"),
-        F.lit(f"{look_back / timedelta(minutes=1):g} minutes ago"),
-        winner("status", among=was_known),
-    )
-    return (
-        versions.groupBy("order_id")
-        .agg(states.alias("states"))
-        .select(F.explode("states").alias("snapshot", "state"))
-        .where(F.col("state.is_deleted") == 0)
-        .groupBy("snapshot", "state.status")
-        .agg(F.count("*").alias("orders"))
-    )
+def status_counts_then_and_now(shop: Shop, now: datetime, look_back: timedelta) -> DataFrame:
+    """Orders per ``snapshot`` and ``status``.
+
+    Where an ingest maintains the present counts, only the orders changed since then are read.
+    """
+    then, past = now - look_back, f"{look_back / timedelta(minutes=1):g} minutes ago"
+    if not shop.maintains_orders:
+        return _count_both_states(shop.versions(ORDERS), then, past)
+    changed = _count_both_states(shop.histories(ORDERS, then, by="event_time"), then, past)
+    sign = F.when(F.col("snapshot") == past, 1).otherwise(-1)
+    undone = changed.withColumns({"orders": sign * F.col("orders"), "snapshot": F.lit(past)})
+    present = shop.status_counts().withColumn("snapshot", F.explode(F.lit(["current", past])))
+    counts = stack([present, undone]).groupBy("snapshot", "status")
+    return counts.agg(F.sum("orders").alias("orders")).where(F.col("orders") > 0)
 
 
 def newest_changes(shop: Shop, n: int) -> DataFrame:
     """The ``n`` order changes that were first captured most recently."""
-
-    def captured_from(start: datetime | None) -> DataFrame:
-        changes = shop.changes(ORDERS, start, by="event_time")
-        newest = changes.orderBy(*newest_change_first()).limit(n)
-        return newest.select("order_id", "event_time", *_CHANGE_COLUMNS, "_version")
-
-    return newest_lines(captured_from, n, shop.versions(ORDERS), "event_time")
+    newest = shop.changes(ORDERS, by="event_time").orderBy(*newest_change_first()).limit(n)
+    return newest.select("order_id", "event_time", *_CHANGE_COLUMNS, "_version")
 
 
 def newest_change_first() -> list[Column]:
     """The order of a list of recent changes."""
     return [F.desc("event_time"), F.desc("_version"), F.desc("order_id")]
+
+
+def _count_both_states(versions: DataFrame, then: datetime, past: str) -> DataFrame:
+    """Both states come out of the same shuffle."""
+    known_then = winner("status", among=F.col("event_time") <= moment(then))
+    states = F.create_map(F.lit("current"), winner("status"), F.lit(past), known_then)
+    return (
+        versions.groupBy("order_id")
+        .agg(states.alias("states"))
+        .select(F.explode("states").alias("snapshot", "state"))
+        .where(F.col("state.is_deleted") == 0)
+        .groupBy("snapshot", "state.status")
+        .agg(F.count("*").alias("orders"))
+    )

@@ -1,7 +1,8 @@
 """Bulk imports that add new customers and products and never change existing ones.
 
-An import keeps two tables in its output folder: ``customers`` or ``products``, which is the
-shop's current rows plus all that was imported, and the lines that the last run rejected.
+An import keeps three tables in its output folder: the rows that it has added, the lines that the
+last run rejected, and ``customers`` or ``products``. Each run rebuilds that one from the shop's
+current rows and the added ones.
 """
 
 from datetime import datetime
@@ -19,7 +20,7 @@ from tillwake.shop.data import Shop, open_shop
 from tillwake.shop.defaults import TABLES_LOADED_AT
 from tillwake.shop.schema import CUSTOMERS, PRODUCTS, RULES
 from tillwake.sources.parquet import read_table
-from tillwake.sources.warehouse import Table, Warehouse, append, replace
+from tillwake.sources.warehouse import Table, Warehouse, replace
 
 CUSTOMER_LINES = {
     "line_id": Kind.BIGINT,
@@ -76,6 +77,11 @@ def imported_table(source: Source) -> Table:
     return Table(source.name, source.stored_columns, sort_by=(source.key,))
 
 
+def added_table(source: Source) -> Table:
+    """The imported rows of ``source`` that the shop itself does not have."""
+    return Table(f"added_{source.name}", source.stored_columns)
+
+
 def rejected_table(source: Source) -> Table:
     """The table of the lines that the last import of ``source`` rejected."""
     return Table(f"rejected_{source.name}")
@@ -84,27 +90,45 @@ def rejected_table(source: Source) -> Table:
 def import_lines(
     lines: DataFrame, source: Source, shop: Shop, warehouse: Warehouse, now: datetime
 ) -> tuple[DataFrame, DataFrame]:
-    """Import ``lines`` into the warehouse's table of ``source``, which the first run fills.
+    """Import ``lines`` into the warehouse's table of ``source``.
 
     Returns all lines with their ``outcome``, and the inserted lines with their new ids. Ids of
-    deleted rows are never used again.
+    deleted rows are never used again. An earlier import whose id the source has since given to
+    another row gets a new one.
     """
-    table, rules = imported_table(source), RULES[source]
-    stored, current = warehouse.read(table), shop.current(source)
-    starting_rows = [] if warehouse.parts(table) else [current]
-    is_invalid = rules.is_broken(name for name in source.columns if name in lines.columns)
-    judged = cut_lineage(judge_lines(lines, stack([stored, current]), rules.unique, is_invalid))
-
-    ever_used = stack([stored, shop.versions(source)])
-    last_id, last_version = ever_used.agg(F.max(source.key), F.max("_version")).first()
+    table, key, unique = imported_table(source), source.key, RULES[source].unique
+    versions, current = shop.versions(source), cut_lineage(shop.current(source))
+    earlier = warehouse.read(added_table(source))
+    standing = cut_lineage(_not_in_the_shop(earlier, versions, current, key, unique))
+    is_invalid = RULES[source].is_broken(name for name in source.columns if name in lines.columns)
+    judged = cut_lineage(judge_lines(lines, stack([standing, current]), unique, is_invalid))
+
+    last_id, last_version = stack([earlier, versions]).agg(F.max(key), F.max("_version")).first()
     outcome = F.col("outcome")
-    inserted = with_new_ids(judged.where(outcome == "inserted"), source.key, last_id or 0)
     times = {name: moment(now) for name, kind in source.columns.items() if kind is Kind.TIME}
-    new_rows = as_changes(inserted.withColumns(times), "c", (last_version or 0) + 1, now)
+    new_rows = judged.where(outcome == "inserted").withColumns(times)
+    new_rows = as_changes(new_rows, "c", (last_version or 0) + 1, now)
+    without_id = stack([new_rows, standing.where("id_is_taken")])
+    numbered = with_new_ids(without_id, key, unique, last_id or 0)
+    added = stack([standing.where("NOT id_is_taken"), numbered]).select(*table.columns)
     warehouse.commit(
         [
-            append(table, stack([*starting_rows, new_rows.select(*table.columns)])),
+            replace(added_table(source), added),
+            replace(table, stack([current, added])),
             replace(rejected_table(source), judged.where(outcome == "rejected").drop("outcome")),
         ]
     )
-    return judged, inserted
+    return judged, numbered.dropna(subset="line_id")
+
+
+def _not_in_the_shop(
+    added: DataFrame, versions: DataFrame, current: DataFrame, key: str, unique: str
+) -> DataFrame:
+    """The added rows that the source has neither taken over nor now holds under another id."""
+    taken = versions.select(key).distinct().withColumn("id_is_taken", F.lit(True))
+    return (
+        added.join(current.select(unique).distinct(), unique, "left_anti")
+        .join(versions.select(key, unique).distinct(), [key, unique], "left_anti")
+        .join(taken, key, "left")
+        .fillna({"id_is_taken": False})
+    )

@@ -5,33 +5,42 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwake.functions.times import month_number
 from tillwake.model import Kind
 from tillwake.operators import envelopes
 from tillwake.operators.frames import stack
-from tillwake.operators.lookup import rows_without_keys
+from tillwake.operators.lookup import KeySet, rows_without_keys
 from tillwake.operators.versions import is_live, latest_rows
 from tillwake.session import cut_lineage
 from tillwake.shop.data import open_shop
 from tillwake.shop.schema import ORDERS
-from tillwake.sources.change_log import read_messages
-from tillwake.sources.warehouse import Table, Warehouse, Write, replace, replace_months
+from tillwake.sources.change_log import LOG_COLUMNS, LOG_ORDER
+from tillwake.sources.merging import in_key_ranges, parts_holding, rewrite
+from tillwake.sources.warehouse import Table, Warehouse, Write
 from tillwake.streaming.ingest import append_dead_letters, decode_for_storage
 from tillwake.streaming.runner import Batch, StreamJob
 
-# ``action`` says what the merge that was commit number ``merged_in`` did to the row.
+# A row from the log has its position there and the commits that added its order and last changed
+# it. These are null where the order or the row was in the table from the start.
 MERGED_ORDERS = Table(
     "orders",
-    {**ORDERS.stored_columns, "action": Kind.TEXT, "merged_in": Kind.BIGINT},
+    {
+        **ORDERS.stored_columns,
+        **{name: LOG_COLUMNS[name] for name in LOG_ORDER},
+        "added_in": Kind.BIGINT,
+        "merged_in": Kind.BIGINT,
+    },
     month_of="created_at",
     sort_by=("order_id",),
+    ranged=("order_id",),
+    part_per_task=True,
 )
 
 
 class OrderUpsert(StreamJob):
-    """Applies inserts, updates and soft deletes, rewriting only the months they touch.
+    """Applies inserts, updates and soft deletes, rewriting only the parts that they change.
 
-    A change wins only over a strictly lower version, so applying it twice does nothing.
+    A change wins over a lower version, and over a copy of itself from later in the log. Neither
+    the order of the batches nor applying one twice can therefore change the result.
     """
 
     name = "upsert_log_into_orders"
@@ -44,16 +53,17 @@ class OrderUpsert(StreamJob):
         messages = batch.keep(envelopes.first_copies(decoded, self.sources))
         yield append_dead_letters(messages, batch)
 
-        incoming = latest_rows(envelopes.source_rows(messages, ORDERS), "order_id")
+        incoming = latest_rows(envelopes.source_rows(messages, ORDERS, LOG_ORDER), "order_id")
         winners = cut_lineage(_winners(incoming, batch))
-        # An order moves between months when its creation time changes or a delete blanks it.
-        touched = winners.select(F.explode("months")).distinct()
-        months = {month for (month,) in touched.collect()}
-        if months:
-            parts = [part for part in batch.stored.parts(MERGED_ORDERS) if part.month in months]
+        changed = KeySet.of(winners.select("order_id"))
+        if changed.count:
+            parts = parts_holding(batch.stored, MERGED_ORDERS, changed)
             stored = batch.stored.read(MERGED_ORDERS, parts)
-            others = rows_without_keys(stored, winners.select("order_id"))
-            yield replace_months(MERGED_ORDERS, stack([others, winners.drop("months")]), months)
+            others = rows_without_keys(stored, changed.keys, changed.count)
+            yield rewrite(MERGED_ORDERS, parts, stack([others, winners]), changed.count)
+
+
+ORDER_UPSERT = OrderUpsert()
 
 
 def upsert_log_into_orders(
@@ -61,34 +71,37 @@ def upsert_log_into_orders(
 ) -> DataFrame:
     """Merge the log into the stored orders, and say for each order what this run did to it.
 
-    The table in ``out_dir`` starts as the latest stored version of every order.
+    The table in ``out_dir`` starts as the latest stored version of every order. A later run reads
+    only the new files of the log.
     """
-    before = Warehouse.for_output(spark, out_dir, OrderUpsert.name)
-    if not before.parts(MERGED_ORDERS):
+    before = Warehouse.for_output(spark, out_dir, ORDER_UPSERT.name)
+    if not before.has(MERGED_ORDERS):
         target = latest_rows(open_shop(spark, data_dir).versions(ORDERS), "order_id")
-        before = before.commit([replace(MERGED_ORDERS, target)])
-    after = OrderUpsert().load(read_messages(spark, data_dir, [ORDERS]), before.root)
-    action = F.when(F.col("merged_in") > before.commit_number, F.col("action")).otherwise("kept")
+        before = before.commit([Write(MERGED_ORDERS, in_key_ranges(MERGED_ORDERS, target))])
+    after = ORDER_UPSERT.catch_up(spark, data_dir, before.root)
+    is_new, is_changed = (F.col(name) > before.commit_number for name in ("added_in", "merged_in"))
+    change = F.when(~is_live(), "deleted").when(is_new, "inserted").otherwise("updated")
+    action = F.when(is_changed, change).otherwise("kept")
     return after.read(MERGED_ORDERS).select(
         "order_id", *ORDERS.columns, "_version", "is_deleted", action.alias("action")
     )
 
 
 def _winners(incoming: DataFrame, batch: Batch) -> DataFrame:
-    """The incoming rows that beat the stored ones, with the ``months`` that they change."""
-    month = F.array(month_number("created_at"))
+    """The incoming rows that beat the stored ones. A missing position comes before any other."""
+    position = F.struct(*LOG_ORDER)
     stored = batch.lookup(MERGED_ORDERS, incoming.select("order_id")).select(
-        "order_id", F.col("_version").alias("stored_version"), month.alias("stored_month")
+        "order_id", "added_in", F.col("_version").alias("held"), position.alias("held_at")
     )
-    is_new = F.col("stored_version").isNull()
-    action = F.when(~is_live(), "deleted").when(is_new, "inserted").otherwise("updated")
+    version, held = F.col("_version"), F.col("held")
+    is_earlier_copy = (version == held) & (position < F.col("held_at"))
+    commit = F.lit(batch.stored.commit_number + 1).cast("bigint")
     return (
         incoming.join(stored, "order_id", "left")
-        .where(is_new | (F.col("_version") > F.col("stored_version")))
+        .where(held.isNull() | (version > held) | is_earlier_copy)
         .select(
             *incoming.columns,
-            action.alias("action"),
-            F.lit(batch.stored.commit_number + 1).cast("bigint").alias("merged_in"),
-            F.concat(month, F.coalesce("stored_month", month)).alias("months"),
+            F.when(held.isNull(), commit).otherwise(F.col("added_in")).alias("added_in"),
+            commit.alias("merged_in"),
         )
     )

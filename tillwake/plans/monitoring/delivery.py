@@ -1,24 +1,18 @@
 """Whether messages arrive whole, once, in order and on time, and whether they are being read."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import total
-from tillwake.functions.times import day_of, millis_between, since, to_epoch_millis
+from tillwake.functions.times import day_of, millis_between, to_epoch_millis
 from tillwake.operators import envelopes
-from tillwake.operators.lookup import newest_lines
 from tillwake.operators.running import Timeline, max_before
-from tillwake.operators.skew import reusable
+from tillwake.session import cut_lineage
 from tillwake.shop.schema import SOURCES
-from tillwake.sources.change_log import (
-    LOG_ORDER,
-    read_log,
-    read_messages,
-    read_saved_offsets,
-    subscribed,
-)
+from tillwake.sources.change_log import LOG_ORDER, read_messages, read_saved_offsets
+from tillwake.sources.warehouse import Warehouse
+from tillwake.streaming.ingest import DEAD_LETTERS
+from tillwake.streaming.progress import BATCH_ENDS, furthest
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -26,13 +20,18 @@ DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 2_000
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str, *, ingest_dir: str | None = None) -> DataFrame:
     """How far the reader is behind the log in each topic and partition.
 
+    The reader is the one in ``consumer_commits``, or the full ingest that writes to ``ingest_dir``.
     Offsets have gaps, so the backlog is a count of messages and not a difference of offsets.
     """
-    log = subscribed(read_log(spark, data_dir), SOURCES)
-    saved = read_saved_offsets(spark, data_dir, SOURCES).withColumnsRenamed(
+    log = read_messages(spark, data_dir, SOURCES)
+    if ingest_dir:
+        saved = furthest(Warehouse.open(spark, ingest_dir).read(BATCH_ENDS))
+    else:
+        saved = read_saved_offsets(spark, data_dir, SOURCES)
+    saved = saved.withColumnsRenamed(
         {"committed_offset": "current_offset", "committed_at": "last_commit_at"}
     )
     is_read = F.coalesce(F.col("log_offset") < F.col("current_offset"), F.lit(False))
@@ -51,25 +50,21 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_errors(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
-    """The ``n`` newest messages that cannot be ingested, with the reason and their whole text."""
-    messages = read_messages(spark, data_dir, SOURCES)
-    newest_first = [F.desc("appended_at"), F.desc("log_offset"), "topic", "partition_no"]
+    """The ``n`` newest messages that cannot be ingested, with the reason and their whole text.
 
-    def errors_from(start: datetime | None) -> DataFrame:
-        recent = messages.where(since("appended_at", start))
-        dead = envelopes.dead_letters(envelopes.decode_messages(recent, SOURCES))
-        return dead.distinct().orderBy(*newest_first).limit(n)
-
-    return newest_lines(errors_from, n, messages, "appended_at")
+    Given an ingest's output folder, this reads its stored dead letters and needs no log.
+    """
+    newest_first = [F.desc("appended_at"), F.desc("log_offset"), "topic", "partition_no"]
+    return _dead_letters(spark, data_dir).distinct().orderBy(*newest_first).limit(n)
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead messages per topic, day and reason, with the first and last arrival.
 
-    Unlike a list of the newest errors, this shows when a fault began and whether it has ended.
+    Unlike a list of the newest errors, this shows when a fault began and whether it has ended. It
+    too can be given an ingest's output folder.
     """
-    decoded = envelopes.decode_messages(read_messages(spark, data_dir, SOURCES), SOURCES)
-    dead = envelopes.dead_letters(decoded).drop("message").distinct()
+    dead = _dead_letters(spark, data_dir).drop("message").distinct()
     return dead.groupBy("topic", day_of("appended_at").alias("day"), "reason").agg(
         F.count("*").alias("messages"),
         F.min("appended_at").alias("first_seen"),
@@ -83,7 +78,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Also counts the accepted changes that came after a higher version of their row, and those
     that had no log position and were versioned by capture time.
     """
-    groups = reusable(_copy_groups(read_messages(spark, data_dir, SOURCES)))
+    groups = cut_lineage(_copy_groups(read_messages(spark, data_dir, SOURCES)))
     version = F.col("_version")
     ordered = Timeline.over(groups, ["id", "topic"], LOG_ORDER).scan(
         groups, highest_before=max_before(version)
@@ -135,6 +130,14 @@ def transaction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = Warehouse.open(spark, data_dir)
+    if warehouse.commit_number:
+        return warehouse.read(DEAD_LETTERS)
+    messages = read_messages(spark, data_dir, SOURCES)
+    return envelopes.dead_letters(envelopes.decode_messages(messages, SOURCES))
+
+
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.accepted_changes(read_messages(spark, data_dir, SOURCES), SOURCES)
 

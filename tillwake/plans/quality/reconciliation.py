@@ -91,17 +91,19 @@ def revenue_rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def differences(export: DataFrame, replica: DataFrame, source: Source) -> DataFrame:
-    """The keys on which an export and a replica's current rows disagree, and in which columns.
-
-    Times are compared to the millisecond, which is all that the replica keeps.
-    """
-    values = F.struct(
+def comparable_values(source: Source) -> Column:
+    """A row's values as one struct, with times cut to the milliseconds that a replica keeps."""
+    return F.struct(
         *[
             cut_to_millis(name).alias(name) if kind is Kind.TIME else name
             for name, kind in source.columns.items()
         ]
     )
+
+
+def differences(export: DataFrame, replica: DataFrame, source: Source) -> DataFrame:
+    """The keys on which an export and a replica's current rows disagree, and in which columns."""
+    values = comparable_values(source)
     originals = export.select(F.col("id").alias(source.key), values.alias("original"))
     copies = replica.select(source.key, values.alias("copy"), "_version")
     original, copy = F.col("original"), F.col("copy")

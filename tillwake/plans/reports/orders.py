@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import percent, total
-from tillwake.functions.times import day_of, millis_between, moment, since
+from tillwake.functions.times import day_of, millis_between, moment
 from tillwake.operators.frames import top_per_group
-from tillwake.operators.lookup import newest_lines
 from tillwake.operators.quantiles import group_quantiles
 from tillwake.operators.versions import is_live, winner
 from tillwake.shop.data import Shop, open_shop
@@ -25,13 +24,12 @@ QUEUE_LENGTHS = {"pending_payments": 5, "paid_orders": 3, "cancelled_orders": 2}
 
 def active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that are not deleted, cancelled ones included."""
-    return order_count(open_shop(spark, data_dir).current(ORDERS))
+    return order_count(open_shop(spark, data_dir).status_counts())
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders by their current status, in the order in which orders pass through them."""
-    orders = open_shop(spark, data_dir).current(ORDERS)
-    return in_funnel_order(orders.groupBy("status").agg(F.count("*").alias("orders")))
+    return in_funnel_order(open_shop(spark, data_dir).status_counts())
 
 
 def order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,9 +151,9 @@ def is_purgeable(now: datetime) -> Column:
     return has_status("cancelled") & (F.col("updated_at") < moment(now - PURGE_DELAY))
 
 
-def order_count(orders: DataFrame) -> DataFrame:
-    """The number of rows in ``orders``, as a single figure."""
-    return orders.agg(F.count("*").alias("latest_orders"))
+def order_count(status_counts: DataFrame) -> DataFrame:
+    """The ``orders`` of all statuses, as a single figure."""
+    return status_counts.agg(total("orders").alias("latest_orders"))
 
 
 def in_funnel_order(status_counts: DataFrame) -> DataFrame:
@@ -166,24 +164,24 @@ def in_funnel_order(status_counts: DataFrame) -> DataFrame:
     return staged.orderBy("stage", F.asc_nulls_last("status"))
 
 
+def newest_order_first() -> list[Column]:
+    """The order of a list of recent orders."""
+    return [F.desc("created_at"), F.desc("order_id")]
+
+
 def _newest_orders(shop: Shop, n: int, *, include_deleted: bool) -> DataFrame:
     """The ``n`` orders created last. Delete markers may be blank, so no value comes from one."""
     row = winner("status", "total_amount", among=is_live() if include_deleted else None)
     created_at = F.max(F.when(is_live(), F.col("created_at")))
-
-    def created_from(start: datetime | None) -> DataFrame:
-        return (
-            shop.histories(ORDERS, start)
-            .groupBy("order_id")
-            .agg(row.alias("row"), created_at.alias("created_at"))
-            .where(F.col("row.is_deleted") == 0)
-            .selectExpr("order_id", "row.status", "row.total_amount AS amount", "created_at")
-            .where(since("created_at", start))
-            .orderBy(F.desc("created_at"), F.desc("order_id"))
-            .limit(n)
-        )
-
-    return newest_lines(created_from, n, shop.versions(ORDERS), "created_at")
+    return (
+        shop.versions(ORDERS)
+        .groupBy("order_id")
+        .agg(row.alias("row"), created_at.alias("created_at"))
+        .where(F.col("row.is_deleted") == 0)
+        .selectExpr("order_id", "row.status", "row.total_amount AS amount", "created_at")
+        .orderBy(*newest_order_first())
+        .limit(n)
+    )
 
 
 def _per_order_with_day(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:

@@ -19,7 +19,7 @@ DAY = timedelta(hours=24)
 
 def payment_success_hourly(spark: SparkSession, data_dir: str, *, n: int = 24) -> DataFrame:
     """The payment success rate in each of the ``n`` newest hours; null if none was decided."""
-    return open_shop(spark, data_dir).newest_buckets(PAYMENT_STATUS_HOURLY, _newest_hours, n)
+    return _newest_hours(open_shop(spark, data_dir).buckets(PAYMENT_STATUS_HOURLY), n)
 
 
 def payment_success_rate(
@@ -32,7 +32,7 @@ def payment_success_rate(
 
 def payment_status_recent(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
     """The ``n`` newest rows of payment counts and amounts by hour and status."""
-    return open_shop(spark, data_dir).newest_buckets(PAYMENT_STATUS_HOURLY, newest_statuses, n)
+    return newest_statuses(open_shop(spark, data_dir).buckets(PAYMENT_STATUS_HOURLY), n)
 
 
 def failed_payment_signal(

@@ -1,7 +1,5 @@
 """Ad-hoc SQL for analysts, who should not have to remember how versions and deletes work."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwake.model import Source
@@ -36,10 +34,9 @@ def sql_over_current_views(
     """Answer any Spark SQL ``query`` over views such as ``order_versions`` and ``current_orders``.
 
     The default question is how much was collected per customer country and payment method.
-    Only the tables that the text mentions are opened, so the others need not exist.
+    Tables that the query does not use need not exist.
     """
-    mentioned = [s for s in SOURCES if any(name in query.lower() for name in view_names(s))]
-    register_views(open_shop(spark, data_dir), mentioned)
+    register_views(open_shop(spark, data_dir), spark)
     return spark.sql(query)
 
 
@@ -48,9 +45,11 @@ def view_names(source: Source) -> tuple[str, str]:
     return VERSION_TABLES[source], f"current_{source.name}"
 
 
-def register_views(shop: Shop, sources: Iterable[Source] = SOURCES) -> None:
-    """Create both temporary views of each source in the shop's session."""
-    for source in sources:
-        all_rows, current_rows = view_names(source)
-        shop.versions(source).createOrReplaceTempView(all_rows)
-        shop.current(source).createOrReplaceTempView(current_rows)
+def register_views(shop: Shop, spark: SparkSession) -> None:
+    """Create both views of each table that the shop has. Views of any other table are dropped."""
+    for source in SOURCES:
+        for name, read in zip(view_names(source), (shop.versions, shop.current), strict=True):
+            if shop.has(source):
+                read(source).createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

@@ -19,11 +19,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Inputs below this size fit one task, so they are not sampled for hot keys or probed for ranges.
-SMALL_INPUT_BYTES = Setting("spark.tillwake.smallInputBytes", 16 * MIB)
-
-# A key is not split across tasks until it has about this many rows.
-MIN_SLICE_ROWS = Setting("spark.tillwake.minSliceRows", 50_000)
+# A key is split across tasks by its share of the rows, but never into slices smaller than this.
+MIN_SLICE_ROWS = Setting("spark.tillwake.minSliceRows", 256)
 
 # The most lookup keys that are broadcast; more than that are joined through a shuffle.
 MAX_BROADCAST_KEYS = Setting("spark.tillwake.maxBroadcastKeys", 2_000_000)
@@ -31,5 +28,8 @@ MAX_BROADCAST_KEYS = Setting("spark.tillwake.maxBroadcastKeys", 2_000_000)
 # How much of a file-based change log one micro-batch takes. A batch holds at least one file.
 MAX_BATCH_BYTES = Setting("spark.tillwake.maxBatchBytes", 256 * GIB)
 
+# How many Kafka messages one micro-batch takes.
+MAX_BATCH_MESSAGES = Setting("spark.tillwake.maxBatchMessages", 200_000_000)
+
 # A stream merges a table's small parts once this many of similar size have piled up.
 MERGE_FAN_IN = Setting("spark.tillwake.mergeFanIn", 16)

@@ -1,22 +1,31 @@
 """Read access to the shop's data, whether it was ingested by this library or loaded elsewhere."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwake.functions.times import since
+from tillwake.functions.times import EPOCH, since
 from tillwake.model import Kind, Source
-from tillwake.operators.lookup import narrowed, newest_lines
-from tillwake.operators.versions import current_rows, distinct_changes, last_known_rows
-from tillwake.shop.schema import VERSION_TABLES
+from tillwake.operators.lookup import KeySet
+from tillwake.operators.versions import current_rows, distinct_changes, is_live, last_known_rows
+from tillwake.session import cut_lineage
+from tillwake.shop.order_state import LIVE_ORDER_COUNTS, ORDER_STATE
+from tillwake.shop.schema import ORDERS, SOURCES, VERSION_TABLES
 from tillwake.shop.tables import CHANGE_TABLES, HOME_TABLES, TimeRollup
-from tillwake.sources.parquet import read_table
-from tillwake.sources.warehouse import Warehouse
+from tillwake.sources.change_tables import ChangeTable
+from tillwake.sources.files import Files
+from tillwake.sources.parquet import read_table, table_path
+from tillwake.sources.warehouse import Table, Warehouse
 
 CREATION = "created_at"
 
+# The longest time since 1970 that Python can name.
+_CALENDAR = datetime.max - EPOCH
+
 
 class Shop(ABC):
     """One fixed state of the shop's tables.
@@ -25,6 +34,13 @@ class Shop(ABC):
     That is much cheaper than filtering its result.
     """
 
+    # Whether the live orders and their counts are stored, and need not be reconstructed.
+    maintains_orders = False
+
+    @abstractmethod
+    def has(self, source: Source) -> bool:
+        """Whether the source's table can be read."""
+
     @abstractmethod
     def versions(
         self, source: Source, start: datetime | None = None, by: str = CREATION
@@ -41,34 +57,46 @@ class Shop(ABC):
         """The rows that the source has now. All events of a ledger are current."""
         if source.insert_only:
             return self.changes(source, start)
-        rows = current_rows(self.histories(source, start), source.key)
-        return rows.where(since(CREATION, start))
+        if start is None:
+            return current_rows(self._contenders(source), source.key)
+        keys = _keys_of(self._contenders(source, start), source)
+        rows = keys.narrow(self._near(keys)._contenders(source))
+        return current_rows(rows, source.key).where(since(CREATION, start))
 
     def last_known(self, source: Source) -> DataFrame:
         """What each key last looked like, even if it was deleted since."""
         return last_known_rows(self.versions(source), source.key)
 
-    def histories(self, source: Source, start: datetime | None, by: str = CREATION) -> DataFrame:
+    def histories(self, source: Source, start: datetime, by: str = CREATION) -> DataFrame:
         """All stored rows of at least those keys that have any row from ``start`` on.
 
         A filter cannot go before the choice of a key's winning row, for it might remove the
         winner and promote a loser. Whole keys can be left out, though. That is what lets a report
         on the last hour shuffle an hour of data rather than all history.
         """
-        if start is None:
-            return self.versions(source)
-        return narrowed(self.versions(source), self.versions(source, start, by).select(source.key))
+        keys = _keys_of(self.versions(source, start, by), source)
+        return keys.narrow(self._near(keys).versions(source))
 
     def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
         """A rollup with one row per bucket. A bucket that begins before ``start`` is left out."""
-        changes = self.changes(rollup.source, start, rollup.time).dropna(subset=rollup.time)
+        changes = self.changes(rollup.source, start, rollup.time)
         return rollup.partial(changes).where(since(rollup.period, start))
 
-    def newest_buckets(
-        self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
-    ) -> DataFrame:
-        """``report(buckets, n)``, for a report of ``n`` lines that takes newer buckets first."""
-        return report(self.buckets(rollup), n)
+    def status_counts(self) -> DataFrame:
+        """The number of live ``orders`` in each ``status``."""
+        return count_by_status(self.current(ORDERS))
+
+    def newest_orders(self, n: int) -> DataFrame:
+        """Live orders, among them the ``n`` created last."""
+        return self.current(ORDERS)
+
+    def _contenders(self, source: Source, start: datetime | None = None) -> DataFrame:
+        """Stored rows among which is every key's winner."""
+        return self.versions(source, start)
+
+    def _near(self, keys: KeySet) -> Self:
+        """This shop, possibly without stored data that cannot hold ``keys``."""
+        return self
 
 
 class LoadedShop(Shop):
@@ -78,13 +106,16 @@ class LoadedShop(Shop):
         self._spark, self._data_dir = spark, data_dir
         self._opened: dict[Source, DataFrame] = {}
 
+    def has(self, source: Source) -> bool:
+        path = table_path(self._data_dir, VERSION_TABLES[source])
+        return Files(self._spark, path).exists(path)
+
     def versions(
         self, source: Source, start: datetime | None = None, by: str = CREATION
     ) -> DataFrame:
         # A table's files are listed once, so every use of it sees the same rows.
         if source not in self._opened:
-            name, columns = VERSION_TABLES[source], source.stored_columns
-            self._opened[source] = read_table(self._spark, self._data_dir, name, columns)
+            self._opened[source] = self._open(source)
         return self._opened[source].where(since(by, start))
 
     def changes(
@@ -93,16 +124,28 @@ class LoadedShop(Shop):
         if source.insert_only:
             # The repeats of a ledger event are identical, so the filter can go first.
             return self.versions(source, start, by).distinct()
-        changes = distinct_changes(self.histories(source, start, by), source.key)
-        return changes.where(since(by, start))
+        rows = self.versions(source) if start is None else self.histories(source, start, by)
+        return distinct_changes(rows, source.key).where(since(by, start))
 
-    def newest_buckets(
-        self, rollup: TimeRollup, report: Callable[[DataFrame, int], DataFrame], n: int
-    ) -> DataFrame:
-        def lines(start: datetime | None) -> DataFrame:
-            return report(self.buckets(rollup, start), n)
+    def _open(self, source: Source) -> DataFrame:
+        name, columns = VERSION_TABLES[source], source.stored_columns
+        return read_table(self._spark, self._data_dir, name, columns)
 
-        return newest_lines(lines, n, self.versions(rollup.source), rollup.time, hours=[2 * n])
+
+class RewrittenShop(LoadedShop):
+    """Such tables as a maintenance job has stored them anew."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._warehouse = warehouse
+
+    def has(self, source: Source) -> bool:
+        return self._warehouse.has(version_table(source))
+
+    def _open(self, source: Source) -> DataFrame:
+        if not self.has(source):
+            raise FileNotFoundError(f"{self._warehouse.root} lacks {VERSION_TABLES[source]}.")
+        return self._warehouse.read(version_table(source)).select(*source.stored_columns)
 
 
 class IngestedShop(Shop):
@@ -110,14 +153,17 @@ class IngestedShop(Shop):
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self.maintains_orders = warehouse.has(LIVE_ORDER_COUNTS.table)
+
+    def has(self, source: Source) -> bool:
+        """Always: the table of a topic that has had no changes is empty."""
+        return True
 
     def versions(
         self, source: Source, start: datetime | None = None, by: str = CREATION
     ) -> DataFrame:
-        filled = [t for t in CHANGE_TABLES if t.source is source and self._warehouse.parts(t.table)]
-        by_month = [table for table in filled if table.month_of == by]
-        table = (by_month or filled or [HOME_TABLES[source]])[0]
-        rows = table.read(self._warehouse, start if by_month else None)
+        table = self._table(source, by)
+        rows = table.read(self._warehouse, start if table.table.time == by else None)
         return rows.where(since(by, start)).select(*source.stored_columns)
 
     def changes(
@@ -126,18 +172,65 @@ class IngestedShop(Shop):
         return self.versions(source, start, by)
 
     def buckets(self, rollup: TimeRollup, start: datetime | None = None) -> DataFrame:
-        if not self._warehouse.parts(rollup.table):
+        if not self._warehouse.has(rollup.table):
             return super().buckets(rollup, start)
-        return rollup.merge(self._warehouse.read(rollup.table)).where(since(rollup.period, start))
+        return rollup.merge(self._warehouse.read_since(rollup.table, start))
+
+    def status_counts(self) -> DataFrame:
+        return self._live_orders_by("status") if self.maintains_orders else super().status_counts()
+
+    def newest_orders(self, n: int) -> DataFrame:
+        if not self.maintains_orders:
+            return super().newest_orders(n)
+        hours = self._live_orders_by("hour_millis").where(F.col("hour_millis") > 0)
+        hours = hours.orderBy(F.desc("hour_millis")).head(n)
+        reached = zip(hours, accumulate(hour.orders for hour in hours), strict=True)
+        starts = (hour.hour_millis for hour, orders in reached if orders >= n)
+        start = next((EPOCH + min(timedelta(milliseconds=ms), _CALENDAR) for ms in starts), None)
+        return ORDER_STATE.rows.read(self._warehouse, start).where(is_live())
+
+    def _live_orders_by(self, key: str) -> DataFrame:
+        counts = self._warehouse.read(LIVE_ORDER_COUNTS.table).groupBy(key)
+        return counts.agg(F.sum("orders").alias("orders")).where(F.col("orders") > 0)
+
+    def _contenders(self, source: Source, start: datetime | None = None) -> DataFrame:
+        table = self._table(source, CREATION)
+        rows = table.read_contenders(self._warehouse, start if table.month_of == CREATION else None)
+        return rows.where(since(CREATION, start)).select(*source.stored_columns)
+
+    def _near(self, keys: KeySet) -> Self:
+        return IngestedShop(self._warehouse.near(keys.spans))
+
+    def _table(self, source: Source, by: str) -> ChangeTable:
+        """A filled table of ``source``; if there is a choice, the one laid out by that time."""
+        filled = [t for t in CHANGE_TABLES if t.source is source and self._warehouse.has(t.table)]
+        return ([t for t in filled if t.table.time == by] or filled or [HOME_TABLES[source]])[0]
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> Shop:
-    """The shop in ``data_dir``: the output of an ingest, or a folder of Parquet tables."""
+    """The shop in ``data_dir``: Parquet tables, or the output of an ingest or a rewrite."""
     warehouse = Warehouse.open(spark, data_dir)
+    if any(warehouse.has(version_table(source)) for source in SOURCES):
+        return RewrittenShop(warehouse)
     return IngestedShop(warehouse) if warehouse.commit_number else LoadedShop(spark, data_dir)
 
 
+def version_table(source: Source) -> Table:
+    """Where a job that rewrites a source's delivered changes stores them for others to read."""
+    return Table(VERSION_TABLES[source], source.stored_columns, sort_by=(source.key,))
+
+
+def count_by_status(orders: DataFrame) -> DataFrame:
+    """The number of ``orders`` in each ``status``."""
+    return orders.groupBy("status").agg(F.count("*").alias("orders"))
+
+
 def read_export(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """A full export of a source table, called ``source_<name>`` in the data folder."""
     columns = {"id": Kind.BIGINT, **source.columns}
     return read_table(spark, data_dir, f"source_{source.name}", columns)
+
+
+def _keys_of(rows: DataFrame, source: Source) -> KeySet:
+    """The keys of ``rows``, from a single scan."""
+    return KeySet.of(cut_lineage(rows.select(source.key)))

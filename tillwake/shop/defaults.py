@@ -13,6 +13,12 @@ TABLES_LOADED_AT = datetime(2024, 2, 1, 12)
 # The moment up to which the change log runs.
 LOG_ENDS_AT = datetime(2024, 3, 1, 12)
 
+# Where the jobs that work in two runs pause between them.
+INGEST_PAUSE = datetime(2024, 2, 20)
+
+# How far back states stay answerable when old versions are expired.
+RETENTION_HORIZON = datetime(2024, 1, 2, 12)
+
 # When the source's orders table was exported, and the source's log position at that moment.
 EXPORTED_AT = datetime(2024, 2, 2)
 EXPORT_LSN = 717_120_000_000

@@ -5,9 +5,11 @@ nothing back, two paid versions of an order count twice, and a settled payment a
 as pending. That makes them cheap to maintain; the ``net`` jobs give the corrected figures.
 """
 
+import dataclasses
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import RUNNING_MONEY, money
@@ -26,6 +28,7 @@ from tillwake.shop.schema import (
     line_amount,
 )
 from tillwake.sources.change_tables import ChangeTable
+from tillwake.sources.warehouse import Table
 
 DIM_CUSTOMERS = ChangeTable("dim_customers", CUSTOMERS, sort_by=("id", "_version"))
 DIM_PRODUCTS = ChangeTable("dim_products", PRODUCTS, sort_by=("id", "_version"))
@@ -42,6 +45,7 @@ FACT_ORDER_ITEMS = ChangeTable(
     "fact_order_items",
     ORDER_ITEMS,
     sort_by=("order_item_id", "_version"),
+    timed_by="event_time",
     derived={"revenue": lambda: money(line_amount())},
 )
 FACT_PAYMENTS = ChangeTable(
@@ -64,6 +68,7 @@ HOME_TABLES = {
     INVENTORY: FACT_INVENTORY,
 }
 CHANGE_TABLES = (*HOME_TABLES.values(), ORDER_HISTORY)
+VERSIONED_TABLES = tuple(table for table in HOME_TABLES.values() if not table.source.insert_only)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -78,6 +83,15 @@ class TimeRollup(Rollup):
         """The key that holds the start of a bucket."""
         return next(iter(self.keys))
 
+    @cached_property
+    def table(self) -> Table:
+        days = tuple(name for name, kind in self.keys.items() if kind == "date")
+        return dataclasses.replace(super().table, month_of=self.period, ranged=days)
+
+    def partial(self, rows: DataFrame, *loads: Column) -> DataFrame:
+        """A change without a time belongs to no bucket."""
+        return super().partial(rows.dropna(subset=self.time), *loads)
+
 
 def _paid_orders(changes: DataFrame) -> DataFrame:
     return changes.where(is_live() & has_status("paid")).withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwake.functions.times import from_epoch_millis
 from tillwake.model import Kind, Source, ddl
-from tillwake.settings import MAX_BATCH_BYTES, MIB
+from tillwake.settings import MAX_BATCH_BYTES, MAX_BATCH_MESSAGES
 from tillwake.sources.files import Files
 from tillwake.sources.parquet import read_table, table_path
 
@@ -34,9 +34,6 @@ COMMIT_COLUMNS = {
     "committed_at": Kind.TIME,
 }
 
-# A log below this size per core may have fewer row groups than there are cores to parse it.
-_SPREAD_BELOW_BYTES_PER_CORE = 8 * MIB
-
 
 def subscribed(messages: DataFrame, sources: Iterable[Source]) -> DataFrame:
     """The rows whose topic belongs to one of ``sources``."""
@@ -49,9 +46,8 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str, sources: Iterable[Source]) -> DataFrame:
-    """The messages of ``sources``, spread widely enough for parsing."""
-    messages = subscribed(read_log(spark, data_dir), sources)
-    return _spread(messages, table_path(data_dir, LOG_TABLE))
+    """The messages of ``sources``. They are parsed where they are read, a task per file split."""
+    return subscribed(read_log(spark, data_dir), sources)
 
 
 def stream_messages(spark: SparkSession, data_dir: str, sources: Iterable[Source]) -> DataFrame:
@@ -67,23 +63,27 @@ def stream_messages(spark: SparkSession, data_dir: str, sources: Iterable[Source
         .option("maxFileAge", "36500d")
         .parquet(pattern)
     )
-    return _spread(subscribed(log, sources), path)
+    return subscribed(log, sources)
 
 
 def stream_kafka(
     spark: SparkSession, servers: str, sources: Iterable[Source], **options: str
 ) -> DataFrame:
     """The messages of ``sources`` from Kafka. Spark's Kafka connector must be installed."""
-    subscription = {
+    reader = spark.readStream.format("kafka")
+    return from_kafka_records(reader.load(**kafka_options(spark, servers, sources) | options))
+
+
+def kafka_options(spark: SparkSession, servers: str, sources: Iterable[Source]) -> dict[str, str]:
+    """A subscription from the start of each topic that works off a backlog in bounded batches."""
+    return {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(source.topic for source in sources),
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(MAX_BATCH_MESSAGES.get(spark)),
         # Parsing is the costly step, so a few busy partitions must not limit it to a few cores.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return from_kafka_records(
-        spark.readStream.format("kafka").options(**subscription | options).load()
-    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -108,12 +108,3 @@ def read_saved_offsets(spark: SparkSession, data_dir: str, sources: Iterable[Sou
     newest = F.max(F.struct("committed_at", "committed_offset")).alias("newest")
     by_partition = commits.groupBy("topic", "partition_no").agg(newest)
     return by_partition.select("topic", "partition_no", "newest.*")
-
-
-def _spread(messages: DataFrame, path: str) -> DataFrame:
-    """Deal a short log out to all cores. A long one is parsed where it is read."""
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return messages.repartition(cores)
-    return messages

@@ -1,9 +1,13 @@
 """Append-only tables with one row per accepted change.
 
 A stored copy of a change is *withdrawn* when a copy that is earlier in the log turns up later.
-No file is rewritten for that: its position goes into a small table that readers subtract.
+Its position goes into a small table that readers subtract, until a merge removes the row itself.
+
+Compaction moves the versions that a higher one outranks into a second, *superseded* table. Readers
+of the current state leave that one unopened; all other readers see both as one.
 """
 
+import dataclasses
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -12,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 
 from tillwake.model import VERSION_COLUMNS, Kind, Source
+from tillwake.operators.frames import stack
 from tillwake.sources.change_log import LOG_COLUMNS, POSITION
 from tillwake.sources.warehouse import Table, Warehouse
 
@@ -25,12 +30,14 @@ ORIGIN_COLUMNS = {
     "ts_ms": Kind.BIGINT,
 }
 
-WITHDRAWN = Table("withdrawn_copies", {**POSITION_COLUMNS, "_version": Kind.BIGINT})
+WITHDRAWN = Table(
+    "withdrawn_copies", {**POSITION_COLUMNS, "_version": Kind.BIGINT}, ranged=("log_offset",)
+)
 
 
-def read_accepted(warehouse: Warehouse, table: Table, start: datetime | None = None) -> DataFrame:
-    """The rows of a table of changes, without the copies that were withdrawn."""
-    rows = warehouse.read(table) if start is None else warehouse.read_since(table, start)
+def read_accepted(warehouse: Warehouse, *tables: Table, start: datetime | None = None) -> DataFrame:
+    """The rows of tables of changes, without the copies that were withdrawn."""
+    rows = stack(warehouse.read_since(table, start) for table in tables)
     if not warehouse.parts(WITHDRAWN):
         return rows
     standing = rows.join(warehouse.read(WITHDRAWN), list(WITHDRAWN.columns), "left_anti")
@@ -49,12 +56,20 @@ class ChangeTable:
     source: Source
     sort_by: tuple[str, ...]
     month_of: str | None = None
+    timed_by: str | None = None
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     @cached_property
     def table(self) -> Table:
         columns = {**self.source.stored_columns, **VERSION_COLUMNS, **ORIGIN_COLUMNS}
-        return Table(self.name, columns, self.month_of, self.sort_by)
+        ids = tuple(n for n, kind in columns.items() if kind is Kind.BIGINT and n != "_version")
+        return Table(
+            self.name, columns, self.month_of, self.sort_by, timed_by=self.timed_by, ranged=ids
+        )
+
+    @cached_property
+    def superseded(self) -> Table:
+        return dataclasses.replace(self.table, name=f"{self.name}_superseded")
 
     def with_derived(self, rows: DataFrame) -> DataFrame:
         """``rows`` with any derived columns that they lack."""
@@ -62,5 +77,10 @@ class ChangeTable:
         return rows.withColumns(missing) if missing else rows
 
     def read(self, warehouse: Warehouse, start: datetime | None = None) -> DataFrame:
-        """The accepted changes; of a monthly table, optionally only those from ``start`` on."""
-        return self.with_derived(read_accepted(warehouse, self.table, start))
+        """The accepted changes; of a table with a time, optionally those from ``start`` on."""
+        older = [self.superseded] if warehouse.parts(self.superseded) else []
+        return self.with_derived(read_accepted(warehouse, self.table, *older, start=start))
+
+    def read_contenders(self, warehouse: Warehouse, start: datetime | None = None) -> DataFrame:
+        """The changes that may be a key's highest: those compaction kept, and later batches."""
+        return self.with_derived(read_accepted(warehouse, self.table, start=start))

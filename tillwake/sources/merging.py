@@ -4,9 +4,17 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 
+from pyspark.sql import DataFrame
+
 from tillwake.functions.times import month_number
+from tillwake.operators.lookup import KeySet, rows_without_keys
 from tillwake.settings import GIB, MERGE_FAN_IN, MIB
-from tillwake.sources.warehouse import Part, Table, Warehouse, Write
+from tillwake.sources.change_tables import WITHDRAWN
+from tillwake.sources.warehouse import Part, Table, Warehouse, Write, part_folder
+
+# A rewrite aims at files of this size, reckoning with so many bytes for a row not yet stored.
+FILE_BYTES = 128 * MIB
+_ROW_BYTES = 64
 
 # Parts of this size are efficient to read and not worth rewriting.
 _LARGE_PART_BYTES = GIB
@@ -14,35 +22,72 @@ _LARGE_PART_BYTES = GIB
 
 def merge_table(warehouse: Warehouse, table: Table) -> Warehouse:
     """Rewrite the whole table through its merge rule. Readers get the same answers throughout."""
-    return warehouse.commit([_rewrite(warehouse, table, warehouse.parts(table))])
+    return warehouse.commit([_merged(warehouse, table, warehouse.parts(table))])
 
 
-def merge_small_parts(warehouse: Warehouse, tables: Iterable[Table]) -> Warehouse:
+def merge_small_parts(
+    warehouse: Warehouse, tables: Iterable[Table], change_tables: Iterable[Table] = ()
+) -> Warehouse:
     """Merge parts wherever enough of one month and of similar size have piled up.
 
     Only merging like with like means that a row is rewritten a few times in its life, rather
-    than every time the table is tidied.
+    than every time the table is tidied. Withdrawals that pile up are merged into
+    ``change_tables``, so that their list never outgrows a few batches.
     """
     fan_in = max(2, MERGE_FAN_IN.get(warehouse.spark))
+    if change_tables and len(warehouse.parts(WITHDRAWN)) >= fan_in:
+        warehouse = _apply_withdrawals(warehouse, change_tables)
     writes = []
     for table in tables:
         piles = defaultdict(list)
         for part in warehouse.parts(table):
-            if part.size < _LARGE_PART_BYTES:
+            if part.size < (FILE_BYTES // 4 if table.part_per_task else _LARGE_PART_BYTES):
                 piles[part.month, int(math.log(max(part.size / MIB, 1), fan_in))].append(part)
         due = [part for pile in piles.values() if len(pile) >= fan_in for part in pile]
         if due:
-            writes.append(_rewrite(warehouse, table, due))
+            writes.append(_merged(warehouse, table, due))
     return warehouse.commit(writes)
 
 
-def _rewrite(warehouse: Warehouse, table: Table, parts: Collection[Part]) -> Write:
+def parts_holding(warehouse: Warehouse, table: Table, keys: KeySet) -> list[Part]:
+    """The parts in which some row matches one of ``keys``."""
+    nearby = warehouse.near(keys.spans).parts(table)
+    if not nearby:
+        return []
+    rows = warehouse.read(table, nearby).select(*keys.keys.columns, part_folder())
+    folders = {row.folder for row in keys.matching(rows).select("folder").distinct().collect()}
+    return [part for part in nearby if part.folder in folders]
+
+
+def rewrite(table: Table, parts: Collection[Part], rows: DataFrame, new_rows: int = 0) -> Write:
+    """Put ``rows`` in the place of ``parts``, which hold all but about ``new_rows`` of them."""
+    ranged = in_key_ranges(table, rows, files_for(parts, new_rows))
+    return Write(table, ranged, set(parts).__contains__)
+
+
+def files_for(parts: Iterable[Part], new_rows: int = 0) -> int:
+    """How many files the rows of ``parts`` and some new ones should fill."""
+    return (sum(part.size for part in parts) + new_rows * _ROW_BYTES) // FILE_BYTES + 1
+
+
+def in_key_ranges(table: Table, rows: DataFrame, files: int | None = None) -> DataFrame:
+    """Give each task one range of the sort key, so that its file can be skipped by statistics."""
+    if not table.sort_by:
+        return rows
+    months = [month_number(table.month_of)] if table.month_of else []
+    return rows.repartitionByRange(*([files] if files else []), *months, *table.sort_by)
+
+
+def _merged(warehouse: Warehouse, table: Table, parts: Collection[Part]) -> Write:
     rows = warehouse.read(table, parts)
-    if table.merge:
-        rows = table.merge(rows)
-    if table.sort_by:
-        # Files that each hold one range of the sort key can be skipped by their statistics.
-        months = [month_number(table.month_of)] if table.month_of else []
-        rows = rows.repartitionByRange(*months, *table.sort_by)
-    merged = set(parts)
-    return Write(table, rows, lambda part: part in merged)
+    return rewrite(table, parts, table.merge(rows) if table.merge else rows)
+
+
+def _apply_withdrawals(warehouse: Warehouse, tables: Iterable[Table]) -> Warehouse:
+    withdrawn = KeySet.of(warehouse.read(WITHDRAWN))
+    writes = [Write(WITHDRAWN, withdrawn.keys.limit(0), lambda part: True)]
+    for table in tables:
+        if parts := parts_holding(warehouse, table, withdrawn):
+            rows = rows_without_keys(warehouse.read(table, parts), withdrawn.keys, withdrawn.count)
+            writes.append(rewrite(table, parts, rows))
+    return warehouse.commit(writes)

@@ -1,33 +1,42 @@
 """Parquet tables that change together or not at all.
 
 Plain Parquet has no transactions, so every write goes to a new folder and a small numbered
-file then lists the folders that make up each table::
+file then says which folders joined or left each table::
 
     <root>/fact_orders/load=<id>/yyyymm=202402/part-....parquet
     <root>/_commits/7.json
 
-Readers follow the newest list. They never see half a write, a job that dies leaves only
-unlisted folders behind, and nothing is ever overwritten or deleted. A warehouse has one writer
-at a time.
+Readers follow these files. They never see half a write, a job that dies leaves only unlisted
+folders behind, and nothing is ever overwritten or deleted. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwake.functions.times import as_utc, month_number, since
+from tillwake.functions.times import EPOCH, as_utc, month_number, since, to_epoch_millis
 from tillwake.model import ddl
 from tillwake.session import in_parallel, output_folder
 from tillwake.sources.files import Files
 
 MONTH = "yyyymm"
+_TASK = "task"
+
+# A table's time as a number. Spark skips row groups by numbers, but not by times without a zone.
+_MILLIS = "_epoch_millis"
+
+# One commit in this many lists all parts, so that a reader need not go back further.
+FULL_LIST_EVERY = 64
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,6 +49,9 @@ class Table:
         month_of: The time column by whose month the rows are partitioned, if any.
         sort_by: The order of the rows within each file.
         merge: Reduces any subset of the stored rows to fewer rows with the same meaning.
+        timed_by: The time column for ``read_since``, if the table is not partitioned by one.
+        ranged: The number or date columns whose range each part records, for lookups.
+        part_per_task: Keeps parts as small as files, for a table whose rows get replaced.
     """
 
     name: str
@@ -47,6 +59,13 @@ class Table:
     month_of: str | None = None
     sort_by: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    timed_by: str | None = None
+    ranged: tuple[str, ...] = ()
+    part_per_task: bool = False
+
+    @property
+    def time(self) -> str | None:
+        return self.month_of or self.timed_by
 
 
 @dataclass(frozen=True)
@@ -56,6 +75,17 @@ class Part:
     folder: str
     month: int | None
     size: int
+    ranges: Mapping[str, list] = field(default_factory=dict, compare=False)
+
+    def overlaps(self, spans: Mapping[str, Iterable[tuple]]) -> bool:
+        """Whether a row here may lie within one of the given spans in each of their columns."""
+
+        def meets(low: object, high: object, wanted: Iterable[tuple]) -> bool:
+            overlapping = (_plain(start) <= high and low <= _plain(end) for start, end in wanted)
+            return low is not None and any(overlapping)
+
+        known = {**self.ranges, **({MONTH: [self.month] * 2} if MONTH in self.folder else {})}
+        return all(meets(*known[name], spans[name]) for name in spans if name in known)
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,12 +94,12 @@ class Write:
 
     table: Table
     rows: DataFrame
-    replaces: Callable[[Part], bool]
+    replaces: Callable[[Part], bool] = lambda part: False
 
 
 def append(table: Table, rows: DataFrame) -> Write:
     """Add ``rows`` to the table."""
-    return Write(table, _gather_months(table, rows), lambda part: False)
+    return Write(table, _gather_months(table, rows))
 
 
 def replace(table: Table, rows: DataFrame) -> Write:
@@ -77,9 +107,10 @@ def replace(table: Table, rows: DataFrame) -> Write:
     return Write(table, _gather_months(table, rows), lambda part: True)
 
 
-def replace_months(table: Table, rows: DataFrame, months: Collection[int | None]) -> Write:
-    """Make ``rows`` the content of the given months, leaving the other months' files alone."""
-    return Write(table, _gather_months(table, rows), lambda part: part.month in months)
+def part_folder() -> Column:
+    """The ``folder`` of the part from which a row was read."""
+    below_load = F.substring_index("_metadata.file_path", "/load=", -1)
+    return F.concat(F.lit("load="), F.substring_index(below_load, "/part-", 1)).alias("folder")
 
 
 def _gather_months(table: Table, rows: DataFrame) -> DataFrame:
@@ -103,23 +134,37 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str) -> Warehouse:
         """The newest committed state under ``root``; empty if nothing was committed there."""
         root = root.rstrip("/")
-        files = Files(spark, root)
-        number = _newest_commit(files, root)
-        if not number:
-            return cls(spark, root)
-        saved = json.loads(files.read_text(_commit_path(root, number)))
-        contents = {name: [Part(**p) for p in parts] for name, parts in saved["contents"].items()}
-        return cls(spark, root, number, saved["schemas"], contents)
+        newest = _newest_commit(Files(spark, root), root)
+        return cls(spark, root, max(newest - 1, 0) // FULL_LIST_EVERY * FULL_LIST_EVERY).newest()
 
     @classmethod
     def for_output(cls, spark: SparkSession, out_dir: str | None, job: str) -> Warehouse:
         """The warehouse at ``out_dir``, or a new one in the shared folder."""
         return cls.open(spark, output_folder(spark, out_dir, job))
 
+    def newest(self) -> Warehouse:
+        """The state after whatever has been committed since this one."""
+        files, state = Files(self.spark, self.root), self
+        while files.exists(path := _commit_path(self.root, state.commit_number + 1)):
+            state = state._after(json.loads(files.read_text(path)))
+        return state
+
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written, with or without rows."""
+        return table.name in self.schemas
+
     def parts(self, table: Table) -> list[Part]:
         """The folders that make up the table; none if it was never written."""
         return self.contents.get(table.name, [])
 
+    def near(self, *spans: Mapping[str, Iterable[tuple]]) -> Warehouse:
+        """A view for reading, without the parts that overlap none of the sets of ``spans``."""
+        contents = {
+            name: [part for part in parts if any(map(part.overlaps, spans))]
+            for name, parts in self.contents.items()
+        }
+        return dataclasses.replace(self, contents=contents)
+
     def columns(self, table: Table) -> dict[str, str]:
         """The table's declared columns, followed by those that writes have added."""
         return {**table.columns, **self.schemas.get(table.name, {})}
@@ -129,20 +174,18 @@ class Warehouse:
 
     def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
         """The rows of the table, or of some of its parts. Columns added later read as null."""
-        columns = self.columns(table)
-        paths = [self.path(table, part) for part in (self.parts(table) if parts is None else parts)]
-        if not paths:
-            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
-            return self.spark.range(0).where("false").selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(columns))
-        rows = reader.option("basePath", f"{self.root}/{table.name}").parquet(*paths)
-        return rows.drop("load", MONTH)
-
-    def read_since(self, table: Table, start: datetime) -> DataFrame:
-        """The rows of a monthly table from ``start`` on. Older months are not even listed."""
-        first = int(f"{as_utc(start):%Y%m}")
-        parts = [part for part in self.parts(table) if part.month and part.month >= first]
-        return self.read(table, parts).where(since(table.month_of, start))
+        return self._scan(table, self.parts(table) if parts is None else parts, self.columns(table))
+
+    def read_since(self, table: Table, start: datetime | None) -> DataFrame:
+        """The rows from ``start`` on, if one is given. Older parts are not even listed."""
+        if start is None:
+            return self.read(table)
+        first = as_utc(start)
+        millis = (first - EPOCH) // timedelta(milliseconds=1)
+        month = first.year * 100 + first.month
+        parts = self.near({_MILLIS: [(millis, math.inf)], MONTH: [(month, math.inf)]}).parts(table)
+        rows = self._scan(table, parts, {**self.columns(table), _MILLIS: "bigint"})
+        return rows.where((F.col(_MILLIS) >= millis) & since(table.time, start)).drop(_MILLIS)
 
     def commit(self, writes: Iterable[Write]) -> Warehouse:
         """Run the writes side by side, make them visible in one step and return the new state.
@@ -154,15 +197,16 @@ class Warehouse:
             return self
         if len({write.table.name for write in writes}) < len(writes):
             raise ValueError("A commit takes one write per table.")
-        schemas = {**self.schemas, **{write.table.name: self._widened(write) for write in writes}}
-        contents = dict(self.contents)
-        for write, added in zip(writes, in_parallel(self.spark, self._store, writes), strict=True):
-            kept = [part for part in self.parts(write.table) if not write.replaces(part)]
-            contents[write.table.name] = kept + added
-        number = self.commit_number + 1
-        text = json.dumps({"schemas": schemas, "contents": contents}, default=asdict)
-        Files(self.spark, self.root).publish_text(_commit_path(self.root, number), text)
-        return Warehouse(self.spark, self.root, number, schemas, contents)
+        changes = dict(in_parallel(self.spark, self._store, writes))
+        after = self._after(changes)
+        if self.commit_number % FULL_LIST_EVERY == 0:
+            changes = {
+                name: _change(after.schemas[name], parts, None)
+                for name, parts in after.contents.items()
+            }
+        path = _commit_path(self.root, after.commit_number)
+        Files(self.spark, self.root).publish_text(path, json.dumps(changes))
+        return after
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows`` and return them as read back."""
@@ -181,36 +225,72 @@ class Warehouse:
             unlisted += [f"{self.root}/{name}/{load}" for load in loads if load not in used]
         return unlisted
 
-    def _widened(self, write: Write) -> dict[str, str]:
-        columns = self.columns(write.table)
-        for name, kind in write.rows.dtypes:
+    def _after(self, changes: Mapping[str, dict]) -> Warehouse:
+        schemas, contents = dict(self.schemas), dict(self.contents)
+        for name, change in changes.items():
+            earlier = [] if change["removed"] is None else contents.get(name, [])
+            removed = set(change["removed"] or ())
+            kept = [part for part in earlier if part.folder not in removed]
+            schemas[name] = change["columns"]
+            contents[name] = kept + [Part(**part) for part in change["added"]]
+        return Warehouse(self.spark, self.root, self.commit_number + 1, schemas, contents)
+
+    def _scan(self, table: Table, parts: Iterable[Part], columns: Mapping[str, str]) -> DataFrame:
+        paths = [self.path(table, part) for part in parts]
+        if not paths:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
+            return self.spark.range(0).where("false").selectExpr(*nulls)
+        # A recursive lookup keeps Spark from turning the folder names into columns.
+        return self.spark.read.schema(ddl(columns)).parquet(*paths, recursiveFileLookup=True)
+
+    def _store(self, write: Write) -> tuple[str, dict]:
+        table, rows, columns = write.table, write.rows, self.columns(write.table)
+        for name, kind in rows.dtypes:
             if columns.setdefault(name, kind) != kind:
-                raise TypeError(f"{write.table.name}.{name} is {columns[name]}, not {kind}.")
-        return columns
-
-    def _store(self, write: Write) -> list[Part]:
-        table, rows = write.table, write.rows
-        partitioning = [MONTH] if table.month_of else []
-        if partitioning:
-            rows = rows.withColumn(MONTH, month_number(table.month_of))
+                raise TypeError(f"{table.name}.{name} is {columns[name]}, not {kind}.")
+        levels = {MONTH: month_number(table.month_of)} if table.month_of else {}
+        if table.part_per_task:
+            levels[_TASK] = F.spark_partition_id()
+        millis = {_MILLIS: to_epoch_millis(table.time)} if table.time else {}
+        rows = rows.withColumns(levels | millis)
         if table.sort_by:
-            rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
+            rows = rows.sortWithinPartitions(*levels, *table.sort_by)
+        home = f"{self.root}/{table.name}"
         load = f"load={self.commit_number + 1}-{uuid.uuid4().hex}"
-        folder = f"{self.root}/{table.name}/{load}"
-        rows.write.partitionBy(*partitioning).parquet(folder)
-
-        files = Files(self.spark, folder)
-        if not partitioning:
-            return [Part(load, None, files.size(folder))]
+        rows.write.partitionBy(*levels).parquet(f"{home}/{load}")
+
+        files, folders = Files(self.spark, home), [load]
+        for _ in levels:
+            folders = [f"{up}/{name}" for up in folders for name in files.folders(f"{home}/{up}")]
+        added = [Part(name, _month_in(name), files.size(f"{home}/{name}")) for name in folders]
+        if table.ranged and added:
+            ranged = {name: columns[name] for name in table.ranged}
+            added = self._with_ranges(table, added, ranged | dict.fromkeys(millis, "bigint"))
+        removed = [part.folder for part in self.parts(table) if write.replaces(part)]
+        return table.name, _change(columns, added, removed)
+
+    def _with_ranges(self, table: Table, parts: list[Part], ranged: dict[str, str]) -> list[Part]:
+        """Those of ``parts`` that have rows, with the least and greatest value of some columns."""
+        ends = F.struct(*[F.array(F.min(name), F.max(name)).alias(name) for name in ranged])
+        found = dict(self._scan(table, parts, ranged).groupBy(part_folder()).agg(ends).collect())
         return [
-            Part(f"{load}/{name}", _month_in(name), files.size(f"{folder}/{name}"))
-            for name in files.folders(folder)
-            if name.startswith(MONTH)
+            dataclasses.replace(p, ranges={n: [*map(_plain, found[p.folder][n])] for n in ranged})
+            for p in parts
+            if p.folder in found
         ]
 
 
-def _month_in(folder_name: str) -> int | None:
-    value = folder_name.removeprefix(f"{MONTH}=")
+def _change(columns: Mapping[str, str], added: list[Part], removed: list[str] | None) -> dict:
+    """What a commit file says of one table. If ``removed`` is None, all earlier parts go."""
+    return {"columns": columns, "added": [asdict(part) for part in added], "removed": removed}
+
+
+def _plain(value: object) -> object:
+    return value.isoformat() if isinstance(value, date) else value
+
+
+def _month_in(folder: str) -> int | None:
+    value = folder.partition(f"/{MONTH}=")[2].partition("/")[0]
     return int(value) if value.lstrip("-").isdigit() else None
 
 

@@ -5,14 +5,14 @@ files are picked up by age, and partitions advance independently. When a batch b
 copy than the stored one, the stored one is withdrawn and whatever came of it is taken back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.operators.frames import stack
-from tillwake.operators.lookup import broadcast_if_few, narrowed, rows_with_keys
+from tillwake.operators.lookup import KeySet, rows_without_keys
 from tillwake.operators.rollups import weighted
 from tillwake.session import cut_lineage
 from tillwake.sources.change_log import LOG_ORDER
@@ -21,26 +21,31 @@ from tillwake.streaming.runner import Batch
 
 
 def admit(
-    offered: DataFrame, stored: DataFrame, identity: Sequence[str]
+    offered: DataFrame,
+    read_near: Callable[[KeySet], DataFrame],
+    identity: Sequence[str],
+    displace: bool = True,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Settle a batch's changes against the stored ones. Each side holds a change only once.
 
-    Returns the offered rows that are accepted, and the stored rows they displace, if any. Unless
+    ``read_near`` gives the stored changes that may have the given identities. Returns the offered
+    rows that are accepted, and the stored rows they displace, if any and if that is allowed. Unless
     there are such rows, only the identity and position of the stored changes are read.
     """
     identity, position = list(identity), F.struct(*LOG_ORDER)
-    nearby = narrowed(stored, offered.select(*identity))
+    keys = KeySet.of(offered.select(*identity))
+    stored = read_near(keys)
     rivals = cut_lineage(
-        nearby.select(*identity, position.alias("stored_at"))
+        keys.narrow(stored)
+        .select(*identity, position.alias("stored_at"))
         .join(offered.select(*identity, position.alias("offered_at")), identity)
-        .selectExpr(*identity, "offered_at < stored_at AS is_displaced")
+        .selectExpr(*identity, f"{displace} AND offered_at < stored_at AS is_displaced")
     )
     count, displaced = rivals.agg(F.count("*"), F.count_if("is_displaced")).first()
-    redelivered = broadcast_if_few(rivals.where("NOT is_displaced").select(*identity), count)
-    accepted = offered.join(redelivered, identity, "left_anti").select(*offered.columns)
+    accepted = rows_without_keys(offered, rivals.where("NOT is_displaced").select(*identity), count)
     if not displaced:
         return accepted, None
-    withdrawn = rows_with_keys(stored, rivals.where("is_displaced").select(*identity))
+    withdrawn = KeySet.of(rivals.where("is_displaced").select(*identity)).matching(stored)
     return accepted, cut_lineage(withdrawn)
 
 
@@ -68,13 +73,16 @@ class Changes:
 
     def earlier(self, keys: DataFrame) -> DataFrame:
         """The changes from earlier batches that match a row of ``keys`` and still stand."""
-        stored = self.home.read(self.batch.stored)
         if not self.batch.stored.parts(self.home.table):
-            return stored
-        found = rows_with_keys(stored, keys)
+            return self.home.read(self.batch.stored)
+        wanted = KeySet.of(keys)
+        return self.standing(wanted.matching(self.home.read(self.batch.stored.near(wanted.spans))))
+
+    def standing(self, stored: DataFrame) -> DataFrame:
+        """The ``stored`` changes that this batch does not withdraw."""
         if self.withdrawn is None:
-            return found
-        return found.join(self.withdrawn, list(WITHDRAWN.columns), "left_anti")
+            return stored
+        return stored.join(self.withdrawn, list(WITHDRAWN.columns), "left_anti")
 
     def with_history(self, keys: DataFrame) -> DataFrame:
         """This batch's accepted changes, plus the earlier changes that match ``keys``."""

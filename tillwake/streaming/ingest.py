@@ -7,32 +7,36 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwake.functions.logic import any_of
+from tillwake.functions.times import to_epoch_millis
 from tillwake.model import Kind, Source
 from tillwake.operators import envelopes
 from tillwake.operators.frames import stack
+from tillwake.operators.lookup import KeySet
 from tillwake.operators.rollups import Rollup
-from tillwake.session import in_parallel
-from tillwake.sources.change_log import POSITION, subscribed
+from tillwake.session import cut_lineage, in_parallel
+from tillwake.sources.change_log import subscribed
 from tillwake.sources.change_tables import ORIGIN_COLUMNS, POSITION_COLUMNS, WITHDRAWN, ChangeTable
-from tillwake.sources.warehouse import Table, Write, append
+from tillwake.sources.warehouse import Table, Warehouse, Write, append
 from tillwake.streaming.changes import Changes, admit
+from tillwake.streaming.progress import message_table, record_progress
 from tillwake.streaming.runner import Batch, StreamJob
 
-DEAD_LETTERS = Table(
+DEAD_LETTERS = message_table(
     "dead_letters",
     {**POSITION_COLUMNS, "appended_at": Kind.TIME, "reason": Kind.TEXT, "message": Kind.TEXT},
-    sort_by=("log_offset",),
 )
 
+# The sources whose history has been loaded, with its number of changes.
+BACKFILLS = Table("backfills", {"source": Kind.TEXT, "changes": Kind.BIGINT})
+
 # Turns the changes of a batch, by source, into writes to derived tables.
 Sink = Callable[[Batch, Mapping[Source, Changes]], Iterable[Write]]
 
 
 def decode_for_storage(messages: DataFrame, sources: Sequence[Source]) -> DataFrame:
-    """The usable and dead messages. Only dead ones keep their text, so the rows are narrow."""
+    """The decoded messages. Only dead ones keep their text, so the rows are narrow."""
     return (
         envelopes.decode_messages(subscribed(messages, sources), sources)
-        .where(F.col("verdict") != envelopes.SKIPPED)
         .withColumn("message", F.when(envelopes.is_dead(), F.col("message")))
         .drop("image", "message_key", "is_json", "has_before", "has_after", "tx_id")
     )
@@ -41,7 +45,7 @@ def decode_for_storage(messages: DataFrame, sources: Sequence[Source]) -> DataFr
 def append_dead_letters(distinct_messages: DataFrame, batch: Batch) -> Write:
     """Store the dead ones among the decoded messages, unless an earlier batch already did."""
     dead = envelopes.dead_letters(distinct_messages)
-    return append(DEAD_LETTERS, batch.not_yet_in(DEAD_LETTERS, dead, POSITION))
+    return append(DEAD_LETTERS, batch.unseen_messages(DEAD_LETTERS, dead))
 
 
 def rollup_sink(source: Source, rollup: Rollup) -> Sink:
@@ -61,32 +65,45 @@ class Ingest(StreamJob):
     Attributes:
         tables: The change tables to fill. Redeliveries are looked up in a source's first one.
         sinks: What else to maintain from the same batches, in the same commits.
+        monitored: Whether to store which messages were read, for reports on progress and lag.
     """
 
     name: str
     tables: Sequence[ChangeTable]
     sinks: Sequence[Sink] = ()
+    monitored: bool = False
 
     @property
     def sources(self) -> list[Source]:
         return list(dict.fromkeys(table.source for table in self.tables))
 
+    @property
+    def change_tables(self) -> list[Table]:
+        return [stored for table in self.tables for stored in (table.table, table.superseded)]
+
     def decode(self, messages: DataFrame) -> DataFrame:
         return decode_for_storage(messages, self.sources)
 
     def writes(self, decoded: DataFrame, batch: Batch) -> Iterator[Write]:
-        messages = batch.keep(envelopes.first_copies(decoded, self.sources))
+        if self.monitored:
+            decoded = batch.keep(decoded)
+            yield from record_progress(decoded, batch)
+        wanted = decoded.where(F.col("verdict") != envelopes.SKIPPED)
+        messages = batch.keep(envelopes.first_copies(wanted, self.sources))
         outline = self._outline(messages)
         if any(line.is_dead for line in outline):
             yield append_dead_letters(messages, batch)
-        if all(line.is_dead for line in outline):
-            return
+        if not all(line.is_dead for line in outline):
+            yield from self.store(self._settle(messages, outline, batch, displace=True), batch)
 
-        def settle(source: Source) -> tuple[Source, Changes]:
-            lines = [line for line in outline if line.topic == source.topic and not line.is_dead]
-            return source, self._changes(source, messages, lines, batch)
+    def supplement(self, decoded: DataFrame, batch: Batch) -> dict[Source, Changes]:
+        """The changes in messages from outside the log. They never displace a stored change."""
+        usable = decoded.where(envelopes.is_usable())
+        messages = batch.keep(envelopes.first_copies(usable, self.sources))
+        return self._settle(messages, self._outline(messages), batch, displace=False)
 
-        changes = dict(in_parallel(decoded.sparkSession, settle, self.sources))
+    def store(self, changes: Mapping[Source, Changes], batch: Batch) -> Iterator[Write]:
+        """What the settled changes of all sources add to the change tables and the sinks."""
         for table in self.tables:
             if changes[table.source].arrived:
                 yield append(table.table, table.with_derived(changes[table.source].accepted))
@@ -96,6 +113,39 @@ class Ingest(StreamJob):
         for sink in self.sinks:
             yield from sink(batch, changes)
 
+    def backfill(self, warehouse: Warehouse, history: Callable[[Source], DataFrame]) -> Warehouse:
+        """Load each source's earlier changes, given once each, before any of the log is read.
+
+        Each source is one commit and is loaded once, so a stopped backfill carries on. History has
+        no log position, which puts it before every message: the log never displaces it.
+        """
+        loaded = {row.source for row in warehouse.read(BACKFILLS).collect()}
+        for source in (source for source in self.sources if source.name not in loaded):
+            if warehouse.parts(self._home(source).table):
+                raise ValueError(f"{warehouse.root} has begun on the log; history must come first.")
+            rows = cut_lineage(without_position(history(source), source))
+            done = rows.agg(F.lit(source.name).alias("source"), F.count("*").alias("changes"))
+            with Batch(warehouse) as batch:
+                changes = {
+                    home.source: Changes(home, batch, False, warehouse.read(home.table, []))
+                    for home in map(self._home, self.sources)
+                }
+                changes[source] = Changes(self._home(source), batch, True, rows)
+                warehouse = warehouse.commit([*self.store(changes, batch), append(BACKFILLS, done)])
+        return warehouse
+
+    def _home(self, source: Source) -> ChangeTable:
+        return next(table for table in self.tables if table.source is source)
+
+    def _settle(
+        self, messages: DataFrame, outline: list[Row], batch: Batch, displace: bool
+    ) -> dict[Source, Changes]:
+        def settle(source: Source) -> tuple[Source, Changes]:
+            lines = [line for line in outline if line.topic == source.topic and not line.is_dead]
+            return source, self._changes(source, messages, lines, batch, displace)
+
+        return dict(in_parallel(messages.sparkSession, settle, self.sources))
+
     def _outline(self, messages: DataFrame) -> list[Row]:
         """A few rows per topic: the versions in the batch and the later columns it fills.
 
@@ -114,22 +164,31 @@ class Ingest(StreamJob):
         ).collect()
 
     def _changes(
-        self, source: Source, messages: DataFrame, outline: list[Row], batch: Batch
+        self, source: Source, messages: DataFrame, outline: list[Row], batch: Batch, displace: bool
     ) -> Changes:
-        home = next(table for table in self.tables if table.source is source)
+        home = self._home(source)
         unsent = [n for n in source.later_columns if not any(line.filled[n] for line in outline)]
         offered = envelopes.source_rows(messages, source, keep=list(ORIGIN_COLUMNS)).drop(*unsent)
         if not outline or not batch.stored.parts(home.table):
             return Changes(home, batch, bool(outline), offered)
 
-        # A version is one of these two columns. Each rises with time, which _version as a mix of
-        # them does not, so Parquet statistics rule out all files older than the batch.
-        may_repeat = any_of(
-            F.col(name).between(line.low, line.high)
-            for line in outline
-            for name in ("lsn", "ts_ms")
-        )
+        def read_near(keys: KeySet) -> DataFrame:
+            nearby = batch.stored.near(keys.spans)
+            if source.insert_only:
+                return home.read(nearby)
+            # A version is one of these two columns. Each rises with time, which _version as a mix
+            # of them does not, so they rule out all parts and row groups older than the batch.
+            names, spans = ("lsn", "ts_ms"), [(line.low, line.high) for line in outline]
+            may_repeat = any_of(F.col(name).between(*span) for name in names for span in spans)
+            return home.read(nearby.near(*[{name: spans} for name in names])).where(may_repeat)
+
         identity = [source.key] if source.insert_only else [source.key, "_version"]
-        stored = home.read(batch.stored)
-        candidates = stored if source.insert_only else stored.where(may_repeat)
-        return Changes(home, batch, True, *admit(offered, candidates, identity))
+        return Changes(home, batch, True, *admit(offered, read_near, identity, displace))
+
+
+def without_position(changes: DataFrame, source: Source) -> DataFrame:
+    """Changes that did not come from the log, with what the check for redeliveries needs."""
+    if source.insert_only:
+        return changes
+    captured = to_epoch_millis("event_time")
+    return changes.withColumns({"lsn": F.nullif("_version", captured), "ts_ms": captured})

@@ -12,6 +12,7 @@ from tillwake.session import output_folder
 from tillwake.shop import tables
 from tillwake.shop.data import read_export
 from tillwake.shop.defaults import EXPORT_LSN, EXPORTED_AT
+from tillwake.shop.order_state import LIVE_ORDERS_SINK
 from tillwake.shop.schema import ORDERS, line_amount
 from tillwake.sources.change_tables import ChangeTable
 from tillwake.sources.warehouse import Warehouse
@@ -20,7 +21,8 @@ from tillwake.streaming.ingest import DEAD_LETTERS, Ingest, rollup_sink
 FULL_INGEST = Ingest(
     "ingest_all_topics",
     tables=tables.CHANGE_TABLES,
-    sinks=[rollup_sink(rollup.source, rollup) for rollup in tables.ROLLUPS],
+    sinks=[*(rollup_sink(rollup.source, rollup) for rollup in tables.ROLLUPS), LIVE_ORDERS_SINK],
+    monitored=True,
 )
 CUSTOMER_INGEST = Ingest("ingest_customers", [tables.DIM_CUSTOMERS])
 PRODUCT_INGEST = Ingest("ingest_products", [tables.DIM_PRODUCTS])

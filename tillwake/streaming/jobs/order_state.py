@@ -4,62 +4,12 @@ A batch looks up the stored state of its orders, takes that out of the totals an
 state in. The stored state is what makes this work for a delete that holds only the order's id.
 """
 
-from collections.abc import Iterator, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwake.functions.numbers import RUNNING_MONEY
-from tillwake.functions.times import start_of
-from tillwake.model import Kind, Source
-from tillwake.operators.rollups import Rollup
-from tillwake.operators.versions import is_live
-from tillwake.shop.schema import ORDERS, is_settled
+from tillwake.shop.order_state import ORDER_STATE, REVENUE_CORRECTIONS, STATUS_COUNTS
 from tillwake.shop.tables import FACT_ORDERS
-from tillwake.sources.warehouse import Write, append
-from tillwake.streaming.changes import Changes
-from tillwake.streaming.ingest import Ingest, Sink
-from tillwake.streaming.runner import Batch
-from tillwake.streaming.state import LatestState
-
-
-def _present_orders(states: DataFrame) -> DataFrame:
-    return states.where(is_live()).withColumnRenamed("total_amount", "amount")
-
-
-def _settled_orders(states: DataFrame) -> DataFrame:
-    return states.where(is_live() & is_settled()).withColumns(
-        {"minute": start_of("minute", "created_at"), "revenue": F.col("total_amount")}
-    )
-
-
-ORDER_STATE = LatestState("order_state", ORDERS, ("status", "total_amount", "created_at"))
-STATUS_COUNTS = Rollup(
-    name="order_status_counts",
-    keys={"status": Kind.TEXT},
-    count="orders",
-    sums={"amount": RUNNING_MONEY},
-    prepare=_present_orders,
-)
-REVENUE_CORRECTIONS = Rollup(
-    name="net_revenue_corrections",
-    keys={"minute": Kind.TIME},
-    count="orders",
-    sums={"revenue": RUNNING_MONEY},
-    prepare=_settled_orders,
-)
-
-
-def state_rollup_sink(state: LatestState, rollup: Rollup) -> Sink:
-    """A sink that advances ``state`` and appends the signed corrections to ``rollup``."""
-
-    def sink(_batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
-        revision = state.advance(changes[state.source])
-        yield append(state.rows.table, revision)
-        yield append(rollup.table, rollup.partial(revision))
-
-    return sink
-
+from tillwake.streaming.ingest import Ingest
+from tillwake.streaming.state import state_rollup_sink
 
 FUNNEL_STREAM = Ingest(
     "stream_order_funnel", [FACT_ORDERS], [state_rollup_sink(ORDER_STATE, STATUS_COUNTS)]

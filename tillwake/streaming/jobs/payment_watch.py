@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwake.functions.numbers import REPORTED_MONEY, money
+from tillwake.functions.numbers import REPORTED_MONEY, RUNNING_MONEY, money
 from tillwake.functions.times import to_epoch_millis
 from tillwake.model import Kind, Source
-from tillwake.operators.bursts import runs
+from tillwake.operators.bursts import run_totals, stretch_of, stretch_totals, with_runs
 from tillwake.operators.frames import first_per_group, stack
 from tillwake.operators.skew import lookup_join
 from tillwake.operators.versions import last_known_rows
@@ -49,6 +49,21 @@ FAILURES = RevisedTable(
         "amount": Kind.MONEY,
     },
 )
+# The failures again and their totals, both by half hour, so that recent ones lie together.
+TIMED_FAILURES = RevisedTable("failures_by_time", {"stretch": Kind.BIGINT, **FAILURES.columns})
+STRETCHES = RevisedTable(
+    "failure_stretches",
+    {
+        "stretch": Kind.BIGINT,
+        "customer_id": Kind.BIGINT,
+        "first": Kind.TIME,
+        "last": Kind.TIME,
+        "events": Kind.BIGINT,
+        "amount": RUNNING_MONEY,
+        "run_start": Kind.BIGINT,
+        "run_end": Kind.BIGINT,
+    },
+)
 ALERTS = RevisedTable(
     "failed_payment_alerts",
     {
@@ -97,19 +112,36 @@ def _revise_failures(batch: Batch, payments: Changes, orders: Changes) -> DataFr
     return cut_lineage(FAILURES.revision(FAILURES.lookup(batch, affected), failures))
 
 
+def _stretches_between(rows: DataFrame, first: str, last: str) -> DataFrame:
+    ranges = rows.selectExpr(f"{first} AS low", f"{last} AS high", "customer_id").distinct()
+    return ranges.selectExpr("explode(sequence(low, high)) AS stretch", "customer_id")
+
+
+def _alerts(stretches: DataFrame) -> DataFrame:
+    runs = run_totals(stretches, "customer_id").where(F.col("events") >= SUSPICIOUS_FAILURES)
+    return runs.withColumn("amount", money(F.col("amount"))).toDF(*ALERTS.columns)
+
+
 def _raise_alerts(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
-    """A late payment can join two runs and a corrected one can split a run, so both are redone."""
+    """Redo the half hours that the batch changes, and the runs in or next to them.
+
+    A late payment can join two runs, and a corrected one can split a run.
+    """
     revision = _revise_failures(batch, changes[PAYMENTS], changes[ORDERS])
-    customers = revision.select("customer_id")
-    failures = FAILURES.lookup(batch, customers, pending=revision)
-    alerts = (
-        runs(failures, "customer_id", "created_at", "amount", SUSPICIOUS_SPAN)
-        .where(F.col("events") >= SUSPICIOUS_FAILURES)
-        .withColumn("amount", money(F.col("amount")))
-        .toDF(*ALERTS.columns)
-    )
+    timed = revision.select(stretch_of("created_at", SUSPICIOUS_SPAN).alias("stretch"), "*")
+    changed = timed.select("stretch", "customer_id").distinct()
+    failures = TIMED_FAILURES.lookup(batch, changed, pending=timed)
+    redone = stretch_totals(failures, "customer_id", "created_at", "amount")
+
+    nearby = STRETCHES.lookup(batch, _stretches_between(changed, "stretch - 1", "stretch + 1"))
+    their_runs = batch.for_lookups(_stretches_between(nearby, "run_start", "run_end"))
+    before = batch.for_lookups(STRETCHES.lookup(batch, their_runs))
+    unchanged = before.join(changed, changed.columns, "left_anti")
+    after = batch.keep(with_runs(stack([unchanged, redone]), "customer_id", SUSPICIOUS_SPAN))
     yield append(FAILURES.table, revision)
-    yield append(ALERTS.table, ALERTS.revision(ALERTS.lookup(batch, customers), alerts))
+    yield append(TIMED_FAILURES.table, timed)
+    yield append(STRETCHES.table, STRETCHES.revision(before, after))
+    yield append(ALERTS.table, ALERTS.revision(_alerts(before), _alerts(after)))
 
 
 MATCH_STREAM = Ingest("stream_payment_order_match", [FACT_PAYMENTS, FACT_ORDERS], [_match_payments])

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwake.operators import envelopes
 from tillwake.shop.schema import SOURCES
-from tillwake.sources.change_log import LOG_COLUMNS, POSITION, subscribed
-from tillwake.sources.warehouse import Table, Write, append
+from tillwake.sources.change_log import LOG_COLUMNS, subscribed
+from tillwake.sources.warehouse import Write, append
 from tillwake.streaming.ingest import DEAD_LETTERS, append_dead_letters
+from tillwake.streaming.progress import message_table
 from tillwake.streaming.runner import Batch, StreamJob
 
-USABLE_MESSAGES = Table("usable_messages", LOG_COLUMNS, sort_by=("log_offset",))
+USABLE_MESSAGES = message_table("usable_messages", LOG_COLUMNS)
 
 
 class Quarantine(StreamJob):
@@ -29,7 +30,7 @@ class Quarantine(StreamJob):
         messages = batch.keep(decoded.distinct())
         usable = messages.where(envelopes.is_usable()).drop("verdict")
         yield append_dead_letters(messages, batch)
-        yield append(USABLE_MESSAGES, batch.not_yet_in(USABLE_MESSAGES, usable, POSITION))
+        yield append(USABLE_MESSAGES, batch.unseen_messages(USABLE_MESSAGES, usable))
 
 
 QUARANTINE = Quarantine()

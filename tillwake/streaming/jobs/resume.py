@@ -10,38 +10,30 @@ from pyspark.sql import functions as F
 from tillwake.model import Kind
 from tillwake.operators import envelopes
 from tillwake.operators.frames import stack
+from tillwake.operators.lookup import KeySet
 from tillwake.shop.schema import SOURCES
-from tillwake.sources.change_log import (
-    COMMIT_COLUMNS,
-    read_messages,
-    read_saved_offsets,
-    stream_messages,
-    subscribed,
-)
+from tillwake.sources.change_log import COMMIT_COLUMNS, read_saved_offsets, subscribed
 from tillwake.sources.change_tables import POSITION_COLUMNS, WITHDRAWN, read_accepted
-from tillwake.sources.warehouse import Table, Warehouse, Write, append, replace
+from tillwake.sources.warehouse import Table, Write, append, replace
 from tillwake.streaming.changes import admit
+from tillwake.streaming.progress import BATCH_ENDS, append_batch_ends, furthest
 from tillwake.streaming.runner import Batch, StreamJob
 
 _IDENTITY = ("id", "change_version", "topic")
 _HEADER = {**POSITION_COLUMNS, "id": Kind.BIGINT, "op": Kind.TEXT, "_version": Kind.BIGINT}
 
-
-def _furthest(offsets: DataFrame) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in ("committed_offset", "committed_at")]
-    return offsets.groupBy("topic", "partition_no").agg(*latest)
-
-
 # Every accepted change; those from the resume points on are the ones delivered.
 SEEN_CHANGES = Table(
     "seen_changes",
     {**_HEADER, "change_version": Kind.BIGINT},
     sort_by=("topic", "change_version", "id"),
+    ranged=("id", "change_version", "log_offset"),
+)
+DELIVERED_CHANGES = Table(
+    "delivered_changes", _HEADER, sort_by=("topic", "log_offset"), ranged=("log_offset",)
 )
-DELIVERED_CHANGES = Table("delivered_changes", _HEADER, sort_by=("topic", "log_offset"))
 
-# How far each stored batch reached, and the offsets at which a further reader may take over.
-BATCH_ENDS = Table("batch_ends", COMMIT_COLUMNS, merge=_furthest)
+# The offsets at which a further reader may take over.
 SAVED_OFFSETS = Table("consumer_commits", COMMIT_COLUMNS)
 
 
@@ -56,6 +48,7 @@ class ResumedReader(StreamJob):
     offsets: Mapping[tuple[str, int], int]
     name = "resume_from_commits"
     sources = SOURCES
+    change_tables = (SEEN_CHANGES, DELIVERED_CHANGES)
 
     def is_unread(self) -> Column:
         """Whether the stopped reader had not reached a message yet."""
@@ -70,18 +63,19 @@ class ResumedReader(StreamJob):
         return decoded.select(*_HEADER, change_version, "verdict", "appended_at")
 
     def writes(self, decoded: DataFrame, batch: Batch) -> Iterator[Write]:
+        def read_near(keys: KeySet) -> DataFrame:
+            return read_accepted(batch.stored.near(keys.spans), SEEN_CHANGES)
+
         decoded = batch.keep(decoded)
         first = envelopes.first_copies(decoded.where(envelopes.is_usable()), self.sources)
         accepted, withdrawn = batch.keep(first.select(*SEEN_CHANGES.columns)), None
         if batch.stored.parts(SEEN_CHANGES):
-            seen = read_accepted(batch.stored, SEEN_CHANGES)
-            accepted, withdrawn = admit(accepted, seen, _IDENTITY)
+            accepted, withdrawn = admit(accepted, read_near, _IDENTITY)
         if withdrawn is not None:
             yield append(WITHDRAWN, withdrawn.select(*WITHDRAWN.columns))
         yield append(SEEN_CHANGES, accepted)
         yield append(DELIVERED_CHANGES, accepted.where(self.is_unread()).select(*_HEADER))
-        ends = decoded.select("topic", "partition_no", F.col("log_offset") + 1, "appended_at")
-        yield append(BATCH_ENDS, _furthest(ends.toDF(*COMMIT_COLUMNS)))
+        yield append_batch_ends(decoded)
 
 
 def resume_from_commits(
@@ -89,21 +83,14 @@ def resume_from_commits(
 ) -> DataFrame:
     """Deliver exactly the changes that a stopped reader has not seen, and save new offsets.
 
-    The first run also notes the changes below the resume points, so that their redeliveries are
-    recognised. Returns all changes delivered to ``out_dir`` so far.
+    Changes below the resume points are noted too, whenever their files arrive, so that their
+    redeliveries are recognised. Returns all changes delivered to ``out_dir`` so far.
     """
     saved = read_saved_offsets(spark, data_dir, SOURCES)
     reader = ResumedReader({(s.topic, s.partition_no): s.committed_offset for s in saved.collect()})
-    warehouse = Warehouse.for_output(spark, out_dir, reader.name)
-    if not warehouse.commit_number:
-        already_read = read_messages(spark, data_dir, SOURCES).where(~reader.is_unread())
-        reader.load(already_read, warehouse.root)
-
-    unread = stream_messages(spark, data_dir, SOURCES).where(reader.is_unread())
-    reader.start(unread, warehouse.root).awaitTermination()
+    warehouse = reader.catch_up(spark, data_dir, out_dir)
 
     # Files may come in any order, so an offset is safe to save only once all are stored.
-    warehouse = Warehouse.open(spark, warehouse.root)
-    reached = _furthest(stack([saved, warehouse.read(BATCH_ENDS)]))
+    reached = furthest(stack([saved, warehouse.read(BATCH_ENDS)]))
     warehouse.commit([replace(SAVED_OFFSETS, reached)])
     return read_accepted(warehouse, DELIVERED_CHANGES)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.functions.numbers import RUNNING_MONEY
-from tillwake.functions.times import day_of
+from tillwake.functions.times import day_of, month_number
 from tillwake.model import Kind, Source
-from tillwake.operators.rollups import WEIGHT, Rollup
+from tillwake.operators.frames import stack
+from tillwake.operators.rollups import Rollup
 from tillwake.operators.versions import is_live
 from tillwake.shop.schema import ORDERS
 from tillwake.shop.tables import (
@@ -19,7 +20,7 @@ from tillwake.shop.tables import (
     REVENUE_PER_MINUTE,
     TimeRollup,
 )
-from tillwake.sources.warehouse import Table, Write, append
+from tillwake.sources.warehouse import MONTH, Table, Write, append, replace
 from tillwake.streaming.changes import Changes
 from tillwake.streaming.ingest import Ingest, rollup_sink
 from tillwake.streaming.runner import Batch
@@ -61,14 +62,27 @@ def _slide_windows(_batch: Batch, changes: Mapping[Source, Changes]) -> Iterator
     yield append(SLIDING_REVENUE.table, SLIDING_REVENUE.merge(windows))
 
 
-def _sketch_customers(_batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
-    """A sketch cannot forget a withdrawn copy, but its replacement names the same customer."""
-    orders = changes[ORDERS].signed.where(is_live() & (F.col("customer_id") != 0))
-    days = orders.groupBy(day_of("created_at").alias("day")).agg(
-        F.sum(WEIGHT).alias("order_events"),
+def _daily_sketches(changes: DataFrame) -> DataFrame:
+    orders = changes.where(is_live() & (F.col("customer_id") != 0))
+    return orders.groupBy(day_of("created_at").alias("day")).agg(
+        F.count("*").alias("order_events"),
         F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("sketch"),
     )
-    yield append(DAILY_CUSTOMERS, days)
+
+
+def _sketch_customers(batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
+    """A sketch cannot forget, so the days of withdrawn copies are rebuilt from their orders."""
+    orders = changes[ORDERS]
+    added = _daily_sketches(orders.accepted)
+    if orders.withdrawn is None:
+        yield append(DAILY_CUSTOMERS, added)
+        return
+    affected = orders.withdrawn.select(day_of("created_at"), month_number("created_at")).distinct()
+    days, months = zip(*affected.collect(), strict=True)
+    stored = orders.home.read(batch.stored.near({MONTH: [(month, month) for month in months]}))
+    rebuilt = _daily_sketches(orders.standing(stored.where(day_of("created_at").isin(*days))))
+    others = batch.stored.read(DAILY_CUSTOMERS).where(~F.col("day").isin(*days))
+    yield replace(DAILY_CUSTOMERS, _merge_sketches(stack([others, rebuilt, added])))
 
 
 def _maintaining(name: str, rollup: TimeRollup) -> Ingest:

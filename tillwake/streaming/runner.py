@@ -5,19 +5,22 @@ than in executors. All that a batch writes becomes visible in one commit. Jobs r
 have already stored by its content, so a batch that is replayed after a crash adds nothing.
 """
 
+import dataclasses
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwake.functions.times import as_utc, since
 from tillwake.model import Source
-from tillwake.operators.lookup import rows_with_keys, rows_without_keys
+from tillwake.operators.lookup import KeySet, rows_without_keys
 from tillwake.session import configured, cut_lineage, output_folder
-from tillwake.sources.change_log import stream_messages
+from tillwake.sources.change_log import POSITION, stream_messages
 from tillwake.sources.files import Files
 from tillwake.sources.merging import merge_small_parts
 from tillwake.sources.warehouse import Table, Warehouse, Write
@@ -54,15 +57,23 @@ class Batch(ExitStack):
         return cut_lineage(rows) if self.stored.commit_number else rows
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of ``table`` that match a row of ``keys``."""
-        rows = self.stored.read(table)
-        return rows_with_keys(rows, keys) if self.stored.parts(table) else rows
+        """The stored rows of ``table`` that match a row of ``keys``. Other parts stay unopened."""
+        if not self.stored.parts(table):
+            return self.stored.read(table)
+        wanted = KeySet.of(keys)
+        return wanted.matching(self.stored.near(wanted.spans).read(table))
+
+    def unseen_messages(self, table: Table, messages: DataFrame) -> DataFrame:
+        """The ``messages`` whose position a table timed by ``appended_at`` does not hold yet.
 
-    def not_yet_in(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The ``rows`` whose ``key`` the table does not hold yet."""
+        A message that is read again has its old time, so nothing older than the batch is opened.
+        """
         if not self.stored.parts(table):
-            return rows
-        return rows_without_keys(rows, self.lookup(table, rows.select(*key)).select(*key))
+            return messages
+        (oldest,) = messages.agg(F.min("appended_at")).first()
+        recent = self.stored.read_since(table, oldest).select(*POSITION)
+        known = cut_lineage(KeySet.of(messages.select(*POSITION)).matching(recent))
+        return rows_without_keys(messages, known, known.count())
 
 
 class StreamJob(ABC):
@@ -71,6 +82,9 @@ class StreamJob(ABC):
     name: str
     sources: Sequence[Source]
 
+    # The tables from which the job may withdraw copies.
+    change_tables: Sequence[Table] = ()
+
     @abstractmethod
     def decode(self, messages: DataFrame) -> DataFrame:
         """The stateless part of the job. It must work on streams and on batches."""
@@ -82,24 +96,32 @@ class StreamJob(ABC):
     def load(self, messages: DataFrame, root: str) -> Warehouse:
         """Apply a plain DataFrame of messages as one batch: a backfill or a snapshot."""
         self._checkpoint(messages.sparkSession, root)
-        return self._apply(self.decode(messages), root)
+        return self._apply(self.decode(messages), Warehouse.open(messages.sparkSession, root))
 
     def start(
-        self, messages: DataFrame, root: str, every: timedelta | None = None
+        self, messages: DataFrame, root: str, every: timedelta | None = None, portion: str = "all"
     ) -> StreamingQuery:
         """Start on a stream of messages, or resume where the job last stopped.
 
         Given an interval between batches, the job keeps running. Without one it stops when it has
-        worked through what the log holds now.
+        worked through what the log holds now. Each ``portion`` of the log has its own progress.
         """
+        state = Warehouse.open(messages.sparkSession, root)
+
+        def apply(decoded: DataFrame, _number: int) -> None:
+            nonlocal state
+            in_session = dataclasses.replace(state, spark=decoded.sparkSession)
+            state = self._apply(decoded, in_session.newest())
+
         if every is None:
             trigger = {"availableNow": True}
         else:
             trigger = {"processingTime": f"{every.total_seconds()} seconds"}
+        progress = f"{self._checkpoint(messages.sparkSession, root)}/{portion}"
         writer = (
             self.decode(messages)
-            .writeStream.foreachBatch(lambda decoded, _: self._apply(decoded, root))
-            .option("checkpointLocation", self._checkpoint(messages.sparkSession, root))
+            .writeStream.foreachBatch(apply)
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
         )
         with _SETTING_LOCK, configured(messages.sparkSession, _SHARED_CLASSES):
@@ -111,11 +133,23 @@ class StreamJob(ABC):
         self.start(stream_messages(spark, data_dir, self.sources), root).awaitTermination()
         return Warehouse.open(spark, root)
 
-    def _apply(self, decoded: DataFrame, root: str) -> Warehouse:
-        with Batch(Warehouse.open(decoded.sparkSession, root)) as batch:
+    def in_two_runs(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, pause_at: datetime
+    ) -> Iterator[Warehouse]:
+        """The tables after the messages appended before ``pause_at``, and then after the rest."""
+        root = output_folder(spark, out_dir, self.name)
+        is_later = since("appended_at", pause_at)
+        for side, belongs in (("before", ~is_later), ("from", is_later)):
+            messages = stream_messages(spark, data_dir, self.sources).where(belongs)
+            portion = f"{side}-{as_utc(pause_at):%Y%m%dT%H%M%S.%f}"
+            self.start(messages, root, portion=portion).awaitTermination()
+            yield Warehouse.open(spark, root)
+
+    def _apply(self, decoded: DataFrame, stored: Warehouse) -> Warehouse:
+        with Batch(stored) as batch:
             writes = list(self.writes(decoded, batch))
-            committed = batch.stored.commit(writes)
-        return merge_small_parts(committed, [write.table for write in writes])
+            committed = stored.commit(writes)
+        return merge_small_parts(committed, [write.table for write in writes], self.change_tables)
 
     def _checkpoint(self, spark: SparkSession, root: str) -> str:
         """Where the stream records its progress.

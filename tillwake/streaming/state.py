@@ -1,7 +1,8 @@
 """Tables whose rows a stream revises, at a cost that follows the batch and not the table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwake.model import VERSION_COLUMNS, Source
 from tillwake.operators.frames import stack
-from tillwake.operators.rollups import WEIGHT, weighted
+from tillwake.operators.rollups import WEIGHT, Rollup, weighted
 from tillwake.operators.versions import PRECEDENCE, last_known_rows, latest_rows
-from tillwake.sources.warehouse import Table, Warehouse
+from tillwake.sources.warehouse import Table, Warehouse, Write, append
 from tillwake.streaming.changes import Changes
+from tillwake.streaming.ingest import Sink
 from tillwake.streaming.runner import Batch
 
 
@@ -20,21 +22,24 @@ from tillwake.streaming.runner import Batch
 class RevisedTable:
     """A set of rows stored as revisions: a row enters with weight 1 and leaves with weight -1.
 
-    Files are only ever appended. Reads and merges cancel the opposite weights.
+    Files are only ever appended. Reads and merges cancel the opposite weights. The first column
+    is the one to look rows up by.
     """
 
     name: str
     columns: Mapping[str, str]
+    timed_by: str | None = None
 
     @cached_property
     def table(self) -> Table:
-        first_column = next(iter(self.columns))
-        columns = {**self.columns, WEIGHT: "bigint"}
-        return Table(self.name, columns, sort_by=(first_column,), merge=self._net)
+        key, columns = (next(iter(self.columns)),), {**self.columns, WEIGHT: "bigint"}
+        return Table(
+            self.name, columns, sort_by=key, merge=self._net, timed_by=self.timed_by, ranged=key
+        )
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The rows that the table holds now."""
-        return self._net(warehouse.read(self.table)).drop(WEIGHT)
+    def read(self, warehouse: Warehouse, start: datetime | None = None) -> DataFrame:
+        """The rows that the table holds now; of a timed table, optionally from ``start`` on."""
+        return self._net(warehouse.read_since(self.table, start)).drop(WEIGHT)
 
     def lookup(self, batch: Batch, keys: DataFrame, pending: DataFrame | None = None) -> DataFrame:
         """The rows that match ``keys``.
@@ -68,12 +73,13 @@ class LatestState:
     source: Source
     values: tuple[str, ...]
     ignore_deletes: bool = False
+    timed_by: str | None = None
 
     @cached_property
     def rows(self) -> RevisedTable:
         kinds = {**self.source.stored_columns, **VERSION_COLUMNS}
         names = (self.source.key, *self.values, *PRECEDENCE)
-        return RevisedTable(self.name, {name: kinds[name] for name in names})
+        return RevisedTable(self.name, {name: kinds[name] for name in names}, self.timed_by)
 
     def advance(self, changes: Changes) -> DataFrame:
         """The revision that moves the keys in a batch from their old state to their new one."""
@@ -87,3 +93,15 @@ class LatestState:
         pick = last_known_rows if self.ignore_deletes else latest_rows
         after = pick(stack([changes.accepted, contenders]), key)
         return batch.keep(self.rows.revision(before, after))
+
+
+def state_rollup_sink(state: LatestState, *rollups: Rollup) -> Sink:
+    """A sink that advances ``state`` and appends the signed corrections to ``rollups``."""
+
+    def sink(_batch: Batch, changes: Mapping[Source, Changes]) -> Iterator[Write]:
+        if changes[state.source].arrived:
+            revision = state.advance(changes[state.source])
+            yield append(state.rows.table, revision)
+            yield from (append(rollup.table, rollup.partial(revision)) for rollup in rollups)
+
+    return sink
