@@ -12,8 +12,11 @@ from tillwake.shop.data import open_shop
 from tillwake.shop.defaults import FORECAST_STARTS
 from tillwake.shop.schema import INVENTORY
 
-# Each week of history counts this much less than the one after it.
-WEEKLY_DECAY = 0.95
+# Candidates for how much a week of history counts against the one after it. 1 is the plain mean.
+WEEKLY_DECAYS = (1.0, 0.95, 0.9, 0.8)
+
+# They are judged on this many of the last training weeks, each forecast from the weeks before it.
+VALIDATION_WEEKS = 3
 
 _WEEK = range(7)
 
@@ -23,9 +26,10 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Forecast each product's units on the seven days from ``start``, beside the actual units.
 
-    A product's weekly level is a mean of the preceding ``weeks`` that favours recent ones. Most
-    products sell too little to show a weekday pattern of their own, so the level is spread over
-    the week by the pattern of the whole shop. Products without earlier sales get no forecast.
+    A product's weekly level is a mean of the preceding ``weeks``, which favours recent ones as far
+    as that would have paid off within them. Most products sell too little to show a weekday pattern
+    of their own, so the level is spread over the week by the pattern of the whole shop. Products
+    without earlier sales get no forecast.
     """
     day = F.datediff(day_of("created_at"), F.lit(start))
     units = -F.col("change_qty").cast("bigint")
@@ -39,19 +43,35 @@ def product_demand_forecast(
     )
     products = cut_lineage(_per_product(sales, weeks))
 
-    (shop_week,) = products.agg(F.array(*[total(F.col("past")[n]) for n in _WEEK])).first()
+    shop_week, errors = products.agg(
+        F.array(*[total(F.col("past")[n]) for n in _WEEK]),
+        F.array(*[total(_validation_error(decay, weeks)) for decay in WEEKLY_DECAYS]),
+    ).first()
+    level = _level(WEEKLY_DECAYS[errors.index(min(errors))], range(weeks))
     shares = F.lit([units / max(sum(shop_week), 1) for units in shop_week])
     days = products.select("*", F.posexplode("actual").alias("ahead", "actual_units"))
     return days.select(
         "product_id",
         F.date_add(F.lit(start), F.col("ahead")).alias("day"),
         "actual_units",
-        (F.col("level") * shares[F.col("ahead")]).alias("forecast_units"),
+        (level * shares[F.col("ahead")]).alias("forecast_units"),
     )
 
 
+def _level(decay: float, ages: range) -> Column:
+    """The weighted mean of the ``weekly`` units of the given ages."""
+    weighted = sum(F.col("weekly")[age] * decay**age for age in ages)
+    return weighted / sum(decay**age for age in ages)
+
+
+def _validation_error(decay: float, weeks: int) -> Column:
+    ages = range(min(VALIDATION_WEEKS, weeks - 1))
+    misses = [F.col("weekly")[age] - _level(decay, range(age + 1, weeks)) for age in ages]
+    return sum((miss * miss for miss in misses), F.lit(0.0))
+
+
 def _per_product(sales: DataFrame, weeks: int) -> DataFrame:
-    """A product's weekly ``level``, and its ``past`` and ``actual`` units for each weekday.
+    """A product's ``weekly`` units, newest first, and its ``past`` and ``actual`` ones by weekday.
 
     ``day`` counts from the start of the forecast, so history is where it is negative.
     """
@@ -60,11 +80,9 @@ def _per_product(sales: DataFrame, weeks: int) -> DataFrame:
         return total(F.when(condition, F.col("units")))
 
     day = F.col("day")
-    weights = [WEEKLY_DECAY**age for age in range(weeks)]
-    level = sum(units(F.floor(day / 7) == -1 - age) * weight for age, weight in enumerate(weights))
     products = sales.groupBy("product_id").agg(
-        (level / sum(weights)).alias("level"),
+        F.array(*[units(F.floor(day / 7) == -1 - age) for age in range(weeks)]).alias("weekly"),
         F.array(*[units((day < 0) & (F.pmod(day, F.lit(7)) == n)) for n in _WEEK]).alias("past"),
         F.array(*[units(day == n) for n in _WEEK]).alias("actual"),
     )
-    return products.where(F.col("level") > 0)
+    return products.where(F.array_max("weekly") > 0)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwake.functions.numbers import total
 from tillwake.functions.times import since
 from tillwake.model import Kind
 from tillwake.operators.skew import lookup_join
@@ -23,8 +24,10 @@ from tillwake.sources.warehouse import Table, Warehouse, replace
 COEFFICIENTS = Table("risk_coefficients", {"intercept": "double", "weights": "array<double>"})
 CUSTOMER_EFFECTS = Table("risk_by_customer", {"customer_id": Kind.BIGINT, "effect": "double"})
 
-# How much customers are assumed to differ, as a standard deviation of their log odds of failing.
-CUSTOMER_SPREAD = 0.5
+# Candidates for how much customers differ, as a standard deviation of their log odds of failing.
+# 0 is the plain regression. They are judged on the last days of the training period.
+CUSTOMER_SPREADS = (0.0, 0.25, 0.5, 1.0, 2.0)
+VALIDATION_SPAN = timedelta(days=14)
 
 # Keeps probabilities strictly between 0 and 1, even if all training payments ended alike.
 _MAX_LOG_ODDS = 12.0
@@ -43,14 +46,23 @@ class RiskModel:
     customer_effects: DataFrame
 
     @classmethod
-    def fit(cls, payments: DataFrame) -> RiskModel:
-        """Learn from payments with ``method``, ``amount``, ``customer_id`` and ``failed``."""
+    def fit(cls, payments: DataFrame, is_validation: Column) -> RiskModel:
+        """Learn from payments with ``method``, ``amount``, ``customer_id`` and ``failed``.
+
+        The shrinkage is the one under which the other payments best predict the validation ones.
+        """
         intercept, weights = _fit_regression(payments)
-        expected = _probability(_log_odds(intercept, weights))
-        evidence = F.sum(expected * (1 - expected))
-        effect = F.sum(F.col("failed") - expected) / (evidence + CUSTOMER_SPREAD**-2)
-        customers = payments.dropna(subset="customer_id").groupBy("customer_id")
-        return cls(intercept, weights, customers.agg(effect.alias("effect")))
+        payments = payments.withColumn("log_odds", _log_odds(intercept, weights))
+        tried = lookup_join(
+            payments.where(is_validation),
+            _track_records(payments.where(~is_validation)),
+            ["customer_id"],
+            spread_by=["payment_id"],
+        )
+        losses = tried.agg(*[total(_log_loss(spread)) for spread in CUSTOMER_SPREADS]).first()
+        _, spread = min(zip(losses, CUSTOMER_SPREADS, strict=True))
+        effects = _track_records(payments).select("customer_id", _effect(spread).alias("effect"))
+        return cls(intercept, weights, effects)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> RiskModel:
@@ -97,11 +109,31 @@ def payment_failure_model(
     )
     is_later = since("created_at", train_until)
     warehouse = Warehouse.for_output(spark, out_dir, "payment_failure_model")
-    saved = RiskModel.fit(payments.where(~is_later)).save(warehouse)
+    is_validation = since("created_at", train_until - VALIDATION_SPAN)
+    saved = RiskModel.fit(payments.where(~is_later), is_validation).save(warehouse)
     scored = RiskModel.load(saved).score(payments.where(is_later))
     return scored.select("payment_id", "failed", "failure_probability")
 
 
+def _track_records(payments: DataFrame) -> DataFrame:
+    """Each customer's ``excess`` of failures over the regression, and the ``evidence`` for it."""
+    expected = _probability(F.col("log_odds"))
+    customers = payments.dropna(subset="customer_id").groupBy("customer_id")
+    return customers.agg(
+        F.sum(F.col("failed") - expected).alias("excess"),
+        F.sum(expected * (1 - expected)).alias("evidence"),
+    )
+
+
+def _effect(spread: float) -> Column:
+    return F.col("excess") * spread**2 / (F.col("evidence") * spread**2 + 1)
+
+
+def _log_loss(spread: float) -> Column:
+    risk = _probability(F.col("log_odds") + F.coalesce(_effect(spread), F.lit(0.0)))
+    return -F.log(F.when(F.col("failed") == 1, risk).otherwise(1 - risk))
+
+
 def _features() -> list[Column]:
     methods = [F.col("method").eqNullSafe(name).cast("double") for name in ("card", "ewallet")]
     return [*methods, F.log1p(F.greatest("amount", F.lit(0)))]
