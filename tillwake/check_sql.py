@@ -12,6 +12,7 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _TERM = re.compile(r"^(\w+) AS (?:MATERIALIZED )?\(\n.*?^\)", re.MULTILINE | re.DOTALL)
+_JUDGING = ("log_messages", "message_envelopes", "message_headers", "judged_messages")
 
 
 def check_statements() -> dict[str, str]:
@@ -31,7 +32,11 @@ def with_terms(statement: str) -> str:
 @cache
 def _terms() -> dict[str, str]:
     paths = (_PACKAGE / "operators").glob("*.sql")
-    return {match[1]: match[0] for path in paths for match in _TERM.finditer(path.read_text())}
+    terms = {match[1]: match[0] for path in paths for match in _TERM.finditer(path.read_text())}
+    # Repairs are judged by the very terms that judge the log, inside a scope of their own.
+    steps = ",\n".join(terms[name] for name in _JUDGING)
+    scope = f"WITH {steps.replace('change_log', 'dead_letter_repairs')}\nFROM {_JUDGING[-1]}"
+    return terms | {"judged_repairs": f"judged_repairs AS (\n{scope}\n)"}
 
 
 def _needed(sql: str) -> Iterator[str]:

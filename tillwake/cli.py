@@ -12,8 +12,10 @@ from pyspark.sql import SparkSession
 from tillwake import catalog
 from tillwake.plans.monitoring.storage import storage_stats
 from tillwake.session import build_session
+from tillwake.shop.tables import VERSIONED_TABLES
 from tillwake.sources.change_log import stream_kafka, stream_messages
 from tillwake.sources.warehouse import Table, Warehouse
+from tillwake.streaming.jobs.compacting import compact
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -68,10 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", type=duration, default="5s", help="the time between batches")
     follow.set_defaults(action=_follow)
 
-    for name, action in {"tables": _print_tables, "unused_folders": _print_unused}.items():
-        inspection = commands.add_parser(name, help=action.__doc__)
-        inspection.add_argument("out_dir", help="the output folder of a job")
-        inspection.set_defaults(action=action)
+    chores = {"tables": _print_tables, "unused_folders": _print_unused, "compact": _compact}
+    for name, action in chores.items():
+        chore = commands.add_parser(name, help=action.__doc__)
+        chore.add_argument("out_dir", help="the output folder of a job")
+        chore.set_defaults(action=action)
 
     for name, job in sorted(catalog.jobs().items()):
         summary = inspect.getdoc(job).splitlines()[0]
@@ -138,9 +141,7 @@ def _follow(
 
 def _print_tables(spark: SparkSession, out_dir: str) -> None:
     """Show the rows, partitions, files and size of each table in an output folder."""
-    warehouse = Warehouse.open(spark, out_dir)
-    if not warehouse.contents:
-        raise SystemExit(f"No tables have been committed in {out_dir}.")
+    warehouse = _committed(spark, out_dir)
     tables = [Table(name) for name in warehouse.contents]
     storage_stats(warehouse, tables).show(len(tables), truncate=False)
 
@@ -149,3 +150,15 @@ def _print_unused(spark: SparkSession, out_dir: str) -> None:
     """List the data folders that no table uses any more, for a retention job to remove."""
     for folder in Warehouse.open(spark, out_dir).unlisted_folders():
         print(folder)
+
+
+def _compact(spark: SparkSession, out_dir: str) -> None:
+    """Compact the versioned tables of an ingest that is stopped or idle."""
+    compact(_committed(spark, out_dir), VERSIONED_TABLES)
+
+
+def _committed(spark: SparkSession, out_dir: str) -> Warehouse:
+    warehouse = Warehouse.open(spark, out_dir)
+    if not warehouse.contents:
+        raise SystemExit(f"No tables have been committed in {out_dir}.")
+    return warehouse
