@@ -14,6 +14,7 @@ from tillwake.model import Kind, Source
 from tillwake.plans.maintenance.imports import CUSTOMER_LINES, PRODUCT_LINES
 from tillwake.shop.schema import ORDERS, VERSION_TABLES
 from tillwake.sources.change_log import COMMIT_COLUMNS, LOG_COLUMNS
+from tillwake.streaming.jobs.repairs import REPAIR_COLUMNS
 
 TABLES = {
     **{name: source.stored_columns for source, name in VERSION_TABLES.items()},
@@ -22,6 +23,7 @@ TABLES = {
     "source_orders": {"id": Kind.BIGINT, **ORDERS.columns},
     "customer_imports": CUSTOMER_LINES,
     "product_imports": PRODUCT_LINES,
+    "dead_letter_repairs": REPAIR_COLUMNS,
 }
 
 _ARROW_TYPES = {
@@ -90,9 +92,16 @@ class DataFolder:
         self, source: Source, messages: Iterable[str | None], time: datetime = at("10:00")
     ) -> None:
         """Append messages to the log at the next offsets."""
-        numbered = list(enumerate(messages, self._next_offset))
+        numbered = dict(enumerate(messages, self._next_offset))
         self._next_offset += len(numbered)
-        self.add("change_log", [(source.topic, 0, n, None, text, time) for n, text in numbered])
+        self.log_at(source, numbered, time)
+
+    def log_at(
+        self, source: Source, messages: Mapping[int, str | None], time: datetime = at("10:00")
+    ) -> None:
+        """Append a file with messages at the given offsets."""
+        rows = [(source.topic, 0, offset, None, text, time) for offset, text in messages.items()]
+        self.add("change_log", rows)
 
 
 def order(order_id: int, status: str = "paid", amount: str = "10.00", **fields) -> dict:

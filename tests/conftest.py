@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.builders import DataFolder
 from tests.hostile_shop import build_hostile_shop
-from tests.support import AS_IF_LARGE
+from tests.support import TINY_SLICES
 from tillwake.session import build_session, configured
+from tillwake.sources.warehouse import Warehouse
 
 # The tests run thousands of tiny queries, for which start-up costs matter and peak speed does not.
 QUICK_START = {
@@ -42,21 +43,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes a few rows take the paths meant for large tables: sampling, slicing and salting."""
-    with configured(spark, AS_IF_LARGE):
+def tiny_slices(spark: SparkSession) -> Iterator[None]:
+    """Lets a key of a few rows count as hot, so that it is sliced and salted."""
+    with configured(spark, TINY_SLICES):
         yield
 
 
-@pytest.fixture(params=["small", "large"])
-def at_both_sizes(request: pytest.FixtureRequest) -> None:
-    """Runs a test once on each set of paths."""
-    if request.param == "large":
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(params=["whole", "sliced"])
+def whole_and_sliced(request: pytest.FixtureRequest) -> None:
+    """Runs a test once with the usual slices and once with tiny ones."""
+    if request.param == "sliced":
+        request.getfixturevalue("tiny_slices")
 
 
 @pytest.fixture
@@ -65,6 +68,20 @@ def folder(tmp_path: Path) -> DataFolder:
     return DataFolder(tmp_path / "data")
 
 
+@pytest.fixture
+def opened_files(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """Gathers the ``inputFiles()`` of every read of a warehouse table."""
+    opened, scan = set(), Warehouse._scan
+
+    def recording_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Warehouse, "_scan", recording_scan)
+    return opened
+
+
 @pytest.fixture
 def out_dir(tmp_path: Path) -> str:
     return str(tmp_path / "out")

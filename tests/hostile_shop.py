@@ -54,6 +54,10 @@ def build_hostile_shop(path: Path, seed: int, log_files: int = 1) -> DataFolder:
             for n in range(150)
         ],
     )
+    sources = {source.topic: source for source in schema.SOURCES}
+    repaired = enumerate(random.choices([row for row in log if row[0] in sources], k=2500))
+    repairs = [(n, *row[:3], _message(random, sources[row[0]])) for n, row in repaired]
+    folder.add("dead_letter_repairs", repairs)
     return folder
 
 

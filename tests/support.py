@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwake import catalog, settings
 from tillwake.check_sql import check_statements, with_terms
@@ -14,7 +15,14 @@ from tillwake.check_sql import check_statements, with_terms
 CHECKS = check_statements()
 JOBS = catalog.jobs()
 
-AS_IF_LARGE = {settings.SMALL_INPUT_BYTES.key: 0, settings.MIN_SLICE_ROWS.key: 3}
+TINY_SLICES = {settings.MIN_SLICE_ROWS.key: 3}
+ONE_FILE_PER_BATCH = {settings.MAX_BATCH_BYTES.key: 1, settings.MERGE_FAN_IN.key: 3}
+
+PLAIN_SHUFFLES = {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def duck(data_dir: Path, sql: str) -> pa.Table:
@@ -35,6 +43,22 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def busiest_task_share(rows) -> float:
+    # Hashing every column keeps Spark from optimising the work under test away.
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
+    sizes = [size for _, size, _ in tuples(tasks)]
+    return max(sizes) / sum(sizes)
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of ``rows`` deliver. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    from_files = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in from_files)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list) -> None:
     """Both sides hold the same rows equally often, in any order."""
     found = Counter(tuples(actual))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import AS_IF_LARGE, CHECKS, JOBS, assert_matches_check
+from tests.support import TINY_SLICES, CHECKS, JOBS, assert_matches_check
 from tillwake import catalog, settings
 
 # The streams get the same data in several batches, in the streaming tests.
@@ -36,13 +36,13 @@ def test_on_the_shop_tables(side_by_side, test_data, name):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_hostile_rows_treated_as_large(side_by_side, hostile_shop, name):
-    side_by_side(agrees_on(hostile_shop), AS_IF_LARGE)
+def test_on_hostile_rows_in_tiny_slices(side_by_side, hostile_shop, name):
+    side_by_side(agrees_on(hostile_shop), TINY_SLICES)
 
 
 @pytest.mark.parametrize("name", ["live_orders", "multi_window_metrics", "upsert_log_into_orders"])
 def test_with_too_many_keys_to_broadcast(side_by_side, hostile_shop, name):
-    side_by_side(agrees_on(hostile_shop), AS_IF_LARGE | {settings.MAX_BROADCAST_KEYS.key: 0})
+    side_by_side(agrees_on(hostile_shop), TINY_SLICES | {settings.MAX_BROADCAST_KEYS.key: 0})
 
 
 @pytest.mark.parametrize("name", ["delivery_audit", "import_new_products", "ingest_orders"])

@@ -26,7 +26,7 @@ def test_a_result_is_printed(folder, capsys):
     assert "latest_orders" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["order_funnel", "ingest_orders", "tables"])
+@pytest.mark.parametrize("command", ["order_funnel", "ingest_orders", "tables", "compact"])
 def test_a_wrong_folder_ends_with_a_message_that_names_it(tmp_path, command):
     with pytest.raises(SystemExit, match="nowhere"):
         cli.main([command, str(tmp_path / "nowhere")])

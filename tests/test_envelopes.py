@@ -12,8 +12,10 @@ from tests.support import tuples
 from tillwake.functions.times import EPOCH
 from tillwake.model import ddl
 from tillwake.operators.envelopes import accepted_changes, decode_messages, source_rows
+from tillwake.session import configured
+from tillwake.settings import MAX_BATCH_MESSAGES
 from tillwake.shop.schema import INVENTORY, ORDERS, PRODUCTS, SOURCES
-from tillwake.sources.change_log import LOG_COLUMNS, from_kafka_records, read_log
+from tillwake.sources.change_log import LOG_COLUMNS, from_kafka_records, kafka_options, read_log
 
 MILLISECOND = timedelta(milliseconds=1)
 TIME = '"2024-02-01T10:00:00Z"'
@@ -75,6 +77,8 @@ VERDICTS = {
     f'{{"schema":{{}},"payload":{GOOD}}}': "usable",
     insert('"\\u006fp":"c","ts_ms":"5"'): "usable",
     insert('"payload":7,"before":"","source":[{}],"op":"c","ts_ms":5'): "usable",
+    insert('"op":"c","ts_ms":5,"before":7,"x":1,"x":2'): "usable",
+    insert(note=json.dumps('a: 1.5 \\"' * 9000), total_amount="1.5"): "usable",
     '{"payload":{"source":3,"op":"d","ts_ms":5,"before":{"id":"-3"}}}': "usable",
 }
 
@@ -87,6 +91,8 @@ VALUES = [
     (insert(total_amount='"9999999999.999"'), "total_amount", Decimal("9999999999.99")),
     (insert(total_amount='"10000000000"'), "total_amount", 0),
     (insert(total_amount="1e3"), "total_amount", 0),
+    (insert(**{"total\\u005famount": "12345678.90"}), "total_amount", Decimal("12345678.90")),
+    (insert(**{"\\u0074otal_amount": "1e2"}), "total_amount", 0),
     (insert(total_amount='"12,50"'), "total_amount", 0),
     (insert(total_amount='"+1"'), "total_amount", 0),
     (insert(customer_id='"009"'), "customer_id", 9),
@@ -200,3 +206,8 @@ def test_kafka_records_take_the_shape_of_the_log(spark):
     log = from_kafka_records(records)
     assert dict(log.dtypes) == LOG_COLUMNS
     assert tuples(log) == [("t", 3, 9, '{"id":1}', "é", at("10:00"))]
+
+
+def test_kafka_batches_are_paced(spark):
+    with configured(spark, {MAX_BATCH_MESSAGES.key: 500}):
+        assert kafka_options(spark, "broker", SOURCES)["maxOffsetsPerTrigger"] == "500"

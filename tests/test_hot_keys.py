@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.builders import at
-from tests.support import assert_same_rows, tuples
-from tillwake.operators import running
+from tests.support import PLAIN_SHUFFLES, assert_same_rows, busiest_task_share, tuples
+from tillwake.operators import bursts, running
 from tillwake.operators.balances import floored_balances
-from tillwake.operators.bursts import runs, trailing_counts
 from tillwake.operators.quantiles import group_quantiles, overall_quantiles
 from tillwake.operators.running import Timeline
 from tillwake.operators.skew import lookup_join
@@ -25,25 +24,12 @@ from tillwake.session import configured
 
 HALF_HOUR = timedelta(minutes=30)
 
-PLAIN_SHUFFLES = {
-    "spark.sql.shuffle.partitions": 32,
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
-
 
 def frame(spark, rows, *names):
     table = pa.table(list(zip(*rows, strict=True)), names=names)
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
-def busiest_task_share(rows) -> float:
-    # Hashing every column keeps Spark from optimising the work under test away.
-    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns)))
-    sizes = [size for _, size, _ in tuples(tasks)]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have key 7 and one time; another third have no key."""
@@ -60,7 +46,7 @@ def events():
     return [(n, random.choice((1, 1, 1, 2, 3)), time) for n, time in enumerate(nudged)]
 
 
-@pytest.mark.usefixtures("at_both_sizes")
+@pytest.mark.usefixtures("whole_and_sliced")
 def test_running_values_equal_a_loop(spark):
     random = Random(5)
     rows = [
@@ -89,7 +75,7 @@ def test_running_values_equal_a_loop(spark):
     assert_same_rows(scanned.select("n", *outputs), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_cut_points_from_unrelated_rows_still_give_exact_results(spark):
     rows = spark.range(300).withColumn("key", F.col("id") % 2)
     unrelated = spark.range(250, 900).withColumn("key", F.lit(1).cast("bigint"))
@@ -98,7 +84,7 @@ def test_cut_points_from_unrelated_rows_still_give_exact_results(spark):
     assert_same_rows(counted.select("id", "before"), [(n, n // 2) for n in range(300)])
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_a_scan_spreads_hot_keys(spark, lopsided):
     with configured(spark, PLAIN_SHUFFLES):
         count = running.sum_before(F.lit(1))
@@ -108,7 +94,7 @@ def test_a_scan_spreads_hot_keys(spark, lopsided):
         assert busiest_task_share(cut) < 0.1
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_join_spreads_hot_keys_and_equals_a_plain_join(spark, lopsided, how):
     dimension = spark.range(0, 60_000, 7).selectExpr("id AS key", "id * 2 AS label")
@@ -120,7 +106,7 @@ def test_a_lookup_join_spreads_hot_keys_and_equals_a_plain_join(spark, lopsided,
         assert_same_rows(salted, plain)
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 @settings(
     max_examples=4,
     deadline=None,
@@ -140,13 +126,14 @@ def test_floored_balances_equal_a_loop(spark, changes):
     assert_same_rows(found.select("n", "previous_balance", "balance"), expected)
 
 
-@pytest.mark.usefixtures("at_both_sizes")
+@pytest.mark.usefixtures("whole_and_sliced")
 def test_trailing_counts_include_both_ends(spark, events):
     expected = [
         (n, sum(other == key and time - HALF_HOUR <= then <= time for _, other, then in events))
         for n, key, time in events
     ]
-    counted = trailing_counts(frame(spark, events, "n", "key", "t"), "key", "t", "n", HALF_HOUR)
+    table = frame(spark, events, "n", "key", "t")
+    counted = bursts.trailing_counts(table, "key", "t", "n", HALF_HOUR)
     assert_same_rows(counted.select("n", "in_window"), expected)
 
 
@@ -162,10 +149,12 @@ def test_only_a_longer_pause_ends_a_run(spark, events):
         for run in key_runs
     ]
     table = frame(spark, events, "n", "key", "t")
-    assert_same_rows(runs(table, "key", "t", "n", HALF_HOUR), expected)
+    timed = table.withColumn("stretch", bursts.stretch_of("t", HALF_HOUR))
+    stretches = bursts.with_runs(bursts.stretch_totals(timed, "key", "t", "n"), "key", HALF_HOUR)
+    assert_same_rows(bursts.run_totals(stretches, "key"), expected)
 
 
-@pytest.mark.usefixtures("at_both_sizes")
+@pytest.mark.usefixtures("whole_and_sliced")
 def test_exact_quantiles_equal_a_sort(spark):
     values = sorted(Random(7).choices(range(300), k=700))
     shares = {"low": Fraction(7, 100), "median": Fraction(1, 2), "top": Fraction(1)}

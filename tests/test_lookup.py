@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import at, envelope, order
 from tests.support import assert_same_rows, tuples
-from tillwake.operators.lookup import narrowed, rows_with_keys
+from tillwake.operators.lookup import KeySet
 from tillwake.plans.history.state import recent_order_history
 from tillwake.plans.reports.orders import live_orders
 from tillwake.session import configured
@@ -17,7 +17,7 @@ from tillwake.shop.data import IngestedShop
 from tillwake.shop.schema import ORDERS
 from tillwake.streaming.jobs.loading import FULL_INGEST
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
+pytestmark = pytest.mark.usefixtures("tiny_slices")
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
@@ -28,15 +28,16 @@ def test_a_lookup_equals_a_semi_join(spark, broadcast_limit):
     rows = spark.createDataFrame(table, "topic string, id long, version long")
     keys = spark.createDataFrame(table[::4], rows.schema)
     with configured(spark, {MAX_BROADCAST_KEYS.key: broadcast_limit}):
-        assert_same_rows(rows_with_keys(rows, keys), rows.join(keys, keys.columns, "left_semi"))
-        assert rows_with_keys(rows, keys.limit(0)).isEmpty()
+        found = KeySet.of(keys).matching(rows)
+        assert_same_rows(found, rows.join(keys, keys.columns, "left_semi"))
+        assert KeySet.of(keys.limit(0)).matching(rows).isEmpty()
 
 
 def test_stray_keys_do_not_widen_the_ranges(spark):
     rows = spark.range(100_000)
     keys = rows.where("id IN (0, 40000) OR id >= 99000")
     with configured(spark, {MAX_BROADCAST_KEYS.key: 0}):
-        assert_same_rows(narrowed(rows, keys), keys)
+        assert_same_rows(KeySet.of(keys).narrow(rows), keys)
 
 
 def test_newest_rows_are_found_behind_hours_that_hold_none_that_count(spark, folder):

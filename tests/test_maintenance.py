@@ -32,7 +32,7 @@ def test_a_snapshot_loads_once_and_the_log_carries_on_from_it(spark, folder, out
     assert_same_rows(versions.select("_version", "status"), [(50, "paid"), (51, "shipped")])
 
 
-def test_an_upsert_rewrites_only_the_months_it_touches(spark, folder, out_dir):
+def test_an_upsert_rewrites_only_the_parts_it_touches(spark, folder, out_dir):
     def actions():
         merged = upsert_log_into_orders(spark, str(folder), out_dir=out_dir)
         parts = Warehouse.open(spark, out_dir).parts(MERGED_ORDERS)
@@ -76,7 +76,7 @@ def test_appended_delete_markers_finish_a_purge(spark, tmp_path, out_dir):
     assert purge.purge_cancelled_orders(spark, str(folder)).isEmpty()
 
 
-@pytest.mark.usefixtures("at_both_sizes")
+@pytest.mark.usefixtures("whole_and_sliced")
 def test_customers_are_imported_once_with_unused_ids(spark, test_data, out_dir):
     data_dir = test_data / "sf0.01"
     inserted = imports.import_new_customers(spark, str(data_dir), out_dir=out_dir)
@@ -117,7 +117,7 @@ def test_a_deleted_product_frees_its_sku_but_not_its_id(spark, folder: DataFolde
     assert stored.price == Decimal("12.50")
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_encoded_changes_decode_to_what_they_were(spark, hostile_shop, out_dir):
     publishing.encode_order_changes(spark, str(hostile_shop), out_dir=out_dir)
     log, changes = read_log(spark, out_dir), open_shop(spark, str(hostile_shop)).changes(ORDERS)

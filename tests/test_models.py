@@ -126,3 +126,15 @@ def test_steady_sales_are_forecast_whatever_happens_later(spark, folder: DataFol
     week = product_demand_forecast(spark, str(folder))
     from_monday = [(1, 0, 0), (1, 0, pytest.approx(4)), (1, 99, 0), *[(1, 0, 0)] * 4]
     assert tuples(week.orderBy("day").drop("day")) == from_monday
+
+
+def test_the_forecast_leans_on_recent_weeks_only_where_training_shows_a_trend(spark, folder):
+    def forecast():
+        return sum(units for *_, units in tuples(product_demand_forecast(spark, str(folder))))
+
+    mondays = {n: at("12:00", "2024-01-22") - timedelta(weeks=n) for n in range(1, 10)}
+    wavering = dict(zip(mondays, (5, 5, 5, 9, 5, 5, 5, 5, 1), strict=True))
+    folder.add("inventory_ledger", [(n, 1, -wavering[n], "sale", t) for n, t in mondays.items()])
+    assert forecast() == pytest.approx(5)
+    folder.add("inventory_ledger", [(-n, 1, 10 * n - 100, "sale", t) for n, t in mondays.items()])
+    assert forecast() > 65

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwake import catalog
-from tillwake.operators.lookup import narrowed
+from tillwake.operators.lookup import KeySet
 from tillwake.operators.running import Timeline, sum_before
 from tillwake.plans.reports.orders import order_funnel
+from tillwake.plans.reports.products import stock_balance
 from tillwake.session import configured
 from tillwake.settings import MAX_BROADCAST_KEYS
 from tillwake.shop.schema import SOURCES
@@ -35,13 +36,11 @@ def plan(capsys):
     return explain
 
 
+@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_python_no_pairing_of_all_rows_and_no_ranking_of_whole_groups(
-    spark, hostile_shop, plan, name, request
+    spark, hostile_shop, plan, name
 ):
-    if name == "order_status_transitions":
-        # It saves a shuffle unless it finds a hot key, and small tables are not searched for any.
-        request.getfixturevalue("as_if_large")
     text = plan(READ_ONLY_JOBS[name](spark, str(hostile_shop)))
     assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", text)
     limits_before_a_shuffle = re.findall("WindowGroupLimit .* Partial", text)
@@ -57,21 +56,22 @@ def test_current_state_shrinks_before_the_shuffle_and_reads_few_columns(spark, h
 
 def test_a_message_is_parsed_once_in_code_that_the_jvm_compiles(spark, hostile_shop, plan):
     decoded = decode_for_storage(read_log(spark, str(hostile_shop)), SOURCES)
-    assert plan(decoded).count("from_json(") == 1
+    # The other parse sees only the text of messages in which the first one found a flaw.
+    assert sorted(re.findall(r"from_json\(StructField\((\w+)", plan(decoded))) == ["flaw", "items"]
     assert "PushedFilters: [In(topic" in plan(decoded)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(decoded, "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_keys_are_broadcast_only_up_to_the_limit(spark, plan):
     rows = spark.range(1000)
     with configured(spark, {MAX_BROADCAST_KEYS.key: 10}):
-        assert "BroadcastHashJoin" in plan(narrowed(rows, spark.range(10)))
-        assert "Join" not in plan(narrowed(rows, spark.range(11)))
+        assert "BroadcastHashJoin" in plan(KeySet.of(spark.range(10)).narrow(rows))
+        assert "Join" not in plan(KeySet.of(spark.range(11)).narrow(rows))
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 @pytest.mark.parametrize(("key", "gathers_whole_keys"), [("id", True), ("id % 3", False)])
 def test_raw_rows_are_gathered_by_key_only_if_no_key_is_hot(spark, plan, key, gathers_whole_keys):
     rows = spark.range(1000).selectExpr(f"{key} AS key", "0 AS time")
@@ -79,9 +79,26 @@ def test_raw_rows_are_gathered_by_key_only_if_no_key_is_hot(spark, plan, key, ga
     assert ("Exchange" in plan(colocated)) == gathers_whole_keys
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_cut_points_are_a_constant_in_the_plan(spark, plan):
     rows = spark.range(1000).withColumn("key", F.col("id") % 2)
     text = plan(Timeline.over(rows, ["key"], ["id"]).scan(rows, before=sum_before(F.lit(1))))
     assert "_slice" in text
     assert "from_json" not in text
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_hot_product_makes_the_ledger_appear_only_twice(spark, hostile_shop, plan):
+    text = plan(stock_balance(spark, str(hostile_shop)), "formatted")
+    assert "_slice" in text
+    assert text.count("inventory_ledger.parquet") == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["live_orders", "recent_errors", "recent_order_history", "recent_revenue_buckets"]
+)
+def test_a_list_of_the_newest_takes_one_scan_and_no_job_beforehand(spark, hostile_shop, plan, name):
+    spark.sparkContext.setJobGroup(name, "planning")
+    text = plan(READ_ONLY_JOBS[name](spark, str(hostile_shop)))
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(name)
+    assert text.count("FileScan") == text.count("TakeOrderedAndProject") == 1

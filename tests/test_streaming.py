@@ -10,8 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, envelope, order, payment
 from tests.hostile_shop import build_hostile_shop
-from tests.support import JOBS, assert_matches_check, assert_same_rows, tuples
-from tillwake import settings
+from tests.support import JOBS, ONE_FILE_PER_BATCH, assert_matches_check, assert_same_rows, tuples
 from tillwake.model import Kind, Source
 from tillwake.operators.versions import current_rows
 from tillwake.session import configured
@@ -26,8 +25,6 @@ from tillwake.streaming.jobs import evolution, loading, order_state, payment_wat
 from tillwake.streaming.jobs.quarantine import USABLE_MESSAGES, quarantine_dead_letters
 from tillwake.streaming.runner import StreamJob
 
-ONE_FILE_PER_BATCH = {settings.MAX_BATCH_BYTES.key: 1, settings.MERGE_FAN_IN.key: 3}
-
 # The jobs that return one output of the full ingest.
 PARTS_OF_THE_FULL_INGEST = [
     *[name for name in JOBS if name.startswith("ingest_")],
@@ -56,7 +53,7 @@ def scattered_log(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def ingested_out_of_order(spark, scattered_log) -> Warehouse:
-    with configured(spark, ONE_FILE_PER_BATCH | {settings.SMALL_INPUT_BYTES.key: 0}):
+    with configured(spark, ONE_FILE_PER_BATCH):
         return loading.FULL_INGEST.catch_up(spark, str(scattered_log), None)
 
 
@@ -234,7 +231,7 @@ def test_quarantine_stores_a_message_that_is_read_again_once(spark, folder, out_
         assert_same_rows(Warehouse.open(spark, out_dir).read(USABLE_MESSAGES), rows[:2])
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.usefixtures("tiny_slices")
 def test_a_resumed_reader_saves_its_offsets_and_delivers_once(spark, folder, out_dir):
     folder.log(ORDERS, [envelope("c", order(n), n) for n in (1, 2, 1)])
     wound_back = [(ORDERS.topic, 0, 3, at("09:00")), (ORDERS.topic, 0, 1, at("09:30"))]

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from tests.builders import at
 from tests.support import assert_same_rows
 from tillwake import settings
+from tillwake.operators.lookup import KeySet
 from tillwake.operators.rollups import Rollup, weighted
 from tillwake.session import configured
-from tillwake.sources.merging import merge_small_parts
-from tillwake.sources.warehouse import Table, Warehouse, append, replace, replace_months
+from tillwake.sources import warehouse as warehouse_module
+from tillwake.sources.merging import in_key_ranges, merge_small_parts, parts_holding, rewrite
+from tillwake.sources.warehouse import Table, Warehouse, Write, append, replace
 
 NUMBERS = Table("numbers", {"id": "bigint"})
 OTHERS = Table("others", {"id": "bigint"})
@@ -69,7 +71,8 @@ def test_reading_from_a_time_leaves_older_months_unopened(monthly):
 
 def test_replacing_some_months_keeps_the_files_of_the_others(monthly):
     rows = monthly.read(MONTHLY).where("id = 3")
-    rewritten = monthly.commit([replace_months(MONTHLY, rows, {202402, None})])
+    parts = [part for part in monthly.parts(MONTHLY) if part.month in (202402, None)]
+    rewritten = monthly.commit([rewrite(MONTHLY, parts, rows)])
     assert_same_rows(rewritten.read(MONTHLY), [DATED[0], DATED[2]])
     kept = set(monthly.parts(MONTHLY)) & set(rewritten.parts(MONTHLY))
     assert [part.month for part in kept] == [202312]
@@ -85,3 +88,23 @@ def test_merges_bound_the_parts_and_keep_the_totals(spark, empty):
             assert len(warehouse.parts(rollup.table)) < 3
             assert Warehouse.open(spark, empty.root).commit_number == warehouse.commit_number
     assert_same_rows(warehouse.read(rollup.table), [(0, 3), (1, 2)])
+
+
+def test_a_commit_file_names_only_its_own_parts_between_full_lists(spark, empty, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FULL_LIST_EVERY", 3)
+    warehouse = empty
+    for n in range(5):
+        row = spark.range(n, n + 1)
+        warehouse = warehouse.commit([append(NUMBERS, row), replace(OTHERS, row)])
+        assert Warehouse.open(spark, empty.root).contents == warehouse.contents
+        assert empty.newest().contents == warehouse.contents
+    texts = [file.read_text() for file in sorted(Path(empty.root, "_commits").glob("*.json"))]
+    assert [text.count('"folder"') for text in texts] == [2, 2, 2, 5, 2]
+
+
+def test_parts_know_their_key_ranges(spark, empty):
+    table = Table("ranged", {"id": "bigint"}, sort_by=("id",), ranged=("id",), part_per_task=True)
+    stored = empty.commit([Write(table, in_key_ranges(table, spark.range(0, 800, 2), files=4))])
+    keys = KeySet.of(spark.range(800).where("id IN (10, 701)"))
+    assert len(Warehouse.open(spark, empty.root).near(keys.spans).parts(table)) == 2
+    assert [part.ranges["id"][0] for part in parts_holding(stored, table, keys)] == [0]
