@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -43,9 +43,12 @@ _SETTINGS = {"action": "append", "default": [], "type": setting, "metavar": "KEY
 _READERS = {int: int, date: date.fromisoformat, datetime: instant, timedelta: duration}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``, by default the one this process was started with."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run the command in ``argv``, by default the one this process was started with.
+
+    The commands are the given ``jobs``, or else all that concern the shop.
+    """
+    arguments = vars(_parser(jobs).parse_args(argv))
     action = arguments.pop("action")
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     try:
@@ -54,13 +57,21 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"tillwake: {mistake}") from mistake
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tillwake", description="Change-data analytics on Spark.")
+def _parser(jobs: Mapping[str, Callable] | None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("tillwake", description="Run a job on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", help="a Spark setting", **_SETTINGS)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    if jobs is None:
+        _add_stream_commands(commands.add_parser)
+    for name, job in sorted((jobs or catalog.jobs()).items()):
+        summary = inspect.getdoc(job).splitlines()[0]
+        _add_options(commands.add_parser(name, help=summary, description=job.__doc__), job)
+    return parser
+
 
-    follow = commands.add_parser("follow", help=_follow.__doc__)
+def _add_stream_commands(add_command: Callable[..., argparse.ArgumentParser]) -> None:
+    follow = add_command("follow", help=_follow.__doc__)
     follow.add_argument("job", choices=sorted(catalog.streams()), metavar="job")
     source = follow.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="the folder whose change log to follow")
@@ -72,15 +83,10 @@ def _parser() -> argparse.ArgumentParser:
 
     chores = {"tables": _print_tables, "unused_folders": _print_unused, "compact": _compact}
     for name, action in chores.items():
-        chore = commands.add_parser(name, help=action.__doc__)
+        chore = add_command(name, help=action.__doc__)
         chore.add_argument("out_dir", help="the output folder of a job")
         chore.set_defaults(action=action)
 
-    for name, job in sorted(catalog.jobs().items()):
-        summary = inspect.getdoc(job).splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=job.__doc__), job)
-    return parser
-
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each keyword parameter of a job as an option."""
