@@ -4,6 +4,8 @@ Each stage takes all that the stage before kept. All but the last return documen
 columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwake.llm.corpus import corpus_table
@@ -14,6 +16,7 @@ from tillwake.llm.queries import MIN_QUALITY, quality_model, rotating_mix
 from tillwake.llm.tables import stored
 from tillwake.llm.token_shards import write_token_shards
 from tillwake.llm.vocabulary import Vocabulary
+from tillwake.session import build_session
 
 # Where the shards go. If it is unset, they get a new folder inside spark.checkpoint.dir.
 SHARD_FOLDER_SETTING = "spark.tillwake.shardFolder"
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    index = run(build_session(conf={SHARD_FOLDER_SETTING: arguments.out_dir}), arguments.data_dir)
+    print(f"Wrote {index.count()} sequences to {arguments.out_dir}.")
+
+
+if __name__ == "__main__":
+    main()
