@@ -57,6 +57,7 @@ def test_components_of_a_long_chain_and_of_hubs_spread_over_many_tasks(spark):
     hubs = [(10**15, n) for n in range(1000, 1400)] + [(2000, n) for n in range(2001, 2400)]
     edges = [*zip(chain, chain[1:]), *hubs, *hubs, (5000, 5000)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = dict(tuples(connected_components(frame(spark, edges, EDGES))))
+        found = connected_components(frame(spark, edges, EDGES))
     expected = dict.fromkeys(range(-149, 150), -150) | dict.fromkeys(range(2001, 2400), 2000)
-    assert found == expected | dict.fromkeys([*range(1001, 1400), 10**15], 1000)
+    expected |= dict.fromkeys([*range(1001, 1400), 10**15], 1000)
+    assert_same_rows(found, list(expected.items()))

@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step is stored, so a lost executor costs one step at most.
     """
     while True:
-        edges = stored(edges.distinct().mapInArrow(_contract, EDGES), "components")
+        edges = stored(edges.distinct().mapInArrow(_contract, EDGES).distinct(), "components")
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges).distinct())
