@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.llm.arrays import (
@@ -124,6 +124,10 @@ def drop_contaminated(
     return with_ids(docs, stored(found, "contaminated"), "left_anti")
 
 
+def _valid_text() -> Column:
+    return F.make_valid_utf8("text").alias("text")
+
+
 def _split(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
     return words, words.hashes(fold_case=False)
@@ -154,7 +158,7 @@ def _items(benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
 
     schema = "item_id long, item_words array<long>, seed array<long>, item_place array<long>"
     return (
-        benchmark.groupBy("text")
+        benchmark.groupBy(_valid_text())
         .agg(F.min("item_id").cast("long").alias("item_id"))
         .mapInArrow(hashed, schema)
         .where(F.size("item_words") >= rule.min_item_words)
@@ -212,7 +216,7 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, rule: OverlapRule) -> Da
 
     schema = "doc_id long, start long, words array<long>, seed array<long>, place array<long>"
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), _valid_text())
         .mapInArrow(cut, schema)
         .withColumn("excerpt", F.monotonically_increasing_id())
     )

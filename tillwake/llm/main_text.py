@@ -47,4 +47,4 @@ def main_text(html: Column | str, tree: Tree) -> Column:
             texts += ["\n".join([block for block in own if next(kept)]) for own in blocks]
         return pa.array(texts, pa.string())
 
-    return extract(html)
+    return extract(F.make_valid_utf8(html))

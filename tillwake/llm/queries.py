@@ -37,7 +37,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, vocabulary: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, vocabulary: str | None = None
 ) -> DataFrame:
     """Write all documents as shuffled token shards, and return the index of their sequences."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -140,3 +140,17 @@ def rotating_mix(sizes: DataFrame, weights: Sequence[float] = SOURCE_WEIGHTS) ->
     ranked = with_total_before(sources, [F.asc_nulls_last("source")], F.lit(1), "rank")
     weight = F.get(F.lit(list(weights)), (F.col("rank") % len(weights)).cast("int"))
     return plan_mix(sizes, ranked.select("source", weight.alias("weight")))
+
+
+JOBS = (
+    benchmark_contamination,
+    training_shards,
+    license_labels,
+    quality_scores,
+    source_mix,
+    language_model_scores,
+    repeated_passages,
+    near_duplicates,
+    page_texts,
+    embedding_neighbours,
+)
