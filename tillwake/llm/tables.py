@@ -15,8 +15,8 @@ from tillwake.sources.files import Files
 # A join spreads a key over one more task for about this many of its rows.
 LANE_ROWS = Setting("spark.tillwake.laneRows", 128)
 
-# How many of the most frequent keys are spread. Any other key holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# Only a key with over one row in this many is spread, so fewer than this many keys are broadcast.
+MAX_HOT_KEYS = 100_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -68,12 +68,9 @@ def salted_join(
     sizes = rows.groupBy(key).count() if sizes is None else sizes
     lane_rows = LANE_ROWS.get(spark)
     needed = F.least(F.ceil(F.col("count") / lane_rows), F.lit(4 * shuffle_partitions(spark)))
-    hot = F.broadcast(
-        sizes.where(F.col("count") > lane_rows)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, needed.alias("_lanes"))
-    )
+    large = sizes.where(F.col("count") > lane_rows)
+    is_hot = F.col("count") > large.agg(F.sum("count") / MAX_HOT_KEYS).scalar()
+    hot = F.broadcast(large.where(is_hot).select(key, needed.alias("_lanes")))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
