@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame
 from tests.support import PLAIN_SHUFFLES, assert_same_rows, busiest_task_share, tuples
+from tillwake.llm import components
 from tillwake.llm.components import EDGES, connected_components
 from tillwake.llm.tables import salted_join, stored, with_ids, with_total_before
 from tillwake.session import CHECKPOINT_SETTING, configured
@@ -52,10 +53,12 @@ def test_stored_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in stored(spark.range(5), "five").inputFiles())
 
 
-def test_components_of_a_long_chain_and_of_hubs_spread_over_many_tasks(spark):
+def test_components_of_a_long_chain_and_of_hubs_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
     chain = Random(2).sample(range(-150, 150), 300)
     hubs = [(10**15, n) for n in range(1000, 1400)] + [(2000, n) for n in range(2001, 2400)]
     edges = [*zip(chain, chain[1:]), *hubs, *hubs, (5000, 5000)]
+    Random(3).shuffle(edges)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = connected_components(frame(spark, edges, EDGES))
     expected = dict.fromkeys(range(-149, 150), -150) | dict.fromkeys(range(2001, 2400), 2000)

@@ -1,7 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,8 @@ from tillwake.llm.tables import salted_join, stored
 
 EDGES = "high long, low long"
 
-# A task joins up the edges of this many Arrow batches at a time.
-_BATCHES_AT_ONCE = 100
+# A task joins up about this many edges in memory, which saves steps across the cluster.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every step is stored, so a lost executor costs one step at most.
     """
     while True:
-        edges = stored(edges.distinct().mapInArrow(_contract, EDGES).distinct(), "components")
+        edges = stored(_contracted(stored(edges, "links")), "components")
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges).distinct())
@@ -43,10 +42,24 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"high": nodes[linked], "low": nodes[parent[linked]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while group := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(group)
-        yield spanning_stars(edges["high"].to_numpy(), edges["low"].to_numpy())
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Edges with the same components, each from its larger node to its smaller one."""
+    most = EDGES_PER_TASK
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return spanning_stars(*map(np.asarray, pa.Table.from_batches(batches).columns))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for batch in batches:
+            pending.append(batch)
+            if sum(map(len, pending)) >= most:
+                yield stars(pending)
+                pending = []
+        if pending:
+            yield stars(pending)
+
+    return edges.coalesce(edges.count() // most + 1).mapInArrow(contract, EDGES).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
