@@ -80,7 +80,7 @@ def test_members_that_are_unlike_their_centre_are_still_linked(spark):
     sets = frame(spark, rows, "doc_id long, shingles array<long>, size long")
     stars = frame(spark, [(0, doc_id) for doc_id in members], "centre long, doc_id long")
     unlinked = frame(spark, [], EDGES)
-    links = star_remainders.links_among_members(stars, unlinked, sets, Fraction(4, 5))
+    links = star_remainders.with_remaining_links(stars, unlinked, sets, Fraction(4, 5))
     assert tuples(links) == [(2, 1)]
 
 

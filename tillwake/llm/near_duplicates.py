@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwake.llm.arrays import as_lists
 from tillwake.llm.components import connected_components
 from tillwake.llm.minhash import OnePermutationHasher, rows_per_band, shingle_sets
-from tillwake.llm.star_remainders import is_similar, links_among_members
+from tillwake.llm.star_remainders import is_similar, with_remaining_links
 from tillwake.llm.tables import salted_join, stored, with_ids
 from tillwake.llm.words import small_batches
 
@@ -61,8 +61,7 @@ def near_duplicate_groups(
 
     least = Fraction(str(threshold))
     components = connected_components(_confirmed(stars, sets, least))
-    remainders = links_among_members(stars, components, sets, least)
-    components = connected_components(components.unionByName(remainders))
+    components = with_remaining_links(stars, components, sets, least)
 
     groups = originals.join(components, F.col("doc_id") == F.col("high"), "left").select(
         "digest", F.coalesce("low", "doc_id").alias("group")

@@ -1,8 +1,11 @@
 """The exact search for links between members of a star that its centre does not connect.
 
-Only *outsiders*, the members outside a star's largest component, can add a link. Most of them are
-ruled out in linear time, because too many of their shingles occur nowhere else. The others are
-compared with their star in tiles of bounded size, and a tile emits only a spanning forest.
+Similar sets must share one of their rarest shingles (prefix filtering; Xiao et al., 2008), so the
+members are grouped by those. In a group, only *outsiders*, which are not in its largest component,
+can add a link. They are compared in tiles of bounded size, and a tile emits only a spanning forest.
+
+In a large group the outsiders first meet just one block of that component, which most of them join.
+Only those that are still outside then meet all the rest.
 """
 
 from fractions import Fraction
@@ -13,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwake.llm.components import EDGES, spanning_stars
+from tillwake.llm.components import EDGES, connected_components, spanning_stars
 from tillwake.llm.tables import salted_join, stored
 
 # A block, half a tile, holds about this many shingles, and a set weighs at least _SET_WEIGHT.
@@ -31,12 +34,10 @@ def is_similar(common: Counts, both_sizes: Counts, threshold: Fraction) -> Count
     return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
 
 
-def links_among_members(
+def with_remaining_links(
     stars: DataFrame, components: DataFrame, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Edges between the ``components`` that similar members of one star belong to."""
-    members = stored(_members_of_split_stars(stars, components, sets), "split-stars")
-    members = stored(_still_possible(members, sets, threshold), "open-members")
+    """``components``, merged wherever two members of one star are similar."""
 
     def compare(tile: pa.Table) -> pa.Table:
         shingles = tile["shingles"].combine_chunks()
@@ -48,79 +49,112 @@ def links_among_members(
         links = spanning_stars(component[left[apart]], component[right[apart]])
         return pa.Table.from_batches([links])
 
-    return _tiles(members, sets).groupBy("centre", "first", "second").applyInArrow(compare, EDGES)
-
-
-def _members_of_split_stars(stars: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    members = (
-        stars.join(sets.select("doc_id", "size"), "doc_id")
-        .join(components, F.col("doc_id") == F.col("high"), "left")
-        .select("centre", "doc_id", "size", F.coalesce("low", "doc_id").alias("component"))
-    )
-    split = (
-        members.groupBy("centre", "component")
-        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
-        .groupBy("centre")
-        .agg(
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.min("size").alias("least_size"),
-            F.count("*").alias("components"),
-        )
-        .where(F.col("components") > 1)
-    )
-    sizes = stars.groupBy("centre").count()
-    return salted_join(members, split, "centre", spread_by="doc_id", sizes=sizes).select(
-        *members.columns, "least_size", (F.col("component") != F.col("largest")).alias("outsider")
+    doubtful = sets.join(_in_split_stars(stars, components), "doc_id", "left_semi")
+    postings = stored(_grouped(_prefixes(doubtful, threshold), threshold), "postings")
+    for exhaustive in (False, True):
+        members = _with_component(postings, components)
+        groups = stored(_layouts(members).where(F.col("is_large") | (not exhaustive)), "groups")
+        n_groups, n_large = groups.agg(F.count("*"), F.count_if("is_large")).first()
+        if n_groups:
+            tiles = _tiles(members, groups, exhaustive).join(sets.drop("size"), "doc_id")
+            links = tiles.groupBy("group", "first", "second").applyInArrow(compare, EDGES)
+            components = connected_components(components.unionByName(links))
+        if not n_large:
+            break
+    return components
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, F.col("doc_id") == F.col("high"), "left")
+    return joined.select(*rows.columns, F.coalesce("low", "doc_id").alias("component"))
+
+
+def _in_split_stars(stars: DataFrame, components: DataFrame) -> DataFrame:
+    is_split = F.min("component") < F.max("component")
+    by_centre = _with_component(stars, components).groupBy("centre")
+    split = by_centre.agg(is_split.alias("is_split"), F.count("*").alias("count")).where("is_split")
+    split = stored(split, "split-stars")
+    return salted_join(stars, split, "centre", spread_by="doc_id", sizes=split)
+
+
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each shingle that can be the rarest one that a set shares with a similar set.
+
+    ``most`` is the largest intersection that the two can have then.
+    """
+    held = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    shared = stored(held.groupBy("shingle").count().where(F.col("count") > 1), "shared-shingles")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
+    prefixes = (
+        salted_join(held, shared, "shingle", spread_by="doc_id", sizes=shared)
+        .groupBy("doc_id", "size")
+        .agg(rarest_first.alias("shingles"), F.count("*").alias("n_shared"))
+        .select("doc_id", "size", "n_shared", F.posexplode("shingles").alias("rarer", "shingle"))
+        .select("shingle", "doc_id", "size", (F.col("n_shared") - F.col("rarer")).alias("most"))
+        .where(is_similar(F.col("most"), F.col("size") + F.col("most"), threshold))
     )
+    return stored(prefixes, "prefixes")
 
 
-def _still_possible(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Drop the members that would be unlike even a partner holding all their shared shingles."""
-    private = (
-        sets.join(members, "doc_id", "left_semi")
-        .select("doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("private"))
-    )
-    shared = F.col("size") - F.coalesce("private", F.lit(0))
-    possible = is_similar(shared, F.col("size") + F.greatest("least_size", shared), threshold)
-    return members.join(private, "doc_id", "left").where(possible).drop("private", "least_size")
+def _grouped(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that share a prefix shingle, less those for which even the smallest is too large.
 
+    A ``group`` takes all shingles whose first holder is the same. Long texts, which share many
+    shingles with much the same partners, thus stay in a few groups.
+    """
+    holders = prefixes.groupBy("shingle").agg(
+        F.min("doc_id").alias("group"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("count"),
+    )
+    members = salted_join(prefixes, holders, "shingle", spread_by="doc_id", sizes=holders)
+    possible = is_similar(F.col("most"), F.col("size") + F.col("least_size"), threshold)
+    return members.where(possible).select("group", "doc_id", "size").distinct()
 
-def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pair each block of outsiders with every other block. Outsiders have the low numbers."""
-
-    def blocks(side: Column) -> Column:
-        weight = F.when(side, F.greatest("size", F.lit(_SET_WEIGHT))).otherwise(0)
-        return F.ceil(F.sum(weight) / BLOCK_SHINGLES)
 
-    outsider, outer, inner = F.col("outsider"), F.col("outer_blocks"), F.col("inner_blocks")
-    layouts = (
-        members.groupBy("centre")
+def _layouts(members: DataFrame) -> DataFrame:
+    """The blocks of each group that has outsiders."""
+    inner, total = F.col("largest.weight"), F.col("weight")
+    weight = F.greatest("size", F.lit(_SET_WEIGHT))
+    return (
+        members.groupBy("group", "component")
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("count"))
+        .groupBy("group")
         .agg(
-            blocks(outsider).alias("outer_blocks"),
-            F.greatest(blocks(~outsider), F.lit(1)).alias("inner_blocks"),
-            F.count("*").alias("count"),
+            F.max(F.struct("weight", "component")).alias("largest"),
+            F.sum("weight").alias("weight"),
+            F.sum("count").alias("count"),
+        )
+        .where(total > inner)
+        .select(
+            "group",
+            "count",
+            F.col("largest.component").alias("largest"),
+            F.ceil((total - inner) / BLOCK_SHINGLES).alias("outer_blocks"),
+            F.ceil(inner / BLOCK_SHINGLES).alias("inner_blocks"),
+            (total > BLOCK_SHINGLES).alias("is_large"),
         )
-        .where((outer > 0) & (F.col("count") > 1))
     )
-    draw = F.xxhash64("doc_id")
+
+
+def _tiles(members: DataFrame, groups: DataFrame, exhaustive: bool) -> DataFrame:
+    """Pair each block of outsiders with the first other block, or with all blocks but itself."""
+    outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("doc_id")
+    outsider = F.col("component") != F.col("largest")
     block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
+    to_meet = F.sequence(F.lit(0), outer + inner - 1) if exhaustive else F.array(outer)
+    takes_part = (block == outer) | exhaustive
+    partners = F.when(outsider, to_meet).when(takes_part, F.sequence(F.lit(0), outer - 1))
     return (
-        salted_join(members, layouts, "centre", spread_by="doc_id", sizes=layouts)
-        .join(sets.select("doc_id", "shingles"), "doc_id")
+        salted_join(members, groups, "group", spread_by="doc_id", sizes=groups)
         .withColumns({"block": block, "partner": F.explode(partners)})
         .where(F.col("block") != F.col("partner"))
         .select(
-            "centre",
+            "group",
             F.least("block", "partner").alias("first"),
             F.greatest("block", "partner").alias("second"),
+            "doc_id",
             "component",
-            "shingles",
         )
     )
 
