@@ -9,14 +9,15 @@ from hypothesis import given, settings, strategies
 
 from tests.llm.support import frame, prose, read_rows, text_of, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, tuples
+from tillwake.llm.block_features import FEATURES, flatten
 from tillwake.llm.decision_tree import classify, grow_tree
-from tillwake.llm.html_blocks import FEATURES, flatten
 from tillwake.llm.labelled_pages import labelled_pages
 from tillwake.llm.main_text import fit_block_tree, main_text
 from tillwake.llm.queries import page_texts
 
 A, B, C, NOISE = (text_of(prose(seed, size)) for seed, size in enumerate((60, 45, 70, 35)))
 LINKS = "<ul>" + '<li><a href="/">Some page</a>' * 5 + "</ul>"
+REPLY = f'<div><div><a href="/">Ann</a> today</div><p>{NOISE}</p></div>'
 BODY = f'<h1>Title</h1><p>{A}<p>Yes.<h2>Part</h2><p>{B} <a href="/">more</a></p><p>{C}</p>'
 MAIN_TEXT = f"Title\n{A}\nYes.\nPart\n{B} more\n{C}"
 
@@ -36,6 +37,10 @@ LAYOUTS = {
     f"<div><h2>Part</h2><div>{B} more</div><div>{C}</div></div></div><div>{NOISE}</div>",
     "title apart": f'<nav>{LINKS}</nav><div><h1>Title</h1><div class="entry-content"><p>{A}<p>Yes.'
     f"<h2>Part</h2><p>{B} more<p>{C}</div></div><footer>{NOISE}</footer>",
+    "related links": f"<article>{BODY}<div><h3>See also</h3>{LINKS}</div></article>",
+    "nested replies": f"<div>{LINKS}</div><div>{BODY}<div><h3>Replies</h3>{REPLY * 3}</div></div>",
+    "deep sections": f"<article><h1>Title</h1><div><section><p>{A}<div><p>Yes.</div></section>"
+    f"<section><h2>Part</h2><div><p>{B} more<p>{C}</div></section></div></article>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td colspan=2>Contact us</table>",
     "misleading wrappers": f'<body class="sidebar-left"><form><div class="layout sidebar-right">'
     f"<nav>{LINKS}</nav><article>{BODY}</article><aside>{NOISE}</aside></div></form>",

@@ -1,4 +1,4 @@
-"""Flattens a web page into blocks of text and describes each block by a few numbers."""
+"""Flattens a web page into blocks of text, and notes what the markup says about each."""
 
 import re
 from collections import Counter
@@ -7,16 +7,14 @@ from html import unescape
 from itertools import takewhile
 from typing import NamedTuple
 
-import numpy as np
-
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe|noscript|script|style|textarea|title"
 _UNREAD = set("audio button canvas object select svg template video".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _WRAPPERS = set("blockquote dl figure li ol p table tbody tfoot thead tr ul".split())
 _LANDMARKS = set("aside dialog footer header menu nav".split())
-_BLOCKS = (_HEADINGS | _WRAPPERS | _LANDMARKS) | set(
+_BLOCKS = (HEADINGS | _WRAPPERS | _LANDMARKS) | set(
     "address article body caption center dd details div dt fieldset figcaption form hgroup hr html "
     "legend main pre section summary td th".split()
 )
@@ -50,23 +48,8 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{1000,};?")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "heading",
-    "content_mark",
-    "in_best_marked",
-    "in_wordiest_container",
-    "in_title_container",
-    "in_story",
-)
-
 
-class _Scope(NamedTuple):
+class Scope(NamedTuple):
     """An open element and what its text inherits.
 
     ``mark`` ranks the markup's claim that this is the content. ``marked_at`` and ``furniture_at``
@@ -84,77 +67,32 @@ class _Scope(NamedTuple):
 
 
 @dataclass
-class _Block:
+class Block:
     """``container`` spans the innermost element that holds this block and others."""
 
     text: str
     words: int
     link_density: float
-    scope: _Scope
+    scope: Scope
     container: range = range(0)
 
 
-def flatten(html: str | None) -> tuple[list[str], np.ndarray]:
-    """The page's non-empty blocks in order, and a row of ``FEATURES`` for each.
+class Page:
+    """The non-empty ``blocks`` in order, and the ``containers`` of several, innermost first.
 
     Block elements and two line breaks in a row end a block. Character references are decoded and
     white space is collapsed. Scripts, styles, controls and hidden elements give no text. Unclosed
     and stray tags are tolerated.
     """
-    page = _Page(html or "")
-    if not page.blocks:
-        return [], np.zeros((0, len(FEATURES)))
-    return [block.text for block in page.blocks], _describe(page)
-
-
-def _describe(page: "_Page") -> np.ndarray:
-    """The *story* is the least element that holds both the title and the wordiest container.
-
-    Menus, adverts and other *furniture* are no part of it, and have a ``content_mark`` of -1.
-    """
-    blocks = page.blocks
-    is_furniture = [block.scope.furniture_at not in page.frames for block in blocks]
-    plain = [b for b, other in zip(blocks, is_furniture) if not other and b.link_density < 1]
-    best_mark = max((block.scope.mark for block in plain), default=0)
-    plain = [block for block in plain if block.scope.mark == best_mark]
-    words_in: Counter[range] = Counter()
-    for block in plain:
-        words_in[block.container] += block.words * (1 - block.link_density)
-    wordiest = max(words_in, key=words_in.get, default=range(len(blocks)))
-    titles = [
-        block.container
-        for block, other in zip(blocks[: wordiest.stop], is_furniture)
-        if block.scope.block_tag == "h1" and not other
-    ]
-    titled = titles[-1] if titles else wordiest
-    both = min(titled.start, wordiest.start), max(titled.stop, wordiest.stop) - 1
-    story = next(held for held in page.containers if both[0] in held and both[1] in held)
-    context = [
-        (
-            block.scope.block_tag in _HEADINGS,
-            -1 if other else block.scope.mark,
-            0 < block.scope.mark == best_mark and not other,
-            number in wordiest,
-            number in titled,
-            number in story and not other,
-        )
-        for number, (block, other) in enumerate(zip(blocks, is_furniture))
-    ]
-    shallow = np.array([(0, 0), *[(block.words, block.link_density) for block in blocks], (0, 0)])
-    return np.column_stack([shallow[1:-1], shallow[:-2], shallow[2:], context])
-
-
-class _Page:
-    """``frames`` numbers the elements that look like furniture but enclose the content."""
 
     def __init__(self, html: str):
-        self.blocks: list[_Block] = []
+        self.blocks: list[Block] = []
         self.containers: list[range] = []
-        self.frames = {0}
-        self._scopes = [_Scope()]
+        self._frames = {0}
+        self._scopes = [Scope()]
         self._open_tags: Counter[str] = Counter()
         self._uncontained: list[int] = []
-        self._parts: list[tuple[str, _Scope]] = []
+        self._parts: list[tuple[str, Scope]] = []
         self._after_break = False
 
         done = 0
@@ -169,6 +107,10 @@ class _Page:
         while self._scopes:
             self._close_innermost()
 
+    def is_furniture(self, block: Block) -> bool:
+        """Whether the markup calls the block a menu, an advert or the like."""
+        return block.scope.furniture_at not in self._frames
+
     def _text(self, text: str) -> None:
         if text and not self._scopes[-1].unread:
             decoded = unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
@@ -195,18 +137,18 @@ class _Page:
         self._scopes.append(scope)
         self._open_tags[tag] += 1
 
-    def _note_frames(self, content: _Scope) -> None:
+    def _note_frames(self, content: Scope) -> None:
         """A class name or a form around the content misleads, but a landmark element does not."""
-        if content.furniture_at not in self.frames:
+        if content.furniture_at not in self._frames:
             around = takewhile(lambda scope: scope.tag not in _LANDMARKS, self._scopes)
-            self.frames |= {scope.furniture_at for scope in around}
+            self._frames |= {scope.furniture_at for scope in around}
 
     def _end_tag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(still_open, 0):
             self._close_innermost()
 
-    def _scope_of(self, tag: str, attributes: str, number: int) -> _Scope:
+    def _scope_of(self, tag: str, attributes: str, number: int) -> Scope:
         outer = self._scopes[-1]
         attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         hints = _hints(attrs) if attrs and tag not in ("html", "body", "main") else set()
@@ -215,7 +157,7 @@ class _Page:
             furniture.discard("header")
         mark = 0 if furniture or tag not in _BLOCKS else _content_mark(tag, hints)
         hidden = "hidden" in attrs or bool(_INVISIBLE.search(attrs.get("style", "")))
-        return _Scope(
+        return Scope(
             tag=tag,
             block_tag=tag if tag in _BLOCKS or tag in _UNREAD else outer.block_tag,
             first_block=len(self.blocks),
@@ -248,7 +190,7 @@ class _Page:
             density = linked / sum(size for size, _ in sized)
             _, scope = max(sized, key=lambda part: part[0])
             self._uncontained.append(len(self.blocks))
-            self.blocks.append(_Block(" ".join(words), len(words), density, scope))
+            self.blocks.append(Block(" ".join(words), len(words), density, scope))
 
 
 def _hints(attrs: dict[str, str]) -> set[str]:

@@ -11,9 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 _STYLES = ("elements", "classes", "bare")
+_COMMENT_SHAPES = (
+    "<div><p>{link} {name}</p><p>{text}</p></div>",
+    "<div><div>{name}</div><p>{text}</p>{link}</div>",
+    "<div><div>{name}</div><div>{text}</div></div>",
+    "<div>{name}: {text} {link}</div>",
+)
 
 
-def labelled_pages(spark: SparkSession, count: int = 450, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html`` and its main ``text``, one block per line."""
     pages = [_Page(random.Random(f"{seed}/{n}"), _STYLES[n % len(_STYLES)]) for n in range(count)]
     texts = ["\n".join(page.main_blocks) for page in pages]
@@ -30,9 +36,11 @@ class _Page:
             middle = f"<main>{middle}</main>"
         after = self._some(self._advert, self._form, self._footer)
         self.html = f"<html><body>{before}{middle}{after}</body></html>"
+        self.main_blocks.sort(key=lambda block: self.html.index(block.split()[0]))
 
     def _some(self, *parts: Callable[[], str]) -> str:
-        return "".join(part() for part in parts if self._draws.random() < 0.7)
+        chance = self._draws.choice((0, 0.7, 0.7, 0.9))
+        return "".join(part() for part in parts if self._draws.random() < chance)
 
     def _repeated(self, part: Callable[[], str], least: int, most: int) -> str:
         return "".join(part() for _ in range(self._draws.randint(least, most)))
@@ -65,20 +73,33 @@ class _Page:
     def _article(self) -> str:
         """The title may have an element of its own, and so may each part of the text."""
         draws, longest = self._draws, self._draws.choice((12, 40, 150, 400))
-        title = self._main("h1", 1, 14) if draws.random() < 0.9 else ""
+        title = self._main(draws.choice(["h1"] * 5 + ["h2"]), 1, 14) if draws.random() < 0.9 else ""
         if draws.random() < 0.25:
             title = f"<div>{title}{self._main('p', 5, 30)}</div>"
-        sections = [self._section(longest) for _ in range(draws.choice((1, 1, 1, 2, 4)))]
+        sections = [self._section(longest) for _ in range(draws.choice((1, 1, 2, 3)))]
+        if draws.random() < 0.4:
+            sections = [self._boxed(section) + self._some(self._banner) for section in sections]
+        inner = title + "".join(sections) + (self._related() if draws.random() < 0.3 else "")
         if draws.random() < 0.3:
-            sections = [f"<div>{section}</div>" for section in sections]
+            inner += self._comments(unnamed=0)
+        # Only its h1 tells where an article without an element of its own begins.
+        if self._style == "bare" and "<h1>" in title and draws.random() < 0.25:
+            return inner
         element, name = draws.choice([("article", "post")] * 2 + [("main", "content")])
-        return self._part(element, name, title + "".join(sections), unnamed=0.1)
+        return self._part(element, name, inner, unnamed=0.1)
+
+    def _boxed(self, section: str) -> str:
+        """In an element of its own, which may stand under a heading inside another."""
+        if self._draws.random() < 0.6:
+            return f"<div>{section}</div>"
+        return f"<div>{self._main('h2', 1, 8)}<div>{section}</div></div>"
 
     def _section(self, longest: int) -> str:
+        tag = self._draws.choice(["p"] * 5 + ["div"])
         kinds = {
-            lambda: self._main("p", longest // 8, longest): 10,
-            lambda: self._main("p", 1, 6): 3,
-            lambda: self._main("p", 2, longest, link_words=6): 3,
+            lambda: self._main(tag, longest // 8, longest): 10,
+            lambda: self._main(tag, 1, 6): 3,
+            lambda: self._main(tag, 2, longest, link_words=longest // 4): 3,
             lambda: self._main("h2", 1, 8): 1.5,
             lambda: f"<ul>{self._repeated(lambda: self._main('li', 1, 12), 2, 4)}</ul>": 1,
             lambda: self._main("blockquote", 5, 40): 0.5,
@@ -86,12 +107,13 @@ class _Page:
             lambda: f'<div class="ad">{self._aside()}</div>': 1,
         }
         more = self._draws.choices(list(kinds), list(kinds.values()), k=self._draws.randint(0, 8))
-        return self._main("p", 1, longest) + "".join(kind() for kind in more)
+        return self._main(tag, 1, longest) + "".join(kind() for kind in more)
 
     def _masthead(self) -> str:
         tag = self._draws.choice(("h1", "h2", "div"))
         name = self._link(3) if self._draws.random() < 0.6 else self._words(1, 3)
-        return self._part("header", "header", f"<{tag}>{name}</{tag}><p>{self._words(2, 9)}</p>")
+        motto = self._some(lambda: f"<p>{self._words(2, 9)}</p>")
+        return self._part("header", "header", f"<{tag}>{name}</{tag}>{motto}")
 
     def _menu(self) -> str:
         entries = self._repeated(lambda: f"<li>{self._link(2)}</li>", 1, 6)
@@ -103,15 +125,26 @@ class _Page:
     def _advert(self) -> str:
         return self._part("div", "ad", self._aside())
 
-    def _comments(self) -> str:
+    def _related(self) -> str:
+        entries = self._repeated(lambda: f"<li>{self._link(9)}</li>", 2, 5)
+        inner = f"<h3>{self._words(1, 3)}</h3><ul>{entries}</ul>"
+        return self._part("aside", "related", inner, unnamed=0.5)
+
+    def _banner(self) -> str:
+        return self._part("div", "ad", self._link(9))
+
+    def _comments(self, unnamed: float = 0.3) -> str:
+        shape = self._draws.choice(_COMMENT_SHAPES)
+
         def comment() -> str:
-            return f"<div><p>{self._link(2)} {self._words(1, 4)}</p><p>{self._aside()}</div>"
+            return shape.format(link=self._link(2), name=self._words(1, 4), text=self._aside())
 
         heading = f"<h3>{self._words(1, 2)}</h3>"
-        return self._part("div", "comments", heading + self._repeated(comment, 1, 3))
+        return self._part("div", "comments", heading + self._repeated(comment, 1, 5), unnamed)
 
     def _sidebar(self) -> str:
-        teasers = self._repeated(lambda: f"<p>{self._link(9)}</p><p>{self._aside()}</p>", 1, 3)
+        shape = self._draws.choice(("<p>{}</p><p>{}</p>", "<p>{0}</p>", "<p>{1}</p>"))
+        teasers = self._repeated(lambda: shape.format(self._link(9), self._aside()), 1, 3)
         return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3>{teasers}")
 
     def _form(self) -> str:

@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwake.llm.block_features import FEATURES, flatten
 from tillwake.llm.decision_tree import Tree, classify, grow_tree
-from tillwake.llm.html_blocks import FEATURES, flatten
 from tillwake.llm.words import slices
 
 
 def fit_block_tree(
-    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 9, min_leaf: int = 8
+    labelled: DataFrame, max_pages: int = 1000, max_depth: int = 12, min_leaf: int = 10
 ) -> Tree:
     """Learn from pages (``html``) whose main ``text`` is known, with one block on each line.
 
