@@ -20,6 +20,8 @@ from tillwake.llm.corpus import corpus_table, is_held_out
 from tillwake.llm.quality import FourierFeatures, fit_quality_model, isotonic_fit
 from tillwake.llm.queries import quality_scores
 from tillwake.llm.text_statistics import STATISTICS, text_statistics
+from tillwake.session import configured
+from tillwake.settings import MAX_BROADCAST_KEYS
 
 
 def labels(spark, rows):
@@ -49,12 +51,14 @@ def test_isotonic_fit_pools_violators_by_weight():
     assert (knots.tolist(), values.tolist()) == ([0, 1.75, 3], pytest.approx([0, 0.4, 1]))
 
 
-def test_the_summed_equations_give_the_ridge_solution_despite_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_the_summed_equations_give_the_ridge_solution_despite_odd_rows(spark, broadcast_limit):
     texts = [text_of(prose(n, 40)).replace(" ", " " if n % 2 else "$$ ") for n in range(60)]
     rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, "no id")]
     given = [(n, n % 2) for n in range(62)] + [(1, 0), (2, None), (62, 7), (None, 1), (999, 1)]
     docs = with_clashing_columns(documents(spark, rows))
-    model = fit_quality_model(docs, with_clashing_columns(labels(spark, given)), penalty=0.1)
+    with configured(spark, {MAX_BROADCAST_KEYS.key: broadcast_limit}):
+        model = fit_quality_model(docs, with_clashing_columns(labels(spark, given)), penalty=0.1)
 
     known = [(text, 0.5 if n == 1 else n % 2) for n, text in rows if n is not None and n < 62]
     design = model.features(text_statistics(pa.array([text for text, _ in known])))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwake.llm.arrays import as_lists
-from tillwake.llm.tables import stored
+from tillwake.llm.tables import are_few, stored
 from tillwake.llm.text_statistics import STATISTICS, text_statistics
 
 # Ridge scores are clipped to this range and counted in steps of this width for the calibration.
@@ -39,8 +39,11 @@ class FourierFeatures:
         return cls(frequencies, random.uniform(0, 2 * np.pi, count))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        waves = np.cos(points @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
-        return np.column_stack([waves, np.ones(len(points))])
+        design = points @ np.pad(self.frequencies, ((0, 0), (0, 1)))
+        design[:, :-1] += self.phases
+        np.cos(design, out=design)
+        design[:, :-1] *= np.sqrt(2 / len(self.phases))
+        return design
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,10 @@ def isotonic_fit(
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Statistics and label of each labelled document. Texts are not shuffled."""
+    """Statistics and label of each labelled document. Texts are never shuffled.
+
+    Few labels are broadcast to pick out their texts. For many, all texts are described first.
+    """
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -114,6 +120,9 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     label = F.col("label").cast("double")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    if are_few(known := stored(known, "labels")):
+        labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+        return labelled.select(statistics("text").alias("statistics"), "label")
     described = docs.select("doc_id", statistics("text").alias("statistics"))
     return described.join(known, "doc_id").select("statistics", "label")
 
