@@ -188,7 +188,7 @@ def _bucketed_in_place(rows: DataFrame) -> Iterator[DataFrame]:
     spark, name = rows.sparkSession, f"tillwake_tokens_{uuid.uuid4().hex}"
     origin = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
     keyed = rows.withColumns(origin)
-    keyed.write.bucketBy(min(4 * shuffle_partitions(spark), _MAX_BUCKETS), "task").saveAsTable(
+    keyed.write.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), "task").saveAsTable(
         name, format="parquet", path=scratch_folder(spark, "tokens"), compression="zstd"
     )
     try:
