@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwake.llm.arrays import bounds_of
-from tillwake.session import output_folder
+from tillwake.session import configured, output_folder
 from tillwake.settings import MAX_BROADCAST_KEYS, Setting
 from tillwake.sources.files import Files
 
@@ -18,6 +18,9 @@ LANE_ROWS = Setting("spark.tillwake.laneRows", 128)
 # Only a key with over one row in this many is spread, so fewer than this many keys are broadcast.
 MAX_HOT_KEYS = 100_000
 
+# Spark's default would keep a few copies of 64 MiB of text in every Python worker.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -35,7 +38,8 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, name)
-    rows.write.mode("append").parquet(folder)
+    with configured(spark, SMALL_ARROW_BATCHES):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,8 +5,9 @@ of one length. A Feistel permutation gives each sequence a slot, and each range
 file of little-endian ids without header. A trainer reads the files front to back and resumes from
 a slot number with one seek. The bytes depend on the rows and the key, never on the partitioning.
 
-Every row is written, repeated rows each time. A null or empty text is just an end token. The last
-sequence is filled up with end tokens, and an empty table gives a manifest without shards.
+Every row is written, repeated rows each time. A null or empty text is just an end token, and bytes
+that are not UTF-8 become U+FFFD. The last sequence is filled up with end tokens, and an empty table
+gives a manifest without shards.
 """
 
 import json
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 
 from tillwake.llm.arrays import as_blobs, bounds_of, from_blobs, ranges, run_starts, run_sums
 from tillwake.llm.feistel import FeistelPermutation
-from tillwake.llm.tables import scratch_folder, shuffle_partitions, with_total_before
+from tillwake.llm.tables import (
+    SMALL_ARROW_BATCHES,
+    scratch_folder,
+    shuffle_partitions,
+    with_total_before,
+)
 from tillwake.llm.vocabulary import Vocabulary
 from tillwake.llm.words import small_batches
 from tillwake.session import configured, output_folder
@@ -133,7 +139,8 @@ def write_token_shards(
     codec = vocabulary.load()
     dtype = "<u2" if codec.size <= 2**16 else "<u4"
 
-    with _bucketed_in_place(_tokenized(docs, vocabulary, dtype)) as tokens:
+    tokenized = _tokenized(docs, vocabulary, dtype)
+    with configured(spark, SMALL_ARROW_BATCHES), _bucketed_in_place(tokenized) as tokens:
         shards = TokenShards(
             folder=files.qualified(folder),
             index_name=f"index-{uuid.uuid4().hex}",
@@ -173,7 +180,7 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, dtype: str) -> DataFrame
             )
 
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
+        docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .mapInArrow(encode, "doc_id long, n_tokens long, tokens binary")
         .withColumn("digest", F.xxhash64("tokens"))
     )
