@@ -7,6 +7,7 @@ or empty text is just that end token. Every row counts, repeated rows each time.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,9 @@ from tillwake.llm.words import small_batches, split_words
 END_TOKEN = np.uint64(1)
 
 # A task counts this many keys before it hands the counts to the shuffle.
-_KEYS_AT_ONCE = 1 << 22
+_KEYS_AT_ONCE = 1 << 21
+
+_BANDS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class WordCounts:
         """Per row: ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known`` and ``base_score``.
 
         The score is the sum of log10((count + 1) / (all + distinct + 1)) over the text's tokens.
-        The ``head_tokens`` most frequent counts are broadcast, and all others are joined.
+        Up to ``head_tokens`` of the highest counts are broadcast, and all others are joined.
         """
         rows = stored(self._scored_by_head(docs, head_tokens), "head-scores")
         rare = rows.select("row", F.inline(F.arrays_zip("token", "repeats")))
@@ -58,8 +61,16 @@ class WordCounts:
             (numerators - denominators).alias("base_score"),
         )
 
+    def _most_frequent(self, most: int) -> DataFrame:
+        """Whole bands of similar counts, from the top down, so that no task has to rank tokens."""
+        band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+        sizes = sorted(self.table.groupBy(band).count().collect(), reverse=True)
+        totals = accumulate(size for _, size in sizes)
+        too_many = (number for (number, _), total in zip(sizes, totals) if total > most)
+        return self.table.where(band > next(too_many, -1))
+
     def _scored_by_head(self, docs: DataFrame, head_tokens: int) -> DataFrame:
-        top = self.table.orderBy(F.desc("count"), "token").limit(head_tokens).toArrow()
+        top = self._most_frequent(head_tokens).toArrow()
         order = np.argsort(as_hashes(top["token"]))
         logs = np.append(np.log10(top["count"].to_numpy()[order] + 1), 0.0)
         head = docs.sparkSession.sparkContext.broadcast((as_hashes(top["token"])[order], logs))
