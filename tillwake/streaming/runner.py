@@ -71,6 +71,8 @@ class Batch(ExitStack):
         if not self.stored.parts(table):
             return messages
         (oldest,) = messages.agg(F.min("appended_at")).first()
+        if oldest is None:
+            return messages
         recent = self.stored.read_since(table, oldest).select(*POSITION)
         known = cut_lineage(KeySet.of(messages.select(*POSITION)).matching(recent))
         return rows_without_keys(messages, known, known.count())
