@@ -33,6 +33,10 @@ _SUCCESSORS = 4 * np.maximum(_COUNTS, 1) ** 0.8
 
 _ROWS_PER_BATCH = 1 << 16
 
+_ROW = "doc_id long, text_hash long"
+_PROBED = f"{_ROW}, n_grams long, levels binary, place array<int>, key array<long>"
+_SCORED = f"{_ROW}, score double"
+
 
 @dataclass(frozen=True)
 class BloomLanguageModel:
@@ -61,11 +65,12 @@ class BloomLanguageModel:
             return batch.select(["doc_id", "text_hash"]).append_column("score", pa.array(scores))
 
         probe, texts = _Prober(self.ngrams, self.filter, self.first_level), keyed_texts(docs)
-        scored = "doc_id long, text_hash long, score double"
         if self.first_level == 1:
-            return texts.mapInArrow(lambda batches: map(smooth, probe(batches)), scored)
-        probed = self._with_rare_levels(texts.mapInArrow(lambda rows: probe(rows), probe.SCHEMA))
-        return probed.mapInArrow(lambda batches: map(smooth, batches), scored)
+            scores = texts.mapInArrow(lambda batches: map(smooth, probe(batches)), _SCORED)
+        else:
+            probed = self._with_rare_levels(texts.mapInArrow(probe, _PROBED))
+            scores = probed.mapInArrow(lambda batches: map(smooth, batches), _SCORED)
+        return stored(scores, "scores")
 
     def _with_rare_levels(self, probed: DataFrame) -> DataFrame:
         first_level = self.first_level
@@ -94,11 +99,6 @@ class _Prober:
     filter: Broadcast
     first_level: int
 
-    SCHEMA = (
-        "doc_id long, text_hash long, n_grams long, levels binary, "
-        "place array<int>, key array<long>"
-    )
-
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             keys, bounds = self.ngrams.keys(batch["text"])
@@ -133,7 +133,7 @@ class _Prober:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, max_filter_bytes: int = 128 << 20, segment_keys: int = 1 << 21
+    docs: DataFrame, order: int = 2, max_filter_bytes: int = 128 << 20, segment_keys: int = 1 << 20
 ) -> BloomLanguageModel:
     """Count all n-grams of up to ``order`` tokens in every row, and broadcast their filter.
 
